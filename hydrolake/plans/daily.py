@@ -4,12 +4,14 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from datetime import UTC, date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydrolake.plans.gold import rebuild_gold
 from hydrolake.plans.silver_load import load_silver
-from hydrolake.plans.views import KPI_VIEW, publish_views
+from hydrolake.plans.views import KPI_VIEW, publish_views, risk_view_sql
 from hydrolake.risk.model import RiskModel
 from hydrolake.risk.training import retrain_model
 from hydrolake.schema import UNIT
@@ -66,6 +68,24 @@ def closing_check(spark: SparkSession) -> DataFrame:
     return spark.table(KPI_VIEW).select(*columns)
 
 
+def layer_totals(spark: SparkSession, appended: DataFrame, model: RiskModel) -> DataFrame:
+    """Per state, the rows in each registered layer after a run, to see that none is lost or doubled.
+
+    `appended` are the Silver rows that the run added. The risk view does not show the state, so
+    its query is run here with that column added.
+    """
+    layers = [
+        (spark.table(SILVER_TABLE), ["count(*) AS silver_rows"]),
+        (appended, ["count(*) AS appended_rows"]),
+        (spark.table(GOLD_TABLE), ["count(*) AS gold_rows", "sum(total_leituras) AS total_leituras"]),
+        (spark.sql(risk_view_sql(model, "estado")), ["count(classificacao_risco) AS scored_rows"]),
+    ]
+    counted = (rows.groupBy("estado").agg(*map(F.expr, counts)) for rows, counts in layers)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counted)
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in stacked.columns[1:])
+    return stacked.groupBy("estado").agg(*totals)
+
+
 def _attempt(name: str, stage: Stage, retries: int, retry_seconds: float) -> object:
     for _ in range(retries):
         try:

@@ -36,22 +36,23 @@ ALERT_SUMMARY_FIGURES_SQL = (
 def publish_detail_view(spark: SparkSession) -> DataFrame:
     """Every Silver reading with its UTC date."""
     shown = [name for name in EVENT_COLUMNS if name not in ("event_id", "estado")]
-    event_date = f"{utc_date_sql(EVENT_TIME)} AS data_evento"
-    return _publish(spark, DETAIL_VIEW, [*shown, event_date], SILVER_TABLE)
+    columns = [*shown, f"{utc_date_sql(EVENT_TIME)} AS data_evento"]
+    return replace_view(spark, DETAIL_VIEW, _select(columns, SILVER_TABLE))
 
 
 def publish_kpi_view(spark: SparkSession) -> DataFrame:
     """Gold's daily figures with the percentage of anomalies."""
     shown = [name for name in DAILY_KPIS.names if name not in ("estado", "max_pressao_psi")]
     anomalies = rounded_percent_sql("total_alertas_anomalia", "total_leituras")
-    return _publish(spark, KPI_VIEW, [*shown, f"{anomalies} AS pct_anomalias"], GOLD_TABLE)
+    columns = [*shown, f"{anomalies} AS pct_anomalias"]
+    return replace_view(spark, KPI_VIEW, _select(columns, GOLD_TABLE))
 
 
 def publish_alert_view(spark: SparkSession) -> DataFrame:
     """Alerts per unit, city and status, for maintenance teams."""
     columns = [*ALERT_SUMMARY_KEYS, *ALERT_SUMMARY_FIGURES_SQL]
     alerts = f"{SILVER_TABLE} WHERE {IS_ALERT_SQL} GROUP BY {', '.join(ALERT_SUMMARY_KEYS)}"
-    return _publish(spark, ALERT_VIEW, columns, alerts)
+    return replace_view(spark, ALERT_VIEW, _select(columns, alerts))
 
 
 def publish_risk_view(spark: SparkSession, model: RiskModel) -> DataFrame:
@@ -59,8 +60,7 @@ def publish_risk_view(spark: SparkSession, model: RiskModel) -> DataFrame:
 
     The model's numbers become part of the view's text, so publish it again after training.
     """
-    scored = f"(SELECT *, {nearest_sql(model)} AS nearest FROM {SILVER_TABLE})"
-    return _publish(spark, RISK_VIEW, [*RISK_CONTEXT, *RISK_RESULTS_SQL], scored)
+    return replace_view(spark, RISK_VIEW, risk_view_sql(model))
 
 
 def publish_views(spark: SparkSession, model: RiskModel) -> None:
@@ -71,6 +71,11 @@ def publish_views(spark: SparkSession, model: RiskModel) -> None:
     publish_risk_view(spark, model)
 
 
-def _publish(spark: SparkSession, name: str, columns: list[str], source: str) -> DataFrame:
-    replace_view(spark, name, f"SELECT {', '.join(columns)} FROM {source}")
-    return spark.table(name)
+def risk_view_sql(model: RiskModel, *more_columns: str) -> str:
+    """The query behind the risk view, optionally with more of Silver's columns."""
+    scored = f"(SELECT *, {nearest_sql(model)} AS nearest FROM {SILVER_TABLE})"
+    return _select([*RISK_CONTEXT, *RISK_RESULTS_SQL, *more_columns], scored)
+
+
+def _select(columns: list[str], source: str) -> str:
+    return f"SELECT {', '.join(columns)} FROM {source}"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hydrolake.sources import storage
@@ -33,9 +33,10 @@ def register_table(table: ParquetTable, name: str) -> None:
     register_files(table.spark, name, table.path, table.schema, table.partition_by)
 
 
-def replace_view(spark: SparkSession, name: str, query: str) -> None:
+def replace_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Store a view in the catalog, where dashboards find it after the job has ended."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)
 
 
 def _drop_entry(spark: SparkSession, name: str) -> None:
