@@ -1,0 +1,29 @@
+"""The command line: one subcommand per job, for `spark-submit` or a scheduler to call."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from hydrolake.plans import daily, gold, silver_load, silver_repair
+from hydrolake.plans import queries as job_queries
+from hydrolake.quality import queries as quality_queries
+from hydrolake.reports import queries as report_queries
+from hydrolake.risk import queries as risk_queries
+from hydrolake.risk import training, unit_models
+from hydrolake.risk.model import RiskModel
+from hydrolake.schema import SILVER, TOPIC_MESSAGES
+from hydrolake.session import session_builder
+from hydrolake.sources.bronze import quarantine_folder, stream_lines
+from hydrolake.sources.streams import stream_parquet
+from hydrolake.sources.tables import MissingTableError, gold_table, silver_table
+from hydrolake.sources.zones import Lakehouse
+from hydrolake.streaming import bursts, layers, monitors, risk, topic
+from hydrolake.streaming import queries as streaming_queries
+from hydrolake.streaming.runner import RunningJob, StreamSettings
+
+log = logging.getLogger(__name__)

@@ -173,14 +173,12 @@ class ParquetTable:
         spec = ", ".join(
             f"{name} = {text_sql(value)}" for name, value in zip(self.partition_by, values)
         )
-        others = ", ".join(name for name in self.schema.names if name not in self.partition_by)
+        # Spark accepts a null in the clause only for text columns. Folder names are text anyway.
+        as_text = schema.layout(**dict.fromkeys(["nothing", *self.partition_by], schema.TEXT))
         view = f"emptied_{secrets.token_hex(8)}"
-        self.spark.read.schema(self.schema).parquet(self.path).createTempView(view)
+        self.spark.read.schema(as_text).parquet(self.path).createTempView(view)
         try:
-            self.spark.sql(
-                f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {others} FROM {{nothing}}",
-                nothing=empty_frame(self.spark, self.schema),
-            )
+            self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT '' LIMIT 0")
         finally:
             self.spark.catalog.dropTempView(view)
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydrolake.risk.model import RiskModel
 from hydrolake.schema import DATE, TEXT, layout
@@ -39,8 +40,10 @@ def topic_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     bronze = replay.lakehouse.bronze
     topic.land_in_bronze(replay.messages, bronze, replay.settings).awaitTermination()
     landed = layout(publish_date=DATE, raw_line=TEXT)
-    files = spark.read.schema(landed).text(events_folder(bronze))
-    return files.select(*landed.names) if files.inputFiles() else empty_frame(spark, landed)
+    files = spark.read.text(events_folder(bronze)).withColumnRenamed("value", "raw_line")
+    if "publish_date" not in files.columns:
+        return empty_frame(spark, landed)
+    return files.select(F.col("publish_date").cast("date"), "raw_line")
 
 
 def stream_topic_decode(spark: SparkSession, folder: str) -> DataFrame:
