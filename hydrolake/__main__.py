@@ -2,7 +2,7 @@
 
 import sys
 
-from hydrolake.cli import main
+from hydrolake.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 from hydrolake.schema import TEXT, layout
 
 _ERROR_FIELD = "error"
-_END_FIELD = "end_of_text_5f3a"
+_END_MARKER = "end_of_text_5f3a"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -40,8 +40,8 @@ def parse_enclosed(text: Column, members: StructType) -> Column:
     event followed by garbage. Putting the text in an array before an end marker makes the same
     single parse prove that the text is one value and nothing else.
     """
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END_FIELD}":""}}]}}'))
-    element = StructType([*members, *layout(**{_END_FIELD: TEXT})])
+    enclosed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END_MARKER}":""}}]}}'))
+    element = StructType([*members, *layout(**{_END_MARKER: TEXT})])
     envelope = layout(values=ArrayType(element), **{_ERROR_FIELD: TEXT})
     return F.from_json(enclosed, envelope, _STRICT_JSON)
 
@@ -52,7 +52,7 @@ def only_object(envelope: Column) -> Column:
     is_whole = (
         envelope[_ERROR_FIELD].isNull()
         & (F.size(values) == 2)
-        & F.get(values, 1)[_END_FIELD].isNotNull()
+        & F.get(values, 1)[_END_MARKER].isNotNull()
     )
     return F.when(is_whole, F.get(values, 0))
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many 8-byte key hashes are broadcast, which takes a few tens of megabytes.
-MAX_BROADCAST_HASHES = 2_000_000
+# A side is broadcast up to this size in memory, counting what a hash table adds to each row.
+MAX_BROADCAST_BYTES = 128 * 2**20
+_BYTES_ADDED_PER_ROW = 48
 
 
 def match_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -23,6 +24,11 @@ def match_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def broadcast_if_small(side: DataFrame, rows: int, data_bytes: int) -> DataFrame:
+    """Mark a join side for broadcast if its measured size allows; else it will be shuffled."""
+    return F.broadcast(side) if _fits_broadcast(rows, data_bytes) else side
+
+
 def narrow_to_keys(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
     """Cheaply discard stored rows that a join with `batch` on `key` cannot match.
 
@@ -30,7 +36,11 @@ def narrow_to_keys(stored: DataFrame, batch: DataFrame, key: str, batch_rows: in
     broadcast and the stored table is filtered as it is scanned, so the join that follows does not
     shuffle it. For a larger batch all rows are returned and that join does the whole work.
     """
-    if batch_rows > MAX_BROADCAST_HASHES:
+    if not _fits_broadcast(batch_rows, 8 * batch_rows):
         return stored
     hashes = batch.select(F.xxhash64(key).alias("_key_hash"))
     return stored.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "semi")
+
+
+def _fits_broadcast(rows: int, data_bytes: int) -> bool:
+    return data_bytes + rows * _BYTES_ADDED_PER_ROW <= MAX_BROADCAST_BYTES

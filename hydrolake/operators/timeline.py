@@ -1,150 +1,197 @@
 """Operators along the timeline of each key, for keys of any size.
 
-A window partitioned by meter would send the whole history of a very busy meter to one task.
-These operators cut every timeline into slices of time and work in two steps. The first orders
-each slice on its own. The second connects the slices of a key and needs at most two rows of each,
-so its size is bounded by the calendar and not by how often the key reports.
-
-Inputs are *points*: at most one row per key and instant, with a time. Aggregating rows to points
-first also collapses any number of copies before they are shuffled.
+A window partitioned by meter would send the whole history of a very busy meter to one task. A
+`Timeline` is cut into slices of time instead, and its operators work in two steps. The first
+orders each slice on its own. The second connects the slices of a key and needs at most two rows
+of each, so its size is bounded by the calendar and not by how often the key reports.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hydrolake.functions.clock import HOUR, micros, period_number
-
-SLICE_LENGTH = HOUR
-
-
-def with_neighbours(
-    points: DataFrame, keys: Sequence[str], time: str, slice_length: timedelta = SLICE_LENGTH
-) -> DataFrame:
-    """Add `previous` and `next`: the other columns of the key's adjacent points, or null."""
-    point = F.struct(*(name for name in points.columns if name not in keys))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
-    linked = points.withColumn("_slice", period_number(time, slice_length)).withColumns(
-        {"previous": F.lag(point).over(in_slice), "next": F.lead(point).over(in_slice)}
-    )
-    # The first and last points of all slices meet in one lane. The others have both neighbours.
-    lane = F.when(F.expr("previous IS NOT NULL AND next IS NOT NULL"), F.col("_slice"))
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy(time)
-    return linked.withColumn("_lane", lane).select(
-        *points.columns,
-        F.coalesce("previous", F.lag(point).over(in_lane)).alias("previous"),
-        F.coalesce("next", F.lead(point).over(in_lane)).alias("next"),
-    )
-
-
-def runs(
-    points: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: str,
-    slice_length: timedelta = SLICE_LENGTH,
-) -> DataFrame:
-    """One row per maximal sequence of a key's consecutive points with the same non-null value.
-
-    Returns the keys, the value, `started_at`, `ended_at`, `point_count` and `followed_at`, the
-    time of the point after the run (null if there is none).
+from hydrolake.functions.clock import DAY, MINUTE, micros
+from hydrolake.operators.running import with_running
+
+# Most keys are cut into days, which is cheapest. A key with more rows than this is cut finely:
+# two months of it then spread over some 9,000 tasks.
+BUSY_KEY_ROWS = 100_000
+BUSY_KEY_SLICE = 10 * MINUTE
+# Any key beyond this many busiest ones holds less than 0.01% of the rows, so days do for it.
+MAX_BUSY_KEYS = 10_000
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Points in time per key: at most one row for each key and instant.
+
+    `slice_start` gives the microsecond at which a point's slice begins. All slices of a key are
+    equally long, and a whole number of them make a day.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
-    earlier_value = F.lag(value).over(in_slice)
-    pieces = (
-        points.withColumn("_slice", period_number(time, slice_length))
-        .withColumns(
-            {
-                "_changes": earlier_value != F.col(value),
-                "_next_at": F.lead(time).over(in_slice),
-            }
+
+    points: DataFrame
+    key: str
+    time: str
+    slice_start: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, time: str, **aggregates: Column) -> "Timeline":
+        """Merge the rows of each key and instant into one point with these aggregates.
+
+        That also collapses any number of copies before they are shuffled. Rows without key or
+        time are left out. One quick pass over the key column finds the busy keys.
+        """
+        placed = rows.where(f"{key} IS NOT NULL AND {time} IS NOT NULL")
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        points = placed.groupBy(key, time).agg(*named) if named else placed[key, time].distinct()
+        moment = F.unix_micros(time)
+        return cls(points, key, time, moment - F.pmod(moment, _slice_length(rows, key)))
+
+    def with_neighbours(self, where: Column | None = None) -> DataFrame:
+        """The points with `previous` and `next`: the adjacent points of their key, or null.
+
+        Passing a filter as `where`, rather than applying it afterwards, drops most points before
+        the second step.
+        """
+        wanted = F.lit(True) if where is None else where
+        point = F.struct(*(name for name in self.points.columns if name != self.key))
+        in_slice, in_lane = self._window("_slice", self.time), self._window("_lane", self.time)
+        # The first and last points of all slices meet in one lane. The others are complete.
+        lane = F.expr("if(previous IS NULL OR next IS NULL, NULL, _slice)")
+        return (
+            self._sliced()
+            .withColumns({"previous": F.lag(point).over(in_slice), "next": F.lead(point).over(in_slice)})
+            .withColumn("_lane", lane)
+            .where(F.isnull("_lane") | wanted)
+            .select(
+                *self.points.columns,
+                F.coalesce("previous", F.lag(point).over(in_lane)).alias("previous"),
+                F.coalesce("next", F.lead(point).over(in_lane)).alias("next"),
+            )
+            .where(wanted)
         )
-        .withColumn("_piece", F.count_if("_changes").over(in_slice))
-        .groupBy(*keys, "_slice", "_piece")
-        .agg(
-            F.max(value).alias(value),
-            F.min(time).alias("started_at"),
-            F.max(time).alias("ended_at"),
-            F.count("*").alias("point_count"),
-            F.max_by("_next_at", time).alias("_next_at"),
+
+    def with_running(self, **aggregates: Callable[[str], Column]) -> DataFrame:
+        """The points with `<name>_before`: each column's sum or extreme over all earlier points."""
+        return with_running(self.points, [self.key], self.time, self.slice_start, aggregates)
+
+    def runs(self, columns: Sequence[str], min_points: int = 1) -> DataFrame:
+        """Maximal sequences of points with one value, for each of some columns of the same type.
+
+        Points where a column is null neither extend nor break its runs. Returns the key, `series`
+        (the column's name), `value`, `started_at`, `ended_at`, `point_count` and `followed_at`,
+        the time of the value after the run, if there is one.
+        """
+        in_lane = Window.partitionBy(self.key, "series", "_lane").orderBy("started_at")
+        continues = F.col("opens_slice") & F.lag("value").over(in_lane).eqNullSafe(F.col("value"))
+        followed_at = F.coalesce("followed_at", F.lead("started_at").over(in_lane))
+        long_enough = F.col("point_count") >= min_points
+        # The first and last pieces of all slices meet in one lane. The others are whole runs.
+        lane = F.expr("if(opens_slice OR followed_at IS NULL, NULL, _slice)")
+        return (
+            self._pieces(columns, keep_single_points=min_points <= 1)
+            .withColumn("_lane", lane)
+            .where(F.isnull("_lane") | long_enough)
+            .withColumns({"starts": ~continues, "followed_at": followed_at})
+            .withColumn("_run", F.count_if("starts").over(in_lane))
+            .groupBy(self.key, "series", "_lane", "_run")
+            .agg(
+                F.max("value").alias("value"),
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                F.sum("point_count").alias("point_count"),
+                F.max_by("followed_at", "ended_at").alias("followed_at"),
+            )
+            .where(long_enough)
+            .drop("_lane", "_run")
         )
-    )
-    # The first and last pieces of all slices meet in one lane. The others are whole runs.
-    lane = F.when(F.expr("_piece > 0 AND _next_at IS NOT NULL"), F.col("_slice"))
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy("started_at")
-    continues = (F.col("_piece") == 0) & F.lag(value).over(in_lane).eqNullSafe(F.col(value))
-    return (
-        pieces.withColumn("_lane", lane)
-        .withColumns(
-            {
-                "_starts": ~continues,
-                "_next_at": F.coalesce("_next_at", F.lead("started_at").over(in_lane)),
-            }
+
+    def with_trailing_sums(self, amounts: Mapping[str, Column], days: int) -> DataFrame:
+        """The points with each amount summed from exactly `days` before up to just before them.
+
+        A sliding window frame would add up the whole span again for every point. Here a span is
+        the head of the point's own slice, some whole slices, and the tail of the slice in which
+        it begins. That tail is brought along by echoing every point one span later. Nothing is
+        subtracted, so an extreme amount leaves no rounding error once it is out of the span.
+        """
+        span = days * micros(DAY)
+        own = self._sliced().withColumns(
+            {"_offset": F.unix_micros(self.time) - F.col("_slice"), **amounts}
         )
-        .withColumn("_run", F.count_if("_starts").over(in_lane))
-        .groupBy(*keys, "_lane", "_run")
-        .agg(
-            F.max(value).alias(value),
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("point_count").alias("point_count"),
-            F.max_by("_next_at", "ended_at").alias("followed_at"),
+        echoes = own.selectExpr(
+            self.key,
+            f"_slice + {span} AS _slice",
+            "_offset",
+            *(f"{name} AS _echo_{name}" for name in amounts),
         )
-        .drop("_lane", "_run")
-    )
-
-
-def with_trailing_sums(
-    points: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    amounts: Sequence[str],
-    span: timedelta,
-    slice_length: timedelta = SLICE_LENGTH,
-) -> DataFrame:
-    """Replace each amount by its sum over the key's points from `span` before up to just before.
-
-    A sliding window frame would add up the whole span again for every point. Here a span is the
-    head of the point's own slice, some whole slices, and the tail of the slice in which it begins.
-    That tail is brought along by echoing every point one span later. Nothing is subtracted, so an
-    extreme amount leaves no rounding error behind once it is out of the span.
-    """
-    slices_per_span, remainder = divmod(span, slice_length)
-    if remainder or slices_per_span < 2:
-        raise ValueError("the span must be two or more whole slices")
-
-    own = points.withColumns(
-        {
-            "_slice": period_number(time, slice_length),
-            "_offset": F.pmod(F.unix_micros(time), F.lit(micros(slice_length))),
-        }
-    )
-    echoes = own.select(
-        *keys,
-        (F.col("_slice") + slices_per_span).alias("_slice"),
-        "_offset",
-        *(F.col(name).alias(f"_echo_{name}") for name in amounts),
-    )
-    between = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(1 - slices_per_span, -1)
-    whole_slices = (
-        own.groupBy(*keys, "_slice")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .withColumns({"_offset": F.lit(-1), **{name: F.sum(name).over(between) for name in amounts}})
-    )
-
-    in_slice = Window.partitionBy(*keys, "_slice")
-    head = in_slice.orderBy("_offset").rangeBetween(Window.unboundedPreceding, -1)
-    tail = in_slice.orderBy(F.desc("_offset"))
-    sums = {
-        name: F.zeroifnull(F.sum(name).over(head)) + F.zeroifnull(F.sum(f"_echo_{name}").over(tail))
-        for name in amounts
-    }
-    return (
-        own.unionByName(echoes, allowMissingColumns=True)
-        .unionByName(whole_slices, allowMissingColumns=True)
-        .withColumns(sums)
-        .where(F.col(time).isNotNull())
-        .select(*points.columns)
-    )
+        between = Window.partitionBy(self.key).orderBy("_slice").rangeBetween(1 - span, -1)
+        whole_slices = (
+            own.groupBy(self.key, "_slice")
+            .agg(*(F.sum(F.sum(name)).over(between).alias(name) for name in amounts))
+            .withColumn("_offset", F.lit(-1))
+        )
+        head = self._window("_slice", "_offset").rangeBetween(Window.unboundedPreceding, -1)
+        tail = self._window("_slice", F.desc("_offset"))
+
+        def total(name: str) -> Column:
+            parts = F.sum(name).over(head), F.sum(f"_echo_{name}").over(tail)
+            return F.zeroifnull(parts[0]) + F.zeroifnull(parts[1])
+
+        return (
+            own.unionByName(echoes, allowMissingColumns=True)
+            .unionByName(whole_slices, allowMissingColumns=True)
+            .select(*self.points.columns, *(total(name).alias(name) for name in amounts))
+            .where(F.isnotnull(self.time))
+        )
+
+    def _pieces(self, columns: Sequence[str], keep_single_points: bool) -> DataFrame:
+        """The runs within each slice. One pass serves all columns and keeps only the runs' ends."""
+        in_slice = self._window("_slice", self.time)
+
+        def in_context(name: str) -> Column:
+            next_at = f"lead(if({name} IS NULL, NULL, {self.time})) IGNORE NULLS"
+            return F.struct(
+                F.lit(name).alias("series"),
+                F.col(name).alias("value"),
+                F.expr(f"lag({name}) IGNORE NULLS").over(in_slice).alias("earlier"),
+                F.expr(f"lead({name}) IGNORE NULLS").over(in_slice).alias("later"),
+                F.expr(next_at).over(in_slice).alias("next_at"),
+                F.count(name).over(in_slice).alias("position"),
+            )
+
+        starts, ends = F.expr("NOT value <=> earlier"), F.expr("NOT value <=> later")
+        at_slice_edge = F.isnull("earlier") | F.isnull("later")
+        needed = (starts | ends) if keep_single_points else (starts != ends) | at_slice_edge
+        in_series = Window.partitionBy(self.key, "_slice", "series").orderBy(self.time)
+        return (
+            self._sliced()
+            .select(self.key, "_slice", self.time, F.array(*map(in_context, columns)).alias("all"))
+            .select(self.key, "_slice", self.time, F.inline_outer("all"))
+            .where(F.isnotnull("value") & needed)
+            .withColumn("_piece", F.count_if(starts).over(in_series))
+            .groupBy(self.key, "_slice", "series", "_piece")
+            .agg(
+                F.max("value").alias("value"),
+                F.min(self.time).alias("started_at"),
+                F.max(self.time).alias("ended_at"),
+                F.expr("max(position) - min(position) + 1").alias("point_count"),
+                F.expr("min(position) = 1").alias("opens_slice"),
+                F.max_by("next_at", self.time).alias("followed_at"),
+            )
+        )
+
+    def _sliced(self) -> DataFrame:
+        return self.points.withColumn("_slice", self.slice_start)
+
+    def _window(self, part: str, order: str | Column) -> WindowSpec:
+        return Window.partitionBy(self.key, part).orderBy(order)
+
+
+def _slice_length(rows: DataFrame, key: str) -> Column:
+    """The length of a key's slices in microseconds. Busy keys are named by 8-byte hashes."""
+    counts = rows.groupBy(key).count().where(F.col("count") > BUSY_KEY_ROWS)
+    busiest = counts.orderBy(F.desc("count")).select(F.xxhash64(key)).take(MAX_BUSY_KEYS)
+    is_busy = F.xxhash64(key).isin([key_hash for (key_hash,) in busiest])
+    return F.when(is_busy, micros(BUSY_KEY_SLICE)).otherwise(micros(DAY))

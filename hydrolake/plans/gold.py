@@ -15,7 +15,7 @@ from hydrolake.operators.joins import match_join
 from hydrolake.schema import EVENT_TIME, FLOW, PRESSURE, UNIT_DAY
 from hydrolake.sources.frames import RowCounter
 from hydrolake.sources.storage import cached
-from hydrolake.sources.tables import ParquetTable, gold_table, silver_table
+from hydrolake.sources.tables import ParquetTable, gold_table, read_silver
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def rebuild_gold(spark: SparkSession, silver: str, gold: str, run_time: datetime
     Raises `MissingTableError`, before Gold is touched, if there is no Silver folder.
     """
     read, written = RowCounter(), RowCounter()
-    rows = read.watch(silver_table(spark, silver).required().read())
+    rows = read.watch(read_silver(spark, silver))
     gold_table(spark, gold).overwrite(written.watch(gold_rows(rows, run_time)))
     report = GoldReport(rows_read=read.rows, rows_written=written.rows)
     log.info("rebuilt %s: %s", gold, report)

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrolake.schema import EVENT_TIME, SILVER_PARTITIONS
-from hydrolake.sources.tables import silver_table
+from hydrolake.sources.tables import read_silver
 
 
 def extract_state_month(
     spark: SparkSession, silver: str, state: str, year: int, month: int
 ) -> DataFrame:
     """The rows stored under one state and month. Files of other partitions are not opened."""
-    rows = silver_table(spark, silver).required().read()
+    rows = read_silver(spark, silver)
     return rows.where((rows.estado == state) & (rows.ano == year) & (rows.mes == f"{month:02d}"))
 
 

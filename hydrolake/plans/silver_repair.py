@@ -8,19 +8,20 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrolake.functions.clock import on_utc_dates
 from hydrolake.operators.events import decode_events, latest_versions, to_silver_rows, with_date_parts
-from hydrolake.operators.joins import match_join, narrow_to_keys
+from hydrolake.operators.joins import broadcast_if_small, match_join
+from hydrolake.plans.silver_load import Intake, take_in
 from hydrolake.schema import EVENT_TIME
-from hydrolake.sources.bronze import read_lines
+from hydrolake.sources.bronze import quarantine_folder, read_lines
 from hydrolake.sources.frames import RowCounter
-from hydrolake.sources.storage import cached, materialized
-from hydrolake.sources.tables import ParquetTable, silver_table
+from hydrolake.sources.storage import materialized
+from hydrolake.sources.tables import ParquetTable, quarantine_table, silver_table
 
 log = logging.getLogger(__name__)
 
@@ -48,11 +49,16 @@ class Merge:
     silver: ParquetTable
     inserts: DataFrame
     corrections: DataFrame
+    corrected_ids: DataFrame
     report: MergeReport
 
     def superseded(self) -> DataFrame:
         """The stored rows that the corrections replace."""
-        return match_join(self.silver.read(), self._corrected_ids(), ["event_id"], "semi")
+        return match_join(self.silver.read(), self.corrected_ids, ["event_id"], "semi")
+
+    def outcome(self) -> DataFrame:
+        """All of Silver as it will be once the changes are applied."""
+        return self._corrected(self.silver.read()).unionByName(self.inserts)
 
     def apply(self) -> None:
         """Rewrite the partitions that a correction leaves or enters, and append the inserts."""
@@ -60,47 +66,58 @@ class Merge:
         if self.report.corrected_events:
             partitions = silver.partitions_of(self.superseded().unionByName(self.corrections))
             stored = silver.read().where(silver.in_partitions(partitions))
-            kept = match_join(stored, self._corrected_ids(), ["event_id"], "anti")
-            silver.rewrite(partitions, kept.unionByName(self.corrections))
+            silver.rewrite(partitions, self._corrected(stored))
         silver.append(self.inserts)
 
-    def _corrected_ids(self) -> DataFrame:
-        return self.corrections.select("event_id")
+    def _corrected(self, stored: DataFrame) -> DataFrame:
+        kept = match_join(stored, self.corrected_ids, ["event_id"], "anti")
+        return kept.unionByName(self.corrections)
 
 
 @contextmanager
 def planned_merge(
-    silver: ParquetTable, incoming: DataFrame, precedence: Sequence[str]
+    silver: ParquetTable, intake: Intake, run_date: date, precedence: Sequence[str]
 ) -> Iterator[Merge]:
-    """Compare incoming Silver rows, one per id, with the stored ones.
+    """Compare the latest version of each incoming event with the stored rows of its id.
 
-    A row is an insert if its id is not stored. It is a correction if it is greater, in the
+    It is an insert if the id is not stored. It is a correction if it is greater, in the
     `precedence` columns with nulls lowest, than every stored row of its id. Else it is dropped.
     """
     version = F.struct(*precedence)
-    with cached(incoming):
-        stored = narrow_to_keys(silver.read(), incoming, "event_id", incoming.count())
-        standing = stored.groupBy("event_id").agg(F.max(version).alias("standing"))
-        changes = (
-            match_join(incoming, standing, ["event_id"], "left")
-            .withColumn("is_new", F.isnull("standing"))
-            .where(F.col("is_new") | (version > F.col("standing")))
-            .drop("standing")
-        )
-        with materialized(changes) as changes:
-            counts = changes.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first()
-            yield Merge(
-                silver,
-                inserts=changes.where("is_new").drop("is_new"),
-                corrections=changes.where("NOT is_new").drop("is_new"),
-                report=MergeReport(*counts),
-            )
-
-
-def merge_corrections(spark: SparkSession, bronze: str, silver: str, run_date: date) -> MergeReport:
-    """Insert new Bronze events into Silver and replace those that were resent with a later time."""
-    incoming = _bronze_as_silver_rows(spark, bronze, run_date)
-    with planned_merge(silver_table(spark, silver), incoming, [EVENT_TIME]) as merge:
+    stored = intake.possible_matches(silver.read())
+    standing = stored.groupBy("event_id").agg(F.max(version).alias("standing"))
+    changes = (
+        match_join(to_silver_rows(intake.events, run_date), standing, ["event_id"], "left")
+        .withColumn("is_new", F.isnull("standing"))
+        .where(F.col("is_new") | (version > F.col("standing")))
+        .drop("standing")
+    )
+    with materialized(changes) as changes:
+        inserted, corrected, id_bytes = changes.selectExpr(
+            "count_if(is_new)",
+            "count_if(NOT is_new)",
+            "zeroifnull(sum(octet_length(event_id)) FILTER (WHERE NOT is_new))",
+        ).first()
+        inserts = changes.where("is_new").drop("is_new")
+        corrections = changes.where("NOT is_new").drop("is_new")
+        corrected_ids = broadcast_if_small(corrections.select("event_id"), corrected, id_bytes)
+        yield Merge(silver, inserts, corrections, corrected_ids, MergeReport(inserted, corrected))
+
+
+def merge_corrections(
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    run_date: date,
+    quarantine: str | None = None,
+    landed_after: datetime | None = None,
+) -> MergeReport:
+    """Like `load_silver`, but an event that was resent with a later time replaces its rows."""
+    rejects = quarantine_table(spark, quarantine or quarantine_folder(bronze))
+    with (
+        take_in(read_lines(spark, bronze, landed_after), rejects) as intake,
+        planned_merge(silver_table(spark, silver), intake, run_date, [EVENT_TIME]) as merge,
+    ):
         merge.apply()
     log.info("merged into %s: %s", silver, merge.report)
     return merge.report
@@ -117,7 +134,8 @@ def backfill_date(
     day = date.fromisoformat(execution_date)
     on_day = on_utc_dates(EVENT_TIME, day, day)
     table = silver_table(spark, silver)
-    with materialized(_bronze_as_silver_rows(spark, bronze, run_date).where(on_day)) as rebuilt:
+    incoming = to_silver_rows(decode_events(read_lines(spark, bronze), "raw_line"), run_date)
+    with materialized(incoming.where(on_day)) as rebuilt:
         stored = table.read()
         partitions = table.partitions_of(stored.where(on_day).unionByName(rebuilt))
         other_days = stored.where(table.in_partitions(partitions) & ~on_day.eqNullSafe(True))
@@ -135,7 +153,3 @@ def deduplicate_silver(spark: SparkSession, silver: str) -> DedupReport:
     report = DedupReport(rows_before=before.rows, rows_after=after.rows)
     log.info("deduplicated %s: %s", silver, report)
     return report
-
-
-def _bronze_as_silver_rows(spark: SparkSession, bronze: str, run_date: date) -> DataFrame:
-    return to_silver_rows(decode_events(read_lines(spark, bronze), "raw_line"), run_date)

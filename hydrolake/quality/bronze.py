@@ -1,8 +1,5 @@
-"""Audits of raw Bronze lines: counts, schema drift, unreadable values and arrival delays."""
+"""Audits of raw Bronze lines: counts, unreadable values and arrival delays."""
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +7,7 @@ from hydrolake.functions.clock import DAY, MICROS_PER_SECOND, micros, micros_bet
 from hydrolake.functions.decoding import is_blank, to_instant, to_reading
 from hydrolake.operators.events import decode_events, with_raw_fields
 from hydrolake.operators.running import exact_percentile, with_cumulative_counts
-from hydrolake.schema import EVENT_TIME, JSON_READINGS, JSON_TIME, READINGS, TEXT_FIELDS, UNIT
-
-DECLARED_PATHS = (
-    *TEXT_FIELDS,
-    JSON_TIME,
-    JSON_READINGS,
-    *(f"{JSON_READINGS}.{name}" for name in READINGS),
-)
+from hydrolake.schema import EVENT_TIME, JSON_TIME, READINGS, TEXT_FIELDS, UNIT
 
 
 def file_counts(lines: DataFrame) -> DataFrame:
@@ -46,37 +36,6 @@ def file_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def schema_discovery(lines: DataFrame) -> DataFrame:
-    """Every member path and JSON type in the events: in how many lines, since and until when.
-
-    Spark groups the lines by their shape. Only one example of each shape is then walked in
-    Python, which is what following objects to any depth takes.
-    """
-    # The variant parser refuses repeated member names; such a line is a shape of its own.
-    variant = F.try_parse_json("raw_line")
-    shapes = (
-        with_raw_fields(lines, "raw_line")
-        .where("is_event")
-        .groupBy(F.coalesce(F.schema_of_variant(variant), "raw_line"))
-        .agg(
-            F.any_value("raw_line").alias("example"),
-            F.count("*").alias("lines"),
-            F.min("landed_at").alias("first_landed"),
-            F.max("landed_at").alias("last_landed"),
-        )
-    )
-    return (
-        shapes.select("lines", "first_landed", "last_landed", F.inline(_members("example")))
-        .groupBy("field_path", "json_type")
-        .agg(
-            F.sum("lines").alias("line_count"),
-            F.min("first_landed").alias("first_landed"),
-            F.max("last_landed").alias("last_landed"),
-        )
-        .withColumn("declared", F.col("field_path").isin(*DECLARED_PATHS))
-    )
-
-
 def field_validation(lines: DataFrame) -> DataFrame:
     """Per landing day and event field: how many values are missing, unreadable and valid."""
     readers = {JSON_TIME: to_instant, **dict.fromkeys(READINGS, to_reading)}
@@ -134,32 +93,3 @@ def arrival_delays(lines: DataFrame) -> DataFrame:
             (F.max(delay) / MICROS_PER_SECOND).alias("max_seconds"),
         )
     )
-
-
-def _members(json_object: str) -> Column:
-    """The distinct paths and JSON types of an object's members, at any depth outside arrays."""
-    type_names = {
-        str: "string",
-        float: "number",
-        bool: "boolean",
-        type(None): "null",
-        dict: "object",
-        list: "array",
-    }
-
-    def members_of(text: str) -> list[dict[str, str]]:
-        found, pending = set(), [("", json.loads(text, parse_int=float))]
-        while pending:
-            prefix, members = pending.pop()
-            for name, value in members.items():
-                path = prefix + name.encode(errors="replace").decode()
-                found.add((path, type_names[type(value)]))
-                if isinstance(value, dict):
-                    pending.append((f"{path}.", value))
-        return [{"field_path": path, "json_type": kind} for path, kind in sorted(found)]
-
-    @F.pandas_udf("array<struct<field_path: string, json_type: string>>")
-    def members(texts: pd.Series) -> pd.Series:
-        return texts.map(members_of)
-
-    return members(json_object)

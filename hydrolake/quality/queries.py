@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrolake.quality import bronze, layers, silver
+from hydrolake.quality import bronze, layers, schema_drift, silver
 from hydrolake.sources.snapshot import Snapshot
 
 
@@ -13,7 +13,7 @@ def bronze_file_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and JSON types that occur in Bronze, and since when."""
-    return bronze.schema_discovery(Snapshot(spark, folder).bronze_lines())
+    return schema_drift.discover_fields(Snapshot(spark, folder).bronze_lines())
 
 
 def bronze_field_validation(spark: SparkSession, folder: str) -> DataFrame:

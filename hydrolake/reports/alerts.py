@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrolake.functions.clock import period_number, seconds_between
+from hydrolake.functions.clock import seconds_between
 from hydrolake.functions.numbers import finite
 from hydrolake.functions.readings import is_alert, status_count
 from hydrolake.operators.joins import match_join
 from hydrolake.operators.ranking import top_rows
-from hydrolake.operators.running import with_running
-from hydrolake.operators.timeline import SLICE_LENGTH, runs, with_neighbours
-from hydrolake.reports.meters import meter_points
+from hydrolake.reports.meters import meter_timeline
 from hydrolake.schema import (
     EVENT_TIME,
     FLOW,
@@ -23,6 +21,8 @@ from hydrolake.schema import (
     UNIT,
 )
 
+_NORMAL_ROW, _ALERT_ROW = 0b01, 0b10
+
 
 def worklist(silver: DataFrame, per_unit: int = 5) -> DataFrame:
     """The meters of each unit with the most distinct alerts; a recent last alert breaks ties."""
@@ -49,10 +49,10 @@ def episodes(silver: DataFrame) -> DataFrame:
 
     An instant with several rows is an alert if any of them is.
     """
-    points = meter_points(silver.where(F.isnotnull(STATUS)), alerting=F.bool_or(is_alert()))
     return (
-        runs(points, [METER], EVENT_TIME, "alerting")
-        .where("alerting")
+        meter_timeline(silver.where(F.isnotnull(STATUS)), alerting=F.bool_or(is_alert()))
+        .runs(["alerting"])
+        .where("value")
         .select(
             METER,
             "started_at",
@@ -69,10 +69,9 @@ def transitions(silver: DataFrame) -> DataFrame:
 
     An instant with several rows takes the smallest of their statuses.
     """
-    points = meter_points(silver.where(F.isnotnull(STATUS)), status=F.min(STATUS))
     counts = (
-        with_neighbours(points, [METER], EVENT_TIME)
-        .where(F.isnotnull("previous"))
+        meter_timeline(silver.where(F.isnotnull(STATUS)), status=F.min(STATUS))
+        .with_neighbours(where=F.isnotnull("previous"))
         .groupBy(F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"))
         .agg(F.count("*").alias("transition_count"))
     )
@@ -92,12 +91,15 @@ def with_last_normal_reading(silver: DataFrame) -> DataFrame:
         F.max(F.when(is_normal, finite(FLOW))).alias("normal_vazao_lps"),
         F.max(F.when(is_normal, finite(PRESSURE))).alias("normal_pressao_psi"),
     )
-    # The latest normal reading is the greatest struct, as a struct sorts by its time first.
-    points = meter_points(
-        silver.where(F.isnotnull(STATUS)), normal=F.when(F.bool_or(is_normal), normal)
+    # One aggregate tells both kinds of row, so both steps of the look-back share one shuffle.
+    kinds = F.bit_or(F.when(is_normal, _NORMAL_ROW).otherwise(_ALERT_ROW))
+    timeline = meter_timeline(
+        silver.where(F.isnotnull(STATUS)),
+        alerting=kinds != _NORMAL_ROW,
+        normal=F.when(kinds != _ALERT_ROW, normal),
     )
-    time_slice = period_number(EVENT_TIME, SLICE_LENGTH)
-    looked_back = with_running(points, [METER], EVENT_TIME, time_slice, {"normal": F.max})
+    # The latest normal reading is the greatest struct, as a struct sorts by its time first.
+    looked_back = timeline.with_running(normal=F.max).where("alerting")
     shown = ["event_id", METER, EVENT_TIME, STATUS, FLOW, PRESSURE]
     alerts = silver.where(is_alert()).select(*shown)
     return match_join(alerts, looked_back, [METER, EVENT_TIME], "left").select(

@@ -24,8 +24,7 @@ from hydrolake.functions.numbers import (
     millionths_part,
     whole_part,
 )
-from hydrolake.functions.readings import row_per_reading
-from hydrolake.operators.timeline import runs, with_neighbours, with_trailing_sums
+from hydrolake.operators.timeline import Timeline
 from hydrolake.schema import EVENT_TIME, FLOW, METER, PRESSURE, READINGS
 
 # The UTC hours of least demand, 02:00 to 05:00 at UTC-3. What flows then is largely leakage.
@@ -33,14 +32,12 @@ NIGHT_HOURS = (5, 6, 7)
 
 LITRES_PER_CUBIC_METRE = 1000
 
+_PREVIOUS_TIME = f"previous.{EVENT_TIME}"
 
-def meter_points(rows: DataFrame, **aggregates: Column) -> DataFrame:
+
+def meter_timeline(rows: DataFrame, **aggregates: Column) -> Timeline:
     """One point per meter and instant, with these aggregates of the rows that share it."""
-    instants = rows.where(F.isnotnull(METER) & F.isnotnull(EVENT_TIME))
-    if not aggregates:
-        return instants.select(METER, EVENT_TIME).distinct()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return instants.groupBy(METER, EVENT_TIME).agg(*named)
+    return Timeline.of(rows, METER, EVENT_TIME, **aggregates)
 
 
 def night_flow(silver: DataFrame) -> DataFrame:
@@ -48,7 +45,8 @@ def night_flow(silver: DataFrame) -> DataFrame:
     at_night = utc_hour(EVENT_TIME).isin(*NIGHT_HOURS)
     night, day = F.when(at_night, F.col(FLOW)), F.when(~at_night, F.col(FLOW))
     return (
-        silver.where(F.isnotnull(METER) & F.isnotnull(EVENT_TIME) & finite(FLOW).isNotNull())
+        _with_value(silver, FLOW)
+        .where(F.isnotnull(METER) & F.isnotnull(EVENT_TIME))
         .groupBy(METER, utc_week(EVENT_TIME).alias("week_start"))
         .agg(
             F.count(night).alias("night_count"),
@@ -63,59 +61,59 @@ def night_flow(silver: DataFrame) -> DataFrame:
 
 def reporting_gaps(silver: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
     """The stretches between two reports in which a meter sent nothing for too long."""
+    ends_gap = micros_between(_PREVIOUS_TIME, EVENT_TIME) > micros(longer_than)
     return (
-        with_neighbours(meter_points(silver), [METER], EVENT_TIME)
-        .selectExpr(METER, f"previous.{EVENT_TIME} AS gap_start", f"{EVENT_TIME} AS gap_end")
-        .where(micros_between("gap_start", "gap_end") > micros(longer_than))
+        meter_timeline(silver)
+        .with_neighbours(where=ends_gap)
+        .selectExpr(METER, f"{_PREVIOUS_TIME} AS gap_start", f"{EVENT_TIME} AS gap_end")
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
     )
 
 
 def stuck_runs(silver: DataFrame, min_points: int = 6) -> DataFrame:
     """Runs in which a sensor repeated exactly one value. Missing values do not break a run."""
-    points = meter_points(silver, **{name: F.max(finite(name)) for name in READINGS})
-    values = points.select(METER, EVENT_TIME, row_per_reading(stuck_value=F.col))
-    sensor = [METER, "reading_name"]
-    return (
-        runs(values.where(F.isnotnull("stuck_value")), sensor, EVENT_TIME, "stuck_value")
-        .where(F.col("point_count") >= min_points)
-        .select(*sensor, "started_at", "ended_at", "point_count", "stuck_value")
+    timeline = meter_timeline(silver, **{name: F.max(finite(name)) for name in READINGS})
+    return timeline.runs(READINGS, min_points).selectExpr(
+        METER,
+        "series AS reading_name",
+        "started_at",
+        "ended_at",
+        "point_count",
+        "value AS stuck_value",
     )
 
 
 def pressure_drops(
     silver: DataFrame, min_drop_psi: float = 15, within: timedelta = 30 * MINUTE
 ) -> DataFrame:
-    """Sudden falls in pressure from one report to the next. If flow rose too, a pipe may have burst."""
-    points = meter_points(
-        silver.where(finite(PRESSURE).isNotNull()),
-        pressao_psi=F.max(PRESSURE),
-        flow=F.max(finite(FLOW)),
+    """Sudden falls in pressure between two reports. If the flow rose too, a pipe may have burst."""
+    timeline = meter_timeline(
+        _with_value(silver, PRESSURE), pressao_psi=F.max(PRESSURE), flow=F.max(finite(FLOW))
     )
-    steps = with_neighbours(points, [METER], EVENT_TIME).select(
+    drop = exact_difference(f"previous.{PRESSURE}", PRESSURE)
+    is_sudden = micros_between(_PREVIOUS_TIME, EVENT_TIME) <= micros(within)
+    return timeline.with_neighbours(where=is_sudden & (drop >= min_drop_psi)).select(
         METER,
         EVENT_TIME,
-        F.col(f"previous.{EVENT_TIME}").alias("previous_at"),
+        F.col(_PREVIOUS_TIME).alias("previous_at"),
         PRESSURE,
-        exact_difference(f"previous.{PRESSURE}", PRESSURE).alias("drop_psi"),
+        drop.alias("drop_psi"),
         F.expr("flow > previous.flow").alias("flow_rose"),
     )
-    is_sudden = micros_between("previous_at", EVENT_TIME) <= micros(within)
-    return steps.where(is_sudden & (F.col("drop_psi") >= min_drop_psi))
 
 
-def pressure_baseline(silver: DataFrame, span: timedelta = DAY) -> DataFrame:
-    """Every pressure point against the exact mean of the meter's points in the span before it."""
-    points = meter_points(silver.where(finite(PRESSURE).isNotNull()), pressao_psi=F.max(PRESSURE))
+def pressure_baseline(silver: DataFrame, days: int = 1) -> DataFrame:
+    """Every pressure point against the exact mean of the meter's points in the days before it."""
     amounts = {
         "baseline_count": F.lit(1),
         "whole": whole_part(PRESSURE),
         "millionths": millionths_part(PRESSURE),
     }
-    sums = with_trailing_sums(points.withColumns(amounts), [METER], EVENT_TIME, list(amounts), span)
     mean = F.try_divide(from_parts(F.col("whole"), F.col("millionths")), "baseline_count")
     return (
-        sums.withColumn("baseline_psi", mean)
+        meter_timeline(_with_value(silver, PRESSURE), pressao_psi=F.max(PRESSURE))
+        .with_trailing_sums(amounts, days)
+        .withColumn("baseline_psi", mean)
         .withColumn("pressure_ratio", F.try_divide(PRESSURE, "baseline_psi"))
         .drop("whole", "millionths")
     )
@@ -128,7 +126,6 @@ def daily_volume(silver: DataFrame, max_hold: timedelta = 30 * MINUTE) -> DataFr
     """
     if max_hold > DAY:
         raise ValueError("a flow can be held for a day at most")
-    points = meter_points(silver.where(finite(FLOW).isNotNull()), flow=F.max(FLOW))
     held = F.least(micros_between(EVENT_TIME, f"next.{EVENT_TIME}"), F.lit(micros(max_hold)))
     until_midnight = micros(DAY) - F.pmod(F.unix_micros(EVENT_TIME), F.lit(micros(DAY)))
     split_at_midnight = """inline(array(
@@ -136,7 +133,8 @@ def daily_volume(silver: DataFrame, max_hold: timedelta = 30 * MINUTE) -> DataFr
         struct(date_add(day, 1) AS data_leitura, held - same_day AS duration)))"""
     litres = F.sum(F.col("flow") * (F.col("duration") / MICROS_PER_SECOND))
     return (
-        with_neighbours(points, [METER], EVENT_TIME)
+        meter_timeline(_with_value(silver, FLOW), flow=F.max(FLOW))
+        .with_neighbours()
         .withColumns(
             {"day": utc_date(EVENT_TIME), "held": held, "same_day": F.least(held, until_midnight)}
         )
@@ -148,3 +146,7 @@ def daily_volume(silver: DataFrame, max_hold: timedelta = 30 * MINUTE) -> DataFr
             (litres / LITRES_PER_CUBIC_METRE).alias("volume_m3"),
         )
     )
+
+
+def _with_value(silver: DataFrame, reading: str) -> DataFrame:
+    return silver.where(finite(reading).isNotNull())

@@ -200,6 +200,11 @@ def silver_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, schema.SILVER, schema.SILVER_PARTITIONS)
 
 
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a Silver table that must exist."""
+    return silver_table(spark, path).required().read()
+
+
 def gold_table(spark: SparkSession, path: str) -> ParquetTable:
     """Gold: one row per unit and day, partitioned by state."""
     return ParquetTable(spark, path, schema.GOLD, schema.GOLD_PARTITIONS)

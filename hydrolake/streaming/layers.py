@@ -7,21 +7,16 @@ seen, so they hold no streaming state and can take over a table that batch loads
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hydrolake.operators.events import VERSION_ORDER, to_silver_rows, with_event_columns
 from hydrolake.plans.gold import refresh_unit_days, unit_days
-from hydrolake.plans.silver_load import load_lines
+from hydrolake.plans.silver_load import Intake, load_lines
 from hydrolake.plans.silver_repair import planned_merge
-from hydrolake.schema import DAILY_KPIS, TEXT, UNIT_DAY, layout
-from hydrolake.sources.storage import cached, child_path
-from hydrolake.sources.tables import ParquetTable, gold_table, quarantine_table, silver_table
+from hydrolake.sources.storage import cached
+from hydrolake.sources.tables import gold_table, quarantine_table, silver_table
 from hydrolake.streaming.runner import RunningJob, StreamSettings, for_each_batch
 from hydrolake.streaming.topic import quarantine_messages
 
-_TOUCHED_UNIT_DAYS = StructType([*(DAILY_KPIS[name] for name in UNIT_DAY), *layout(batch=TEXT)])
-
 
 def load_silver_continuously(
     lines: DataFrame,
@@ -48,23 +43,21 @@ def keep_gold_current(
 ) -> RunningJob:
     """Upsert the topic's events into Silver and recompute the Gold rows they enter or leave.
 
-    A correction takes the old version's unit-day out of Silver. The touched unit-days are
-    therefore noted beside the checkpoint first, so that a replay still refreshes them all.
+    Gold is written first, from what Silver is about to become. Afterwards Silver no longer knows
+    which unit-day a corrected event has left, so a replay could not repair that Gold row.
     """
     spark = topic.sparkSession
     events, figures = silver_table(spark, silver), gold_table(spark, gold)
 
-    def upsert(messages: DataFrame, batch: str) -> None:
+    def upsert(messages: DataFrame, _: str) -> None:
         now = datetime.now(UTC)
-        notes = child_path(settings.checkpoint, "touched", batch)
-        touched = ParquetTable(spark, notes, _TOUCHED_UNIT_DAYS, ("batch",))
         with cached(with_event_columns(messages, "payload")) as decoded:
             quarantine_messages(decoded, quarantine)
-            incoming = to_silver_rows(decoded.where("is_event"), now.date())
-            with planned_merge(events, incoming, VERSION_ORDER) as merge:
+            incoming = decoded.where("is_event")
+            intake = Intake(incoming, raw_events=incoming.count())
+            with planned_merge(events, intake, now.date(), VERSION_ORDER) as merge:
                 changed = merge.inserts.union(merge.corrections).union(merge.superseded())
-                touched.append(unit_days(changed).withColumn("batch", F.lit(batch)))
+                refresh_unit_days(merge.outcome(), figures, unit_days(changed), now)
                 merge.apply()
-        refresh_unit_days(events.read(), figures, touched.read().select(*UNIT_DAY), now)
 
     return RunningJob(for_each_batch(topic, upsert, settings), figures)

@@ -49,9 +49,13 @@ class RunningJob:
     query: StreamingQuery
     table: ParquetTable
 
+    def wait(self) -> None:
+        """Wait for the job to stop; raises its error if it failed."""
+        self.query.awaitTermination()
+
     def result(self) -> DataFrame:
         """Wait for the job to stop and return the table."""
-        self.query.awaitTermination()
+        self.wait()
         return self.table.read()
 
 
