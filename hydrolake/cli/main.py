@@ -1,4 +1,4 @@
-"""Argument parsing. A command is a function of the session; its other parameters are its options."""
+"""Argument parsing. A command is a function of the session; its other parameters are options."""
 
 import argparse
 import inspect
@@ -45,7 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
     if "checkpoint" in options:
-        options["settings"] = StreamSettings(**{name: options.pop(name) for name in _STREAM_OPTIONS})
+        stream_options = {name: options.pop(name) for name in _STREAM_OPTIONS}
+        options["settings"] = StreamSettings(**stream_options)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hydrolake").setLevel(logging.INFO)
     try:
@@ -104,7 +105,7 @@ def _options(now: datetime) -> dict[str, dict]:
         "monitor": {"choices": streams.MONITORS},
         "name": {"choices": reports.REPORTS},
         "query": {"choices": reports.SNAPSHOT_QUERIES},
-        "run_date": {"help": "date of the load; today (UTC) by default", "default": now.date()} | day,
+        "run_date": {"help": "UTC date of the load; today by default", "default": now.date()} | day,
         "run_time": {"help": "time of the run; now by default", "default": now} | moment,
         "execution_date": {"help": "UTC event date to rebuild", "metavar": "YYYY-MM-DD"},
         "loaded_since": {"help": "date of the first load that Gold does not reflect yet"} | day,

@@ -16,7 +16,6 @@ from hydrolake.schema import (
     JSON_READINGS,
     JSON_TIME,
     READINGS,
-    SILVER,
     TEXT,
     TEXT_FIELDS,
     layout,
@@ -49,8 +48,8 @@ def with_raw_fields(texts: DataFrame, column: str) -> DataFrame:
     )
     fields = F.struct(
         (full.isNotNull() | partial.isNotNull()).alias("is_event"),
-        *(F.expr(f"coalesce(_full.{name}, _partial.{name}) AS {name}") for name in _TOP_MEMBERS.names),
-        *(F.expr(f"_full.{JSON_READINGS}.{name} AS {name}") for name in READINGS),
+        *(F.coalesce(full[name], partial[name]).alias(name) for name in _TOP_MEMBERS.names),
+        *(full[JSON_READINGS][name].alias(name) for name in READINGS),
     )
     # Filters cannot move below a generator. Below a projection each would repeat the parse.
     return parsed.select(*texts.columns, F.inline(F.array(fields)))
@@ -80,12 +79,29 @@ def latest_versions(events: DataFrame, then_by: Sequence[Column] = ()) -> DataFr
 
     The order covers all event columns, so the survivor does not depend on partitioning.
     """
-    order = [*(F.desc_nulls_last(name) for name in VERSION_ORDER), *then_by]
-    return top_rows(events, ["event_id"], order, limit=1, rank="_version").drop("_version")
+    return _latest_per(events, ["event_id"], then_by)
+
+
+def latest_beside_stored(events: DataFrame, stored: DataFrame, **aggregates: Column) -> DataFrame:
+    """`latest_versions`, each with aggregates over the stored rows of its id; null without any.
+
+    Each side is reduced to one row per id and joined within a single shuffle. For that the id is
+    spelled out as two columns without nulls, as a null-safe join would shuffle both sides again.
+    """
+    key = {"_id": F.ifnull("event_id", F.lit("")), "_lacks_id": F.isnull("event_id")}
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    per_stored_id = stored.withColumns(key).groupBy(*key).agg(*named)
+    latest = _latest_per(events.withColumns(key), list(key))
+    return latest.join(per_stored_id, list(key), "left").drop(*key)
+
+
+def storable_events(decoded: DataFrame) -> DataFrame:
+    """Of texts with `is_event`, just the event columns of the events, as Silver would hold them."""
+    return without_empty_state(decoded.where("is_event").select(*EVENT_COLUMNS))
 
 
 def with_date_parts(events: DataFrame) -> DataFrame:
-    """Set `ano`, `mes` and `dia` to the UTC year, two-digit month and two-digit day of the event."""
+    """Set `ano`, `mes` and `dia` to the event's UTC year, two-digit month and two-digit day."""
     day = utc_date(EVENT_TIME)
     return events.withColumns(
         {
@@ -96,8 +112,11 @@ def with_date_parts(events: DataFrame) -> DataFrame:
     )
 
 
-def to_silver_rows(events: DataFrame, run_date: date) -> DataFrame:
-    """The Silver rows for decoded events: one per id, stamped with the date of the load."""
-    unique = latest_versions(without_empty_state(events.select(*EVENT_COLUMNS)))
-    stamped = unique.withColumn("data_processamento", F.lit(run_date))
-    return with_date_parts(stamped).select(*SILVER.names)
+def with_load_columns(events: DataFrame, run_date: date) -> DataFrame:
+    """Add what makes an event a Silver row: the date of its load and its own date parts."""
+    return with_date_parts(events.withColumn("data_processamento", F.lit(run_date)))
+
+
+def _latest_per(events: DataFrame, key: Sequence[str], then_by: Sequence[Column] = ()) -> DataFrame:
+    order = [*(F.desc_nulls_last(name) for name in VERSION_ORDER), *then_by]
+    return top_rows(events, key, order, limit=1, rank="_version").drop("_version")

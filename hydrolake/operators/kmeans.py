@@ -136,14 +136,13 @@ def _assign_groups(points: DataFrame, models: DataFrame, key: str, k: int) -> Da
         "squares",
         f"size * ({_squared_distance_sql(_elements('mean', features), 'center')}) AS gain",
     )
-    return (
-        clusters.groupBy(key)
-        .agg(
-            F.sort_array(F.collect_list("c")).alias("c"),
-            F.try_divide(F.sum("squares"), F.sum("c.size")).alias("cost"),
-            F.try_divide(F.sum("gain"), F.sum("c.size")).alias("gain"),
-        )
-        .selectExpr(key, "c.center AS centers", "c.size AS sizes", "c.mean AS means", "cost", "gain")
+    in_order = F.sort_array(F.collect_list("c"))
+    return clusters.groupBy(key).agg(
+        in_order["center"].alias("centers"),
+        in_order["size"].alias("sizes"),
+        in_order["mean"].alias("means"),
+        F.try_divide(F.sum("squares"), F.sum("c.size")).alias("cost"),
+        F.try_divide(F.sum("gain"), F.sum("c.size")).alias("gain"),
     )
 
 

@@ -34,7 +34,10 @@ def with_running(
         .select(
             *keys,
             "_slice",
-            *(combine(name).over(earlier_slices).alias(name) for name, combine in aggregates.items()),
+            *(
+                combine(name).over(earlier_slices).alias(name)
+                for name, combine in aggregates.items()
+            ),
             *(
                 combine(name).over(all_slices).alias(f"{name}_total")
                 for name, combine in aggregates.items()

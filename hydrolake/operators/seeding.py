@@ -35,7 +35,9 @@ def _spread_out(
     return np.array(chosen)
 
 
-def _settle(means: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> tuple[float, np.ndarray]:
+def _settle(
+    means: np.ndarray, weights: np.ndarray, centers: np.ndarray
+) -> tuple[float, np.ndarray]:
     """Move centres to the weighted mean of their cells until no cell changes sides."""
     nearest = None
     for _ in range(_MAX_STEPS):

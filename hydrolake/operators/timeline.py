@@ -1,13 +1,14 @@
 """Operators along the timeline of each key, for keys of any size.
 
-A window partitioned by meter would send the whole history of a very busy meter to one task. A
-`Timeline` is cut into slices of time instead, and its operators work in two steps. The first
-orders each slice on its own. The second connects the slices of a key and needs at most two rows
-of each, so its size is bounded by the calendar and not by how often the key reports.
+An ordinary key is shuffled once and ordered by a plain window. The same window would send the
+whole history of a very busy key to one task, so such keys are cut into slices of time and handled
+in two steps. The first orders each slice on its own. The second connects the slices and needs at
+most two rows of each, so its size is bounded by the calendar and not by how often the key reports.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,67 +16,82 @@ from pyspark.sql import functions as F
 from hydrolake.functions.clock import DAY, MINUTE, micros
 from hydrolake.operators.running import with_running
 
-# Most keys are cut into days, which is cheapest. A key with more rows than this is cut finely:
-# two months of it then spread over some 9,000 tasks.
+# A key with more rows than this is busy. Two months of it spread over some 9,000 slices.
 BUSY_KEY_ROWS = 100_000
 BUSY_KEY_SLICE = 10 * MINUTE
-# Any key beyond this many busiest ones holds less than 0.01% of the rows, so days do for it.
+# Any key beyond this many busiest ones holds less than 0.01% of the rows and counts as ordinary.
 MAX_BUSY_KEYS = 10_000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Timeline:
     """Points in time per key: at most one row for each key and instant.
 
-    `slice_start` gives the microsecond at which a point's slice begins. All slices of a key are
-    equally long, and a whole number of them make a day.
+    The points of ordinary keys and of busy keys, if there are any, are kept apart. Both have the
+    column `_slice`. For an ordinary key it is a hash of the key, which sorts faster than its text.
     """
 
-    points: DataFrame
     key: str
     time: str
-    slice_start: Column
+    values: tuple[str, ...]
+    ordinary: DataFrame
+    busy: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, time: str, **aggregates: Column) -> "Timeline":
         """Merge the rows of each key and instant into one point with these aggregates.
 
-        That also collapses any number of copies before they are shuffled. Rows without key or
-        time are left out. One quick pass over the key column finds the busy keys.
+        Rows without key or time are left out. One quick pass over the key column finds the busy
+        keys. Their rows are merged before any shuffle, so that copies do not meet in one task.
         """
-        placed = rows.where(f"{key} IS NOT NULL AND {time} IS NOT NULL")
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        points = placed.groupBy(key, time).agg(*named) if named else placed[key, time].distinct()
-        moment = F.unix_micros(time)
-        return cls(points, key, time, moment - F.pmod(moment, _slice_length(rows, key)))
+
+        def points(part: DataFrame) -> DataFrame:
+            named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+            return part.groupBy(key, time).agg(*named) if named else part[key, time].distinct()
+
+        ordinary, busy = rows.where(F.isnotnull(key) & F.isnotnull(time)), None
+        if hashes := _busy_key_hashes(rows, key):
+            is_busy = F.xxhash64(key).isin(hashes)
+            busy = _sliced(points(ordinary.where(is_busy)), time, BUSY_KEY_SLICE)
+            ordinary = ordinary.where(~is_busy)
+        ordinary = points(ordinary.repartition(key)).withColumn("_slice", F.xxhash64(key))
+        return cls(key, time, tuple(aggregates), ordinary, busy)
 
     def with_neighbours(self, where: Column | None = None) -> DataFrame:
         """The points with `previous` and `next`: the adjacent points of their key, or null.
 
-        Passing a filter as `where`, rather than applying it afterwards, drops most points before
-        the second step.
+        Passing a filter as `where`, rather than applying it afterwards, drops most points of the
+        busy keys before the second step.
         """
         wanted = F.lit(True) if where is None else where
-        point = F.struct(*(name for name in self.points.columns if name != self.key))
+        point = F.struct(self.time, *self.values)
+        adjacent = {"previous": F.lag(point), "next": F.lead(point)}
         in_slice, in_lane = self._window("_slice", self.time), self._window("_lane", self.time)
-        # The first and last points of all slices meet in one lane. The others are complete.
-        lane = F.expr("if(previous IS NULL OR next IS NULL, NULL, _slice)")
-        return (
-            self._sliced()
-            .withColumns({"previous": F.lag(point).over(in_slice), "next": F.lead(point).over(in_slice)})
-            .withColumn("_lane", lane)
-            .where(F.isnull("_lane") | wanted)
-            .select(
-                *self.points.columns,
-                F.coalesce("previous", F.lag(point).over(in_lane)).alias("previous"),
-                F.coalesce("next", F.lead(point).over(in_lane)).alias("next"),
-            )
-            .where(wanted)
-        )
+
+        def within_slices(points: DataFrame) -> DataFrame:
+            return points.withColumns({name: row.over(in_slice) for name, row in adjacent.items()})
+
+        def across_slices(points: DataFrame) -> DataFrame:
+            # The first and last points of all slices meet in one lane. The others are complete.
+            lane = F.expr("if(previous IS NULL OR next IS NULL, NULL, _slice)")
+            filled = {name: F.coalesce(name, row.over(in_lane)) for name, row in adjacent.items()}
+            in_lanes = within_slices(points).withColumn("_lane", lane)
+            return in_lanes.where(F.isnull("_lane") | wanted).withColumns(filled)
+
+        columns = [*self._point_columns, *adjacent]
+        return self._combine(within_slices, across_slices, columns).where(wanted)
 
     def with_running(self, **aggregates: Callable[[str], Column]) -> DataFrame:
         """The points with `<name>_before`: each column's sum or extreme over all earlier points."""
-        return with_running(self.points, [self.key], self.time, self.slice_start, aggregates)
+        earlier = self._window("_slice", self.time).rowsBetween(Window.unboundedPreceding, -1)
+        added = {f"{name}_before": over(name).over(earlier) for name, over in aggregates.items()}
+        return self._combine(
+            lambda points: points.withColumns(added),
+            lambda points: with_running(points, [self.key], self.time, F.col("_slice"), aggregates),
+            [*self._point_columns, *added],
+        )
 
     def runs(self, columns: Sequence[str], min_points: int = 1) -> DataFrame:
         """Maximal sequences of points with one value, for each of some columns of the same type.
@@ -84,70 +100,51 @@ class Timeline:
         (the column's name), `value`, `started_at`, `ended_at`, `point_count` and `followed_at`,
         the time of the value after the run, if there is one.
         """
-        in_lane = Window.partitionBy(self.key, "series", "_lane").orderBy("started_at")
-        continues = F.col("opens_slice") & F.lag("value").over(in_lane).eqNullSafe(F.col("value"))
-        followed_at = F.coalesce("followed_at", F.lead("started_at").over(in_lane))
         long_enough = F.col("point_count") >= min_points
-        # The first and last pieces of all slices meet in one lane. The others are whole runs.
-        lane = F.expr("if(opens_slice OR followed_at IS NULL, NULL, _slice)")
-        return (
-            self._pieces(columns, keep_single_points=min_points <= 1)
-            .withColumn("_lane", lane)
-            .where(F.isnull("_lane") | long_enough)
-            .withColumns({"starts": ~continues, "followed_at": followed_at})
-            .withColumn("_run", F.count_if("starts").over(in_lane))
-            .groupBy(self.key, "series", "_lane", "_run")
-            .agg(
-                F.max("value").alias("value"),
-                F.min("started_at").alias("started_at"),
-                F.max("ended_at").alias("ended_at"),
-                F.sum("point_count").alias("point_count"),
-                F.max_by("followed_at", "ended_at").alias("followed_at"),
-            )
-            .where(long_enough)
-            .drop("_lane", "_run")
-        )
+
+        def within_slices(points: DataFrame) -> DataFrame:
+            return self._runs_within_slices(points, columns, keep_single_points=min_points <= 1)
+
+        return self._combine(
+            within_slices,
+            lambda points: self._runs_across_slices(within_slices(points), long_enough),
+            [self.key, "series", "value", "started_at", "ended_at", "point_count", "followed_at"],
+        ).where(long_enough)
 
     def with_trailing_sums(self, amounts: Mapping[str, Column], days: int) -> DataFrame:
         """The points with each amount summed from exactly `days` before up to just before them.
 
         A sliding window frame would add up the whole span again for every point. Here a span is
         the head of the point's own slice, some whole slices, and the tail of the slice in which
-        it begins. That tail is brought along by echoing every point one span later. Nothing is
-        subtracted, so an extreme amount leaves no rounding error once it is out of the span.
+        it begins. Nothing is subtracted, so an extreme amount leaves no rounding error once it is
+        out of the span. The slices of ordinary keys are a span long, so none lies wholly in one.
         """
-        span = days * micros(DAY)
-        own = self._sliced().withColumns(
-            {"_offset": F.unix_micros(self.time) - F.col("_slice"), **amounts}
-        )
-        echoes = own.selectExpr(
-            self.key,
-            f"_slice + {span} AS _slice",
-            "_offset",
-            *(f"{name} AS _echo_{name}" for name in amounts),
-        )
-        between = Window.partitionBy(self.key).orderBy("_slice").rangeBetween(1 - span, -1)
-        whole_slices = (
-            own.groupBy(self.key, "_slice")
-            .agg(*(F.sum(F.sum(name)).over(between).alias(name) for name in amounts))
-            .withColumn("_offset", F.lit(-1))
-        )
-        head = self._window("_slice", "_offset").rangeBetween(Window.unboundedPreceding, -1)
-        tail = self._window("_slice", F.desc("_offset"))
-
-        def total(name: str) -> Column:
-            parts = F.sum(name).over(head), F.sum(f"_echo_{name}").over(tail)
-            return F.zeroifnull(parts[0]) + F.zeroifnull(parts[1])
+        span = days * DAY
+
+        def for_ordinary_keys(points: DataFrame) -> DataFrame:
+            points = _sliced(points, self.time, span).withColumns(dict(amounts))
+            return self._sum_heads_and_tails(self._with_echoes(points, span), amounts)
+
+        def for_busy_keys(points: DataFrame) -> DataFrame:
+            points = points.withColumns(dict(amounts))
+            slices = Window.partitionBy(self.key).orderBy("_slice")
+            in_span = slices.rangeBetween(1 - micros(span), -1)
+            # The sums of the whole slices reach a slice as one more row, ahead of its points.
+            whole_slices = (
+                points.groupBy(self.key, "_slice")
+                .agg(*(F.sum(F.sum(name)).over(in_span).alias(name) for name in amounts))
+                .withColumns({"_offset": F.lit(-1), "_is_echo": F.lit(False)})
+            )
+            rows = self._with_echoes(points, span)
+            rows = rows.unionByName(whole_slices, allowMissingColumns=True)
+            return self._sum_heads_and_tails(rows, amounts).where(F.isnotnull(self.time))
 
-        return (
-            own.unionByName(echoes, allowMissingColumns=True)
-            .unionByName(whole_slices, allowMissingColumns=True)
-            .select(*self.points.columns, *(total(name).alias(name) for name in amounts))
-            .where(F.isnotnull(self.time))
-        )
+        return self._combine(for_ordinary_keys, for_busy_keys, [*self._point_columns, *amounts])
 
-    def _pieces(self, columns: Sequence[str], keep_single_points: bool) -> DataFrame:
-        """The runs within each slice. One pass serves all columns and keeps only the runs' ends."""
+    def _runs_within_slices(
+        self, points: DataFrame, columns: Sequence[str], keep_single_points: bool
+    ) -> DataFrame:
+        """The pieces of runs in each slice. One pass serves all columns and keeps only the ends."""
         in_slice = self._window("_slice", self.time)
 
         def in_context(name: str) -> Column:
@@ -164,11 +161,10 @@ class Timeline:
         starts, ends = F.expr("NOT value <=> earlier"), F.expr("NOT value <=> later")
         at_slice_edge = F.isnull("earlier") | F.isnull("later")
         needed = (starts | ends) if keep_single_points else (starts != ends) | at_slice_edge
-        in_series = Window.partitionBy(self.key, "_slice", "series").orderBy(self.time)
+        in_series = Window.partitionBy("_slice", self.key, "series").orderBy(self.time)
         return (
-            self._sliced()
-            .select(self.key, "_slice", self.time, F.array(*map(in_context, columns)).alias("all"))
-            .select(self.key, "_slice", self.time, F.inline_outer("all"))
+            points.withColumn("_series", F.array(*map(in_context, columns)))
+            .select(self.key, "_slice", self.time, F.inline_outer("_series"))
             .where(F.isnotnull("value") & needed)
             .withColumn("_piece", F.count_if(starts).over(in_series))
             .groupBy(self.key, "_slice", "series", "_piece")
@@ -182,16 +178,69 @@ class Timeline:
             )
         )
 
-    def _sliced(self) -> DataFrame:
-        return self.points.withColumn("_slice", self.slice_start)
+    def _runs_across_slices(self, pieces: DataFrame, long_enough: Column) -> DataFrame:
+        """Join each piece that opens a slice to the one before it, if their values are equal."""
+        # The first and last pieces of all slices meet in one lane. The others are whole runs.
+        lane = F.expr("if(opens_slice OR followed_at IS NULL, NULL, _slice)")
+        in_lane = Window.partitionBy(self.key, "series", "_lane").orderBy("started_at")
+        continues = F.col("opens_slice") & F.lag("value").over(in_lane).eqNullSafe(F.col("value"))
+        followed_at = F.coalesce("followed_at", F.lead("started_at").over(in_lane))
+        return (
+            pieces.withColumn("_lane", lane)
+            .where(F.isnull("_lane") | long_enough)
+            .withColumns({"starts": ~continues, "followed_at": followed_at})
+            .withColumn("_run", F.count_if("starts").over(in_lane))
+            .groupBy(self.key, "series", "_lane", "_run")
+            .agg(
+                F.max("value").alias("value"),
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                F.sum("point_count").alias("point_count"),
+                F.max_by("followed_at", "ended_at").alias("followed_at"),
+            )
+        )
+
+    def _with_echoes(self, points: DataFrame, span: timedelta) -> DataFrame:
+        """Repeat every point one span later, in the slice whose spans begin in its own."""
+        offset = F.unix_micros(self.time) - F.col("_slice")
+        return (
+            points.withColumn("_offset", offset)
+            .withColumn("_is_echo", F.explode(F.lit([False, True])))
+            .withColumn("_slice", F.expr(f"if(_is_echo, _slice + {micros(span)}, _slice)"))
+        )
+
+    def _sum_heads_and_tails(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+        """For each point, add up the rows before it in its slice and the echoes from it on."""
+        head = self._window("_slice", "_offset").rangeBetween(Window.unboundedPreceding, -1)
+        tail = self._window("_slice", F.desc("_offset"))
+        is_echo = F.col("_is_echo")
+        sums = {
+            name: F.zeroifnull(F.sum(F.when(~is_echo, F.col(name))).over(head))
+            + F.zeroifnull(F.sum(F.when(is_echo, F.col(name))).over(tail))
+            for name in amounts
+        }
+        return rows.withColumns(sums).where(~is_echo)
+
+    def _combine(self, for_ordinary: Step, for_busy: Step, columns: Sequence[str]) -> DataFrame:
+        result = for_ordinary(self.ordinary).select(*columns)
+        return result if self.busy is None else result.union(for_busy(self.busy).select(*columns))
+
+    @property
+    def _point_columns(self) -> list[str]:
+        return [self.key, self.time, *self.values]
 
     def _window(self, part: str, order: str | Column) -> WindowSpec:
-        return Window.partitionBy(self.key, part).orderBy(order)
+        return Window.partitionBy(part, self.key).orderBy(order)
 
 
-def _slice_length(rows: DataFrame, key: str) -> Column:
-    """The length of a key's slices in microseconds. Busy keys are named by 8-byte hashes."""
-    counts = rows.groupBy(key).count().where(F.col("count") > BUSY_KEY_ROWS)
+def _busy_key_hashes(rows: DataFrame, key: str) -> list[int]:
+    """The busy keys, as 8-byte hashes so that their size is bounded along with their number."""
+    counts = rows.groupBy(key).count().where(F.isnotnull(key) & (F.col("count") > BUSY_KEY_ROWS))
     busiest = counts.orderBy(F.desc("count")).select(F.xxhash64(key)).take(MAX_BUSY_KEYS)
-    is_busy = F.xxhash64(key).isin([key_hash for (key_hash,) in busiest])
-    return F.when(is_busy, micros(BUSY_KEY_SLICE)).otherwise(micros(DAY))
+    return [key_hash for (key_hash,) in busiest]
+
+
+def _sliced(points: DataFrame, time: str, length: timedelta) -> DataFrame:
+    """Set `_slice` to the microsecond at which the point's slice begins."""
+    moment = F.unix_micros(time)
+    return points.withColumn("_slice", moment - F.pmod(moment, F.lit(micros(length))))

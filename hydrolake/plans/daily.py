@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from datetime import UTC, date, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrolake.plans.gold import rebuild_gold
@@ -69,18 +69,22 @@ def closing_check(spark: SparkSession) -> DataFrame:
 
 
 def layer_totals(spark: SparkSession, appended: DataFrame, model: RiskModel) -> DataFrame:
-    """Per state, the rows in each registered layer after a run, to see that none is lost or doubled.
+    """Per state, the rows in each registered layer, to see that a run lost or doubled none.
 
     `appended` are the Silver rows that the run added. The risk view does not show the state, so
     its query is run here with that column added.
     """
-    layers = [
-        (spark.table(SILVER_TABLE), ["count(*) AS silver_rows"]),
-        (appended, ["count(*) AS appended_rows"]),
-        (spark.table(GOLD_TABLE), ["count(*) AS gold_rows", "sum(total_leituras) AS total_leituras"]),
-        (spark.sql(risk_view_sql(model, "estado")), ["count(classificacao_risco) AS scored_rows"]),
+
+    def per_state(rows: DataFrame, **counts: Column) -> DataFrame:
+        return rows.groupBy("estado").agg(*(count.alias(name) for name, count in counts.items()))
+
+    gold, scored = spark.table(GOLD_TABLE), spark.sql(risk_view_sql(model, "estado"))
+    counted = [
+        per_state(spark.table(SILVER_TABLE), silver_rows=F.count("*")),
+        per_state(appended, appended_rows=F.count("*")),
+        per_state(gold, gold_rows=F.count("*"), total_leituras=F.sum("total_leituras")),
+        per_state(scored, scored_rows=F.count("classificacao_risco")),
     ]
-    counted = (rows.groupBy("estado").agg(*map(F.expr, counts)) for rows, counts in layers)
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counted)
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in stacked.columns[1:])
     return stacked.groupBy("estado").agg(*totals)

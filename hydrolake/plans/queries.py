@@ -16,7 +16,9 @@ from hydrolake.sources.snapshot import REHEARSAL_DATE, REHEARSAL_TIME, Snapshot,
 from hydrolake.sources.tables import gold_table, quarantine_table, silver_table
 
 
-def bronze_to_silver(spark: SparkSession, folder: str, run_date: date = REHEARSAL_DATE) -> DataFrame:
+def bronze_to_silver(
+    spark: SparkSession, folder: str, run_date: date = REHEARSAL_DATE
+) -> DataFrame:
     """Silver after all Bronze files were loaded into an empty table."""
     snapshot = Snapshot(spark, folder)
     silver_load.load_silver(spark, snapshot.restore_bronze(), snapshot.lakehouse.silver, run_date)
@@ -92,7 +94,9 @@ def silver_state_month_extract(
     return silver_access.extract_state_month(spark, silver.path, state, year, month)
 
 
-def silver_to_gold(spark: SparkSession, folder: str, run_time: datetime = REHEARSAL_TIME) -> DataFrame:
+def silver_to_gold(
+    spark: SparkSession, folder: str, run_time: datetime = REHEARSAL_TIME
+) -> DataFrame:
     """Gold after it was rebuilt from the partitioned Silver table."""
     snapshot = Snapshot(spark, folder)
     gold.rebuild_gold(spark, snapshot.restore_silver().path, snapshot.lakehouse.gold, run_time)
@@ -102,7 +106,7 @@ def silver_to_gold(spark: SparkSession, folder: str, run_time: datetime = REHEAR
 def gold_incremental_refresh(
     spark: SparkSession, folder: str, run_time: datetime = REHEARSAL_TIME
 ) -> DataFrame:
-    """Gold as of the day before, refreshed with the last Silver load; `refreshed` marks its rows."""
+    """The Gold of the day before, refreshed with the last Silver load, whose rows are marked."""
     snapshot = Snapshot(spark, folder)
     silver, table = snapshot.silver(), gold_table(spark, snapshot.lakehouse.gold)
     last_load = silver.agg(F.max("data_processamento")).first()[0] or run_time.date()

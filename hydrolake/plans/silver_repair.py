@@ -13,8 +13,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolake.functions.clock import on_utc_dates
-from hydrolake.operators.events import decode_events, latest_versions, to_silver_rows, with_date_parts
+from hydrolake.functions.clock import on_utc_dates, utc_date
+from hydrolake.operators.events import (
+    latest_versions,
+    storable_events,
+    with_date_parts,
+    with_event_columns,
+    with_load_columns,
+)
 from hydrolake.operators.joins import broadcast_if_small, match_join
 from hydrolake.plans.silver_load import Intake, take_in
 from hydrolake.schema import EVENT_TIME
@@ -84,10 +90,8 @@ def planned_merge(
     `precedence` columns with nulls lowest, than every stored row of its id. Else it is dropped.
     """
     version = F.struct(*precedence)
-    stored = intake.possible_matches(silver.read())
-    standing = stored.groupBy("event_id").agg(F.max(version).alias("standing"))
     changes = (
-        match_join(to_silver_rows(intake.events, run_date), standing, ["event_id"], "left")
+        intake.compared_with(silver.read(), run_date, standing=F.max(version))
         .withColumn("is_new", F.isnull("standing"))
         .where(F.col("is_new") | (version > F.col("standing")))
         .drop("standing")
@@ -134,8 +138,10 @@ def backfill_date(
     day = date.fromisoformat(execution_date)
     on_day = on_utc_dates(EVENT_TIME, day, day)
     table = silver_table(spark, silver)
-    incoming = to_silver_rows(decode_events(read_lines(spark, bronze), "raw_line"), run_date)
-    with materialized(incoming.where(on_day)) as rebuilt:
+    events = storable_events(with_event_columns(read_lines(spark, bronze), "raw_line"))
+    # A version from before the date cannot beat one on it, so it need not be shuffled.
+    survivors = latest_versions(events.where(utc_date(EVENT_TIME) >= day)).where(on_day)
+    with materialized(with_load_columns(survivors, run_date)) as rebuilt:
         stored = table.read()
         partitions = table.partitions_of(stored.where(on_day).unionByName(rebuilt))
         other_days = stored.where(table.in_partitions(partitions) & ~on_day.eqNullSafe(True))

@@ -70,7 +70,8 @@ def _member_tally() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]
         decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
         for batch in batches:
             shapes = {}
-            numbers = [shapes.setdefault(members_of(text, decoder), len(shapes)) for text in batch.raw_line]
+            members = (members_of(text, decoder) for text in batch.raw_line)
+            numbers = [shapes.setdefault(shape, len(shapes)) for shape in members]
             landings = batch.landed.groupby(pd.Index(numbers)).agg(["size", "min", "max"])
             rows = (
                 (path.encode(errors="replace").decode(), _JSON_TYPES[kind], *figures)

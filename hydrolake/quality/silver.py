@@ -1,6 +1,6 @@
 """Audits of stored Silver: column profile, repeated events and unlisted units."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrolake.functions.clock import utc_date
@@ -77,22 +77,27 @@ def repeated_events(silver: DataFrame) -> DataFrame:
     identified = silver.where(F.isnotnull("event_id"))
     repeated_ids = identified.groupBy("event_id").count().where("count > 1").select("event_id")
     content = EVENT_COLUMNS[1:]
-    # A column differs if its values do, or if only some of its rows have one.
-    differing = (
-        F.expr(f"if(min({name}) < max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)")
-        for name in content
-    )
-    return (
+    # Each row states its version and its load separately, so one grouping makes both distinct.
+    statements = f"stack(2, struct({', '.join(content)}), NULL, NULL, data_processamento)"
+    versions_and_loads = (
         match_join(identified, repeated_ids, ["event_id"], "semi")
-        .groupBy("event_id")
-        .agg(
-            F.count("*").alias("copy_count"),
-            F.count_distinct(F.struct(*content)).alias("version_count"),
-            F.concat_ws(",", *differing).alias("differing_columns"),
-            F.size(F.collect_set("data_processamento")).cast("bigint").alias("load_count"),
-            F.min("data_processamento").alias("first_load"),
-            F.max("data_processamento").alias("last_load"),
-        )
+        .selectExpr("event_id", f"{statements} AS (version, load)")
+        .groupBy("event_id", "version", "load")
+        .agg(F.count("load").alias("copies"))
+    )
+
+    def name_if_differing(name: str) -> Column:
+        value = F.col("version")[name]
+        only_some_have_one = (F.count(value) > 0) & (F.count(value) < F.count("version"))
+        return F.when((F.min(value) < F.max(value)) | only_some_have_one, name)
+
+    return versions_and_loads.groupBy("event_id").agg(
+        F.sum("copies").alias("copy_count"),
+        F.count("version").alias("version_count"),
+        F.concat_ws(",", *map(name_if_differing, content)).alias("differing_columns"),
+        F.count("load").alias("load_count"),
+        F.min("load").alias("first_load"),
+        F.max("load").alias("last_load"),
     )
 
 

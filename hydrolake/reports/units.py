@@ -25,11 +25,12 @@ def daily_coverage(silver: DataFrame, operating_units: DataFrame) -> DataFrame:
     )
     calendar = timed.select("data_leitura").distinct().agg(F.collect_list("data_leitura")).scalar()
     so_far = Window.partitionBy(UNIT).orderBy("data_leitura")
+    last_reported = F.max(F.when(F.isnotnull("row_count"), F.col("data_leitura"))).over(so_far)
     return (
         operating_units.select(UNIT, calendar.alias("calendar"))
         .select(UNIT, F.explode("calendar").alias("data_leitura"))
         .join(reported, [UNIT, "data_leitura"], "left")
-        .withColumn("last_reported", F.max(F.expr("if(row_count > 0, data_leitura, NULL)")).over(so_far))
+        .withColumn("last_reported", last_reported)
         .fillna(0, ["row_count", "meter_count"])
     )
 
@@ -64,7 +65,7 @@ def monthly_rollup(silver: DataFrame) -> DataFrame:
 
 
 def rolling_week(silver: DataFrame) -> DataFrame:
-    """Per unit and day: flow, pressure and alert rate of the last seven days, and the prior rate."""
+    """Per unit and day: the last seven days' flow, pressure and alert rate, and the prior rate."""
     per_day = (
         silver.where(F.isnotnull(UNIT) & F.isnotnull(EVENT_TIME))
         .groupBy(UNIT, utc_date(EVENT_TIME).alias("data_leitura"))

@@ -47,7 +47,9 @@ GROUP BY month_start, ROLLUP (estado, cidade, unidade_operacional)
 """
 
 ROLLING_WEEK = f"""
-WITH days AS (SELECT DISTINCT unidade_operacional, {EVENT_DATE} AS data_leitura FROM {TIMED_SILVER}),
+WITH days AS (
+    SELECT DISTINCT unidade_operacional, {EVENT_DATE} AS data_leitura FROM {TIMED_SILVER}
+),
 fortnights AS (
     SELECT *, data_leitura - {EVENT_DATE} <= 6 AS this_week
     FROM days JOIN {TIMED_SILVER} USING (unidade_operacional)

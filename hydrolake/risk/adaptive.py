@@ -56,9 +56,10 @@ class AdaptiveModel:
         rows = history.orderBy(F.desc("model_version"), "centroid_id").take(MAX_CENTROIDS)
         if not rows:
             return None
-        rows = [row for row in rows if row.model_version == rows[0].model_version]
+        version, learned_through = rows[0].model_version, rows[0].learned_through
+        rows = [row for row in rows if row.model_version == version]
         weights = tuple(row.weight for row in rows)
-        return cls(rows[0].model_version, rows[0].learned_through, weights, RiskModel.from_rows(rows))
+        return cls(version, learned_through, weights, RiskModel.from_rows(rows))
 
     def as_rows(self) -> Iterator[tuple]:
         """One row of `MODEL_HISTORY` per centroid."""
@@ -95,7 +96,7 @@ class AdaptiveModel:
     def _summarize(
         self, events: DataFrame, outlier_stds: float
     ) -> dict[int | None, tuple[int, np.ndarray, np.ndarray]]:
-        """Count, means and variances (NaN without values) per centroid id, and of all under None."""
+        """Count, means and variances (NaN without values) per centroid id; of all under None."""
         values = []
         for reading, mean, std in zip(READINGS, self._scaling.means, self._scaling.stds):
             value, reach = finite_sql(reading), abs(std) * outlier_stds

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrolake.functions.clock import utc_month
-from hydrolake.functions.numbers import finite, finite_sql
+from hydrolake.functions.numbers import finite
 from hydrolake.functions.readings import row_per_reading
 from hydrolake.operators.running import with_cumulative_counts
 from hydrolake.risk.scaling import Scaling
@@ -24,24 +24,26 @@ def correlations(silver: DataFrame) -> DataFrame:
     It is null if either reading is constant there. The built-in `corr` would fail on that, or
     return noise, so the quotient is formed here and only where both readings vary.
     """
-    pairs = []
-    for first, second in combinations(READINGS, 2):
-        a = f"if({second} IS NOT NULL, {first}, NULL)"
-        b = f"if({first} IS NOT NULL, {second}, NULL)"
-        quotient = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
-        pairs.append(
-            f"""struct(
-                '{first}' AS reading_a,
-                '{second}' AS reading_b,
-                count({a}) AS pair_count,
-                if(min({a}) < max({a}) AND min({b}) < max({b}), {quotient}, NULL) AS correlation
-            )"""
-        )
+    pairs = list(combinations(READINGS, 2))
+    # A row per pair keeps the aggregation narrow enough for Spark to compile it as one stage.
+    values = ", ".join(
+        f"{number}, if({second} IS NULL, NULL, {first}), if({first} IS NULL, NULL, {second})"
+        for number, (first, second) in enumerate(pairs)
+    )
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    quotient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    firsts, seconds = (F.lit(list(names)) for names in zip(*pairs))
     return (
-        silver.selectExpr(UNIT, *(f"{finite_sql(name)} AS {name}" for name in READINGS))
-        .groupBy(UNIT)
-        .agg(F.expr(f"array({', '.join(pairs)}) AS pairs"))
-        .select(UNIT, F.inline("pairs"))
+        silver.select(UNIT, *(finite(name).alias(name) for name in READINGS))
+        .selectExpr(UNIT, f"stack({len(pairs)}, {values}) AS (pair, a, b)")
+        .groupBy(UNIT, "pair")
+        .agg(
+            F.get(firsts, "pair").alias("reading_a"),
+            F.get(seconds, "pair").alias("reading_b"),
+            F.count("a").alias("pair_count"),
+            F.when(both_vary, quotient).alias("correlation"),
+        )
+        .drop("pair")
     )
 
 

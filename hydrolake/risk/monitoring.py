@@ -141,4 +141,5 @@ def _main_reading(model: RiskModel) -> Column:
         sizes = ", ".join(f"abs({deviation})" for deviation in centroid_deviations_sql(centroid))
         cases.append(f"WHEN {centroid.id} THEN array({sizes})")
     sizes = F.expr(f"CASE centroid_id {' '.join(cases)} END")
-    return F.element_at(F.lit(list(READINGS)), F.array_position(sizes, F.array_max(sizes)).cast("int"))
+    position = F.array_position(sizes, F.array_max(sizes)).cast("int")
+    return F.element_at(F.lit(list(READINGS)), position)

@@ -26,7 +26,9 @@ def scaling_aggregates() -> list[Column]:
     return means + stds
 
 
-def z_scores(means: Sequence[str] = MEAN_COLUMNS, stds: Sequence[str] = STD_COLUMNS) -> list[Column]:
+def z_scores(
+    means: Sequence[str] = MEAN_COLUMNS, stds: Sequence[str] = STD_COLUMNS
+) -> list[Column]:
     """The `z_` columns for a scaling given as SQL; 0 for a missing value or without spread."""
     return [
         F.expr(f"coalesce(try_divide({finite_sql(reading)} - {mean}, {std}), 0D) AS z_{reading}")
@@ -49,7 +51,8 @@ class Scaling:
     @classmethod
     def from_row(cls, row: Row) -> "Scaling":
         """Take the scaling from a row's `mean_` and `std_` columns."""
-        return cls(tuple(row[name] for name in MEAN_COLUMNS), tuple(row[name] for name in STD_COLUMNS))
+        means = tuple(row[name] for name in MEAN_COLUMNS)
+        return cls(means, tuple(row[name] for name in STD_COLUMNS))
 
     def z_scores(self) -> list[Column]:
         """The `z_` columns under this scaling."""

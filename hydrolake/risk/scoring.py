@@ -68,7 +68,7 @@ def with_nearest(readings: DataFrame, model: RiskModel) -> DataFrame:
 
 
 def with_prediction(readings: DataFrame, model: RiskModel) -> DataFrame:
-    """Add `nearest_centroids_distance`, all centroids from the nearest on, and its `centroid_id`."""
+    """Add `nearest_centroids_distance`, all centroids by distance, and the first `centroid_id`."""
     ranked = f"sort_array({_distances_sql(model)}) AS nearest_centroids_distance"
     return readings.selectExpr("*", ranked).selectExpr(
         "*", "nearest_centroids_distance[0].centroid_id AS centroid_id"

@@ -2,7 +2,8 @@
 
 from hydrolake.sources.snapshot_duckdb import ALERTS, EVENT_DATE, SILVER, each, finite
 
-_TERM = f"CASE WHEN m.std_@ = 0 THEN 0 ELSE (coalesce({finite('@')}, m.mean_@) - m.center_@) / m.std_@ END"
+_VALUE = f"coalesce({finite('@')}, m.mean_@)"
+_TERM = f"CASE WHEN m.std_@ = 0 THEN 0 ELSE ({_VALUE} - m.center_@) / m.std_@ END"
 
 RISK_COLUMNS = """
     unidade_operacional, cidade, vazao_lps, pressao_psi, ph_agua, status_sistema,

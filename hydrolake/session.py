@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     # Adaptive execution sizes output files and splits the hot keys of joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Scheduled jobs open no web page of their own. Their event log shows the same.
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -79,7 +79,8 @@ def as_instant(text: str) -> str:
 def objects(source: str, text: str) -> str:
     """The rows whose text is an event, with it as the JSON value `doc`."""
     return f"""(
-        SELECT * FROM (SELECT *, CASE WHEN {is_event(text)} THEN {text}::JSON END AS doc FROM {source})
+        SELECT *
+        FROM (SELECT *, CASE WHEN {is_event(text)} THEN {text}::JSON END AS doc FROM {source})
         WHERE doc IS NOT NULL
     )"""
 

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from hydrolake.session import temporary_settings
+
 
 def child_path(folder: str, *names: str) -> str:
     """The path of something inside a folder."""
@@ -132,8 +134,11 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows, cached for the length of a `with` block. Lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    # Compressing text for a cache this short-lived takes longer than all reads of it.
+    uncompressed = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+    with temporary_settings(rows.sparkSession, uncompressed):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

@@ -83,7 +83,7 @@ def _changed_spans(bursts: DataFrame, new_cells: DataFrame, gap: timedelta) -> D
     Each comes with its own start, `first_at`, and the `started_at` and `ended_at` of its chain.
     A unit has at most two rows per slot here, however many alerts it raises.
     """
-    stored = bursts.selectExpr(UNIT, "started_at AS first_at", "ended_at AS last_at", "false AS is_new")
+    stored = bursts.selectExpr(UNIT, "started_at AS first_at", "ended_at AS last_at")
     new = new_cells.groupBy(UNIT, "slot").agg(
         F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     )
@@ -92,7 +92,8 @@ def _changed_spans(bursts: DataFrame, new_cells: DataFrame, gap: timedelta) -> D
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     breaks_off = micros_between("reached", "first_at") > micros(gap)
     return (
-        stored.unionByName(new.drop("slot").withColumn("is_new", F.lit(True)))
+        stored.withColumn("is_new", F.lit(False))
+        .unionByName(new.drop("slot").withColumn("is_new", F.lit(True)))
         .withColumn("reached", reached)
         .withColumn("chain", F.count_if(breaks_off).over(in_order))
         .select(

@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from hydrolake.operators.events import VERSION_ORDER, to_silver_rows, with_event_columns
+from hydrolake.operators.events import VERSION_ORDER, storable_events, with_event_columns
 from hydrolake.plans.gold import refresh_unit_days, unit_days
 from hydrolake.plans.silver_load import Intake, load_lines
 from hydrolake.plans.silver_repair import planned_merge
@@ -53,7 +53,7 @@ def keep_gold_current(
         now = datetime.now(UTC)
         with cached(with_event_columns(messages, "payload")) as decoded:
             quarantine_messages(decoded, quarantine)
-            incoming = decoded.where("is_event")
+            incoming = storable_events(decoded)
             intake = Intake(incoming, raw_events=incoming.count())
             with planned_merge(events, intake, now.date(), VERSION_ORDER) as merge:
                 changed = merge.inserts.union(merge.corrections).union(merge.superseded())

@@ -128,6 +128,7 @@ def stream_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 def stream_model_update(spark: SparkSession, folder: str) -> DataFrame:
     """Every event message scored by the version that the adapting model had reached by then."""
     replay = Replay(spark, folder)
-    deployed, history = RiskModel.load(spark, replay.path("risk_model")), replay.scratch.child("models")
+    deployed = RiskModel.load(spark, replay.path("risk_model"))
+    history = replay.scratch.child("models")
     job = risk.score_and_adapt(replay.messages, deployed, replay.output, history, replay.settings)
     return job.result().drop(*topic.BATCH_PARTITIONS)

@@ -27,7 +27,9 @@ from hydrolake.streaming.topic import (
 _EVENT_KEY = (*MESSAGE_KEY, METER, EVENT_TIME)
 
 
-def score_topic(topic: DataFrame, model: RiskModel, path: str, settings: StreamSettings) -> RunningJob:
+def score_topic(
+    topic: DataFrame, model: RiskModel, path: str, settings: StreamSettings
+) -> RunningJob:
     """Append every event message with its profile, anomaly score and risk class."""
     scores = score_risk(decode_events(topic, "payload"), model, keep=_EVENT_KEY)
     rows = with_publish_date(first_deliveries(scores, settings))
@@ -80,8 +82,9 @@ def model_history_table(spark: SparkSession, path: str) -> ParquetTable:
 
 def _score_by_day(events: DataFrame, version_by_day: Mapping[date, AdaptiveModel]) -> DataFrame:
     rows = ((day, *row) for day, version in version_by_day.items() for row in version.as_rows())
+    schema = StructType([*layout(publish_date=DATE), *MODEL_HISTORY])
     models = (
-        small_frame(events.sparkSession, rows, StructType([*layout(publish_date=DATE), *MODEL_HISTORY]))
+        small_frame(events.sparkSession, rows, schema)
         .groupBy("publish_date", "model_version")
         .agg(F.collect_list(F.struct(*RISK_MODEL.names)).alias("centroids"))
     )

@@ -62,7 +62,7 @@ class RunningJob:
 def append_to(
     rows: DataFrame, path: str, partition_by: Sequence[str], settings: StreamSettings
 ) -> RunningJob:
-    """Append a stream through Spark's file sink, whose log hides unfinished batches from readers."""
+    """Append a stream through Spark's file sink, whose log hides unfinished batches."""
     table = ParquetTable(rows.sparkSession, path, rows.schema, partition_by)
     writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
     return RunningJob(_start(rows.sparkSession, writer, settings), table)
@@ -109,7 +109,9 @@ def for_each_batch(
     return _start(rows.sparkSession, writer, settings)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
+) -> StreamingQuery:
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     state = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
     # A query copies the session's settings when it starts.

@@ -14,7 +14,9 @@ from hydrolake.sources.snapshot_duckdb import (
     without_empty_state,
 )
 
-_ON_TIME = f"(SELECT * FROM {TOPIC_EVENTS} WHERE publish_time <= timestamp_evento + INTERVAL 24 HOUR)"
+_ON_TIME = f"""(
+    SELECT * FROM {TOPIC_EVENTS} WHERE publish_time <= timestamp_evento + INTERVAL 24 HOUR
+)"""
 
 LANDED_LINES = f"""
 SELECT publish_time::DATE AS publish_date, translate(payload, chr(13) || chr(10), '  ') AS raw_line

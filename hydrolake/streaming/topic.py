@@ -94,7 +94,9 @@ def land_in_bronze(topic: DataFrame, bronze: str, settings: StreamSettings) -> S
     return for_each_batch(first_deliveries(topic, settings), write_files, settings)
 
 
-def decode_topic(topic: DataFrame, path: str, quarantine: str, settings: StreamSettings) -> RunningJob:
+def decode_topic(
+    topic: DataFrame, path: str, quarantine: str, settings: StreamSettings
+) -> RunningJob:
     """Append every event message to a flat, typed table and every other one to the quarantine."""
     table = ParquetTable(topic.sparkSession, path, _DECODED_EVENTS, BATCH_PARTITIONS)
 

@@ -14,6 +14,7 @@ from hydrolake.schema import READINGS, SILVER
 from hydrolake.sources.snapshot import TABLES
 
 NOON = datetime(2026, 1, 30, 12)
+EARLIER_LOAD = date(2026, 1, 31)
 RUN_DATE = date(2026, 2, 19)
 RUN_TIME = datetime(2026, 2, 19, 3, tzinfo=UTC)
 
@@ -40,10 +41,12 @@ def event_json(event_id: object = "e1", time: datetime | None = NOON, **changes:
     return json.dumps(_DEFAULTS | fields | changes)
 
 
-def silver_row(event_id: str | None = "e1", time: datetime | None = NOON, **changes: object) -> dict:
+def silver_row(
+    event_id: str | None = "e1", time: datetime | None = NOON, **changes: object
+) -> dict:
     """An ordinary Silver row, with some columns changed."""
     parts = {"ano": time.year, "mes": f"{time:%m}", "dia": f"{time:%d}"} if time else {}
-    fields = {"event_id": event_id, "timestamp_evento": time, "data_processamento": date(2026, 1, 31)}
+    fields = {"event_id": event_id, "timestamp_evento": time, "data_processamento": EARLIER_LOAD}
     return _DEFAULTS | _DEFAULT_READINGS | fields | parts | changes
 
 

@@ -46,7 +46,8 @@ _STATUSES = ["NORMAL"] * 8 + ["ALERTA_PRESSAO", "ALERTA_VAZAO", "MANUTENCAO_REQU
 _ODD_STATUSES = ["normal", "NORMAL ", "", None]
 _OPERATORS = ["Ilda Neves", "  ILDA   neves ", "Ílda\tNeves", "\U0001f4a7", "～", " ", "", None]
 _ODD_NUMBERS = [None, None, math.nan, math.inf, -math.inf, 0.0, -0.0, -2.675, 1.005, 0.125]
-_ODD_READINGS = ["85.5", "-1e1", "7,25", "n/d", "NaN", "", "7d", "1e999", False, None, [1], {"v": 1}]
+_READINGS_AS_TEXT = ["85.5", "-1e1", "7,25", "n/d", "NaN", "", "7d", "1e999"]
+_ODD_READINGS = [*_READINGS_AS_TEXT, False, None, [1], {"v": 1}]
 _ODD_TIMES = ["30/01/2026 12:00", "2026-02-30T00:00:00Z", "2026", "12:00:00", "", 1769774400, None]
 _NO_EVENTS = ["", "  ", "\t", "null", "42", '"text"', "[{}]", "{} {}", "{}x", " {", "ERRO 503"]
 _STARTS = [
@@ -105,7 +106,8 @@ def _silver(random: Random) -> list[dict]:
         if random.random() < 0.02:
             row |= random.choice([{"ano": None}, {"mes": ""}, {"ano": 2026, "mes": "01"}])
         for _ in range(random.choice([1, 1, 1, 2, 3])):
-            change = random.choice([{}, {}, {"estado": ""}, {"ph_agua": random.choice(_ODD_NUMBERS)}])
+            odd_reading = {"ph_agua": random.choice(_ODD_NUMBERS)}
+            change = random.choice([{}, {}, {"estado": ""}, odd_reading])
             loaded = date(2026, 2, random.choice([1, 1, 1, 1, 2, 2, 2, 3]))
             rows.append(row | change | {"data_processamento": loaded})
     random.shuffle(rows)
