@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 
 from hydrolake.plans import daily, views
 from hydrolake.plans import gold as gold_jobs
-from hydrolake.risk import training, unit_models
+from hydrolake.risk import training
 from hydrolake.risk.model import RiskModel
+from hydrolake.risk.unit_models import retrain_unit_models
 from hydrolake.sources.catalog import GOLD_TABLE, SILVER_TABLE, register_table
 from hydrolake.sources.tables import gold_table, read_silver, silver_table
 from hydrolake.sources.zones import Lakehouse
@@ -46,9 +47,9 @@ def train_model(spark: SparkSession, silver: str, model: str, warm_start: bool =
         training.retrain_model(readings, model)
 
 
-def train_unit_models(spark: SparkSession, silver: str, output: str) -> None:
+def train_unit_models(spark: SparkSession, silver: str, unit_models: str) -> None:
     """Train an anomaly model for every operating unit and replace the saved ones."""
-    unit_models.retrain_unit_models(read_silver(spark, silver), output)
+    retrain_unit_models(read_silver(spark, silver), unit_models)
 
 
 def publish(spark: SparkSession, silver: str, gold: str, model: str) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, date, datetime
 
 from hydrolake.cli import batch, reports, streams
-from hydrolake.plans import gold, silver_load, silver_repair
+from hydrolake.plans import compaction, gold, silver_load, silver_repair
 from hydrolake.session import session_builder
 from hydrolake.sources.tables import MissingTableError
 from hydrolake.streaming.runner import StreamSettings
@@ -20,7 +20,9 @@ COMMANDS: dict[str, Callable] = {
     "merge-corrections": silver_repair.merge_corrections,
     "backfill-silver": silver_repair.backfill_date,
     "dedup-silver": silver_repair.deduplicate_silver,
+    "compact-silver": compaction.compact_silver,
     "rebuild-gold": gold.rebuild_gold,
+    "backfill-gold": gold.backfill_gold_date,
     "refresh-gold": batch.refresh_gold,
     "train-model": batch.train_model,
     "train-unit-models": batch.train_unit_models,
@@ -94,6 +96,8 @@ def _options(now: datetime) -> dict[str, dict]:
         "gold_zone": {"help": "bucket or folder that holds the Gold table and the model"},
         "quarantine": {"help": "folder for input that is no event"},
         "model": {"help": "folder of the saved model"},
+        "candidate_model": {"help": "folder of a model that might replace the deployed one"},
+        "unit_models": {"help": "folder of the saved models per operating unit"},
         "model_history": {"help": "let the model adapt, and keep its versions in this folder"},
         "operating_units": {"help": "Parquet table of the operating units"},
         "topic": {"help": "folder to which the topic is delivered as Parquet files"},
@@ -111,6 +115,7 @@ def _options(now: datetime) -> dict[str, dict]:
         "loaded_since": {"help": "date of the first load that Gold does not reflect yet"} | day,
         "landed_after": {"help": "skip Bronze files that landed up to this time"} | moment,
         "warm_start": {"help": "start from the saved centres", "action": "store_true"},
+        "min_files": {"help": "leave partitions with fewer files alone", "type": int},
         "retries": {"help": "how often a failed stage is tried again", "type": int},
         "retry_seconds": {"help": "pause before a stage is tried again", "type": float},
     }

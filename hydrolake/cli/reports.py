@@ -16,6 +16,7 @@ from hydrolake.reports import queries as report_queries
 from hydrolake.risk import features, monitoring, scoring
 from hydrolake.risk import queries as risk_queries
 from hydrolake.risk.model import RiskModel
+from hydrolake.risk.unit_models import load_unit_models, score_by_unit
 from hydrolake.schema import OPERATING_UNITS, TOPIC_MESSAGES
 from hydrolake.sources.bronze import read_lines
 from hydrolake.sources.tables import read_silver
@@ -25,6 +26,8 @@ _READERS = {
     "bronze": read_lines,
     "silver": read_silver,
     "model": RiskModel.load,
+    "candidate_model": RiskModel.load,
+    "unit_models": load_unit_models,
     "topic": lambda spark, path: spark.read.schema(TOPIC_MESSAGES).parquet(path),
     "operating_units": lambda spark, path: spark.read.schema(OPERATING_UNITS).parquet(path),
 }
@@ -66,6 +69,8 @@ REPORTS = {
     "correlations": (features.correlations, "silver"),
     "feature-drift": (features.monthly_drift, "silver"),
     "risk-scores": (scoring.score_risk, "silver", "model"),
+    "unit-risk-scores": (score_by_unit, "silver", "unit_models", "model"),
+    "model-change": (monitoring.class_changes, "silver", "model", "candidate_model"),
     "centroid-distances": (monitoring.centroid_distances, "silver", "model"),
     "daily-risk": (monitoring.daily_summary, "silver", "model"),
     "status-agreement": (monitoring.status_agreement, "silver", "model"),
@@ -88,12 +93,15 @@ def report(
     bronze: str | None = None,
     silver: str | None = None,
     model: str | None = None,
+    candidate_model: str | None = None,
+    unit_models: str | None = None,
     topic: str | None = None,
     operating_units: str | None = None,
     output: str | None = None,
 ) -> None:
     """Run a report or audit on the lakehouse; write it to a new folder or show its first rows."""
-    paths = dict(zip(_READERS, (bronze, silver, model, topic, operating_units)))
+    given = (bronze, silver, model, candidate_model, unit_models, topic, operating_units)
+    paths = dict(zip(_READERS, given, strict=True))
     build, *inputs = REPORTS[name]
     if missing := [f"--{option.replace('_', '-')}" for option in inputs if not paths[option]]:
         raise argparse.ArgumentError(None, f"the report {name} needs {' and '.join(missing)}")

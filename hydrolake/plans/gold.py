@@ -85,11 +85,28 @@ def rebuild_gold(spark: SparkSession, silver: str, gold: str, run_time: datetime
 def refresh_gold(
     silver: DataFrame, gold: ParquetTable, loaded_since: date, run_time: datetime
 ) -> None:
-    """Recompute the unit-days that Silver loads since a date have touched, however old they are."""
+    """Recompute the unit-days that Silver loads since a date have touched, however old they are.
+
+    It follows appended rows. After a job that removes rows, backfill or rebuild Gold instead.
+    """
     newly_loaded = silver.where(F.col("data_processamento") >= loaded_since)
     refresh_unit_days(silver, gold, unit_days(newly_loaded), run_time)
 
 
+def backfill_gold_date(
+    spark: SparkSession, silver: str, gold: str, execution_date: str, run_time: datetime
+) -> None:
+    """Recompute the Gold rows of one UTC event date (`YYYY-MM-DD`), as after its Silver backfill.
+
+    A unit-day of that date that has no Silver rows any more is removed. Other dates stay.
+    """
+    day = date.fromisoformat(execution_date)
+    rows = read_silver(spark, silver).where(on_utc_dates(EVENT_TIME, day, day))
+    table = gold_table(spark, gold).required()
+    table.replace_where(F.col("data_leitura") == day, gold_rows(rows, run_time))
+    log.info("rebuilt %s in %s", day, gold)
+
+
 def refresh_unit_days(
     silver: DataFrame, gold: ParquetTable, touched: DataFrame, run_time: datetime
 ) -> None:

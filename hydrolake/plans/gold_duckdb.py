@@ -1,6 +1,6 @@
 """Gold and the views, in DuckDB SQL."""
 
-from hydrolake.plans.silver_duckdb import LOADED_SILVER
+from hydrolake.plans.silver_duckdb import BACKFILLED_SILVER, LOADED_SILVER
 from hydrolake.sources.snapshot_duckdb import (
     ALERTS,
     EVENT_DATE,
@@ -64,6 +64,10 @@ REFRESHED_GOLD = daily_kpis(
     "max(data_processamento) = (SELECT max(data_processamento) FROM silver_readings) AS refreshed",
 )
 
+BACKFILLED_GOLD = daily_kpis(
+    f"({BACKFILLED_SILVER})", "data_leitura IS NOT DISTINCT FROM DATE '2026-01-30' AS refreshed"
+)
+
 DETAIL_VIEW = f"""
 SELECT hidrometro_id, unidade_operacional, cidade, timestamp_evento, {each("@")},
     status_sistema, operador_responsavel, {EVENT_DATE} AS data_evento

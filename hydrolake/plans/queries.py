@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from hydrolake.functions.clock import DAY, instant
 from hydrolake.operators.events import with_raw_fields
-from hydrolake.plans import daily, gold, silver_access, silver_load, silver_repair, views
+from hydrolake.plans import (
+    compaction,
+    daily,
+    gold,
+    silver_access,
+    silver_load,
+    silver_repair,
+    views,
+)
 from hydrolake.risk.training import retrain_model
 from hydrolake.schema import SILVER
 from hydrolake.sources.bronze import quarantine_folder
@@ -80,6 +88,17 @@ def silver_dedup_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     return silver.read()
 
 
+def silver_compaction(
+    spark: SparkSession, folder: str, run_date: date = REHEARSAL_DATE
+) -> DataFrame:
+    """Rows, files and bytes per Silver partition after a load and the merging of small files."""
+    snapshot = Snapshot(spark, folder)
+    silver = snapshot.restore_silver()
+    silver_load.load_silver(spark, snapshot.restore_bronze(), silver.path, run_date)
+    compaction.compact_silver(spark, silver.path)
+    return compaction.file_layout(silver)
+
+
 def silver_table_register(spark: SparkSession, folder: str) -> DataFrame:
     """What each Silver partition holds, as seen through the registered external table."""
     register_table(Snapshot(spark, folder).restore_silver(), SILVER_TABLE)
@@ -113,8 +132,23 @@ def gold_incremental_refresh(
     earlier_loads = silver.where(F.col("data_processamento") < last_load)
     table.overwrite(gold.gold_rows(earlier_loads, run_time - DAY))
     gold.refresh_gold(silver, table, last_load, run_time)
-    refreshed = F.col("data_processamento_gold") == instant(run_time)
-    return table.read().withColumn("refreshed", refreshed).drop("data_processamento_gold")
+    return _with_refreshed(table.read(), run_time)
+
+
+def gold_date_backfill(
+    spark: SparkSession,
+    folder: str,
+    execution_date: str = "2026-01-30",
+    run_time: datetime = REHEARSAL_TIME,
+) -> DataFrame:
+    """Gold after one event date was rebuilt from Bronze in both layers; its rows are marked."""
+    snapshot = Snapshot(spark, folder)
+    silver, bronze = snapshot.restore_silver().path, snapshot.restore_bronze()
+    table = gold_table(spark, snapshot.lakehouse.gold)
+    gold.rebuild_gold(spark, silver, table.path, run_time - DAY)
+    silver_repair.backfill_date(spark, bronze, silver, execution_date, run_time.date())
+    gold.backfill_gold_date(spark, silver, table.path, execution_date, run_time)
+    return _with_refreshed(table.read(), run_time)
 
 
 def telemetry_detail_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,5 +188,10 @@ def daily_run(spark: SparkSession, folder: str, run_date: date = REHEARSAL_DATE)
     return daily.closing_check(spark)
 
 
+def _with_refreshed(gold_rows: DataFrame, run_time: datetime) -> DataFrame:
+    refreshed = F.col("data_processamento_gold") == instant(run_time)
+    return gold_rows.withColumn("refreshed", refreshed).drop("data_processamento_gold")
+
+
 def _register_silver_in_place(spark: SparkSession, snapshot: Snapshot) -> None:
     register_files(spark, SILVER_TABLE, snapshot.path("silver_readings"), SILVER)

@@ -137,16 +137,11 @@ def backfill_date(
     """
     day = date.fromisoformat(execution_date)
     on_day = on_utc_dates(EVENT_TIME, day, day)
-    table = silver_table(spark, silver)
     events = storable_events(with_event_columns(read_lines(spark, bronze), "raw_line"))
     # A version from before the date cannot beat one on it, so it need not be shuffled.
     survivors = latest_versions(events.where(utc_date(EVENT_TIME) >= day)).where(on_day)
-    with materialized(with_load_columns(survivors, run_date)) as rebuilt:
-        stored = table.read()
-        partitions = table.partitions_of(stored.where(on_day).unionByName(rebuilt))
-        other_days = stored.where(table.in_partitions(partitions) & ~on_day.eqNullSafe(True))
-        table.rewrite(partitions, other_days.unionByName(rebuilt))
-    log.info("rebuilt %s in %d partitions of %s", day, len(partitions), silver)
+    silver_table(spark, silver).replace_where(on_day, with_load_columns(survivors, run_date))
+    log.info("rebuilt %s in %s", day, silver)
 
 
 def deduplicate_silver(spark: SparkSession, silver: str) -> DedupReport:

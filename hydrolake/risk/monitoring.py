@@ -79,6 +79,20 @@ def status_agreement(silver: DataFrame, model: RiskModel) -> DataFrame:
     )
 
 
+def class_changes(silver: DataFrame, deployed: RiskModel, candidate: RiskModel) -> DataFrame:
+    """How many readings, and alerts among them, a new model would move between risk classes.
+
+    It shows before the swap how the workload of the crews would change.
+    """
+    classified = silver
+    for column, model in {"deployed_class": deployed, "candidate_class": candidate}.items():
+        scored = with_nearest(classified, model)
+        classified = scored.withColumn(column, F.expr(RISK_CLASS_SQL)).drop("nearest")
+    return classified.groupBy("deployed_class", "candidate_class").agg(
+        F.count("*").alias("row_count"), alert_count().alias("alert_count")
+    )
+
+
 def top_readings(silver: DataFrame, model: RiskModel, per_unit: int = 10) -> DataFrame:
     """Each unit's most anomalous distinct readings, with the measurement that is farthest off."""
     order = [F.desc("distance"), *map(F.asc_nulls_last, (EVENT_TIME, "event_id", METER))]

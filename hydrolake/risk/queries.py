@@ -27,6 +27,14 @@ def risk_model_warm_start(spark: SparkSession, folder: str) -> DataFrame:
     return training.center_moves(spark, deployed, fit)
 
 
+def risk_model_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How the readings would change risk class if the retrained model replaced the deployed one."""
+    snapshot = Snapshot(spark, folder)
+    deployed = RiskModel.load(spark, snapshot.path("risk_model"))
+    fit = training.retrain_from(snapshot.silver(), deployed, snapshot.lakehouse.model)
+    return monitoring.class_changes(snapshot.silver(), deployed, fit.model)
+
+
 def cluster_count_sweep(
     spark: SparkSession, folder: str, cluster_counts: Sequence[int] = (2, 3, 4, 5, 6)
 ) -> DataFrame:

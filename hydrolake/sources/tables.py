@@ -145,6 +145,17 @@ class ParquetTable:
             kept = match_join(stored, keys, keys.columns, "anti")
             self.rewrite(partitions, kept.unionByName(rows))
 
+    def replace_where(self, condition: Column, rows: DataFrame) -> None:
+        """Put `rows` in place of the stored rows that meet a condition.
+
+        Only the partitions that lose or receive rows are rewritten.
+        """
+        with storage.materialized(rows.select(*self.schema.names)) as rows:
+            stored = self.read()
+            partitions = self.partitions_of(stored.where(condition).unionByName(rows))
+            kept = stored.where(self.in_partitions(partitions) & ~condition.eqNullSafe(True))
+            self.rewrite(partitions, kept.unionByName(rows))
+
     @property
     def _marker(self) -> str:
         return storage.child_path(self.path, _PENDING_REWRITE)

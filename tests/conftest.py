@@ -1,4 +1,4 @@
-"""The Spark session and the snapshots that the tests share."""
+"""The Spark session, the snapshots and the empty lakehouse that the tests share."""
 
 import os
 from pathlib import Path
@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from hydrolake.session import session_builder
+from hydrolake.sources.tables import gold_table, silver_table
+from hydrolake.sources.zones import Lakehouse
 from tests import odd_data
 from tests.builders import write_snapshot
 
@@ -55,3 +57,21 @@ def empty_snapshot(tmp_path_factory):
 def snapshot(request):
     """Each of the snapshots in turn."""
     return request.getfixturevalue(f"{request.param}_snapshot")
+
+
+@pytest.fixture
+def lakehouse(tmp_path):
+    """A lakehouse in which nothing has been written yet."""
+    return Lakehouse.under(str(tmp_path / "lake house"))
+
+
+@pytest.fixture
+def silver(spark, lakehouse):
+    """Its Silver table."""
+    return silver_table(spark, lakehouse.silver)
+
+
+@pytest.fixture
+def gold(spark, lakehouse):
+    """Its Gold table."""
+    return gold_table(spark, lakehouse.gold)
