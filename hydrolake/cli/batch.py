@@ -38,11 +38,13 @@ def refresh_gold(
     gold_jobs.refresh_gold(read_silver(spark, silver), table, loaded_since, run_time)
 
 
-def train_model(spark: SparkSession, silver: str, model: str, warm_start: bool = False) -> None:
+def train_model(
+    spark: SparkSession, silver: str, model: str, start_from: str | None = None
+) -> None:
     """Train the anomaly model on Silver and replace the saved one."""
     readings = read_silver(spark, silver)
-    if warm_start:
-        training.retrain_from(readings, RiskModel.load(spark, model), model)
+    if start_from:
+        training.retrain_from(readings, RiskModel.load(spark, start_from), model)
     else:
         training.retrain_model(readings, model)
 

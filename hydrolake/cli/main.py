@@ -114,7 +114,7 @@ def _options(now: datetime) -> dict[str, dict]:
         "execution_date": {"help": "UTC event date to rebuild", "metavar": "YYYY-MM-DD"},
         "loaded_since": {"help": "date of the first load that Gold does not reflect yet"} | day,
         "landed_after": {"help": "skip Bronze files that landed up to this time"} | moment,
-        "warm_start": {"help": "start from the saved centres", "action": "store_true"},
+        "start_from": {"help": "folder of a model whose centres and cluster numbers to continue"},
         "min_files": {"help": "leave partitions with fewer files alone", "type": int},
         "retries": {"help": "how often a failed stage is tried again", "type": int},
         "retry_seconds": {"help": "pause before a stage is tried again", "type": float},

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hydrolake.functions.numbers import double_sql, finite_sql
+from hydrolake.functions.numbers import finite
 from hydrolake.risk.model import MAX_CENTROIDS, RiskModel
 from hydrolake.risk.scaling import Scaling
 from hydrolake.risk.scoring import with_nearest
@@ -35,6 +35,20 @@ class Adaptation:
     outlier_stds: float = 10
 
 
+@dataclass(frozen=True)
+class _Moments:
+    """Some events: their number, and per reading the number, mean and variance of its values."""
+
+    events: int
+    counts: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+    def shares_beside(self, weight: float) -> np.ndarray:
+        """Per reading, the share of these values when pooled with `weight` earlier ones."""
+        return self.counts / np.maximum(self.counts + weight, 1)
+
+
 @dataclass(frozen=True)
 class AdaptiveModel:
     """One version of the model, with the number of events that each centroid stands for."""
@@ -74,51 +88,43 @@ class AdaptiveModel:
         """
         learned_through = max(day, self.learned_through or day)
         days_passed = (learned_through - (self.learned_through or day)).days
-        old = np.array(self.weights) * 0.5 ** (days_passed / adaptation.half_life_days)
+        faded = np.array(self.weights) * 0.5 ** (days_passed / adaptation.half_life_days)
 
-        summary = self._summarize(events, adaptation.outlier_stds)
-        new, centers = np.zeros(len(old)), self.model.centers
+        moments = self._summarize(events, adaptation.outlier_stds)
+        weights, centers = faded.copy(), self.model.centers
         for index, centroid_id in enumerate(self.model.ids):
-            if centroid_id in summary:
-                new[index], means, _ = summary[centroid_id]
-                share = new[index] / (old[index] + new[index])
-                centers[index] += share * np.nan_to_num(means - centers[index])
+            if own := moments.get(centroid_id):
+                centers[index] += own.shares_beside(faded[index]) * (own.means - centers[index])
+                weights[index] += own.events
 
-        _, means, variances = summary[None]
-        scaling = _blend(self._scaling, means, variances, new.sum() / (old.sum() + new.sum()))
+        scaling = _blend(self._scaling, faded.sum(), moments[None])
         model = RiskModel.from_centers(centers, scaling, self.model.ids)
-        return AdaptiveModel(self.version + 1, learned_through, tuple((old + new).tolist()), model)
+        return AdaptiveModel(self.version + 1, learned_through, tuple(weights.tolist()), model)
 
     @property
     def _scaling(self) -> Scaling:
         return self.model.centroids[0].scaling
 
-    def _summarize(
-        self, events: DataFrame, outlier_stds: float
-    ) -> dict[int | None, tuple[int, np.ndarray, np.ndarray]]:
-        """Count, means and variances (NaN without values) per centroid id; of all under None."""
+    def _summarize(self, events: DataFrame, outlier_stds: float) -> dict[int | None, _Moments]:
+        """The moments of the events nearest to each centroid id, and of all events under None."""
         values = []
         for reading, mean, std in zip(READINGS, self._scaling.means, self._scaling.stds):
-            value, reach = finite_sql(reading), abs(std) * outlier_stds
-            low, high = double_sql(mean - reach), double_sql(mean + reach)
-            tamed = f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"
-            values.append(tamed if reach else value)
-        moments = (
-            F.expr(f"array({', '.join(f'{moment}({value})' for value in values)})")
-            for moment in ("avg", "var_pop")
-        )
-        assigned = with_nearest(events, self.model).select(*READINGS, "nearest.centroid_id")
-        rows = assigned.rollup("centroid_id").agg(F.count("*"), *moments).collect()
+            value, reach = finite(reading), abs(std) * outlier_stds
+            low, high = mean - reach, mean + reach
+            tamed = F.when(value < low, low).when(value > high, high).otherwise(value)
+            values.append((tamed if reach else value).alias(reading))
+        assigned = with_nearest(events, self.model).select("nearest.centroid_id", *values)
+        per_reading = (F.array(*map(moment, READINGS)) for moment in (F.count, F.avg, F.var_pop))
+        rows = assigned.rollup("centroid_id").agg(F.count("*"), *per_reading).collect()
         return {
-            centroid_id: (count, np.array(means, float), np.array(variances, float))
-            for centroid_id, count, means, variances in rows
+            centroid_id: _Moments(count, *np.nan_to_num(np.array(figures, float), posinf=0))
+            for centroid_id, count, *figures in rows
         }
 
 
-def _blend(scaling: Scaling, means: np.ndarray, variances: np.ndarray, share: float) -> Scaling:
-    """The scaling of a mixture in which the new moments have the given share."""
-    shares = np.where(np.isfinite(means) & np.isfinite(variances), share, 0)
-    shifts = np.where(shares > 0, means - scaling.means, 0)
-    mixed = (1 - shares) * np.square(scaling.stds) + shares * np.nan_to_num(variances)
-    stds = np.sqrt(mixed + shares * (1 - shares) * np.square(shifts))
+def _blend(scaling: Scaling, weight: float, new: _Moments) -> Scaling:
+    """The scaling of the new events pooled with `weight` events that have the given scaling."""
+    shares, shifts = new.shares_beside(weight), new.means - scaling.means
+    within = (1 - shares) * np.square(scaling.stds) + shares * new.variances
+    stds = np.hypot(np.sqrt(within), np.sqrt(shares * (1 - shares)) * shifts)
     return Scaling(tuple((scaling.means + shares * shifts).tolist()), tuple(stds.tolist()))

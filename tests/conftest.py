@@ -10,6 +10,7 @@ from hydrolake.sources.tables import gold_table, silver_table
 from hydrolake.sources.zones import Lakehouse
 from tests import odd_data
 from tests.builders import write_snapshot
+from tests.feed import Feed
 
 
 @pytest.fixture(scope="session")
@@ -75,3 +76,9 @@ def silver(spark, lakehouse):
 def gold(spark, lakehouse):
     """Its Gold table."""
     return gold_table(spark, lakehouse.gold)
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    """A topic to which nothing has been delivered yet."""
+    return Feed(spark, tmp_path)

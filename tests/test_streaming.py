@@ -1,74 +1,22 @@
 """The streaming jobs over several micro-batches, restarts and replays. Payloads are made up."""
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from hydrolake.plans.silver_load import load_silver
 from hydrolake.risk.model import RiskModel
-from hydrolake.schema import EVENT_COLUMNS, SILVER, TOPIC_MESSAGES
+from hydrolake.schema import EVENT_COLUMNS, SILVER
 from hydrolake.sources.bronze import events_folder, stream_lines
 from hydrolake.sources.snapshot_duckdb import BRONZE_EVENTS, MESSAGES, is_event, without_empty_state
-from hydrolake.sources.streams import stream_parquet
 from hydrolake.streaming import bursts, layers, monitors, queries, risk, topic
 from hydrolake.streaming import tables_duckdb as sql
-from hydrolake.streaming.runner import StreamSettings
 from tests import odd_data
-from tests.builders import RUN_DATE, at, event_json, land, message, silver_row, write_parquet
+from tests.builders import RUN_DATE, at, event_json, land, message, silver_row
 from tests.compare import assert_rows, assert_same, rows_of, run_duckdb
 from tests.faults import stopping_at
-
-
-@dataclass
-class Feed:
-    """A folder that a test delivers rows to, and the locations of the job that reads it."""
-
-    spark: SparkSession
-    root: Path
-    schema: StructType = TOPIC_MESSAGES
-    deliveries: int = 0
-
-    def path(self, name: str) -> str:
-        return str(self.root / name)
-
-    @property
-    def rows(self) -> DataFrame:
-        return stream_parquet(self.spark, self.path("feed"), self.schema)
-
-    @property
-    def settings(self) -> StreamSettings:
-        return StreamSettings(self.path("checkpoint"))
-
-    def deliver(self, *rows: dict) -> None:
-        self.deliveries += 1
-        unfinished = self.root / "feed" / ".unfinished"
-        write_parquet(unfinished, list(rows), self.schema)
-        unfinished.rename(unfinished.with_name(f"{self.deliveries}.parquet"))
-
-    def forget_last_commit(self) -> None:
-        """Leave the checkpoint as a stop just after the last batch's output would."""
-        commits = self.root / "checkpoint" / "commits"
-        last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
-        last.unlink()
-        last.with_name(f".{last.name}.crc").unlink()
-
-    def run_in_parts(self, rows: list[dict], run) -> DataFrame:
-        """Run a job on three deliveries in turn, and make it replay the second."""
-        for part in range(3):
-            self.deliver(*rows[part::3])
-            result = run()
-            if part == 1:
-                self.forget_last_commit()
-        return result
-
-
-@pytest.fixture
-def feed(spark, tmp_path):
-    return Feed(spark, tmp_path)
+from tests.feed import Feed
 
 
 def landed_lines(feed):
