@@ -5,10 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hydrolake.operators.skew import busy_keys
+
 # A side is broadcast up to this size in memory, counting what a hash table adds to each row.
 MAX_BROADCAST_BYTES = 128 * 2**20
 _BYTES_ADDED_PER_ROW = 48
 
+# Over how many tasks a salted join spreads the rows of one busy key.
+_SALTS = 256
+
 
 def match_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on null-safe equality of `keys`, keeping the left side's key columns.
@@ -24,6 +29,22 @@ def match_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """`match_join` for a left side in which one key may hold a large share of all rows.
+
+    Adaptive execution goes by compressed bytes, so it is slow to notice copies of one row. Here
+    the rows of a busy key are spread by the partition they come from, and its few rows on the
+    right side are repeated to meet them. Finding such keys takes one quick pass over the left.
+    """
+    is_busy = busy_keys(left, keys)
+    if is_busy is None:
+        return match_join(left, right, keys, how)
+    salts = F.when(is_busy, _SALTS).otherwise(1)
+    spread = left.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return match_join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def broadcast_if_small(side: DataFrame, rows: int, data_bytes: int) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows; else it will be shuffled."""
     return F.broadcast(side) if _fits_broadcast(rows, data_bytes) else side

@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 
 from hydrolake.functions.clock import DAY, MINUTE, micros
 from hydrolake.operators.running import with_running
+from hydrolake.operators.skew import busy_keys
 
-# A key with more rows than this is busy. Two months of it spread over some 9,000 slices.
-BUSY_KEY_ROWS = 100_000
+# Two months of a busy key spread over some 9,000 slices of this length.
 BUSY_KEY_SLICE = 10 * MINUTE
-# Any key beyond this many busiest ones holds less than 0.01% of the rows and counts as ordinary.
-MAX_BUSY_KEYS = 10_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -52,8 +50,7 @@ class Timeline:
             return part.groupBy(key, time).agg(*named) if named else part[key, time].distinct()
 
         ordinary, busy = rows.where(F.isnotnull(key) & F.isnotnull(time)), None
-        if hashes := _busy_key_hashes(rows, key):
-            is_busy = F.xxhash64(key).isin(hashes)
+        if (is_busy := busy_keys(rows.where(F.isnotnull(key)), [key])) is not None:
             busy = _sliced(points(ordinary.where(is_busy)), time, BUSY_KEY_SLICE)
             ordinary = ordinary.where(~is_busy)
         ordinary = points(ordinary.repartition(key)).withColumn("_slice", F.xxhash64(key))
@@ -233,13 +230,6 @@ class Timeline:
         return Window.partitionBy(part, self.key).orderBy(order)
 
 
-def _busy_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    """The busy keys, as 8-byte hashes so that their size is bounded along with their number."""
-    counts = rows.groupBy(key).count().where(F.isnotnull(key) & (F.col("count") > BUSY_KEY_ROWS))
-    busiest = counts.orderBy(F.desc("count")).select(F.xxhash64(key)).take(MAX_BUSY_KEYS)
-    return [key_hash for (key_hash,) in busiest]
-
-
 def _sliced(points: DataFrame, time: str, length: timedelta) -> DataFrame:
     """Set `_slice` to the microsecond at which the point's slice begins."""
     moment = F.unix_micros(time)

@@ -7,7 +7,7 @@ from hydrolake.functions.clock import utc_date
 from hydrolake.functions.numbers import finite, finite_sql
 from hydrolake.functions.readings import is_alert
 from hydrolake.operators.events import latest_versions
-from hydrolake.operators.joins import match_join
+from hydrolake.operators.joins import salted_join
 from hydrolake.schema import (
     DATE,
     DOUBLE,
@@ -80,7 +80,7 @@ def repeated_events(silver: DataFrame) -> DataFrame:
     # Each row states its version and its load separately, so one grouping makes both distinct.
     statements = f"stack(2, struct({', '.join(content)}), NULL, NULL, data_processamento)"
     versions_and_loads = (
-        match_join(identified, repeated_ids, ["event_id"], "semi")
+        salted_join(identified, repeated_ids, ["event_id"], "semi")
         .selectExpr("event_id", f"{statements} AS (version, load)")
         .groupBy("event_id", "version", "load")
         .agg(F.count("load").alias("copies"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hydrolake.functions.clock import seconds_between
 from hydrolake.functions.numbers import finite
 from hydrolake.functions.readings import is_alert, status_count
-from hydrolake.operators.joins import match_join
+from hydrolake.operators.joins import salted_join
 from hydrolake.operators.ranking import top_rows
 from hydrolake.reports.meters import meter_timeline
 from hydrolake.schema import (
@@ -102,6 +102,6 @@ def with_last_normal_reading(silver: DataFrame) -> DataFrame:
     looked_back = timeline.with_running(normal=F.max).where("alerting")
     shown = ["event_id", METER, EVENT_TIME, STATUS, FLOW, PRESSURE]
     alerts = silver.where(is_alert()).select(*shown)
-    return match_join(alerts, looked_back, [METER, EVENT_TIME], "left").select(
+    return salted_join(alerts, looked_back, [METER, EVENT_TIME], "left").select(
         *shown, "normal_before.*"
     )

@@ -1,5 +1,6 @@
 """A model that follows the readings step by step instead of being retrained."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -49,6 +50,10 @@ class _Moments:
         return self.counts / np.maximum(self.counts + weight, 1)
 
 
+# The moments of a day's events by the id of their nearest centroid, and of all of them under None.
+_DaySummary = dict[int | None, _Moments]
+
+
 @dataclass(frozen=True)
 class AdaptiveModel:
     """One version of the model, with the number of events that each centroid stands for."""
@@ -80,24 +85,34 @@ class AdaptiveModel:
         for weight, centroid in zip(self.weights, self.model.centroids):
             yield (self.version, self.learned_through, weight, *centroid.as_row())
 
-    def absorb(self, events: DataFrame, day: date, adaptation: Adaptation) -> "AdaptiveModel":
-        """The next version: one mini-batch k-means step on some events, at least one, of a day.
+    def follow(
+        self, events: DataFrame, day_column: str, adaptation: Adaptation
+    ) -> dict[date, "AdaptiveModel"]:
+        """The next versions: one after each day that has events, by ascending day.
+
+        As in mini-batch k-means, all events are assigned with the centres as they are now. One
+        aggregation thus serves any number of days, and gives a few rows for each.
+        """
+        versions, latest = {}, self
+        for day, moments in sorted(self._summarize(events, day_column, adaptation).items()):
+            versions[day] = latest = latest._absorb(moments, day, adaptation)
+        return versions
+
+    def _absorb(self, moments: _DaySummary, day: date, adaptation: Adaptation) -> "AdaptiveModel":
+        """Move each centre towards the mean of its events and the scaling towards that of all.
 
-        Each centre moves towards the mean of its events and the scaling towards that of all
-        events, in proportion to their number against the faded weight of what came before.
+        How far depends on their number against the faded weight of what came before.
         """
         learned_through = max(day, self.learned_through or day)
         days_passed = (learned_through - (self.learned_through or day)).days
-        faded = np.array(self.weights) * 0.5 ** (days_passed / adaptation.half_life_days)
+        weights = np.array(self.weights) * 0.5 ** (days_passed / adaptation.half_life_days)
+        scaling = _blend(self._scaling, weights.sum(), moments[None])
 
-        moments = self._summarize(events, adaptation.outlier_stds)
-        weights, centers = faded.copy(), self.model.centers
+        centers = self.model.centers
         for index, centroid_id in enumerate(self.model.ids):
             if own := moments.get(centroid_id):
-                centers[index] += own.shares_beside(faded[index]) * (own.means - centers[index])
+                centers[index] += own.shares_beside(weights[index]) * (own.means - centers[index])
                 weights[index] += own.events
-
-        scaling = _blend(self._scaling, faded.sum(), moments[None])
         model = RiskModel.from_centers(centers, scaling, self.model.ids)
         return AdaptiveModel(self.version + 1, learned_through, tuple(weights.tolist()), model)
 
@@ -105,21 +120,27 @@ class AdaptiveModel:
     def _scaling(self) -> Scaling:
         return self.model.centroids[0].scaling
 
-    def _summarize(self, events: DataFrame, outlier_stds: float) -> dict[int | None, _Moments]:
-        """The moments of the events nearest to each centroid id, and of all events under None."""
+    def _summarize(
+        self, events: DataFrame, day_column: str, adaptation: Adaptation
+    ) -> dict[date, _DaySummary]:
         values = []
         for reading, mean, std in zip(READINGS, self._scaling.means, self._scaling.stds):
-            value, reach = finite(reading), abs(std) * outlier_stds
+            value, reach = finite(reading), abs(std) * adaptation.outlier_stds
             low, high = mean - reach, mean + reach
             tamed = F.when(value < low, low).when(value > high, high).otherwise(value)
             values.append((tamed if reach else value).alias(reading))
-        assigned = with_nearest(events, self.model).select("nearest.centroid_id", *values)
         per_reading = (F.array(*map(moment, READINGS)) for moment in (F.count, F.avg, F.var_pop))
-        rows = assigned.rollup("centroid_id").agg(F.count("*"), *per_reading).collect()
-        return {
-            centroid_id: _Moments(count, *np.nan_to_num(np.array(figures, float), posinf=0))
-            for centroid_id, count, *figures in rows
-        }
+        totals = (
+            with_nearest(events, self.model)
+            .select(day_column, "nearest.centroid_id", *values)
+            .groupingSets([[day_column, "centroid_id"], [day_column]], day_column, "centroid_id")
+            .agg(F.count("*"), *per_reading)
+        )
+        summaries = defaultdict(dict)
+        for day, centroid_id, count, *figures in totals.collect():
+            defined = np.nan_to_num(np.array(figures, float), posinf=0, neginf=0)
+            summaries[day][centroid_id] = _Moments(count, *defined)
+        return summaries
 
 
 def _blend(scaling: Scaling, weight: float, new: _Moments) -> Scaling:

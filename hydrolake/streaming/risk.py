@@ -60,13 +60,12 @@ def score_and_adapt(
 
     def score_and_learn(messages: DataFrame, batch: str) -> None:
         stored = AdaptiveModel.latest_in(history.read().where(F.col("batch") != batch))
-        versions = [stored or AdaptiveModel.starting_from(deployed, adaptation)]
+        current = stored or AdaptiveModel.starting_from(deployed, adaptation)
         with cached(with_publish_date(messages)) as dated:
-            days = sorted(day for (day,) in dated.select("publish_date").distinct().collect())
-            for day in days:
-                that_day = dated.where(F.col("publish_date") == day)
-                versions.append(versions[-1].absorb(that_day, day, adaptation))
-            scored = _score_by_day(dated, dict(zip(days, versions)))
+            after_day = current.follow(dated, "publish_date", adaptation)
+            versions = [current, *after_day.values()]
+            # Each day gets the version from before it, so no event is scored by itself.
+            scored = _score_by_day(dated, dict(zip(after_day, versions)))
             scores.overwrite_partitions(scored.withColumn("batch", F.lit(batch)))
         rows = (row for version in versions if version is not stored for row in version.as_rows())
         new_versions = small_frame(spark, rows, MODEL_HISTORY)

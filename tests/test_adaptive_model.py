@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hydrolake.risk.adaptive import Adaptation, AdaptiveModel
 from hydrolake.risk.model import RiskModel
@@ -34,7 +35,7 @@ def history(feed):
 
 def absorb(spark, version, flows, day, adaptation):
     events = silver_frame(spark, [silver_row(vazao_lps=flow) for flow in flows])
-    return version.absorb(events, day, adaptation)
+    return version.follow(events.withColumn("day", F.lit(day)), "day", adaptation)[day]
 
 
 def test_a_step_pools_the_new_events_with_what_the_model_stood_for(spark):

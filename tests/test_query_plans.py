@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrolake.functions.clock import on_utc_dates
-from hydrolake.operators import timeline
+from hydrolake.operators import skew
 from hydrolake.operators.events import decode_events, latest_beside_stored
 from hydrolake.operators.joins import broadcast_if_small, match_join, narrow_to_keys
 from hydrolake.plans.gold import daily_kpis
@@ -113,10 +113,10 @@ def test_scoring_is_a_projection(spark, odd_snapshot, plan_of):
 def test_only_ordinary_meters_are_shuffled_whole(spark, odd_snapshot, plan_of, monkeypatch, report):
     assert shuffle_keys(plan_of(report(spark, odd_snapshot))) == [["hidrometro_id"]]
 
-    monkeypatch.setattr(timeline, "BUSY_KEY_ROWS", 300)
+    monkeypatch.setattr(skew, "BUSY_KEY_ROWS", 300)
     plan = plan_of(report(spark, odd_snapshot))
     [whole_meters] = re.findall(r"(?s)REPARTITION_BY_COL.*?FileScan", plan)
-    assert "NOT (xxhash64(hidrometro_id" in whole_meters
+    assert "NOT (pmod(xxhash64(hidrometro_id" in whole_meters
     assert any("_slice" in keys for keys in shuffle_keys(plan))
 
 

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from hydrolake.operators import timeline
+from hydrolake.operators import skew
 from hydrolake.operators.timeline import Timeline
 from hydrolake.schema import DOUBLE, INSTANT, TEXT, layout
 from hydrolake.sources.frames import small_frame
@@ -52,7 +52,7 @@ def _points() -> dict[str, list[tuple]]:
 
 @pytest.fixture(params=[10_000, 300, 0], ids=["none busy", "one busy", "all busy"])
 def points(spark, request, monkeypatch):
-    monkeypatch.setattr(timeline, "BUSY_KEY_ROWS", request.param)
+    monkeypatch.setattr(skew, "BUSY_KEY_ROWS", request.param)
     rows = small_frame(spark, _rows(), LAYOUT)
     return Timeline.of(rows, "meter", "time", a=F.max("a"), b=F.max("b"))
 
@@ -121,11 +121,3 @@ def test_an_extreme_amount_leaves_no_trace_after_its_span(spark):
     rows = small_frame(spark, [("m", at(hours=h), a, None) for h, a in amounts.items()], LAYOUT)
     sums = Timeline.of(rows, "meter", "time", a=F.max("a")).with_trailing_sums({"s": F.col("a")}, 1)
     assert_rows(sums.select("s"), [(0.0,), (0.0,), (0.25,), (0.75,)])
-
-
-def test_busy_keys_beyond_the_listed_ones_lose_no_points(spark, monkeypatch):
-    monkeypatch.setattr(timeline, "BUSY_KEY_ROWS", 0)
-    monkeypatch.setattr(timeline, "MAX_BUSY_KEYS", 1)
-    points = Timeline.of(small_frame(spark, _rows(), LAYOUT), "meter", "time")
-    assert_rows(points.busy.select("meter").distinct(), [("big",)])
-    assert points.with_neighbours().count() == sum(map(len, _points().values()))
