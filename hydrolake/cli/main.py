@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 from hydrolake.cli import batch, reports, streams
 from hydrolake.plans import compaction, gold, silver_load, silver_repair
 from hydrolake.session import session_builder
-from hydrolake.sources.tables import MissingTableError
+from hydrolake.sources.storage import MissingInputError
 from hydrolake.streaming.runner import StreamSettings
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("hydrolake").setLevel(logging.INFO)
     try:
         COMMANDS[command](session_builder(f"hydrolake {command}").getOrCreate(), **options)
-    except (MissingTableError, argparse.ArgumentError) as error:
+    except (MissingInputError, argparse.ArgumentError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -106,6 +106,7 @@ def _options(now: datetime) -> dict[str, dict]:
         "checkpoint": {"help": "this streaming job's own folder on shared storage"},
         "interval": {"help": "time between micro-batches; without it, catch up and stop"},
         "redelivery_horizon": {"help": "how long to remember message ids; without it, for good"},
+        "state_partitions": {"help": "tasks that share the state; about one per core", "type": int},
         "monitor": {"choices": streams.MONITORS},
         "name": {"choices": reports.REPORTS},
         "query": {"choices": reports.SNAPSHOT_QUERIES},
@@ -114,6 +115,7 @@ def _options(now: datetime) -> dict[str, dict]:
         "execution_date": {"help": "UTC event date to rebuild", "metavar": "YYYY-MM-DD"},
         "loaded_since": {"help": "date of the first load that Gold does not reflect yet"} | day,
         "landed_after": {"help": "skip Bronze files that landed up to this time"} | moment,
+        "top_level_only": {"help": "read only telemetry/*.json", "action": "store_true"},
         "start_from": {"help": "folder of a model whose centres and cluster numbers to continue"},
         "min_files": {"help": "leave partitions with fewer files alone", "type": int},
         "retries": {"help": "how often a failed stage is tried again", "type": int},

@@ -72,7 +72,7 @@ def gold_rows(silver: DataFrame, run_time: datetime) -> DataFrame:
 def rebuild_gold(spark: SparkSession, silver: str, gold: str, run_time: datetime) -> GoldReport:
     """Overwrite all of Gold from the Silver folder, in one pass over it.
 
-    Raises `MissingTableError`, before Gold is touched, if there is no Silver folder.
+    Raises `MissingInputError`, before Gold is touched, if there is no Silver folder.
     """
     read, written = RowCounter(), RowCounter()
     rows = read.watch(read_silver(spark, silver))

@@ -1,6 +1,6 @@
 """Gold and the views, in DuckDB SQL."""
 
-from hydrolake.plans.silver_duckdb import BACKFILLED_SILVER, LOADED_SILVER
+from hydrolake.plans.silver_duckdb import BACKFILLED_SILVER, LOADED_SILVER, MERGED_SILVER
 from hydrolake.sources.snapshot_duckdb import (
     ALERTS,
     EVENT_DATE,
@@ -68,6 +68,8 @@ BACKFILLED_GOLD = daily_kpis(
     f"({BACKFILLED_SILVER})", "data_leitura IS NOT DISTINCT FROM DATE '2026-01-30' AS refreshed"
 )
 
+CORRECTED_GOLD = daily_kpis(f"({MERGED_SILVER})")
+
 DETAIL_VIEW = f"""
 SELECT hidrometro_id, unidade_operacional, cidade, timestamp_evento, {each("@")},
     status_sistema, operador_responsavel, {EVENT_DATE} AS data_evento

@@ -21,7 +21,7 @@ from hydrolake.schema import SILVER
 from hydrolake.sources.bronze import quarantine_folder
 from hydrolake.sources.catalog import GOLD_TABLE, SILVER_TABLE, register_files, register_table
 from hydrolake.sources.snapshot import REHEARSAL_DATE, REHEARSAL_TIME, Snapshot, original_file_name
-from hydrolake.sources.tables import gold_table, quarantine_table, silver_table
+from hydrolake.sources.tables import ParquetTable, gold_table, quarantine_table, silver_table
 
 
 def bronze_to_silver(
@@ -144,13 +144,23 @@ def gold_date_backfill(
     """Gold after one event date was rebuilt from Bronze in both layers; its rows are marked."""
     snapshot = Snapshot(spark, folder)
     silver, bronze = snapshot.restore_silver().path, snapshot.restore_bronze()
-    table = gold_table(spark, snapshot.lakehouse.gold)
-    gold.rebuild_gold(spark, silver, table.path, run_time - DAY)
+    table = _earlier_gold(spark, snapshot, run_time)
     silver_repair.backfill_date(spark, bronze, silver, execution_date, run_time.date())
     gold.backfill_gold_date(spark, silver, table.path, execution_date, run_time)
     return _with_refreshed(table.read(), run_time)
 
 
+def gold_after_corrections(
+    spark: SparkSession, folder: str, run_time: datetime = REHEARSAL_TIME
+) -> DataFrame:
+    """Gold after a merge of Bronze recomputed the unit-days that events entered or left."""
+    snapshot = Snapshot(spark, folder)
+    silver, bronze = snapshot.restore_silver().path, snapshot.restore_bronze()
+    table = _earlier_gold(spark, snapshot, run_time)
+    silver_repair.merge_corrections(spark, bronze, silver, run_time.date(), gold=table.path)
+    return table.read().drop("data_processamento_gold")
+
+
 def telemetry_detail_view(spark: SparkSession, folder: str) -> DataFrame:
     """The reading-level dashboard view."""
     _register_silver_in_place(spark, Snapshot(spark, folder))
@@ -188,6 +198,12 @@ def daily_run(spark: SparkSession, folder: str, run_date: date = REHEARSAL_DATE)
     return daily.closing_check(spark)
 
 
+def _earlier_gold(spark: SparkSession, snapshot: Snapshot, run_time: datetime) -> ParquetTable:
+    """Gold as the run of the day before built it from the restored Silver table."""
+    gold.rebuild_gold(spark, snapshot.lakehouse.silver, snapshot.lakehouse.gold, run_time - DAY)
+    return gold_table(spark, snapshot.lakehouse.gold)
+
+
 def _with_refreshed(gold_rows: DataFrame, run_time: datetime) -> DataFrame:
     refreshed = F.col("data_processamento_gold") == instant(run_time)
     return gold_rows.withColumn("refreshed", refreshed).drop("data_processamento_gold")

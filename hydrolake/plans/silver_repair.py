@@ -8,7 +8,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,13 @@ from hydrolake.operators.events import (
     with_load_columns,
 )
 from hydrolake.operators.joins import broadcast_if_small, match_join
+from hydrolake.plans.gold import refresh_unit_days, unit_days
 from hydrolake.plans.silver_load import Intake, take_in
 from hydrolake.schema import EVENT_TIME
 from hydrolake.sources.bronze import quarantine_folder, read_lines
 from hydrolake.sources.frames import RowCounter
 from hydrolake.sources.storage import materialized
-from hydrolake.sources.tables import ParquetTable, quarantine_table, silver_table
+from hydrolake.sources.tables import ParquetTable, gold_table, quarantine_table, silver_table
 
 log = logging.getLogger(__name__)
 
@@ -58,23 +59,28 @@ class Merge:
     corrected_ids: DataFrame
     report: MergeReport
 
-    def superseded(self) -> DataFrame:
-        """The stored rows that the corrections replace."""
-        return match_join(self.silver.read(), self.corrected_ids, ["event_id"], "semi")
+    def update_gold(self, gold: ParquetTable, run_time: datetime) -> None:
+        """Recompute the unit-days that rows enter or leave, from what Silver is about to become.
 
-    def outcome(self) -> DataFrame:
-        """All of Silver as it will be once the changes are applied."""
-        return self._corrected(self.silver.read()).unionByName(self.inserts)
+        Call it before `apply`. Afterwards Silver no longer knows which unit-day a corrected event
+        has left, so a rerun could not repair that Gold row.
+        """
+        changed = self.inserts.unionByName(self.corrections).unionByName(self._superseded())
+        outcome = self._corrected(self.silver.read()).unionByName(self.inserts)
+        refresh_unit_days(outcome, gold, unit_days(changed), run_time)
 
     def apply(self) -> None:
         """Rewrite the partitions that a correction leaves or enters, and append the inserts."""
         silver = self.silver
         if self.report.corrected_events:
-            partitions = silver.partitions_of(self.superseded().unionByName(self.corrections))
+            partitions = silver.partitions_of(self._superseded().unionByName(self.corrections))
             stored = silver.read().where(silver.in_partitions(partitions))
             silver.rewrite(partitions, self._corrected(stored))
         silver.append(self.inserts)
 
+    def _superseded(self) -> DataFrame:
+        return match_join(self.silver.read(), self.corrected_ids, ["event_id"], "semi")
+
     def _corrected(self, stored: DataFrame) -> DataFrame:
         kept = match_join(stored, self.corrected_ids, ["event_id"], "anti")
         return kept.unionByName(self.corrections)
@@ -115,13 +121,19 @@ def merge_corrections(
     run_date: date,
     quarantine: str | None = None,
     landed_after: datetime | None = None,
+    gold: str | None = None,
 ) -> MergeReport:
-    """Like `load_silver`, but an event that was resent with a later time replaces its rows."""
+    """Load new events into Silver, and let one that was resent with a later time replace its rows.
+
+    If the folder of an up-to-date Gold table is given, it is kept in step.
+    """
     rejects = quarantine_table(spark, quarantine or quarantine_folder(bronze))
     with (
         take_in(read_lines(spark, bronze, landed_after), rejects) as intake,
         planned_merge(silver_table(spark, silver), intake, run_date, [EVENT_TIME]) as merge,
     ):
+        if gold:
+            merge.update_gold(gold_table(spark, gold).required(), datetime.now(UTC))
         merge.apply()
     log.info("merged into %s: %s", silver, merge.report)
     return merge.report

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from hydrolake.risk.scaling import Scaling
 from hydrolake.schema import CENTER_COLUMNS, RISK_MODEL
 from hydrolake.sources.frames import small_frame
+from hydrolake.sources.storage import required
 
 # A model becomes part of query plans. A longer table is refused, as it cannot be meant as one.
 MAX_CENTROIDS = 256
@@ -57,7 +58,8 @@ class RiskModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
         """Load a saved model with its own scaling."""
-        return cls.from_rows(spark.read.schema(RISK_MODEL).parquet(path).take(MAX_CENTROIDS + 1))
+        table = spark.read.schema(RISK_MODEL).parquet(required(spark, path))
+        return cls.from_rows(table.take(MAX_CENTROIDS + 1))
 
     @property
     def ids(self) -> list[int]:

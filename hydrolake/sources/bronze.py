@@ -7,7 +7,7 @@ text of a broken line, counts blank lines and never turns one line into several
 from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from hydrolake.schema import BRONZE_LINES
@@ -31,20 +31,19 @@ def quarantine_folder(bronze: str) -> str:
 
 def read_lines(spark: SparkSession, bronze: str, landed_after: datetime | None = None) -> DataFrame:
     """Every line of every event file, at any depth; optionally only of files that landed later."""
-    reader = spark.read.option("recursiveFileLookup", True)
-    if landed_after is not None:
-        utc = landed_after.astimezone(UTC) if landed_after.tzinfo else landed_after
-        reader = reader.options(modifiedAfter=f"{utc:%Y-%m-%dT%H:%M:%S.%f}", timeZone="UTC")
-    return _with_origin(reader.text(events_folder(bronze)))
+    folder = storage.required(spark, events_folder(bronze))
+    return _with_origin(_reader(spark, landed_after).text(folder, recursiveFileLookup=True))
 
 
-def read_top_level_lines(spark: SparkSession, bronze: str) -> DataFrame:
+def read_top_level_lines(
+    spark: SparkSession, bronze: str, landed_after: datetime | None = None
+) -> DataFrame:
     """The lines of the `.json` files directly in the events folder, without listing the tree."""
-    folder = events_folder(bronze)
+    folder = storage.required(spark, events_folder(bronze))
     try:
-        text = spark.read.text(storage.child_path(folder, "*.json"))
+        text = _reader(spark, landed_after).text(storage.child_path(folder, "*.json"))
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND" and storage.exists(spark, folder):
+        if error.getCondition() == "PATH_NOT_FOUND":
             return empty_frame(spark, BRONZE_LINES)
         raise
     # The pattern also matches folders that are named like a file.
@@ -58,6 +57,13 @@ def stream_lines(spark: SparkSession, bronze: str) -> DataFrame:
     return _with_origin(reader.option("maxFileAge", "36500d").text(events_folder(bronze)))
 
 
+def _reader(spark: SparkSession, landed_after: datetime | None) -> DataFrameReader:
+    if landed_after is None:
+        return spark.read
+    utc = landed_after.astimezone(UTC) if landed_after.tzinfo else landed_after
+    return spark.read.options(modifiedAfter=f"{utc:%Y-%m-%dT%H:%M:%S.%f}", timeZone="UTC")
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     """Shape text rows as Bronze lines. Files are split across tasks, so lines have no number."""
     return text.selectExpr(

@@ -53,11 +53,15 @@ class Snapshot:
 
     def bronze_lines(self) -> DataFrame:
         """The Bronze lines, ready to be decoded."""
-        return self._on_all_cores(self.read("bronze_lines"))
+        return self._on_all_cores(self.read("bronze_lines"), "bronze_lines")
 
     def topic(self) -> DataFrame:
         """The deliveries of the topic, ready to be decoded."""
-        return self._on_all_cores(self.read("topic_messages"))
+        return self._on_all_cores(self.read("topic_messages"), "topic_messages")
+
+    def live_topic(self) -> DataFrame:
+        """The deliveries of the topic replayed as a stream, ready to be decoded."""
+        return self._on_all_cores(self.stream("topic_messages"), "topic_messages")
 
     def stream(self, table: str) -> DataFrame:
         """A table replayed as a stream."""
@@ -65,6 +69,10 @@ class Snapshot:
         pattern = child_path(self._folder, f"{{{table}.parquet}}")
         return stream_parquet(self._spark, pattern, TABLES[table])
 
+    def splits(self, table: str) -> int:
+        """Into how many tasks Spark divides a scan of the table."""
+        return self.read(table).rdd.getNumPartitions()
+
     @cached_property
     def scratch(self) -> ScratchFolder:
         """Where a rehearsal writes. It is kept, because results are read from it later."""
@@ -101,10 +109,10 @@ class Snapshot:
             self.scratch.rename(piece, f"{EVENTS_FOLDER}/{number}-{escaped_name}")
         return self.scratch.path
 
-    def _on_all_cores(self, texts: DataFrame) -> DataFrame:
+    def _on_all_cores(self, texts: DataFrame, table: str) -> DataFrame:
         """Spread a table of few splits: decoding JSON costs far more than moving it."""
         cores = self._spark.sparkContext.defaultParallelism
-        return texts.repartition(cores) if texts.rdd.getNumPartitions() < cores else texts
+        return texts.repartition(cores) if self.splits(table) < cores else texts
 
 
 def original_file_name(piece_name: str) -> Column:

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hydrolake.session import temporary_settings
 
 
+class MissingInputError(FileNotFoundError):
+    """A folder that a job reads does not exist."""
+
+
 def child_path(folder: str, *names: str) -> str:
     """The path of something inside a folder."""
     return "/".join([folder.rstrip("/"), *names])
@@ -33,6 +37,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def required(spark: SparkSession, path: str) -> str:
+    """The path of an input, after making sure that it is there."""
+    if not exists(spark, path):
+        raise MissingInputError(f"there is no input at {path}")
+    return path
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, and absolute if it was relative."""
     file_system, location = _locate(spark, path)

@@ -21,10 +21,8 @@ _PENDING_REWRITE = "_pending_rewrite"
 
 # Spark's default timestamp encoding has no statistics, so filters on time could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
-
-class MissingTableError(FileNotFoundError):
-    """A job's input table does not exist."""
+# A rebalanced task holds few partitions. With a file open for each, it need not sort its rows.
+_WRITE_SETTINGS = PARQUET_SETTINGS | {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 @dataclass(frozen=True)
@@ -45,8 +43,7 @@ class ParquetTable:
 
     def required(self) -> "ParquetTable":
         """This table, for a job that must not mistake a wrong path for an empty table."""
-        if not self.exists():
-            raise MissingTableError(f"there is no table at {self.path}")
+        storage.required(self.spark, self.path)
         return self
 
     def read(self) -> DataFrame:
@@ -176,7 +173,7 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         writer = partitioned_writer(rows.selectExpr(*self.schema.names), self.partition_by)
-        with temporary_settings(rows.sparkSession, PARQUET_SETTINGS):
+        with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
             writer.mode(mode).options(**options).parquet(self.path)
 
     def _overwrite_with_nothing(self, values: Sequence[str | None]) -> None:

@@ -9,7 +9,6 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 
 from hydrolake.operators.events import VERSION_ORDER, storable_events, with_event_columns
-from hydrolake.plans.gold import refresh_unit_days, unit_days
 from hydrolake.plans.silver_load import Intake, load_lines
 from hydrolake.plans.silver_repair import planned_merge
 from hydrolake.sources.storage import cached
@@ -41,11 +40,7 @@ def load_silver_continuously(
 def keep_gold_current(
     topic: DataFrame, silver: str, gold: str, quarantine: str, settings: StreamSettings
 ) -> RunningJob:
-    """Upsert the topic's events into Silver and recompute the Gold rows they enter or leave.
-
-    Gold is written first, from what Silver is about to become. Afterwards Silver no longer knows
-    which unit-day a corrected event has left, so a replay could not repair that Gold row.
-    """
+    """Upsert the topic's events into Silver and recompute the Gold rows they enter or leave."""
     spark = topic.sparkSession
     events, figures = silver_table(spark, silver), gold_table(spark, gold)
 
@@ -56,8 +51,7 @@ def keep_gold_current(
             incoming = storable_events(decoded)
             intake = Intake(incoming, raw_events=incoming.count())
             with planned_merge(events, intake, now.date(), VERSION_ORDER) as merge:
-                changed = merge.inserts.union(merge.corrections).union(merge.superseded())
-                refresh_unit_days(merge.outcome(), figures, unit_days(changed), now)
+                merge.update_gold(figures, now)
                 merge.apply()
 
     return RunningJob(for_each_batch(topic, upsert, settings), figures)

@@ -17,10 +17,6 @@ from hydrolake.streaming.runner import StreamSettings
 class Replay(Snapshot):
     """A snapshot with the scratch locations that one streaming job needs."""
 
-    @property
-    def messages(self) -> DataFrame:
-        return self.stream("topic_messages")
-
     @property
     def output(self) -> str:
         return self.scratch.child("output")
@@ -31,14 +27,17 @@ class Replay(Snapshot):
 
     @property
     def settings(self) -> StreamSettings:
-        return StreamSettings(checkpoint=self.scratch.child("checkpoint"))
+        """State is spread no wider than cores or data call for: each partition is a store."""
+        useful = max(self._spark.sparkContext.defaultParallelism, self.splits("topic_messages"))
+        partitions = min(useful, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        return StreamSettings(self.scratch.child("checkpoint"), state_partitions=partitions)
 
 
 def topic_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the Bronze files in which the topic landed, with their publish date."""
     replay = Replay(spark, folder)
-    bronze = replay.lakehouse.bronze
-    topic.land_in_bronze(replay.messages, bronze, replay.settings).awaitTermination()
+    messages, bronze = replay.stream("topic_messages"), replay.lakehouse.bronze
+    topic.land_in_bronze(messages, bronze, replay.settings).awaitTermination()
     landed = layout(publish_date=DATE, raw_line=TEXT)
     files = spark.read.text(events_folder(bronze)).withColumnRenamed("value", "raw_line")
     if "publish_date" not in files.columns:
@@ -49,14 +48,15 @@ def topic_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
 def stream_topic_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The topic's event messages as a flat, typed table."""
     replay = Replay(spark, folder)
-    job = topic.decode_topic(replay.messages, replay.output, replay.quarantine, replay.settings)
+    messages = replay.stream("topic_messages")
+    job = topic.decode_topic(messages, replay.output, replay.quarantine, replay.settings)
     return job.result().drop(*topic.BATCH_PARTITIONS)
 
 
 def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """The events that came too late for the live figures or have no usable time."""
     replay = Replay(spark, folder)
-    job = topic.divert_late_events(replay.messages, replay.output, replay.settings)
+    job = topic.divert_late_events(replay.live_topic(), replay.output, replay.settings)
     return job.result().drop("publish_date")
 
 
@@ -77,7 +77,7 @@ def stream_topic_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, folder)
     lakehouse = replay.lakehouse
     job = layers.keep_gold_current(
-        replay.messages, lakehouse.silver, lakehouse.gold, replay.quarantine, replay.settings
+        replay.live_topic(), lakehouse.silver, lakehouse.gold, replay.quarantine, replay.settings
     )
     return job.result().drop("data_processamento_gold")
 
@@ -85,27 +85,27 @@ def stream_topic_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The live daily figures per unit."""
     replay = Replay(spark, folder)
-    return monitors.keep_daily_kpis(replay.messages, replay.output, replay.settings).result()
+    return monitors.keep_daily_kpis(replay.live_topic(), replay.output, replay.settings).result()
 
 
 def stream_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The live summary of alerts per unit, city and status."""
     replay = Replay(spark, folder)
-    job = monitors.keep_alert_summary(replay.messages, replay.output, replay.settings)
+    job = monitors.keep_alert_summary(replay.live_topic(), replay.output, replay.settings)
     return job.result().drop("bucket")
 
 
 def stream_meter_state(spark: SparkSession, folder: str) -> DataFrame:
     """The latest status, flow and pressure of every meter."""
     replay = Replay(spark, folder)
-    job = monitors.keep_meter_state(replay.messages, replay.output, replay.settings)
+    job = monitors.keep_meter_state(replay.live_topic(), replay.output, replay.settings)
     return job.result().drop("bucket")
 
 
 def stream_sliding_pressure(spark: SparkSession, folder: str) -> DataFrame:
     """Each unit's pressure over sliding one-hour windows."""
     replay = Replay(spark, folder)
-    job = monitors.keep_sliding_pressure(replay.messages, replay.output, replay.settings)
+    job = monitors.keep_sliding_pressure(replay.live_topic(), replay.output, replay.settings)
     return job.result().drop("window_date")
 
 
@@ -121,7 +121,7 @@ def stream_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every event message scored by the deployed model."""
     replay = Replay(spark, folder)
     deployed = RiskModel.load(spark, replay.path("risk_model"))
-    job = risk.score_topic(replay.messages, deployed, replay.output, replay.settings)
+    job = risk.score_topic(replay.live_topic(), deployed, replay.output, replay.settings)
     return job.result().drop("publish_time", "publish_date")
 
 
@@ -130,5 +130,7 @@ def stream_model_update(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, folder)
     deployed = RiskModel.load(spark, replay.path("risk_model"))
     history = replay.scratch.child("models")
-    job = risk.score_and_adapt(replay.messages, deployed, replay.output, history, replay.settings)
+    job = risk.score_and_adapt(
+        replay.live_topic(), deployed, replay.output, history, replay.settings
+    )
     return job.result().drop(*topic.BATCH_PARTITIONS)

@@ -35,11 +35,14 @@ class StreamSettings:
     redelivery_horizon: how long message ids are remembered, such as "7 days". Without one they
         are kept for good, so any redelivery is caught. With one the state stays bounded, but a
         message whose first delivery is that far behind the newest is dropped.
+    state_partitions: over how many tasks the state is spread, if not the session's number of
+        shuffle partitions. About one per core is right. A checkpoint keeps its first number.
     """
 
     checkpoint: str
     interval: str | None = None
     redelivery_horizon: str | None = None
+    state_partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -114,6 +117,8 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     state = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+    if settings.state_partitions:
+        state["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     # A query copies the session's settings when it starts.
     with temporary_settings(spark, state | PARQUET_SETTINGS):
         return writer.option("checkpointLocation", settings.checkpoint).trigger(**trigger).start()

@@ -12,7 +12,7 @@ from hydrolake.plans.gold import (
     rebuild_gold,
     refresh_gold,
 )
-from hydrolake.sources.tables import MissingTableError
+from hydrolake.sources.storage import MissingInputError
 from tests.builders import RUN_DATE, RUN_TIME, at, silver_frame, silver_row
 from tests.compare import assert_rows, assert_same
 
@@ -43,7 +43,7 @@ def test_a_missing_silver_folder_leaves_gold_untouched(spark, silver, gold):
     silver.append(silver_frame(spark, [silver_row()]))
     rebuild_gold(spark, silver.path, gold.path, RUN_TIME)
     files = gold.files()
-    with pytest.raises(MissingTableError, match="mistyped"):
+    with pytest.raises(MissingInputError, match="mistyped"):
         rebuild_gold(spark, f"{silver.path}-mistyped", gold.path, RUN_TIME)
     assert gold.files() == files
 

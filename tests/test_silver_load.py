@@ -103,7 +103,7 @@ def test_the_surviving_version_does_not_depend_on_the_layout(spark, partitions):
     assert_rows(survivors.select("hidrometro_id", "vazao_lps"), [("a", 2.0)])
 
 
-def test_the_fallback_scan_reads_only_top_level_json_files(spark, lakehouse):
+def test_the_fallback_reads_only_top_level_json_files(spark, lakehouse, silver, load):
     for name in ["b.jsonl", "c.JSON", "sub/d.json", "e.json/f.json"]:
         land(lakehouse.bronze, name, event_json(name))
     assert scan_top_level(spark, lakehouse.bronze).count() == 0
@@ -112,3 +112,6 @@ def test_the_fallback_scan_reads_only_top_level_json_files(spark, lakehouse):
     land(lakehouse.bronze, "a.json", without_readings, "{", without_readings)
     found = scan_top_level(spark, lakehouse.bronze).select("file_name", "event_id", "vazao_lps")
     assert_rows(found, [("a.json", "e1", None)] * 2)
+
+    load(top_level_only=True)
+    assert_rows(silver.read().select("event_id"), [("e1",)])
