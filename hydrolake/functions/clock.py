@@ -1,6 +1,6 @@
 """UTC calendar arithmetic that gives the same answer in any session time zone."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,14 +54,19 @@ def utc_hour(column: str) -> Column:
     return F.pmod(period_number(column, HOUR), F.lit(24)).cast("int")
 
 
-def on_utc_dates(column: str, first: date, last: date) -> Column:
-    """Whether the timestamp falls on the dates `first` to `last`, both included.
+def on_days(column: str, first: int, last: int) -> Column:
+    """Whether the timestamp falls on the UTC days `first` to `last`, counted from 1970.
 
     It compares the bare column with constants, so Parquet can skip row groups by it.
     """
-    return F.col(column).between(
-        instant(datetime.combine(first, time.min)), instant(datetime.combine(last, time.max))
-    )
+    start, end = (F.timestamp_micros(F.lit(day * micros(DAY))) for day in (first, last + 1))
+    return (F.col(column) >= start) & (F.col(column) < end)
+
+
+def on_utc_date(column: str, day: date) -> Column:
+    """`on_days` for a single date."""
+    number = (day - _EPOCH.date()).days
+    return on_days(column, number, number)
 
 
 def micros_between(start: str, end: str) -> Column:

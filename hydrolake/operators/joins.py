@@ -1,6 +1,7 @@
 """Joins in which null matches null and a hot key does not end up in one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +46,29 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return match_join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_small(side: DataFrame, rows: int, data_bytes: int) -> DataFrame:
-    """Mark a join side for broadcast if its measured size allows; else it will be shuffled."""
-    return F.broadcast(side) if _fits_broadcast(rows, data_bytes) else side
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per key, measured once so that large tables can be joined to it.
+
+    It is broadcast while it is small. Beyond that the join is shuffled and salted.
+    """
+
+    table: DataFrame
+    keys: Sequence[str]
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, *keys: str) -> "Lookup":
+        """Measure a table that is cheap to read again. Its size as JSON stands for its bytes."""
+        row_bytes = F.octet_length(F.to_json(F.struct("*")))
+        rows, data_bytes = table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+        return cls(table, keys, _fits_broadcast(rows, data_bytes))
+
+    def join(self, left: DataFrame, how: str) -> DataFrame:
+        """`match_join` with this table on the right."""
+        if self.is_small:
+            return match_join(left, F.broadcast(self.table), self.keys, how)
+        return salted_join(left, self.table, self.keys, how)
 
 
 def narrow_to_keys(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hydrolake.functions.numbers import double_sql
 from hydrolake.operators import seeding
-from hydrolake.operators.joins import match_join
+from hydrolake.operators.joins import Lookup, match_join
 from hydrolake.sources.storage import materialized
 
 MAX_ITERATIONS = 20
@@ -128,7 +128,7 @@ def fitted_groups(points: DataFrame, key: str, k: int) -> Iterator[DataFrame]:
 def _assign_groups(points: DataFrame, models: DataFrame, key: str, k: int) -> DataFrame:
     """`assign` for a table of models: one row per group with the fields of `Clustering`."""
     features = [name for name in points.columns if name != key]
-    totals = _cluster_totals(match_join(points, models, [key], "inner"), key, features, k)
+    totals = _cluster_totals(Lookup.of(models, key).join(points, "inner"), key, features, k)
     centers = models.select(key, F.posexplode("centers").alias("cluster", "center"))
     clusters = match_join(centers, totals, [key, "cluster"], "left").selectExpr(
         key,

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolake.functions.clock import instant, on_utc_dates, utc_date
+from hydrolake.functions.clock import instant, on_days, on_utc_date, utc_date
 from hydrolake.functions.numbers import rounded_max, rounded_mean
 from hydrolake.functions.readings import alert_count
 from hydrolake.operators.events import without_empty_state
@@ -101,7 +101,7 @@ def backfill_gold_date(
     A unit-day of that date that has no Silver rows any more is removed. Other dates stay.
     """
     day = date.fromisoformat(execution_date)
-    rows = read_silver(spark, silver).where(on_utc_dates(EVENT_TIME, day, day))
+    rows = read_silver(spark, silver).where(on_utc_date(EVENT_TIME, day))
     table = gold_table(spark, gold).required()
     table.replace_where(F.col("data_leitura") == day, gold_rows(rows, run_time))
     log.info("rebuilt %s in %s", day, gold)
@@ -119,12 +119,13 @@ def refresh_unit_days(
 
 def _around_days_of(touched: DataFrame) -> Column:
     """A filter on event time that covers the touched days and lets Parquet skip most others."""
-    ends = [F.min("data_leitura"), F.max("data_leitura")]
+    # As numbers, because a broken clock can name a year that Python's dates cannot hold.
+    ends = [F.unix_date(end("data_leitura")) for end in (F.min, F.max)]
     by_month = touched.groupBy(F.trunc("data_leitura", "month").alias("month")).agg(*ends)
     ranges = by_month.dropna().drop("month").take(_MAX_TIME_FILTERS + 1)
     if len(ranges) > _MAX_TIME_FILTERS:
         ranges = [touched.agg(*ends).first()]
     covered = F.isnull(EVENT_TIME)
     for first, last in ranges:
-        covered |= on_utc_dates(EVENT_TIME, first, last)
+        covered |= on_days(EVENT_TIME, first, last)
     return covered

@@ -13,7 +13,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolake.functions.clock import on_utc_dates, utc_date
+from hydrolake.functions.clock import on_utc_date, utc_date
 from hydrolake.operators.events import (
     latest_versions,
     storable_events,
@@ -21,7 +21,7 @@ from hydrolake.operators.events import (
     with_event_columns,
     with_load_columns,
 )
-from hydrolake.operators.joins import broadcast_if_small, match_join
+from hydrolake.operators.joins import Lookup
 from hydrolake.plans.gold import refresh_unit_days, unit_days
 from hydrolake.plans.silver_load import Intake, take_in
 from hydrolake.schema import EVENT_TIME
@@ -56,7 +56,7 @@ class Merge:
     silver: ParquetTable
     inserts: DataFrame
     corrections: DataFrame
-    corrected_ids: DataFrame
+    corrected_ids: Lookup
     report: MergeReport
 
     def update_gold(self, gold: ParquetTable, run_time: datetime) -> None:
@@ -79,11 +79,10 @@ class Merge:
         silver.append(self.inserts)
 
     def _superseded(self) -> DataFrame:
-        return match_join(self.silver.read(), self.corrected_ids, ["event_id"], "semi")
+        return self.corrected_ids.join(self.silver.read(), "semi")
 
     def _corrected(self, stored: DataFrame) -> DataFrame:
-        kept = match_join(stored, self.corrected_ids, ["event_id"], "anti")
-        return kept.unionByName(self.corrections)
+        return self.corrected_ids.join(stored, "anti").unionByName(self.corrections)
 
 
 @contextmanager
@@ -103,15 +102,11 @@ def planned_merge(
         .drop("standing")
     )
     with materialized(changes) as changes:
-        inserted, corrected, id_bytes = changes.selectExpr(
-            "count_if(is_new)",
-            "count_if(NOT is_new)",
-            "zeroifnull(sum(octet_length(event_id)) FILTER (WHERE NOT is_new))",
-        ).first()
+        counts = changes.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first()
         inserts = changes.where("is_new").drop("is_new")
         corrections = changes.where("NOT is_new").drop("is_new")
-        corrected_ids = broadcast_if_small(corrections.select("event_id"), corrected, id_bytes)
-        yield Merge(silver, inserts, corrections, corrected_ids, MergeReport(inserted, corrected))
+        corrected_ids = Lookup.of(corrections.select("event_id"), "event_id")
+        yield Merge(silver, inserts, corrections, corrected_ids, MergeReport(*counts))
 
 
 def merge_corrections(
@@ -148,7 +143,7 @@ def backfill_date(
     does not come back. Only the partitions that hold or receive rows of the date are rewritten.
     """
     day = date.fromisoformat(execution_date)
-    on_day = on_utc_dates(EVENT_TIME, day, day)
+    on_day = on_utc_date(EVENT_TIME, day)
     events = storable_events(with_event_columns(read_lines(spark, bronze), "raw_line"))
     # A version from before the date cannot beat one on it, so it need not be shuffled.
     survivors = latest_versions(events.where(utc_date(EVENT_TIME) >= day)).where(on_day)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hydrolake.operators.joins import match_join
+from hydrolake.operators.joins import Lookup
 from hydrolake.operators.kmeans import fitted_groups
 from hydrolake.risk.model import RiskModel
 from hydrolake.risk.scaling import scaling_aggregates, z_scores
@@ -37,8 +37,7 @@ UNIT_MODELS = StructType(
 def retrain_unit_models(readings: DataFrame, path: str, min_rows: int = MIN_UNIT_ROWS) -> None:
     """Train a model, with its own scaling, for every unit with enough rows, and save them all.
 
-    All units are trained in the same few passes. Scalings and centres are stored tables, so Spark
-    knows their size: it broadcasts them while they are small and shuffles beyond that.
+    All units are trained in the same few passes, and a large unit is spread like any other.
     """
     per_unit = (
         readings.where(F.isnotnull(UNIT))
@@ -47,7 +46,7 @@ def retrain_unit_models(readings: DataFrame, path: str, min_rows: int = MIN_UNIT
         .where(F.col("unit_rows") >= min_rows)
     )
     with materialized(per_unit) as scalings:
-        points = match_join(readings, scalings, [UNIT], "inner").select(UNIT, *z_scores())
+        points = Lookup.of(scalings, UNIT).join(readings, "inner").select(UNIT, *z_scores())
         with fitted_groups(points, UNIT, OPERATING_PROFILES) as fits:
             _centroid_rows(fits.join(scalings, UNIT)).write.mode("overwrite").parquet(path)
 
@@ -67,7 +66,8 @@ def score_by_unit(readings: DataFrame, unit_models: DataFrame, fallback: RiskMod
     nearest = f"coalesce({nearest_among_sql('centroids')}, {nearest_sql(fallback)})"
     scope = "if(centroids IS NULL, 'network', 'unit') AS model_scope"
     return (
-        match_join(readings, models, [UNIT], "left")
+        Lookup.of(models, UNIT)
+        .join(readings, "left")
         .withColumn("nearest", F.expr(nearest))
         .selectExpr("event_id", *RISK_CONTEXT, scope, *RISK_RESULTS_SQL)
     )

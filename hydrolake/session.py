@@ -12,6 +12,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Scheduled jobs open no web page of their own. Their event log shows the same.
     "spark.ui.enabled": "false",
+    # A job has its application to itself. With class loaders per session, every generated class
+    # compiles slowly, and again for each stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Micro-batches repeat their queries, which can need more classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

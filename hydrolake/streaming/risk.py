@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hydrolake.operators.events import decode_events
-from hydrolake.operators.joins import match_join
 from hydrolake.risk.adaptive import MODEL_HISTORY, Adaptation, AdaptiveModel
 from hydrolake.risk.model import RiskModel
 from hydrolake.risk.scoring import RISK_CONTEXT, RISK_RESULTS_SQL, nearest_among_sql, score_risk
@@ -87,8 +86,9 @@ def _score_by_day(events: DataFrame, version_by_day: Mapping[date, AdaptiveModel
         .groupBy("publish_date", "model_version")
         .agg(F.collect_list(F.struct(*RISK_MODEL.names)).alias("centroids"))
     )
+    # One short row for each day of the batch, so its size does not grow with the events.
     return (
-        match_join(events, models, ["publish_date"], "inner")
+        events.join(F.broadcast(models), "publish_date")
         .withColumn("nearest", F.expr(nearest_among_sql("centroids")))
         .selectExpr("*", *RISK_RESULTS_SQL)
     )

@@ -6,10 +6,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hydrolake.functions.clock import on_utc_dates
-from hydrolake.operators import skew
+from hydrolake.functions.clock import on_utc_date
+from hydrolake.operators import joins, skew
 from hydrolake.operators.events import decode_events, latest_beside_stored
-from hydrolake.operators.joins import broadcast_if_small, match_join, narrow_to_keys
+from hydrolake.operators.joins import Lookup, match_join, narrow_to_keys
 from hydrolake.plans.gold import daily_kpis
 from hydrolake.quality import queries as audits
 from hydrolake.reports import queries as reports
@@ -78,7 +78,7 @@ def test_gold_takes_one_shuffle_of_partial_sums_over_the_columns_it_needs(tables
 
 
 def test_a_filter_on_dates_reaches_parquet(tables, plan_of):
-    plan = plan_of(tables.silver().where(on_utc_dates("timestamp_evento", RUN_DATE, RUN_DATE)))
+    plan = plan_of(tables.silver().where(on_utc_date("timestamp_evento", RUN_DATE)))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp_evento", plan)
 
 
@@ -99,9 +99,16 @@ def test_filters_on_decoded_events_do_not_repeat_the_parse(tables, plan_of):
 def test_ids_are_broadcast_only_while_they_are_few(tables, plan_of, rows, is_broadcast):
     stored, ids = tables.silver(), tables.silver().select("event_id")
     narrowed = narrow_to_keys(stored, ids, "event_id", rows)
-    joined = match_join(stored, broadcast_if_small(ids, rows, 36 * rows), ["event_id"], "anti")
     assert ("BroadcastExchange" in plan_of(narrowed)) == is_broadcast
-    assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
+
+
+@pytest.mark.parametrize(
+    "rows, width, is_broadcast", [(10, 10, True), (10, 10_000, False), (10_000, 1, False)]
+)
+def test_a_lookup_is_broadcast_by_its_size(spark, plan_of, monkeypatch, rows, width, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 50_000)
+    lookup = Lookup.of(spark.range(rows).withColumn("text", F.lit("x" * width)), "id")
+    assert ("BroadcastExchange" in plan_of(lookup.join(spark.range(5), "left"))) == is_broadcast
 
 
 def test_scoring_is_a_projection(spark, odd_snapshot, plan_of):

@@ -108,6 +108,12 @@ def test_a_correction_leaves_its_old_gold_row_even_if_the_job_stops(feed, step,
     assert_rows(feed.spark.read.parquet(feed.path("silver")).select("estado"), [("VA",)])
 
 
+def test_a_clock_at_either_end_of_the_calendar_does_not_stop_the_stream(feed):
+    times = ["0001-01-01T00:00:00+03:00", "9999-12-31T23:59:59-03:00"]
+    feed.deliver(*(message(n, event_json(n, timestamp=time)) for n, time in enumerate(times)))
+    assert_rows(live_gold(feed).selectExpr("year(data_leitura)"), [(0,), (10_000,)])
+
+
 def test_a_redelivery_horizon_bounds_the_remembered_messages(feed):
     settings = replace(feed.settings, redelivery_horizon="2 days")
     messages = [message(day, event_json(), published=at(days=day)) for day in range(10)]
