@@ -13,60 +13,68 @@ from hydrolake.operators.ranking import top_rows
 from hydrolake.schema import (
     EVENT_COLUMNS,
     EVENT_TIME,
+    JSON_FIELDS,
     JSON_READINGS,
     JSON_TIME,
     READINGS,
     TEXT,
-    TEXT_FIELDS,
     layout,
 )
 
 # Which of two versions of an event stands: the greater in these columns, nulls being lowest.
 VERSION_ORDER = (EVENT_TIME, *(name for name in EVENT_COLUMNS[1:] if name != EVENT_TIME))
 
-# Every leaf is read as text and typed afterwards, so one bad value does not cost the event.
-_TOP_MEMBERS = layout(**dict.fromkeys((*TEXT_FIELDS, JSON_TIME), TEXT))
-_ALL_MEMBERS = StructType(
-    [*_TOP_MEMBERS, *layout(**{JSON_READINGS: layout(**dict.fromkeys(READINGS, TEXT))})]
-)
-
 
-def with_raw_fields(texts: DataFrame, column: str) -> DataFrame:
-    """Add `is_event` and, as text under their JSON names, the thirteen fields of the event.
+def with_raw_fields(
+    texts: DataFrame, column: str, fields: Sequence[str] = JSON_FIELDS
+) -> DataFrame:
+    """Add `is_event` and, as text under their JSON names, fields of the event.
 
-    A text is an event if it is exactly one well-formed JSON object. Works on streams too.
+    A text is an event if it is exactly one well-formed JSON object. Values are read as text, so
+    that a bad one does not cost the event. Fewer fields parse faster. Works on streams too.
     """
-    text = F.col(column)
-    full, partial = F.col("_full"), F.col("_partial")
-    # The first parse also fails if the readings are no object. Only the few texts that fail it
-    # are parsed again without the readings, to tell that case from broken JSON.
+    top_level = layout(**{name: TEXT for name in fields if name not in READINGS})
+    readings = layout(**{name: TEXT for name in fields if name in READINGS})
+    text, full, partial = F.col(column), F.col("_full"), F.col("_partial")
+    # Parsing also fails if the readings are no object. Only the few texts that fail are parsed
+    # again without the readings, to tell that case from broken JSON.
+    members = StructType([*top_level, *layout(**{JSON_READINGS: readings})])
     parsed = (
-        texts.withColumn("_full", parse_enclosed(text, _ALL_MEMBERS))
+        texts.withColumn("_full", parse_enclosed(text, members if readings else top_level))
         .withColumn("_full", only_object(full))
-        .withColumn("_partial", F.when(full.isNull(), parse_enclosed(text, _TOP_MEMBERS)))
+        .withColumn("_partial", F.when(full.isNull(), parse_enclosed(text, top_level)))
         .withColumn("_partial", only_object(partial))
     )
-    fields = F.struct(
+    values = F.struct(
         (full.isNotNull() | partial.isNotNull()).alias("is_event"),
-        *(F.coalesce(full[name], partial[name]).alias(name) for name in _TOP_MEMBERS.names),
-        *(full[JSON_READINGS][name].alias(name) for name in READINGS),
+        *(F.coalesce(full[name], partial[name]).alias(name) for name in top_level.names),
+        *(full[JSON_READINGS][name].alias(name) for name in readings.names),
     )
     # Filters cannot move below a generator. Below a projection each would repeat the parse.
-    return parsed.select(*texts.columns, F.inline(F.array(fields)))
+    return parsed.select(*texts.columns, F.inline(F.array(values)))
 
 
-def with_event_columns(texts: DataFrame, column: str) -> DataFrame:
-    """Add `is_event` and the thirteen typed event columns; absent or unreadable values are null."""
-    typed = {name: to_reading(F.col(name)).alias(name) for name in READINGS}
-    typed[EVENT_TIME] = to_instant(F.col(JSON_TIME)).alias(EVENT_TIME)
-    return with_raw_fields(texts, column).select(
-        *texts.columns, "is_event", *(typed.get(name, name) for name in EVENT_COLUMNS)
-    )
+def with_event_columns(
+    texts: DataFrame, column: str, wanted: Sequence[str] = EVENT_COLUMNS
+) -> DataFrame:
+    """Add `is_event` and the wanted event columns, typed; absent or unreadable values are null."""
+    fields = [JSON_TIME if name == EVENT_TIME else name for name in wanted]
+    typed = (typed_field(field).alias(name) for field, name in zip(fields, wanted))
+    return with_raw_fields(texts, column, fields).select(*texts.columns, "is_event", *typed)
+
+
+def decode_events(
+    texts: DataFrame, column: str, wanted: Sequence[str] = EVENT_COLUMNS
+) -> DataFrame:
+    """Keep the rows whose text is an event, with the wanted event columns added."""
+    return with_event_columns(texts, column, wanted).where("is_event").drop("is_event")
 
 
-def decode_events(texts: DataFrame, column: str) -> DataFrame:
-    """Keep the rows whose text is an event, with the typed event columns added."""
-    return with_event_columns(texts, column).where("is_event").drop("is_event")
+def typed_field(name: str) -> Column:
+    """One of `with_raw_fields` in the type of its event column; null if it is unreadable."""
+    if name == JSON_TIME:
+        return to_instant(F.col(name))
+    return to_reading(F.col(name)) if name in READINGS else F.col(name)
 
 
 def without_empty_state(events: DataFrame) -> DataFrame:

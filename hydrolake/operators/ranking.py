@@ -26,10 +26,11 @@ def top_candidates(
     Use it ahead of `distinct`, which would otherwise shuffle everything. Each input partition
     ranks its own rows, so many copies of a leading row do not meet in one task.
     """
-    local_group = Window.partitionBy(*keys, "_partition").orderBy(*order)
+    # The hash tells the partitions apart. Put first, it also spares the sort comparing texts.
+    local_group = Window.partitionBy("_local", *keys).orderBy(*order)
     return (
-        rows.withColumn("_partition", F.spark_partition_id())
+        rows.withColumn("_local", F.xxhash64(F.spark_partition_id(), *keys))
         .withColumn("_place", F.dense_rank().over(local_group))
         .where(F.col("_place") <= limit)
-        .drop("_partition", "_place")
+        .drop("_local", "_place")
     )

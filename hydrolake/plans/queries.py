@@ -29,7 +29,8 @@ def bronze_to_silver(
 ) -> DataFrame:
     """Silver after all Bronze files were loaded into an empty table."""
     snapshot = Snapshot(spark, folder)
-    silver_load.load_silver(spark, snapshot.restore_bronze(), snapshot.lakehouse.silver, run_date)
+    with snapshot.restored_bronze() as bronze:
+        silver_load.load_silver(spark, bronze, snapshot.lakehouse.silver, run_date)
     return silver_table(spark, snapshot.lakehouse.silver).read()
 
 
@@ -43,7 +44,8 @@ def bronze_reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine after the Bronze lines that are no events were set aside."""
     snapshot = Snapshot(spark, folder)
     quarantine = quarantine_table(spark, quarantine_folder(snapshot.lakehouse.bronze))
-    silver_load.quarantine_rejects(with_raw_fields(snapshot.bronze_lines(), "raw_line"), quarantine)
+    marked = with_raw_fields(snapshot.bronze_lines(), "raw_line", fields=[])
+    silver_load.quarantine_rejects(marked, quarantine)
     return quarantine.read().drop("landed_date")
 
 
@@ -54,7 +56,8 @@ def silver_incremental_append(
     snapshot = Snapshot(spark, folder)
     silver = snapshot.restore_silver()
     files_before = silver.files()
-    silver_load.load_silver(spark, snapshot.restore_bronze(), silver.path, run_date)
+    with snapshot.restored_bronze() as bronze:
+        silver_load.load_silver(spark, bronze, silver.path, run_date)
     return silver.read_files(silver.files() - files_before)
 
 
@@ -64,7 +67,8 @@ def silver_upsert_corrections(
     """Silver after new and corrected Bronze events were merged into it."""
     snapshot = Snapshot(spark, folder)
     silver = snapshot.restore_silver()
-    silver_repair.merge_corrections(spark, snapshot.restore_bronze(), silver.path, run_date)
+    with snapshot.restored_bronze() as bronze:
+        silver_repair.merge_corrections(spark, bronze, silver.path, run_date)
     return silver.read()
 
 
@@ -76,8 +80,9 @@ def silver_date_backfill(
 ) -> DataFrame:
     """Silver after one event date was rebuilt from Bronze."""
     snapshot = Snapshot(spark, folder)
-    silver, bronze = snapshot.restore_silver(), snapshot.restore_bronze()
-    silver_repair.backfill_date(spark, bronze, silver.path, execution_date, run_date)
+    silver = snapshot.restore_silver()
+    with snapshot.restored_bronze() as bronze:
+        silver_repair.backfill_date(spark, bronze, silver.path, execution_date, run_date)
     return silver.read()
 
 
@@ -94,7 +99,8 @@ def silver_compaction(
     """Rows, files and bytes per Silver partition after a load and the merging of small files."""
     snapshot = Snapshot(spark, folder)
     silver = snapshot.restore_silver()
-    silver_load.load_silver(spark, snapshot.restore_bronze(), silver.path, run_date)
+    with snapshot.restored_bronze() as bronze:
+        silver_load.load_silver(spark, bronze, silver.path, run_date)
     compaction.compact_silver(spark, silver.path)
     return compaction.file_layout(silver)
 
@@ -143,9 +149,10 @@ def gold_date_backfill(
 ) -> DataFrame:
     """Gold after one event date was rebuilt from Bronze in both layers; its rows are marked."""
     snapshot = Snapshot(spark, folder)
-    silver, bronze = snapshot.restore_silver().path, snapshot.restore_bronze()
+    silver = snapshot.restore_silver().path
     table = _earlier_gold(spark, snapshot, run_time)
-    silver_repair.backfill_date(spark, bronze, silver, execution_date, run_time.date())
+    with snapshot.restored_bronze() as bronze:
+        silver_repair.backfill_date(spark, bronze, silver, execution_date, run_time.date())
     gold.backfill_gold_date(spark, silver, table.path, execution_date, run_time)
     return _with_refreshed(table.read(), run_time)
 
@@ -155,9 +162,10 @@ def gold_after_corrections(
 ) -> DataFrame:
     """Gold after a merge of Bronze recomputed the unit-days that events entered or left."""
     snapshot = Snapshot(spark, folder)
-    silver, bronze = snapshot.restore_silver().path, snapshot.restore_bronze()
+    silver = snapshot.restore_silver().path
     table = _earlier_gold(spark, snapshot, run_time)
-    silver_repair.merge_corrections(spark, bronze, silver, run_time.date(), gold=table.path)
+    with snapshot.restored_bronze() as bronze:
+        silver_repair.merge_corrections(spark, bronze, silver, run_time.date(), gold=table.path)
     return table.read().drop("data_processamento_gold")
 
 
@@ -193,8 +201,8 @@ def leak_risk_view(spark: SparkSession, folder: str) -> DataFrame:
 def daily_run(spark: SparkSession, folder: str, run_date: date = REHEARSAL_DATE) -> DataFrame:
     """The closing check after the whole daily chain ran from Bronze files into empty targets."""
     snapshot = Snapshot(spark, folder)
-    snapshot.restore_bronze()
-    daily.run_daily(spark, snapshot.lakehouse, run_date)
+    with snapshot.restored_bronze():
+        daily.run_daily(spark, snapshot.lakehouse, run_date)
     return daily.closing_check(spark)
 
 

@@ -54,6 +54,7 @@ class Merge:
     """The changes that some incoming rows mean for Silver, worked out but not yet applied."""
 
     silver: ParquetTable
+    stored: DataFrame
     inserts: DataFrame
     corrections: DataFrame
     corrected_ids: Lookup
@@ -66,7 +67,7 @@ class Merge:
         has left, so a rerun could not repair that Gold row.
         """
         changed = self.inserts.unionByName(self.corrections).unionByName(self._superseded())
-        outcome = self._corrected(self.silver.read()).unionByName(self.inserts)
+        outcome = self._corrected(self.stored).unionByName(self.inserts)
         refresh_unit_days(outcome, gold, unit_days(changed), run_time)
 
     def apply(self) -> None:
@@ -74,12 +75,12 @@ class Merge:
         silver = self.silver
         if self.report.corrected_events:
             partitions = silver.partitions_of(self._superseded().unionByName(self.corrections))
-            stored = silver.read().where(silver.in_partitions(partitions))
-            silver.rewrite(partitions, self._corrected(stored))
+            affected = self.stored.where(silver.in_partitions(partitions))
+            silver.rewrite(partitions, self._corrected(affected))
         silver.append(self.inserts)
 
     def _superseded(self) -> DataFrame:
-        return self.corrected_ids.join(self.silver.read(), "semi")
+        return self.corrected_ids.join(self.stored, "semi")
 
     def _corrected(self, stored: DataFrame) -> DataFrame:
         return self.corrected_ids.join(stored, "anti").unionByName(self.corrections)
@@ -94,9 +95,9 @@ def planned_merge(
     It is an insert if the id is not stored. It is a correction if it is greater, in the
     `precedence` columns with nulls lowest, than every stored row of its id. Else it is dropped.
     """
-    version = F.struct(*precedence)
+    stored, version = silver.read(), F.struct(*precedence)
     changes = (
-        intake.compared_with(silver.read(), run_date, standing=F.max(version))
+        intake.compared_with(stored, run_date, standing=F.max(version))
         .withColumn("is_new", F.isnull("standing"))
         .where(F.col("is_new") | (version > F.col("standing")))
         .drop("standing")
@@ -106,7 +107,7 @@ def planned_merge(
         inserts = changes.where("is_new").drop("is_new")
         corrections = changes.where("NOT is_new").drop("is_new")
         corrected_ids = Lookup.of(corrections.select("event_id"), "event_id")
-        yield Merge(silver, inserts, corrections, corrected_ids, MergeReport(*counts))
+        yield Merge(silver, stored, inserts, corrections, corrected_ids, MergeReport(*counts))
 
 
 def merge_corrections(

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrolake.functions.clock import DAY, MICROS_PER_SECOND, micros, micros_between, utc_date
-from hydrolake.functions.decoding import is_blank, to_instant, to_reading
-from hydrolake.operators.events import decode_events, with_raw_fields
+from hydrolake.functions.decoding import is_blank
+from hydrolake.operators.events import decode_events, typed_field, with_raw_fields
 from hydrolake.operators.running import exact_percentile, with_cumulative_counts
-from hydrolake.schema import EVENT_TIME, JSON_TIME, READINGS, TEXT_FIELDS, UNIT
+from hydrolake.schema import EVENT_TIME, JSON_FIELDS, UNIT
 
 
 def file_counts(lines: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def file_counts(lines: DataFrame) -> DataFrame:
 
     Events without an id count as one id, so the total is what a first Silver load writes.
     """
-    marked = with_raw_fields(lines, "raw_line").select(
+    marked = with_raw_fields(lines, "raw_line", ["event_id"]).select(
         "file_path", "event_id", "is_event", is_blank(F.col("raw_line")).alias("is_blank")
     )
     counts = {
@@ -38,17 +38,14 @@ def file_counts(lines: DataFrame) -> DataFrame:
 
 def field_validation(lines: DataFrame) -> DataFrame:
     """Per landing day and event field: how many values are missing, unreadable and valid."""
-    readers = {JSON_TIME: to_instant, **dict.fromkeys(READINGS, to_reading)}
-    fields = []
-    for name in (*TEXT_FIELDS, *readers):
-        typed = readers[name](F.col(name)) if name in readers else name
-        fields.append(
-            F.struct(
-                F.lit(name).alias("field_name"),
-                F.count(name).alias("present"),
-                F.count(typed).alias("valid_count"),
-            )
+    fields = (
+        F.struct(
+            F.lit(name).alias("field_name"),
+            F.count(name).alias("present"),
+            F.count(typed_field(name)).alias("valid_count"),
         )
+        for name in JSON_FIELDS
+    )
     return (
         with_raw_fields(lines, "raw_line")
         .where("is_event")
@@ -71,7 +68,7 @@ def arrival_delays(lines: DataFrame) -> DataFrame:
     An event is ahead if it lands before its time, and late if it lands more than a day after.
     """
     per_delay = (
-        decode_events(lines, "raw_line")
+        decode_events(lines, "raw_line", [UNIT, EVENT_TIME])
         .groupBy(UNIT, micros_between(EVENT_TIME, "landed_at").alias("delay"))
         .agg(F.count("*").alias("events"))
         .where(F.isnotnull("delay"))

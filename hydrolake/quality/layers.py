@@ -16,9 +16,10 @@ def reconcile(topic: DataFrame, bronze_lines: DataFrame, silver: DataFrame) -> D
     An id counts once, on the day of its latest time in any layer. Stacking the layers takes one
     shuffle of ids where joining them would take three.
     """
+    needed = ["event_id", EVENT_TIME]
     layers = {
-        "in_topic": decode_events(topic, "payload"),
-        "in_bronze": decode_events(bronze_lines, "raw_line"),
+        "in_topic": decode_events(topic, "payload", needed),
+        "in_bronze": decode_events(bronze_lines, "raw_line", needed),
         "in_silver": silver,
     }
     sightings = (

@@ -14,8 +14,9 @@ from hydrolake.schema import EVENT_TIME, METER, READINGS, UNIT
 # 2^14 registers give a standard error of 0.8% in at most 16 KB, and small sets are counted exactly.
 _SKETCH_BITS = 14
 
-# The rank of an estimated percentile is off by at most one in this many values.
-_PERCENTILE_ACCURACY = 1000
+# A KLL sketch of this size takes at most 50 KB, counts exactly and is within 0.15% of the true
+# rank 99 times in 100.
+_KLL_SIZE = 2000
 _PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -49,24 +50,21 @@ def active_meters(silver: DataFrame) -> DataFrame:
 
 def reading_percentiles(silver: DataFrame) -> DataFrame:
     """Estimated percentiles of each reading per unit and month: the tails that means hide."""
-    shares = list(_PERCENTILES.values())
-    summaries = (
+    sketches = (
         silver.where(F.isnotnull(EVENT_TIME))
         .groupBy(UNIT, utc_month(EVENT_TIME).alias("month_start"))
-        .agg(
-            *(F.count(finite(name)).alias(f"count_{name}") for name in READINGS),
-            *(
-                F.percentile_approx(finite(name), shares, _PERCENTILE_ACCURACY).alias(name)
-                for name in READINGS
-            ),
-        )
+        .agg(*(F.kll_sketch_agg_double(finite(name), _KLL_SIZE).alias(name) for name in READINGS))
     )
-    per_reading = row_per_reading(value_count=lambda name: F.col(f"count_{name}"), estimates=F.col)
+    estimates = {
+        name: F.kll_sketch_get_quantile_double("sketch", F.lit(share))
+        for name, share in _PERCENTILES.items()
+    }
     return (
-        summaries.select(UNIT, "month_start", per_reading)
+        sketches.select(UNIT, "month_start", row_per_reading(sketch=F.col))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
         .where("value_count > 0")
-        .withColumns({name: F.get("estimates", index) for index, name in enumerate(_PERCENTILES)})
-        .drop("estimates")
+        .withColumns(estimates)
+        .drop("sketch")
     )
 
 

@@ -38,7 +38,7 @@ def risk_model_change_impact(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_count_sweep(
     spark: SparkSession, folder: str, cluster_counts: Sequence[int] = (2, 3, 4, 5, 6)
 ) -> DataFrame:
-    """Centres and cost for each number of clusters, to judge whether three profiles fit."""
+    """Centres and cost for each number of clusters, to see whether three profiles fit."""
     fits = training.fit_models(Snapshot(spark, folder).silver(), cluster_counts)
     shown = ("k", "centroid_id", *CENTER_COLUMNS, "row_count", "model_cost")
     return training.fit_table(spark, fits).select(*shown)

@@ -68,6 +68,7 @@ EVENT = layout(
 )
 EVENT_COLUMNS = tuple(EVENT.names)
 TEXT_FIELDS = tuple(field.name for field in EVENT if field.dataType == TEXT)
+JSON_FIELDS = (*TEXT_FIELDS, JSON_TIME, *READINGS)
 
 SILVER = StructType([*EVENT, *layout(data_processamento=DATE, ano=INT, mes=TEXT, dia=TEXT)])
 SILVER_PARTITIONS = ("estado", "ano", "mes")

@@ -4,6 +4,8 @@ Reports read a snapshot directly. Jobs that write are rehearsed on it: the layer
 restored, unchanged, into a scratch lakehouse, so the snapshot itself is only ever read.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
 from urllib.parse import unquote
@@ -17,7 +19,7 @@ from hydrolake.sources.bronze import EVENTS_FOLDER, events_folder
 from hydrolake.sources.storage import ScratchFolder, child_path
 from hydrolake.sources.streams import stream_parquet
 from hydrolake.sources.tables import ParquetTable, silver_table
-from hydrolake.sources.zones import Lakehouse
+from hydrolake.sources.zones import BRONZE_ZONE, Lakehouse
 
 TABLES = {
     "topic_messages": schema.TOPIC_MESSAGES,
@@ -89,11 +91,18 @@ class Snapshot:
         table.append(self.silver())
         return table
 
-    def restore_bronze(self) -> str:
-        """Store the Bronze lines as JSON-lines files, in folders by month; returns the zone."""
+    @contextmanager
+    def restored_bronze(self) -> Iterator[str]:
+        """The Bronze zone with the lines as JSON-lines files by month, for a `with` block.
+
+        As plain text they are by far the largest part of a rehearsal, so they are not kept.
+        """
         lines = self.read("bronze_lines").select(utc_month("landed_at").alias("month"), "raw_line")
-        lines.write.partitionBy("month").text(events_folder(self.lakehouse.bronze))
-        return self.lakehouse.bronze
+        try:
+            lines.write.partitionBy("month").text(self.scratch.child(BRONZE_ZONE, EVENTS_FOLDER))
+            yield self.lakehouse.bronze
+        finally:
+            self.scratch.discard(BRONZE_ZONE, EVENTS_FOLDER)
 
     def restore_top_level_files(self) -> str:
         """Store the files that lay directly in the events folder there again; returns the zone.

@@ -123,9 +123,9 @@ class ScratchFolder:
         if not file_system.rename(source, _hadoop_path(self._spark, self.child(new))):
             raise OSError(f"could not rename {old} to {new} in {self._path}")
 
-    def discard(self) -> None:
-        """Remove the folder with all that was written to it."""
-        file_system, location = _locate(self._spark, self._path)
+    def discard(self, *names: str) -> None:
+        """Remove the folder, or a folder inside it, with all that was written there."""
+        file_system, location = _locate(self._spark, self.child(*names))
         file_system.delete(location, True)
 
 

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from hydrolake.sources.storage import child_path
 
+BRONZE_ZONE, SILVER_ZONE, GOLD_ZONE = "bronze", "silver", "gold"
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -16,7 +18,7 @@ class Lakehouse:
     @classmethod
     def under(cls, root: str) -> "Lakehouse":
         """A lakehouse whose zones are three folders in one."""
-        return cls(*(child_path(root, zone) for zone in ("bronze", "silver", "gold")))
+        return cls(*(child_path(root, zone) for zone in (BRONZE_ZONE, SILVER_ZONE, GOLD_ZONE)))
 
     @property
     def silver(self) -> str:

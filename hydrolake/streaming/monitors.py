@@ -82,9 +82,9 @@ def keep_sliding_pressure(topic: DataFrame, path: str, settings: StreamSettings)
 def _events(
     topic: DataFrame, condition: Column, columns: list[str], settings: StreamSettings
 ) -> DataFrame:
-    """Some columns of the events that meet a condition, once per message."""
-    wanted = decode_events(topic, "payload").where(condition).select(*MESSAGE_KEY, *columns)
-    return first_deliveries(wanted, settings).drop("publish_time")
+    """Some columns of the events that meet a condition on them, once per message."""
+    events = decode_events(topic, "payload", columns).where(condition)
+    return first_deliveries(events.select(*MESSAGE_KEY, *columns), settings).drop("publish_time")
 
 
 def _bucket(key: str, buckets: int) -> Column:

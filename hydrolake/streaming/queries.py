@@ -65,11 +65,12 @@ def stream_bronze_to_silver(
 ) -> DataFrame:
     """Silver after the Bronze files were picked up as a stream."""
     replay = Replay(spark, folder)
-    lines = stream_lines(spark, replay.restore_bronze())
-    job = layers.load_silver_continuously(
-        lines, replay.lakehouse.silver, replay.quarantine, replay.settings, run_date
-    )
-    return job.result()
+    with replay.restored_bronze() as bronze:
+        lines = stream_lines(spark, bronze)
+        job = layers.load_silver_continuously(
+            lines, replay.lakehouse.silver, replay.quarantine, replay.settings, run_date
+        )
+        return job.result()
 
 
 def stream_topic_to_gold(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,13 +24,14 @@ from hydrolake.streaming.topic import (
 )
 
 _EVENT_KEY = (*MESSAGE_KEY, METER, EVENT_TIME)
+_NEEDED = tuple(dict.fromkeys([METER, EVENT_TIME, *RISK_CONTEXT, *READINGS]))
 
 
 def score_topic(
     topic: DataFrame, model: RiskModel, path: str, settings: StreamSettings
 ) -> RunningJob:
     """Append every event message with its profile, anomaly score and risk class."""
-    scores = score_risk(decode_events(topic, "payload"), model, keep=_EVENT_KEY)
+    scores = score_risk(decode_events(topic, "payload", _NEEDED), model, keep=_EVENT_KEY)
     rows = with_publish_date(first_deliveries(scores, settings))
     return append_to(rows, path, ["publish_date"], settings)
 
@@ -50,8 +51,7 @@ def score_and_adapt(
     a backlog much as it would have live. A replayed batch starts from the version before it.
     """
     spark = topic.sparkSession
-    needed = dict.fromkeys([*_EVENT_KEY, *RISK_CONTEXT, *READINGS])
-    events = first_deliveries(decode_events(topic, "payload").select(*needed), settings)
+    events = first_deliveries(decode_events(topic, "payload", _NEEDED).drop("payload"), settings)
     score_columns = score_risk(events, deployed, keep=_EVENT_KEY).schema
     filing = layout(model_version=LONG, publish_date=DATE, batch=TEXT)
     scores = ParquetTable(spark, path, StructType([*score_columns, *filing]), BATCH_PARTITIONS)

@@ -112,7 +112,7 @@ def decode_topic(
 def divert_late_events(topic: DataFrame, path: str, settings: StreamSettings) -> RunningJob:
     """Append the events that the live figures leave out to a side table, for batch repair."""
     left_out = (
-        decode_events(topic, "payload")
+        decode_events(topic, "payload", ["event_id", EVENT_TIME])
         .where(~is_on_time().eqNullSafe(True))
         .select(
             *MESSAGE_KEY,
