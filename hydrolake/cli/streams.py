@@ -9,7 +9,7 @@ from hydrolake.schema import TOPIC_MESSAGES
 from hydrolake.sources.bronze import quarantine_folder, stream_lines
 from hydrolake.sources.storage import child_path
 from hydrolake.sources.streams import stream_parquet
-from hydrolake.streaming import bursts, layers, monitors, risk
+from hydrolake.streaming import bursts, closing, layers, monitors, risk
 from hydrolake.streaming.runner import StreamSettings
 from hydrolake.streaming.topic import (
     decode_topic,
@@ -20,6 +20,7 @@ from hydrolake.streaming.topic import (
 
 MONITORS = {
     "daily-kpis": monitors.keep_daily_kpis,
+    "closed-days": closing.close_days,
     "alert-summary": monitors.keep_alert_summary,
     "meter-state": monitors.keep_meter_state,
     "sliding-pressure": monitors.keep_sliding_pressure,

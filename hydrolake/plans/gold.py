@@ -12,13 +12,16 @@ from hydrolake.functions.numbers import rounded_max, rounded_mean
 from hydrolake.functions.readings import alert_count
 from hydrolake.operators.events import without_empty_state
 from hydrolake.operators.joins import match_join
-from hydrolake.schema import EVENT_TIME, FLOW, PRESSURE, UNIT_DAY
+from hydrolake.schema import EVENT_TIME, FLOW, PRESSURE, READINGS, STATUS, UNIT, UNIT_DAY
 from hydrolake.sources.frames import RowCounter
 from hydrolake.sources.storage import cached
 from hydrolake.sources.tables import ParquetTable, gold_table, read_silver
 
 log = logging.getLogger(__name__)
 
+# The event columns that the daily figures are made from.
+KPI_INPUTS = ("event_id", "estado", "cidade", UNIT, EVENT_TIME, *READINGS, STATUS)
+
 # Touched days in up to this many months get a time filter per month; more share a single range.
 _MAX_TIME_FILTERS = 24
 
@@ -41,26 +44,27 @@ def unit_days(events: DataFrame) -> DataFrame:
     return with_reading_date(without_empty_state(events)).select(*UNIT_DAY).distinct()
 
 
-def daily_kpis(events: DataFrame) -> DataFrame:
-    """Counts, means and maxima per state, city, unit and UTC day. Works on streams too.
+def kpi_aggregates() -> list[Column]:
+    """The figures of a unit-day.
 
     `total_leituras` counts only events with an id, whereas alerts are counted with or without.
     """
-    return (
-        with_reading_date(events)
-        .groupBy(*UNIT_DAY)
-        .agg(
-            F.count("event_id").alias("total_leituras"),
-            rounded_mean(FLOW).alias("avg_vazao_lps"),
-            rounded_max(FLOW).alias("max_vazao_lps"),
-            rounded_mean(PRESSURE).alias("avg_pressao_psi"),
-            rounded_max(PRESSURE).alias("max_pressao_psi"),
-            rounded_mean("ph_agua").alias("avg_ph_agua"),
-            rounded_mean("turbidez_unt").alias("avg_turbidez_unt"),
-            rounded_mean("cloro_residual_mg_l").alias("avg_cloro_residual"),
-            alert_count().alias("total_alertas_anomalia"),
-        )
-    )
+    return [
+        F.count("event_id").alias("total_leituras"),
+        rounded_mean(FLOW).alias("avg_vazao_lps"),
+        rounded_max(FLOW).alias("max_vazao_lps"),
+        rounded_mean(PRESSURE).alias("avg_pressao_psi"),
+        rounded_max(PRESSURE).alias("max_pressao_psi"),
+        rounded_mean("ph_agua").alias("avg_ph_agua"),
+        rounded_mean("turbidez_unt").alias("avg_turbidez_unt"),
+        rounded_mean("cloro_residual_mg_l").alias("avg_cloro_residual"),
+        alert_count().alias("total_alertas_anomalia"),
+    ]
+
+
+def daily_kpis(events: DataFrame) -> DataFrame:
+    """Counts, means and maxima per state, city, unit and UTC day. Works on streams too."""
+    return with_reading_date(events).groupBy(*UNIT_DAY).agg(*kpi_aggregates())
 
 
 def gold_rows(silver: DataFrame, run_time: datetime) -> DataFrame:

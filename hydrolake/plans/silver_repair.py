@@ -66,9 +66,10 @@ class Merge:
         Call it before `apply`. Afterwards Silver no longer knows which unit-day a corrected event
         has left, so a rerun could not repair that Gold row.
         """
-        changed = self.inserts.unionByName(self.corrections).unionByName(self._superseded())
-        outcome = self._corrected(self.stored).unionByName(self.inserts)
-        refresh_unit_days(outcome, gold, unit_days(changed), run_time)
+        entering = self.inserts.unionByName(self.corrections)
+        outcome = self.corrected_ids.join(self.stored, "anti").unionByName(entering)
+        touched = unit_days(entering.unionByName(self._superseded()))
+        refresh_unit_days(outcome, gold, touched, run_time)
 
     def apply(self) -> None:
         """Rewrite the partitions that a correction leaves or enters, and append the inserts."""
@@ -76,15 +77,17 @@ class Merge:
         if self.report.corrected_events:
             partitions = silver.partitions_of(self._superseded().unionByName(self.corrections))
             affected = self.stored.where(silver.in_partitions(partitions))
-            silver.rewrite(partitions, self._corrected(affected))
+            kept = self.corrected_ids.join(affected, "anti")
+            if self.corrected_ids.is_small:
+                silver.rewrite(partitions, self.corrections, kept)
+            else:
+                # The join has scattered the kept rows, so they must be gathered like new ones.
+                silver.rewrite(partitions, self.corrections.unionByName(kept))
         silver.append(self.inserts)
 
     def _superseded(self) -> DataFrame:
         return self.corrected_ids.join(self.stored, "semi")
 
-    def _corrected(self, stored: DataFrame) -> DataFrame:
-        return self.corrected_ids.join(stored, "anti").unionByName(self.corrections)
-
 
 @contextmanager
 def planned_merge(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hydrolake import schema
-from hydrolake.operators.joins import match_join
+from hydrolake.operators.joins import match_join, salted_join
 from hydrolake.session import temporary_settings
 from hydrolake.sources import storage
 from hydrolake.sources.frames import empty_frame, text_sql
@@ -21,7 +21,7 @@ _PENDING_REWRITE = "_pending_rewrite"
 
 # Spark's default timestamp encoding has no statistics, so filters on time could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-# A rebalanced task holds few partitions. With a file open for each, it need not sort its rows.
+# A writing task holds few partitions. With a file open for each, it need not sort its rows.
 _WRITE_SETTINGS = PARQUET_SETTINGS | {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
@@ -83,34 +83,42 @@ class ParquetTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows; stored files are not touched."""
         self.finish_rewrite()
-        self._write(rows, "append")
+        self._write(rebalanced(rows, self.partition_by), "append")
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose `keys` are not yet in their partition, so a repeat adds nothing."""
         if self.exists():
             stored = self.read().where(self.in_partitions(self.partitions_of(rows)))
-            rows = match_join(rows, stored.select(*keys).distinct(), keys, "anti")
+            rows = salted_join(rows, stored.select(*keys).distinct(), keys, "anti")
         self.append(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that were not computed from it."""
+        rows = rebalanced(rows, self.partition_by)
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that these rows, not computed from the table, belong to."""
         self.finish_rewrite()
+        rows = rebalanced(rows, self.partition_by)
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def rewrite(self, partitions: Collection[str], rows: DataFrame) -> None:
+    def rewrite(
+        self, partitions: Collection[str], rows: DataFrame, kept: DataFrame | None = None
+    ) -> None:
         """Replace `partitions`, and any that `rows` belong to, by rows computed from the table.
 
+        `kept` are further rows that come straight from a filtered scan of those partitions. They
+        are still grouped as in their files, so they are copied without a shuffle.
+
         Spark swaps partitions one by one, so a stop could lose rows that exist nowhere else. The
         rows are therefore staged in the shared folder first and the table is marked. From then on
         `read` gives the new content, and the next writer completes an interrupted swap.
         """
         self.finish_rewrite()
+        rows = rebalanced(rows.select(*self.schema.names), self.partition_by)
         staging = storage.ScratchFolder(self.spark, "rewrite")
-        filled = self.partitions_of(staging.store(rows.select(*self.schema.names)))
+        filled = self.partitions_of(staging.store(rows if kept is None else rows.unionByName(kept)))
         pending = {
             "staged": staging.path,
             "partitions": sorted({*partitions, *filled}),
@@ -151,7 +159,7 @@ class ParquetTable:
             stored = self.read()
             partitions = self.partitions_of(stored.where(condition).unionByName(rows))
             kept = stored.where(self.in_partitions(partitions) & ~condition.eqNullSafe(True))
-            self.rewrite(partitions, kept.unionByName(rows))
+            self.rewrite(partitions, rows, kept)
 
     @property
     def _marker(self) -> str:
@@ -191,16 +199,18 @@ class ParquetTable:
             self.spark.catalog.dropTempView(view)
 
 
+def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather a small partition in one task and split a large one over many, for even files."""
+    return rows.hint("rebalance", *partition_by)
+
+
 def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that makes few, evenly sized files and ignores what a killed job left behind."""
-    # Rebalancing gathers a small partition in one task and splits a large one over many.
-    balanced = rows.hint("rebalance", *partition_by)
+    """A writer that ignores what a killed job left behind."""
     # Jobs normally share the work folder `_temporary/0`, and the next commit would publish the
     # finished tasks of a killed job along with its own. An attempt number avoids that folder.
     attempt = 1 + secrets.randbelow(2**31 - 1)
-    return balanced.write.partitionBy(*partition_by).option(
-        "mapreduce.job.application.attempt.id", attempt
-    )
+    writer = rows.write.partitionBy(*partition_by)
+    return writer.option("mapreduce.job.application.attempt.id", attempt)
 
 
 def silver_table(spark: SparkSession, path: str) -> ParquetTable:

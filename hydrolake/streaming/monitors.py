@@ -4,23 +4,24 @@ Each message counts once, and no aggregation drops rows by watermark, so a table
 any order of delivery. State is one small row per group.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrolake.functions.clock import utc_date
 from hydrolake.functions.readings import is_alert
 from hydrolake.operators.events import decode_events
-from hydrolake.plans.gold import daily_kpis
+from hydrolake.plans.gold import KPI_INPUTS, daily_kpis
 from hydrolake.plans.views import ALERT_SUMMARY_FIGURES_SQL, ALERT_SUMMARY_KEYS
-from hydrolake.schema import EVENT_TIME, FLOW, METER, PRESSURE, READINGS, STATUS, UNIT, UNIT_DAY
+from hydrolake.schema import EVENT_TIME, FLOW, METER, PRESSURE, STATUS, UNIT, UNIT_DAY
 from hydrolake.streaming.runner import RunningJob, StreamSettings, keep_current
 from hydrolake.streaming.topic import MESSAGE_KEY, first_deliveries, is_on_time
 
 
 def keep_daily_kpis(topic: DataFrame, path: str, settings: StreamSettings) -> RunningJob:
     """Keep Gold's daily figures per unit for the events that are published on time."""
-    used = ["event_id", "estado", "cidade", UNIT, EVENT_TIME, *READINGS, STATUS]
-    figures = daily_kpis(_events(topic, is_on_time(), used, settings))
+    figures = daily_kpis(_events(topic, is_on_time(), KPI_INPUTS, settings))
     return keep_current(figures, UNIT_DAY, path, ["data_leitura"], settings)
 
 
@@ -80,7 +81,7 @@ def keep_sliding_pressure(topic: DataFrame, path: str, settings: StreamSettings)
 
 
 def _events(
-    topic: DataFrame, condition: Column, columns: list[str], settings: StreamSettings
+    topic: DataFrame, condition: Column, columns: Sequence[str], settings: StreamSettings
 ) -> DataFrame:
     """Some columns of the events that meet a condition on them, once per message."""
     events = decode_events(topic, "payload", columns).where(condition)

@@ -10,7 +10,7 @@ from hydrolake.schema import DATE, TEXT, layout
 from hydrolake.sources.bronze import events_folder, quarantine_folder, stream_lines
 from hydrolake.sources.frames import empty_frame
 from hydrolake.sources.snapshot import REHEARSAL_DATE, Snapshot
-from hydrolake.streaming import bursts, layers, monitors, risk, topic
+from hydrolake.streaming import bursts, closing, layers, monitors, risk, topic
 from hydrolake.streaming.runner import StreamSettings
 
 
@@ -89,6 +89,12 @@ def stream_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return monitors.keep_daily_kpis(replay.live_topic(), replay.output, replay.settings).result()
 
 
+def stream_closed_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The final daily figures per unit, for the days that the watermark has passed."""
+    replay = Replay(spark, folder)
+    return closing.close_days(replay.live_topic(), replay.output, replay.settings).result()
+
+
 def stream_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The live summary of alerts per unit, city and status."""
     replay = Replay(spark, folder)

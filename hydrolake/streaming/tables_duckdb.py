@@ -37,6 +37,13 @@ LIVE_DAILY_KPIS = daily_kpis(_ON_TIME)
 
 LIVE_GOLD = daily_kpis(latest_versions(without_empty_state(TOPIC_EVENTS)))
 
+# A watermark starts at 1970, and here trails the latest plausible time by four days.
+CLOSED_DAYS = daily_kpis(f"""(
+    SELECT * FROM {_ON_TIME}
+    WHERE timestamp_evento <= publish_time + INTERVAL 2 DAY AND epoch_us(timestamp_evento) > 0
+    QUALIFY timestamp_evento::DATE + INTERVAL 5 DAY <= max(timestamp_evento) OVER ()
+)""")
+
 LIVE_ALERT_SUMMARY = alert_summary(TOPIC_EVENTS)
 
 LIVE_RISK_SCORES = f"""

@@ -20,7 +20,7 @@ from hydrolake.operators.events import decode_events, with_event_columns
 from hydrolake.schema import DATE, EVENT, EVENT_TIME, INSTANT, LONG, TEXT, TOPIC_MESSAGES, layout
 from hydrolake.sources.bronze import events_folder
 from hydrolake.sources.storage import cached
-from hydrolake.sources.tables import ParquetTable, partitioned_writer
+from hydrolake.sources.tables import ParquetTable, partitioned_writer, rebalanced
 from hydrolake.streaming.runner import RunningJob, StreamSettings, append_to, for_each_batch
 
 # An event that is published later than this after its own time misses the live figures.
@@ -43,18 +43,25 @@ def first_deliveries(messages: DataFrame, settings: StreamSettings) -> DataFrame
     Deliveries of a message are equal, so filter and narrow them first: that shrinks both the
     shuffle and the state.
     """
+    thinned = thinned_out(messages)
+    if settings.redelivery_horizon:
+        thinned = thinned.withWatermark("publish_time", settings.redelivery_horizon)
+    return thinned.dropDuplicates(list(MESSAGE_KEY))
 
-    # Streaming deduplication does not combine rows before its shuffle. Thinning them out within
-    # each task keeps a message that is redelivered without end from flooding a single one.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def thinned_out(messages: DataFrame) -> DataFrame:
+    """Drop the redeliveries that lie close together, without state or shuffle.
+
+    Streaming deduplication does not combine rows before its shuffle, so on its own it would let
+    a message that is redelivered without end flood a single task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, firsts = np.unique(batch.column("message_id").to_numpy(), return_index=True)
             yield batch.take(firsts)
 
-    thinned = messages.mapInArrow(thin_out, messages.schema)
-    if settings.redelivery_horizon:
-        thinned = thinned.withWatermark("publish_time", settings.redelivery_horizon)
-    return thinned.dropDuplicates(list(MESSAGE_KEY))
+    return messages.mapInArrow(first_of_each, messages.schema)
 
 
 def is_on_time(allowed_lateness: timedelta = ALLOWED_LATENESS) -> Column:
@@ -88,8 +95,12 @@ def land_in_bronze(topic: DataFrame, bronze: str, settings: StreamSettings) -> S
             F.lit(batch).alias("batch"),
             F.regexp_replace("payload", "[\r\n]", " ").alias("raw_line"),
         )
-        writer = partitioned_writer(lines, BATCH_PARTITIONS).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").text(events_folder(bronze))
+        (
+            partitioned_writer(rebalanced(lines, BATCH_PARTITIONS), BATCH_PARTITIONS)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .text(events_folder(bronze))
+        )
 
     return for_each_batch(first_deliveries(topic, settings), write_files, settings)
 

@@ -10,7 +10,7 @@ from hydrolake.risk.model import RiskModel
 from hydrolake.schema import EVENT_COLUMNS, SILVER
 from hydrolake.sources.bronze import events_folder, stream_lines
 from hydrolake.sources.snapshot_duckdb import BRONZE_EVENTS, MESSAGES, is_event, without_empty_state
-from hydrolake.streaming import bursts, layers, monitors, queries, risk, topic
+from hydrolake.streaming import bursts, closing, layers, monitors, queries, risk, topic
 from hydrolake.streaming import tables_duckdb as sql
 from tests import odd_data
 from tests.builders import RUN_DATE, at, event_json, land, message, silver_row
@@ -126,6 +126,24 @@ def test_a_redelivery_horizon_bounds_the_remembered_messages(feed):
     assert feed.spark.read.text(events_folder(feed.path("bronze"))).count() == 10
 
 
+def test_a_day_is_closed_once_and_no_clock_can_close_it_early(feed):
+    def closed():
+        return table_of(closing.close_days)(feed).select("data_leitura", "total_leituras")
+
+    def sent(number, day, published):
+        return message(number, event_json(number, at(days=day)), at(days=published))
+
+    feed.deliver(sent(1, 0, published=0), sent(2, 3.9, published=1.9), sent(3, 900, published=1))
+    assert_rows(closed(), [])
+
+    feed.deliver(sent(1, 0, published=0), sent(4, 0, published=1), sent(5, 4.5, published=4.5))
+    assert_rows(closed(), [(date(2026, 1, 30), 2)])
+
+    feed.forget_last_commit()
+    feed.deliver(sent(1, 0, published=0), sent(6, 8.5, published=8.5))
+    assert_rows(closed(), [(date(2026, 1, 30), 2), (date(2026, 2, 3), 1)])
+
+
 def test_with_an_interval_a_job_keeps_running(feed):
     feed.deliver(message(1, event_json(time=at(hours=1), vazao_lps=1)))
     settings = replace(feed.settings, interval="100 milliseconds")
