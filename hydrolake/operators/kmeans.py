@@ -1,40 +1,29 @@
 """K-means on standardised features, as DataFrame aggregations.
 
 MLlib's estimator cannot start from given centres or fit one model per group, and needs dozens of
-passes for each restart. Here one pass sums all points up in a coarse grid, restarts compete on
-that bounded summary, and Lloyd's iterations over all points finish the winner, usually in two or
-three passes. A pass shuffles only partial sums per cluster, and serves many models at once.
+passes for each restart. Here one pass sums all points up in a grid, restarts compete on that
+bounded summary, and Lloyd's iterations over all points finish the winner, usually in one or two
+passes. A pass shuffles only partial sums, and serves many models at once.
+
+Wild outliers squeeze all other points into a few cells. The summary is then made again, with finer
+grids around the centres found so far.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrolake.functions.numbers import double_sql
-from hydrolake.operators import seeding
-from hydrolake.operators.joins import Lookup, match_join
-from hydrolake.sources.storage import materialized
+from hydrolake.operators import cluster_sums
+from hydrolake.operators.seeding import NOISE, choose_seeds
 
+MAX_SUMMARIES = 4
 MAX_ITERATIONS = 20
 # Iterating stops when it would lower the cost by less than this share.
 TOLERANCE = 0.002
 
-# Ten bins per feature, fine near the mean and wide enough outside to keep outliers apart. With
-# five features a summary has at most 100,000 cells, whatever the number of points.
-_GRID_EDGES = (-16, -4, -1.5, -0.7, 0, 0.7, 1.5, 4, 16)
-
-# Squared distances below this are rounding noise.
-_NOISE = 1e-24
-
-# Tasks receive the seeding code with their closure, so executors need not have this package.
-cloudpickle.register_pickle_by_value(seeding)
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -54,21 +43,19 @@ class Clustering:
     @property
     def wastes_a_center(self) -> bool:
         """Whether a centre has no points although some point is off its centre."""
-        return not self.sizes.all() and self.cost > _NOISE
+        return not self.sizes.all() and self.cost > NOISE
 
 
 def fit(points: DataFrame, cluster_counts: Sequence[int]) -> dict[int, Clustering]:
     """A clustering of the points, whose columns are the features, for each number of clusters."""
-    cells = _grid_summary(points, [], points.columns).toArrow().to_pandas()
-    starts = {k: seeding.seed_centers(cells, points.columns, k) for k in cluster_counts}
-    fits = {}
+    starts, fits = _starting_centers(points, cluster_counts), {}
     for _ in range(MAX_ITERATIONS):
         latest = dict(zip(starts, assign(points, list(starts.values()))))
         fits |= latest
         starts = {
             k: _next_centers(points, clustering)
             for k, clustering in latest.items()
-            if clustering.wastes_a_center or clustering.gain > TOLERANCE * clustering.cost + _NOISE
+            if clustering.wastes_a_center or clustering.gain > TOLERANCE * clustering.cost + NOISE
         }
         if not starts:
             break
@@ -79,7 +66,7 @@ def iterate(points: DataFrame, centers: np.ndarray, iterations: int) -> Clusteri
     """The state after a fixed number of Lloyd's iterations. A centre without points stays."""
     [clustering] = assign(points, [centers])
     for _ in range(iterations):
-        if clustering.gain <= _NOISE:
+        if clustering.gain <= NOISE:
             break
         [clustering] = assign(points, [clustering.means])
     return clustering
@@ -87,8 +74,8 @@ def iterate(points: DataFrame, centers: np.ndarray, iterations: int) -> Clusteri
 
 def assign(points: DataFrame, models: Sequence[np.ndarray]) -> list[Clustering]:
     """Assign all points to the nearest centre of every model, in one pass; ties go to the first."""
-    k = max(len(centers) for centers in models)
-    totals = _cluster_totals(_with_models(points, models), "model", points.columns, k).collect()
+    rows, k = cluster_sums.with_models(points, models), max(map(len, models))
+    totals = cluster_sums.cluster_totals(rows, "model", points.columns, k).collect()
     clusterings = []
     for model, centers in enumerate(models):
         sizes, means, squares = np.zeros(len(centers), int), centers.astype(float), 0.0
@@ -99,80 +86,18 @@ def assign(points: DataFrame, models: Sequence[np.ndarray]) -> list[Clustering]:
     return clusterings
 
 
-@contextmanager
-def fitted_groups(points: DataFrame, key: str, k: int) -> Iterator[DataFrame]:
-    """Fit k clusters for each value of the text column `key`; the other columns are the features.
-
-    Lends a table of `key`, `centers`, `sizes` and `cost` to a `with` block. Centres stay in a
-    table that is joined to the points, so neither the number of groups nor their size is limited:
-    a task gets a group's grid summary, never its points.
-    """
-    features = [name for name in points.columns if name != key]
-
-    def seed(group: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        centers = seeding.seed_centers(cells, features, k)
-        return pd.DataFrame({key: group, "centers": [centers.tolist()]})
-
-    summary = _grid_summary(points, [key], features)
-    seeds = summary.groupBy(key).applyInPandas(seed, f"{key} string, centers array<array<double>>")
-    with ExitStack() as tables:
-        models = tables.enter_context(materialized(seeds))
-        for _ in range(MAX_ITERATIONS):
-            fits = tables.enter_context(materialized(_assign_groups(points, models, key, k)))
-            if fits.where(F.col("gain") > TOLERANCE * F.col("cost") + _NOISE).isEmpty():
-                break
-            models = fits.select(key, F.col("means").alias("centers"))
-        yield fits.select(key, "centers", "sizes", "cost")
-
-
-def _assign_groups(points: DataFrame, models: DataFrame, key: str, k: int) -> DataFrame:
-    """`assign` for a table of models: one row per group with the fields of `Clustering`."""
-    features = [name for name in points.columns if name != key]
-    totals = _cluster_totals(Lookup.of(models, key).join(points, "inner"), key, features, k)
-    centers = models.select(key, F.posexplode("centers").alias("cluster", "center"))
-    clusters = match_join(centers, totals, [key, "cluster"], "left").selectExpr(
-        key,
-        "struct(cluster, center, zeroifnull(size) AS size, coalesce(mean, center) AS mean) AS c",
-        "squares",
-        f"size * ({_squared_distance_sql(_elements('mean', features), 'center')}) AS gain",
-    )
-    in_order = F.sort_array(F.collect_list("c"))
-    return clusters.groupBy(key).agg(
-        in_order["center"].alias("centers"),
-        in_order["size"].alias("sizes"),
-        in_order["mean"].alias("means"),
-        F.try_divide(F.sum("squares"), F.sum("c.size")).alias("cost"),
-        F.try_divide(F.sum("gain"), F.sum("c.size")).alias("gain"),
-    )
-
-
-def _grid_summary(points: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """The number and the mean of the points in every occupied cell of the grid."""
-    bins = (" + ".join(f"int({name} > {edge}D)" for edge in _GRID_EDGES) for name in features)
-    base = len(_GRID_EDGES) + 1
-    cell = " + ".join(f"({number}) * {base**place}" for place, number in enumerate(bins))
-    return points.groupBy(*keys, F.expr(cell).alias("cell")).agg(
-        F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in features)
-    )
-
-
-def _with_models(points: DataFrame, models: Sequence[np.ndarray]) -> DataFrame:
-    """Add `model` and its `centers`. As data, they let all iterations share one compiled plan."""
-    return points.selectExpr("*", f"posexplode({_array_sql(models)}) AS (model, centers)")
-
-
-def _cluster_totals(rows: DataFrame, key: str, features: Sequence[str], k: int) -> DataFrame:
-    """Per model and cluster of rows with `centers`: `size`, `mean` and the sum of `squares`."""
-    means = ", ".join(f"avg({name})" for name in features)
-    return (
-        rows.selectExpr(key, *features, f"{_nearest_sql(features, k)} AS nearest")
-        .groupBy(key, "nearest.cluster")
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr(f"array({means}) AS mean"),
-            F.expr("sum(nearest.square) AS squares"),
-        )
-    )
+def _starting_centers(points: DataFrame, cluster_counts: Sequence[int]) -> dict[int, np.ndarray]:
+    """Seeds for every number of clusters, from a summary that is fine enough for the largest."""
+    features, most = points.columns, max(cluster_counts)
+    summary = cluster_sums.first_summary(points, [], features)
+    for _ in range(MAX_SUMMARIES):
+        cells = summary.toArrow().to_pandas()
+        seeds = {k: choose_seeds(cells, features, k) for k in cluster_counts}
+        if not seeds[most].is_coarse:
+            break
+        around_seeds = cluster_sums.with_seeds(points, seeds[most])
+        summary = cluster_sums.closer_summary(around_seeds, [], features, most)
+    return {k: chosen.centers for k, chosen in seeds.items()}
 
 
 def _next_centers(points: DataFrame, clustering: Clustering) -> np.ndarray:
@@ -180,32 +105,7 @@ def _next_centers(points: DataFrame, clustering: Clustering) -> np.ndarray:
     centers = clustering.means.copy()
     if clustering.wastes_a_center:
         used = centers[clustering.sizes > 0]
-        gap = F.expr(_nearest_sql(points.columns, len(used)))["square"]
-        by_gap = _with_models(points, [used]).orderBy(gap.desc(), *points.columns)
+        gap = F.expr(cluster_sums.nearest_sql(points.columns, len(used)))["square"]
+        by_gap = cluster_sums.with_models(points, [used]).orderBy(gap.desc(), *points.columns)
         centers[clustering.sizes.argmin()] = by_gap.select(*points.columns).first()
     return centers
-
-
-def _nearest_sql(features: Sequence[str], k: int) -> str:
-    """`square` and `cluster` of the nearest of up to k `centers`."""
-    squares = (_squared_distance_sql(features, f"get(centers, {index})") for index in range(k))
-    candidates = (
-        f"struct(coalesce({square}, double('inf')) AS square, {index} AS cluster)"
-        for index, square in enumerate(squares)
-    )
-    return f"array_min(array({', '.join(candidates)}))"
-
-
-def _squared_distance_sql(coordinates: Sequence[str], center: str) -> str:
-    differences = (f"({a} - {b})" for a, b in zip(coordinates, _elements(center, coordinates)))
-    return " + ".join(f"{difference} * {difference}" for difference in differences)
-
-
-def _elements(array: str, like: Sequence) -> list[str]:
-    return [f"{array}[{index}]" for index in range(len(like))]
-
-
-def _array_sql(values: Sequence | float) -> str:
-    if isinstance(values, float):
-        return double_sql(values)
-    return f"array({', '.join(map(_array_sql, values))})"

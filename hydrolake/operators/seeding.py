@@ -1,5 +1,7 @@
 """Starting centres for k-means, chosen from a small weighted summary of the points."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 
@@ -7,20 +9,40 @@ RESTARTS = 10
 SEED = 42
 _MAX_STEPS = 25
 
+# A summary is too coarse if more than this share of the cost is hidden inside its cells.
+_MAX_HIDDEN_SHARE = 0.2
+
+# Squared distances below this are rounding noise.
+NOISE = 1e-24
+
+
+class Seeds(NamedTuple):
+    """Centres, the spread of each one's points per feature, and whether to take a closer look."""
+
+    centers: np.ndarray
+    radii: np.ndarray
+    is_coarse: bool
 
-def seed_centers(cells: pd.DataFrame, features: list[str], k: int) -> np.ndarray:
-    """The best of several k-means++ starts on grid cells (`cell`, `weight` and the features).
+
+def choose_seeds(cells: pd.DataFrame, features: list[str], k: int) -> Seeds:
+    """The best of several k-means++ starts on cells with `weight`, `variance` and mean features.
 
     The result does not depend on the order of the cells, and is sorted by the first feature.
     """
+    if cells.empty:
+        return Seeds(np.zeros((k, len(features))), np.ones(k), is_coarse=False)
     cells = cells.sort_values("cell")
     means, weights = cells[features].to_numpy(float), cells["weight"].to_numpy(float)
-    if not len(means):
-        return np.zeros((k, len(features)))
     random = np.random.default_rng(SEED)
     starts = (_spread_out(means, weights, k, random) for _ in range(RESTARTS))
     _, best = min((_settle(means, weights, start) for start in starts), key=lambda fit: fit[0])
-    return best[np.argsort(best[:, 0], kind="stable")]
+    centers = best[np.argsort(best[:, 0], kind="stable")]
+
+    nearest, hidden = _nearest(means, centers), cells["variance"].to_numpy(float)
+    costs = weights * (hidden + np.square(means - centers[nearest]).sum(axis=1) + NOISE)
+    sizes = np.maximum(np.bincount(nearest, weights, k), 1)
+    radii = np.sqrt(np.bincount(nearest, costs, k) / sizes / len(features) + NOISE)
+    return Seeds(centers, radii, bool(weights @ hidden > _MAX_HIDDEN_SHARE * costs.sum()))
 
 
 def _spread_out(
@@ -41,11 +63,14 @@ def _settle(
     """Move centres to the weighted mean of their cells until no cell changes sides."""
     nearest = None
     for _ in range(_MAX_STEPS):
-        previous = nearest
-        nearest = (np.square(centers).sum(axis=1) - 2 * means @ centers.T).argmin(axis=1)
+        previous, nearest = nearest, _nearest(means, centers)
         if np.array_equal(nearest, previous):
             break
         shares = (nearest == np.arange(len(centers))[:, None]) * weights
         totals = shares.sum(axis=1, keepdims=True)
         centers = np.where(totals > 0, shares @ means / np.maximum(totals, 1), centers)
     return float(weights @ np.square(means - centers[nearest]).sum(axis=1)), centers
+
+
+def _nearest(means: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return (np.square(centers).sum(axis=1) - 2 * means @ centers.T).argmin(axis=1)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hydrolake.operators.group_kmeans import GroupKMeans
 from hydrolake.operators.joins import Lookup
-from hydrolake.operators.kmeans import fitted_groups
 from hydrolake.risk.model import RiskModel
 from hydrolake.risk.scaling import scaling_aggregates, z_scores
 from hydrolake.risk.scoring import RISK_CONTEXT, RISK_RESULTS_SQL, nearest_among_sql, nearest_sql
@@ -47,7 +47,7 @@ def retrain_unit_models(readings: DataFrame, path: str, min_rows: int = MIN_UNIT
     )
     with materialized(per_unit) as scalings:
         points = Lookup.of(scalings, UNIT).join(readings, "inner").select(UNIT, *z_scores())
-        with fitted_groups(points, UNIT, OPERATING_PROFILES) as fits:
+        with GroupKMeans(UNIT, points.columns[1:], OPERATING_PROFILES).fitted(points) as fits:
             _centroid_rows(fits.join(scalings, UNIT)).write.mode("overwrite").parquet(path)
 
 

@@ -10,11 +10,11 @@ from hydrolake.plans.queries import leak_risk_view
 from hydrolake.risk import queries
 from hydrolake.risk.model import RiskModel
 from hydrolake.risk.training import fit_models, retrain_from, retrain_model
-from hydrolake.schema import MEAN_COLUMNS, STD_COLUMNS, UNIT
+from hydrolake.schema import MEAN_COLUMNS, READINGS, STD_COLUMNS, UNIT
 from hydrolake.sources.snapshot import Snapshot
 from tests import brute_force, odd_data
 from tests.brute_force import Scaler, silver_of
-from tests.builders import silver_frame, silver_row
+from tests.builders import silver_frame, silver_row, write_snapshot
 from tests.compare import assert_rows, rows_of, run_duckdb
 
 
@@ -145,6 +145,25 @@ def test_training_on_no_readings_gives_empty_clusters(spark, empty_snapshot):
         assert_rows(query(spark, empty_snapshot).select("row_count"), [(0,)] * centroids)
 
 
+def test_wild_readings_do_not_spoil_the_fit(spark, tmp_path):
+    """They squeeze the z-scores of all other rows into a tiny range around zero."""
+    usual = np.random.default_rng(4).lognormal(0, 0.7, (2000, len(READINGS))).tolist()
+    wild_values = {"one": [1e6], "three": [1e6, 4e5, 1e5], "sentinel": [9999.0] * 20, "none": []}
+    rows = [
+        silver_row(unidade_operacional=unit, **dict(zip(READINGS, readings)))
+        for unit, values in wild_values.items()
+        for readings in usual + [[value] * len(READINGS) for value in values]
+    ]
+    folder = write_snapshot(tmp_path, silver_readings=rows)
+    silver = Snapshot(spark, folder).silver()
+    unit_costs = dict(queries.risk_model_per_unit(spark, folder)[UNIT, "model_cost"].collect())
+
+    for unit, own in silver_of(folder).groupby(UNIT):
+        best = brute_force.best_cost(Scaler(own)(own), 3)
+        [fit] = fit_models(silver.where(silver[UNIT] == unit), [3])
+        assert max(fit.cost, unit_costs[unit]) <= 1.03 * best
+
+
 def test_three_distinct_points_fill_three_clusters_however_close_two_are(spark):
     flows = [0.0] * 50 + [100.0] * 49 + [100.001]
     [fit] = fit_models(silver_frame(spark, [silver_row(vazao_lps=flow) for flow in flows]), [3])
