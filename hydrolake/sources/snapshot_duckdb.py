@@ -57,7 +57,7 @@ def is_event(text: str) -> str:
 
 def is_blank(text: str) -> str:
     """Whether a text is only white space."""
-    return rf"regexp_full_match({text}, '\s*')"
+    return rf"regexp_full_match({text}, '[\s\v]*')"
 
 
 def as_reading(text: str) -> str:

@@ -1,9 +1,10 @@
-"""Stopping a job at a chosen point, as a lost process would."""
+"""Disturbing a job as a lost process or a lost executor would."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from hydrolake.sources.tables import ParquetTable
 
@@ -28,3 +29,19 @@ def stopping_at(method: str, path: str, *, after: bool = False) -> Iterator[None
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(ParquetTable, method, stop)
         yield
+
+
+@contextmanager
+def losing_cached_blocks(spark: SparkSession) -> Iterator[None]:
+    """Drop every cached block ahead of each Parquet write in the block; there must be some."""
+    intact, lost = DataFrameWriter.parquet, []
+
+    def write(writer: DataFrameWriter, path: str) -> None:
+        for cache in spark.sparkContext._jsc.getPersistentRDDs().values():
+            lost.append(cache.unpersist(True))
+        intact(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write)
+        yield
+    assert lost

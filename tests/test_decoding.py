@@ -97,3 +97,8 @@ def test_text_fields_stay_as_sent_and_numbers_become_their_digits(spark):
         (str(10**25), decomposed, ""),
         (" e1 ", None, "VA"),
     ]
+
+
+def test_of_repeated_members_the_last_counts(spark):
+    text = '{"cidade": "a", "leitura": {"ph_agua": 1, "ph_agua": 2}, "cidade": "b"}'
+    assert decoded(spark, [text], "cidade", "ph_agua") == [("b", 2.0)]

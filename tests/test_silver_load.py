@@ -13,6 +13,7 @@ from hydrolake.sources.bronze import quarantine_folder
 from hydrolake.sources.tables import quarantine_table, silver_table
 from tests.builders import EARLIER_LOAD, RUN_DATE, at, event_json, land, silver_frame, silver_row
 from tests.compare import assert_rows
+from tests.faults import losing_cached_blocks
 
 
 @pytest.fixture
@@ -89,6 +90,13 @@ def test_what_a_killed_load_left_behind_is_never_published(spark, lakehouse, sil
     assert_rows(silver.read().select("event_id", "data_processamento"), [("e1", RUN_DATE)])
 
 
+def test_decoded_lines_that_are_lost_are_decoded_again(spark, lakehouse, silver, load):
+    land(lakehouse.bronze, "a.json", event_json("e1"), event_json("e1"), "{")
+    with losing_cached_blocks(spark):
+        assert load() == LoadReport(0, 1, 2, unique_events=1, appended_events=1, skipped_events=0)
+    assert_rows(silver.read().select("event_id"), [("e1",)])
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_the_surviving_version_does_not_depend_on_the_layout(spark, partitions):
     versions = [

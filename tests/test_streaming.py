@@ -15,7 +15,7 @@ from hydrolake.streaming import tables_duckdb as sql
 from tests import odd_data
 from tests.builders import RUN_DATE, at, event_json, land, message, silver_row
 from tests.compare import assert_rows, assert_same, rows_of, run_duckdb
-from tests.faults import stopping_at
+from tests.faults import losing_cached_blocks, stopping_at
 from tests.feed import Feed
 
 
@@ -75,6 +75,18 @@ def test_batch_boundaries_restarts_and_replays_do_not_change_the_table(feed, odd
         assert_same(quarantined.select("message_id", "payload"), run_duckdb(rejects, odd_snapshot))
 
 
+@pytest.mark.parametrize("job", ["decoded", "gold", "meter state"])
+def test_a_micro_batch_that_is_computed_again_counts_once(spark, feed, odd_snapshot, job):
+    run, statement = TOPIC_JOBS[job]
+    messages = odd_data.tables()["topic_messages"]
+    with losing_cached_blocks(spark):
+        for half in (messages[::2], messages[1::2]):
+            feed.deliver(*half)
+            table = run(feed)
+    expected = run_duckdb(statement, odd_snapshot)
+    assert_same(table.select(*expected.column_names), expected)
+
+
 def test_bursts_do_not_depend_on_batches_either(spark, tmp_path, odd_snapshot):
     feed = Feed(spark, tmp_path, SILVER)
     table = feed.run_in_parts(odd_data.tables()["silver_readings"], lambda: alert_bursts(feed))
@@ -126,6 +138,15 @@ def test_a_redelivery_horizon_bounds_the_remembered_messages(feed):
     assert feed.spark.read.text(events_folder(feed.path("bronze"))).count() == 10
 
 
+def test_a_redelivery_horizon_does_not_close_the_figures_of_old_days(feed):
+    settings = replace(feed.settings, redelivery_horizon="2 days")
+    for day in (0, 10, 20):
+        late_alert = message(day, event_json(status_sistema="ALERTA_VAZAO"), at(days=day))
+        feed.deliver(late_alert, late_alert)
+        summary = monitors.keep_alert_summary(feed.rows, feed.path("out"), settings).result()
+    assert_rows(summary.select("quantidade_ocorrencias"), [(3,)])
+
+
 def test_a_day_is_closed_once_and_no_clock_can_close_it_early(feed):
     def closed():
         return table_of(closing.close_days)(feed).select("data_leitura", "total_leituras")
