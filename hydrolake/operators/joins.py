@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrolake.operators.skew import busy_keys
+from hydrolake.operators.skew import KeySpread
 
 # A side is broadcast up to this size in memory, counting what a hash table adds to each row.
 MAX_BROADCAST_BYTES = 128 * 2**20
@@ -34,14 +34,18 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     """`match_join` for a left side in which one key may hold a large share of all rows.
 
     Adaptive execution goes by compressed bytes, so it is slow to notice copies of one row. Here
-    the rows of a busy key are spread by the partition they come from, and its few rows on the
-    right side are repeated to meet them. Finding such keys takes one quick pass over the left.
+    the rows of a busy key are spread by their position, and its few rows on the right side are
+    repeated to meet them. Finding such keys takes one quick pass over the left side.
     """
-    is_busy = busy_keys(left, keys)
+    is_busy = KeySpread.of(left, keys).is_busy
     if is_busy is None:
         return match_join(left, right, keys, how)
     salts = F.when(is_busy, _SALTS).otherwise(1)
-    spread = left.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    # In a fixed order, the busy rows get the same salts again if a lost task is repeated.
+    row = F.struct(*left.columns)
+    order = (F.when(is_busy, value).asc_nulls_last() for value in (F.xxhash64(row), row))
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts)
+    spread = left.sortWithinPartitions(*order).withColumn("_salt", salt)
     repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return match_join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 

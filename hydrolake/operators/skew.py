@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows to be sent to one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +12,23 @@ _TIMES_AVERAGE = 8
 _BUCKETS = 2**16
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the busy keys and hardly any others; None if there are none.
+@dataclass(frozen=True)
+class KeySpread:
+    """The number of rows, and a condition that holds for their busy keys if they have any."""
 
-    Rows are counted per hash bucket of their key. The pass therefore shuffles and collects a fixed
-    number of counts, however many keys there are, and misses no large key with 0.02% of the rows.
-    """
-    bucket = f"pmod(xxhash64({', '.join(keys)}), {_BUCKETS})"
-    per_bucket = rows.groupBy(F.expr(bucket).alias("bucket")).count()
-    counts = per_bucket.toArrow().to_pandas().set_index("bucket")["count"]
-    limit = max(BUSY_KEY_ROWS, _TIMES_AVERAGE * counts.sum() / _BUCKETS)
-    busy = sorted(counts.index[counts > limit])
-    return F.expr(f"{bucket} IN ({', '.join(map(str, busy))})") if busy else None
+    row_count: int
+    is_busy: Column | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "KeySpread":
+        """Count the rows per hash bucket of their key. All keys of a full bucket count as busy.
+
+        The pass shuffles and collects a fixed number of counts, however many keys there are, and
+        misses no large key with 0.02% of the rows.
+        """
+        bucket = f"pmod(xxhash64({', '.join(keys)}), {_BUCKETS})"
+        per_bucket = rows.groupBy(F.expr(bucket).alias("bucket")).count()
+        counts = per_bucket.toArrow().to_pandas().set_index("bucket")["count"]
+        limit = max(BUSY_KEY_ROWS, _TIMES_AVERAGE * counts.sum() / _BUCKETS)
+        busy = ", ".join(map(str, sorted(counts.index[counts > limit])))
+        return cls(int(counts.sum()), F.expr(f"{bucket} IN ({busy})") if busy else None)

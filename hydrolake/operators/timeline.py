@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from hydrolake.functions.clock import DAY, MINUTE, micros
 from hydrolake.operators.running import with_running
-from hydrolake.operators.skew import busy_keys
+from hydrolake.operators.skew import KeySpread
+from hydrolake.session import task_count
 
 # Two months of a busy key spread over some 9,000 slices of this length.
 BUSY_KEY_SLICE = 10 * MINUTE
+# Points are small but costly to order, so tasks that are sized by bytes would get too many.
+_ROWS_PER_TASK = 500_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -49,11 +52,13 @@ class Timeline:
             named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
             return part.groupBy(key, time).agg(*named) if named else part[key, time].distinct()
 
+        spread = KeySpread.of(rows.where(F.isnotnull(key)), [key])
         ordinary, busy = rows.where(F.isnotnull(key) & F.isnotnull(time)), None
-        if (is_busy := busy_keys(rows.where(F.isnotnull(key)), [key])) is not None:
-            busy = _sliced(points(ordinary.where(is_busy)), time, BUSY_KEY_SLICE)
-            ordinary = ordinary.where(~is_busy)
-        ordinary = points(ordinary.repartition(key)).withColumn("_slice", F.xxhash64(key))
+        if spread.is_busy is not None:
+            busy = _sliced(points(ordinary.where(spread.is_busy)), time, BUSY_KEY_SLICE)
+            ordinary = ordinary.where(~spread.is_busy)
+        tasks = task_count(rows.sparkSession, spread.row_count // _ROWS_PER_TASK)
+        ordinary = points(ordinary.repartition(tasks, key)).withColumn("_slice", F.xxhash64(key))
         return cls(key, time, tuple(aggregates), ordinary, busy)
 
     def with_neighbours(self, where: Column | None = None) -> DataFrame:

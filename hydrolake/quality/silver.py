@@ -74,7 +74,7 @@ def column_profile(silver: DataFrame) -> DataFrame:
 def repeated_events(silver: DataFrame) -> DataFrame:
     """Ids stored more than once: copies, distinct versions, the columns that differ, and loads."""
     # Finding the repeated ids first needs only the id; the rest works on those few rows.
-    identified = silver.where(F.isnotnull("event_id"))
+    identified = silver.where(F.isnotnull("event_id")).select(*EVENT_COLUMNS, "data_processamento")
     repeated_ids = identified.groupBy("event_id").count().where("count > 1").select("event_id")
     content = EVENT_COLUMNS[1:]
     # Each row states its version and its load separately, so one grouping makes both distinct.

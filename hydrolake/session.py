@@ -27,6 +27,12 @@ def session_builder(app_name: str) -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def task_count(spark: SparkSession, wanted: int) -> int:
+    """That many tasks, but at least one per core and at most the session's shuffle partitions."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(wanted, spark.sparkContext.defaultParallelism), most)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that Spark only takes from the session, and restore them afterwards."""

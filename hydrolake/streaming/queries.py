@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hydrolake.risk.model import RiskModel
 from hydrolake.schema import DATE, TEXT, layout
+from hydrolake.session import task_count
 from hydrolake.sources.bronze import events_folder, quarantine_folder, stream_lines
 from hydrolake.sources.frames import empty_frame
 from hydrolake.sources.snapshot import REHEARSAL_DATE, Snapshot
@@ -28,8 +29,7 @@ class Replay(Snapshot):
     @property
     def settings(self) -> StreamSettings:
         """State is spread no wider than cores or data call for: each partition is a store."""
-        useful = max(self._spark.sparkContext.defaultParallelism, self.splits("topic_messages"))
-        partitions = min(useful, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        partitions = task_count(self._spark, self.splits("topic_messages"))
         return StreamSettings(self.scratch.child("checkpoint"), state_partitions=partitions)
 
 

@@ -122,7 +122,7 @@ def test_only_ordinary_meters_are_shuffled_whole(spark, odd_snapshot, plan_of, m
 
     monkeypatch.setattr(skew, "BUSY_KEY_ROWS", 300)
     plan = plan_of(report(spark, odd_snapshot))
-    [whole_meters] = re.findall(r"(?s)REPARTITION_BY_COL.*?FileScan", plan)
+    [whole_meters] = re.findall(r"(?s)REPARTITION_BY_NUM.*?FileScan", plan)
     assert "NOT (pmod(xxhash64(hidrometro_id" in whole_meters
     assert any("_slice" in keys for keys in shuffle_keys(plan))
 

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from hydrolake.operators import skew
 from hydrolake.operators.joins import match_join, salted_join
-from hydrolake.operators.skew import busy_keys
+from hydrolake.operators.skew import KeySpread
 from hydrolake.session import temporary_settings
 from tests.compare import assert_same
 
+ALWAYS_SHUFFLE = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "40",
+}
+
 
 @pytest.fixture
 def rows(spark):
@@ -17,14 +23,14 @@ def rows(spark):
 
 
 def test_no_key_of_a_small_table_is_busy(rows):
-    assert busy_keys(rows, ["key"]) is None
+    assert KeySpread.of(rows, ["key"]) == KeySpread(30_000, is_busy=None)
 
 
 @pytest.mark.parametrize("busy_key_rows", [1000, 15, 0])
 def test_the_busy_key_is_told_from_the_others(spark, monkeypatch, busy_key_rows):
     monkeypatch.setattr(skew, "BUSY_KEY_ROWS", busy_key_rows)
     rows = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
-    busy = rows.where(busy_keys(rows, ["key"]))
+    busy = rows.where(KeySpread.of(rows, ["key"]).is_busy)
     assert busy.where("key = -1").count() == 300_000
     assert busy.where("key != -1").count() < 100
 
@@ -37,14 +43,22 @@ def test_salting_does_not_change_a_join(rows, monkeypatch, how, matched):
     assert_same(salted_join(rows, right, ["key"], how), match_join(rows, right, ["key"], how))
 
 
-def test_salting_spreads_copies_over_the_tasks(spark, rows, monkeypatch):
+@pytest.mark.parametrize("sources", [12, 1])
+def test_salting_spreads_copies_over_the_tasks(spark, rows, monkeypatch, sources):
     monkeypatch.setattr(skew, "BUSY_KEY_ROWS", 1000)
-    always_shuffle = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "40",
-    }
-    with temporary_settings(spark, always_shuffle):
-        joined = salted_join(rows, rows.groupBy("key").count(), ["key"], "inner")
+    with temporary_settings(spark, ALWAYS_SHUFFLE):
+        joined = salted_join(rows.coalesce(sources), rows.groupBy("key").count(), ["key"], "inner")
         per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
         assert per_task.agg(F.max("count")).first()[0] < 3000
+
+
+def test_a_row_reaches_the_same_task_in_whatever_order_its_source_is_read(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BUSY_KEY_ROWS", 100)
+
+    def tasks(*numbers):
+        rows = spark.range(*numbers, numPartitions=1).selectExpr("id", "if(id % 3 = 0, 0, id) key")
+        joined = salted_join(rows, spark.range(900).toDF("key"), ["key"], "inner")
+        return joined.select("id", F.spark_partition_id().alias("task"))
+
+    with temporary_settings(spark, ALWAYS_SHUFFLE):
+        assert_same(tasks(0, 900, 1), tasks(899, -1, -1))
