@@ -50,6 +50,17 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return match_join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def is_broadcastable(table: DataFrame) -> bool:
+    """Measure a table that is cheap to read again. Its size as JSON stands for its bytes."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    return _fits_broadcast(*table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcasting if it is measured to be small enough."""
+    return F.broadcast(table) if is_broadcastable(table) else table
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key, measured once so that large tables can be joined to it.
@@ -63,10 +74,8 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> "Lookup":
-        """Measure a table that is cheap to read again. Its size as JSON stands for its bytes."""
-        row_bytes = F.octet_length(F.to_json(F.struct("*")))
-        rows, data_bytes = table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
-        return cls(table, keys, _fits_broadcast(rows, data_bytes))
+        """Measure a table that is cheap to read again."""
+        return cls(table, keys, is_broadcastable(table))
 
     def join(self, left: DataFrame, how: str) -> DataFrame:
         """`match_join` with this table on the right."""

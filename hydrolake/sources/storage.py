@@ -107,7 +107,10 @@ class ScratchFolder:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the rows here and return them as read back, free of their lineage."""
-        rows.write.parquet(self._path)
+        # Once the table exists, nothing reads the shuffle files that it was computed from.
+        release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+        with temporary_settings(rows.sparkSession, release):
+            rows.write.parquet(self._path)
         return self._spark.read.schema(rows.schema).parquet(self._path)
 
     def files(self, pattern: str) -> list[str]:
@@ -129,6 +132,11 @@ class ScratchFolder:
         file_system.delete(location, True)
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows as a table that stays in the shared folder, for a result to be read from later."""
+    return ScratchFolder(rows.sparkSession, purpose).store(rows)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows as a table in the shared folder, for the length of a `with` block.
