@@ -15,7 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from hydrolake.llm.batches import (
     CHUNK_BYTES,
@@ -31,24 +32,16 @@ from hydrolake.llm.batches import (
 from hydrolake.llm.hashing import scrambled
 
 ANCHOR_ROWS = "bucket long, anchors binary"
-MARK_ROWS = "doc_id long, piece long, marks binary"
+MARK_ROWS = "bucket long, marks binary"
 PASSAGE_ROWS = "home long, doc_id long, version long, start long, text binary"
 SCAN_BYTES = 8 * 2**20
 
 # Anchors and marks are shuffled as packed records, since there is one for every dozen bytes of
 # text. The bytes that rarely change between records lie together, which compresses best.
-_ANCHOR = np.dtype(
-    [
-        ("hash", "<u4"),
-        ("start", "<u4"),
-        ("doc_id", "<i8"),
-        ("piece", "<u4"),
-        ("is_open", "?"),
-        ("windows", ">u4"),
-    ]
-)
+_PLACE = [("start", "<u4"), ("doc_id", "<i8"), ("piece", "<u4")]
+_ANCHOR = np.dtype([("hash", "<u4"), *_PLACE, ("is_open", "?"), ("windows", ">u4")])
 # The lowest bit of a home tells whether it is open.
-_MARK = np.dtype([("start", "<u4"), ("home", "<i8"), ("windows", ">u4")])
+_MARK = np.dtype([*_PLACE, ("home", "<i8"), ("windows", ">u4")])
 
 _HOME_BYTES = 1024
 _WINDOWS_PER_OCCURRENCE = 32
@@ -71,6 +64,10 @@ class Routing:
     scan_capacity: int
     seed: int
 
+    def text_bucket(self) -> Column:
+        """The `bucket` in which a text, named by `doc_id` and `piece`, meets its marks."""
+        return F.pmod(F.col("doc_id").bitwiseXOR(F.col("piece")), F.lit(self.buckets))
+
     def find_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From rows of `doc_id`, `piece` and `text` to `ANCHOR_ROWS`."""
         for scan in text_chunks(batches, SCAN_BYTES):
@@ -80,11 +77,7 @@ class Routing:
             self._spread_frequent(hashes, anchors)
             anchors["hash"] = hashes
             buckets = (hashes >> 32) * np.uint64(self.buckets) >> 32
-            order = _stable_order(buckets)
-            runs = run_offsets(buckets[order])
-            packed = binary_values(anchors.take(order), runs * _ANCHOR.itemsize)
-            numbers = buckets[order[runs[:-1]]].astype(np.int64)
-            yield pa.record_batch({"bucket": numbers, "anchors": packed})
+            yield pa.record_batch(_packed(anchors, buckets), ["bucket", "anchors"])
 
     def assign_homes(self, bucket: pa.Table) -> pa.Table:
         """From the `ANCHOR_ROWS` of one bucket to `MARK_ROWS`: which windows go to which home."""
@@ -101,32 +94,32 @@ class Routing:
         homes = scrambled(scrambled(firsts["doc_id"].astype(np.uint64)) + place).view(np.int64)
 
         marks = np.empty(len(anchors), _MARK)
-        marks["start"], marks["windows"] = anchors["start"], anchors["windows"]
+        for name in ("start", "doc_id", "piece", "windows"):
+            marks[name] = anchors[name]
         marks["home"] = homes[owners_of(team_offsets)] << 1 | is_open[group_of]
-        kept = np.flatnonzero((is_open | is_shared)[group_of])
-        kept = kept[np.lexsort([anchors[name][kept] for name in ("start", "piece", "doc_id")])]
-        doc_ids, pieces = anchors["doc_id"][kept], anchors["piece"][kept].astype(np.int64)
-        runs = run_offsets(doc_ids, pieces)
-        packed = binary_values(marks.take(kept), runs * _MARK.itemsize)
-        return pa.table({"doc_id": doc_ids[runs[:-1]], "piece": pieces[runs[:-1]], "marks": packed})
-
-    def cut_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From texts with the list of their `marks` to `PASSAGE_ROWS`."""
-        for chunk in text_chunks(batches, SCAN_BYTES):
-            data, offsets = flat_bytes(chunk["text"])
-            starts, stops, homes = _marked_runs(chunk["marks"], offsets)
-            starts, stops, parts = split_ranges(starts, stops, _MAX_PASSAGE_WINDOWS)
-            lengths = stops - starts + self.window - 1
-            rows = np.searchsorted(offsets, starts, "right") - 1
-            yield pa.record_batch(
-                {
-                    "home": homes[owners_of(parts)],
-                    "doc_id": chunk["doc_id"].take(rows),
-                    "version": chunk["version"].take(rows),
-                    "start": chunk["start"].to_numpy()[rows] + starts - offsets[rows],
-                    "text": binary_values(data[ranges(starts, lengths)], offsets_of(lengths)),
-                }
-            )
+        marks = marks.take(np.flatnonzero((is_open | is_shared)[group_of]))
+        texts = marks["doc_id"] ^ marks["piece"]
+        by_text = _stable_order(texts)
+        buckets = texts[by_text] % self.buckets
+        return pa.table(_packed(marks.take(by_text), buckets), ["bucket", "marks"])
+
+    def cut_passages(self, texts: pa.Table, marks: pa.Table) -> pa.Table:
+        """From the texts and `MARK_ROWS` of one bucket to `PASSAGE_ROWS`."""
+        data, offsets = flat_bytes(texts["text"])
+        records = flat_bytes(marks["marks"])[0].view(_MARK)
+        starts, stops, homes = _marked_runs(records, offsets[_rows_of(records, texts)])
+        starts, stops, parts = split_ranges(starts, stops, _MAX_PASSAGE_WINDOWS)
+        lengths = stops - starts + self.window - 1
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        return pa.table(
+            {
+                "home": homes[owners_of(parts)],
+                "doc_id": texts["doc_id"].take(rows),
+                "version": texts["version"].take(rows),
+                "start": texts["start"].to_numpy()[rows] + starts - offsets[rows],
+                "text": binary_values(data[ranges(starts, lengths)], offsets_of(lengths)),
+            }
+        )
 
     def _anchors(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The hash and record of each run of windows with one anchor. Texts hold a window or more."""
@@ -207,18 +200,31 @@ def _repeated(anchors: np.ndarray) -> np.ndarray:
     return anchors.take(np.lexsort(places))
 
 
+def _packed(records: np.ndarray, buckets: np.ndarray) -> list[pa.Array]:
+    """The number of each bucket that has records, and those records as one value."""
+    order = _stable_order(buckets)
+    runs = run_offsets(buckets[order])
+    numbers = pa.array(buckets[order[runs[:-1]]], pa.int64())
+    return [numbers, binary_values(records.take(order), runs * records.itemsize)]
+
+
+def _rows_of(marks: np.ndarray, texts: pa.Table) -> np.ndarray:
+    """The row of the text that each mark belongs to. Of repeated rows, one serves for all."""
+    names = zip(texts["doc_id"].to_pylist(), texts["piece"].to_pylist())
+    row_of = {name: row for row, name in enumerate(names)}
+    runs = run_offsets(marks["doc_id"], marks["piece"])
+    marked = zip(marks["doc_id"][runs[:-1]].tolist(), marks["piece"][runs[:-1]].tolist())
+    return np.repeat(np.array([row_of[name] for name in marked], np.intp), np.diff(runs))
+
+
 def _marked_runs(
-    lists: pa.Array, text_offsets: np.ndarray
+    marks: np.ndarray, text_starts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start, stop and home of each run of consecutive windows that go to the same home."""
-    data, offsets = flat_bytes(lists.flatten())
-    marks = data.view(_MARK)
-    list_rows = owners_of(offsets_of(pc.list_value_length(lists).to_numpy()))
-    rows = list_rows[owners_of(offsets // _MARK.itemsize)]
-    order = np.lexsort((marks["home"], marks["start"], rows))
-    starts = (text_offsets[rows] + marks["start"])[order]
-    distinct = run_offsets(starts)[:-1]
-    marks, starts = marks.take(order[distinct]), starts[distinct]
+    starts = text_starts + marks["start"]
+    order = np.lexsort((marks["home"], starts))
+    distinct = order[run_offsets(starts[order])[:-1]]
+    marks, starts = marks.take(distinct), starts[distinct]
     stops = starts + marks["windows"]
     runs = run_offsets(marks["home"], starts - offsets_of(marks["windows"])[:-1])
     return starts[runs[:-1]], stops[runs[1:] - 1], marks["home"][runs[:-1]]

@@ -111,14 +111,17 @@ def _run_round(pieces: DataFrame, routing: anchors.Routing) -> DataFrame:
     def assign_homes(bucket: pa.Table) -> pa.Table:
         return routing.assign_homes(bucket)
 
+    def cut_passages(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        return routing.cut_passages(texts, marks)
+
     def judge(passages: pa.Table) -> pa.Table:
         return _judge_homes(passages, routing.window)
 
     marks = found_anchors.groupBy("bucket").applyInArrow(assign_homes, anchors.MARK_ROWS)
     with materialized(marks) as table:
-        by_piece = table.groupBy("doc_id", "piece").agg(F.collect_list("marks").alias("marks"))
-        marked = pieces.join(by_piece, ["doc_id", "piece"])
-        passages = marked.mapInArrow(routing.cut_passages, anchors.PASSAGE_ROWS)
+        texts = pieces.withColumn("bucket", routing.text_bucket()).groupBy("bucket")
+        marked = texts.cogroup(table.groupBy("bucket"))
+        passages = marked.applyInArrow(cut_passages, anchors.PASSAGE_ROWS)
         bucket = F.pmod(F.shiftright("home", 1), F.lit(routing.buckets))
         by_bucket = passages.withColumn("bucket", bucket).groupBy("bucket")
         return stored(by_bucket.applyInArrow(judge, _FINDINGS), "repeats")
