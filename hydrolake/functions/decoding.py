@@ -4,10 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from hydrolake.schema import TEXT, layout
+from hydrolake.schema import TEXT, TEXT_FIELDS, layout
 
 _ERROR_FIELD = "error"
-_END_MARKER = "end_of_text_5f3a"
+_END_MARKER = "end_of_text"
+# Spark's JSON parser stops at 1,000 levels of nesting, of which the envelope takes two.
+MAX_DEPTH = 998
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -17,6 +19,22 @@ _STRICT_JSON = {
 _NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?\z"
 _DATE_AND_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?"
 _UTC_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_EXTENDED_FORMAT = r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:[.,]\d++)?)?"
+_BASIC_FORMAT = r"\d{8}T\d{4}(?:\d\d(?:[.,]\d++)?)?"
+# The steps from either format to the one that a cast reads: separators, seconds, point and zone.
+_TO_CASTABLE = (
+    (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)", "$1-$2-$3T$4:"),
+    (r"(T\d\d:\d\d)(?=\d)", "$1:"),
+    (r"(T\d\d:\d\d)(?!:)", "$1:00"),
+    (",", "."),
+    (r"(T[\d:.]++)\z", "$1Z"),
+)
+
+# A JSON number after the name of a text field, or after a name that is spelled with escapes.
+_NUMBER_IN_TEXT_FIELD = (
+    rf"""("(?=\s*+:\s*+[-\d])(?<=(?:{"|".join(TEXT_FIELDS)}|\\u\w{{4,24}})")\s*+:\s*+)"""
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
+)
 
 
 def is_blank(text: Column) -> Column:
@@ -25,9 +43,14 @@ def is_blank(text: Column) -> Column:
 
 
 def reject_reason(text: Column) -> Column:
-    """Why a text that is no event was turned down."""
+    """Why a text that is no event was turned down.
+
+    `too_deep` marks an object that may be well-formed but has more brackets than can be nested.
+    """
+    opened, closed = (F.regexp_count(text, F.lit(brackets)) for brackets in (r"[\[{]", r"[\]}]"))
+    unread = F.when((opened > MAX_DEPTH) & (opened == closed), "too_deep")
     return (
-        F.when(text.rlike(r"\A\s*+\{"), "broken_object")
+        F.when(text.rlike(r"\A\s*+\{"), unread.otherwise("broken_object"))
         .when(is_blank(text), "blank")
         .otherwise("not_an_object")
     )
@@ -38,21 +61,26 @@ def parse_enclosed(text: Column, members: StructType) -> Column:
 
     `from_json` stops at the first closing brace, so on its own it accepts two glued events or an
     event followed by garbage. Putting the text in an array before an end marker makes the same
-    single parse prove that the text is one value and nothing else.
+    single parse prove that the text is one value and nothing else. The marker is the text's own
+    hash, which the text cannot spell.
+
+    Numbers in text fields are put in quotes first, or they would pass through a double.
     """
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END_MARKER}":""}}]}}'))
+    quoted = F.regexp_replace(text, _NUMBER_IN_TEXT_FIELD, '$1"$2"')
+    ending = F.lit(f',{{"{_END_MARKER}":"'), _marker_of(text), F.lit('"}]}')
+    enclosed = F.concat(F.lit('{"values":['), quoted, *ending)
     element = StructType([*members, *layout(**{_END_MARKER: TEXT})])
     envelope = layout(values=ArrayType(element), **{_ERROR_FIELD: TEXT})
     return F.from_json(enclosed, envelope, _STRICT_JSON)
 
 
-def only_object(envelope: Column) -> Column:
+def only_object(envelope: Column, text: Column) -> Column:
     """The enclosed text's members if it was exactly one well-formed JSON object, else null."""
     values = envelope["values"]
     is_whole = (
         envelope[_ERROR_FIELD].isNull()
         & (F.size(values) == 2)
-        & F.get(values, 1)[_END_MARKER].isNotNull()
+        & (F.get(values, 1)[_END_MARKER] == _marker_of(text))
     )
     return F.when(is_whole, F.get(values, 0))
 
@@ -69,10 +97,19 @@ def to_reading(text: Column) -> Column:
 def to_instant(text: Column) -> Column:
     """The ISO-8601 date and time that the text spells (UTC if it has no offset), else null.
 
-    The patterns keep out what a plain cast would let through, such as a bare year or time.
+    Seconds are optional. The patterns keep out what a plain cast would let through, such as a bare
+    year or time.
     """
+    castable = text
+    for pattern, replacement in _TO_CASTABLE:
+        castable = F.regexp_replace(castable, pattern, replacement)
     return (
         F.when(text.rlike(rf"{_DATE_AND_TIME}{_UTC_OFFSET}\z"), text)
         .when(text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"\A(?:{_EXTENDED_FORMAT}|{_BASIC_FORMAT}){_UTC_OFFSET}?\z"), castable)
         .try_cast("timestamp")
     )
+
+
+def _marker_of(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")

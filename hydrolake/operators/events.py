@@ -41,9 +41,9 @@ def with_raw_fields(
     members = StructType([*top_level, *layout(**{JSON_READINGS: readings})])
     parsed = (
         texts.withColumn("_full", parse_enclosed(text, members if readings else top_level))
-        .withColumn("_full", only_object(full))
+        .withColumn("_full", only_object(full, text))
         .withColumn("_partial", F.when(full.isNull(), parse_enclosed(text, top_level)))
-        .withColumn("_partial", only_object(partial))
+        .withColumn("_partial", only_object(partial, text))
     )
     values = F.struct(
         (full.isNotNull() | partial.isNotNull()).alias("is_event"),

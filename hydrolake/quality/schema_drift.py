@@ -23,6 +23,7 @@ _JSON_TYPES = {
     type(None): "null",
     dict: "object",
     list: "array",
+    RecursionError: "too_deep",
 }
 _TALLIES = layout(field_path=TEXT, json_type=TEXT, lines=LONG, first=LONG, last=LONG)
 
@@ -33,6 +34,8 @@ def discover_fields(lines: DataFrame) -> DataFrame:
     Nested objects are followed to any depth, arrays are not entered. Spark has no function for
     such a walk, and its variant type is several times slower at it than Python. Each Arrow batch
     is therefore reduced in its task to one tally per path and type, and Spark adds the tallies up.
+
+    Lines nested beyond Python's recursion limit are counted under an empty path as `too_deep`.
     """
     return (
         lines.select("raw_line", F.unix_micros("landed_at").alias("landed"))
@@ -56,8 +59,10 @@ def _member_tally() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]
     def members_of(text: str, decoder: json.JSONDecoder) -> frozenset[tuple[str, type]]:
         try:
             pending = [("", decoder.decode(text))]
-        except (ValueError, RecursionError):
+        except ValueError:
             return frozenset()
+        except RecursionError:
+            return frozenset([("", RecursionError)] if text.lstrip().startswith("{") else [])
         found = []
         for prefix, value in pending:
             for name, member in value.items() if type(value) is dict else ():

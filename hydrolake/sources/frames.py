@@ -45,6 +45,9 @@ class RowCounter:
         """The count, once that action has finished. It can be 0 if the query wrote nothing."""
         try:
             return self._observation.get.get("rows", 0)
-        except Py4JJavaError:
-            # Adaptive execution drops a plan, counters included, that it finds to be empty.
+        except Py4JJavaError as error:
+            # Adaptive execution drops a plan, counters included, that it finds to be empty. The
+            # row of no metrics that is left fails only when it is converted for Python.
+            if "toPyRow" not in error.errmsg:
+                raise
             return 0

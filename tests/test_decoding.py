@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from hydrolake.functions.decoding import reject_reason
+from hydrolake.functions.decoding import MAX_DEPTH, reject_reason
 from hydrolake.operators.events import with_event_columns
 from hydrolake.schema import EVENT_COLUMNS, INT, TEXT, layout
 from hydrolake.sources.frames import small_frame
@@ -50,6 +50,10 @@ def test_anything_else_is_rejected_with_a_reason(spark):
         f"{whole},{whole}": "broken_object",
         f"{whole} trailing": "broken_object",
         f"{whole}]}}": "broken_object",
+        whole + ',{"end_of_text":""}]}': "broken_object",
+        '{"event_id": 01.5}': "broken_object",
+        '{"event_id": 1.5.5}': "broken_object",
+        '{"a":' * (MAX_DEPTH + 1) + "1" + "}" * (MAX_DEPTH + 1): "too_deep",
         "  {'event_id': 'e1'}": "broken_object",
         '{"leitura": {"ph_agua": NaN}}': "broken_object",
         f"[{whole}]": "not_an_object",
@@ -79,6 +83,14 @@ def test_times_are_iso_8601_and_utc_without_an_offset(spark):
         "2026-01-30T12:00:00Z": NOON,
         "2026-01-30T12:00:00.000001+00:00": NOON.replace(microsecond=1),
         "2026-01-30T23:30:00-03:00": datetime(2026, 1, 31, 2, 30),
+        "2026-01-30T12:00Z": NOON,
+        "2026-01-30T12:00": NOON,
+        "2026-01-30T09:00-03:00": NOON,
+        "2026-01-30T12:00:00,25": NOON.replace(microsecond=250_000),
+        "20260130T120007Z": NOON.replace(second=7),
+        "20260130T0900-0300": NOON,
+        "2026-01-30T1200": None,
+        "2026-01-30T12:00,5": None,
         "2026-02-30T00:00:00Z": None,
         "30/01/2026 12:00": None,
         "2026-01-30": None,
@@ -102,3 +114,18 @@ def test_text_fields_stay_as_sent_and_numbers_become_their_digits(spark):
 def test_of_repeated_members_the_last_counts(spark):
     text = '{"cidade": "a", "leitura": {"ph_agua": 1, "ph_agua": 2}, "cidade": "b"}'
     assert decoded(spark, [text], "cidade", "ph_agua") == [("b", 2.0)]
+
+
+def test_fractional_numbers_in_text_fields_keep_their_digits(spark):
+    numbers = ["12345678.5", "20260130120000.123456", "20260130120000.123457", "1.50", "-2E+3"]
+    texts = [f'{{"event_id" : {number}, "cid\\u0061de":{number}}}' for number in numbers]
+    assert decoded(spark, texts, "event_id", "cidade") == [(number, number) for number in numbers]
+
+
+def test_a_text_that_quotes_a_field_is_left_alone(spark):
+    quoting = 'sent {"event_id": 1.50, "x": 1}'
+    assert decoded(spark, [event_json(cidade=quoting)], "cidade") == [quoting]
+
+
+def test_nesting_up_to_the_limit_is_read(spark):
+    assert decoded(spark, ['{"a":' * MAX_DEPTH + "1" + "}" * MAX_DEPTH], "is_event") == [True]
