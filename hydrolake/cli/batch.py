@@ -9,7 +9,6 @@ from hydrolake.plans import gold as gold_jobs
 from hydrolake.risk import training
 from hydrolake.risk.model import RiskModel
 from hydrolake.risk.unit_models import retrain_unit_models
-from hydrolake.sources.catalog import GOLD_TABLE, SILVER_TABLE, register_table
 from hydrolake.sources.tables import gold_table, read_silver, silver_table
 from hydrolake.sources.zones import Lakehouse
 
@@ -55,7 +54,7 @@ def train_unit_models(spark: SparkSession, silver: str, unit_models: str) -> Non
 
 
 def publish(spark: SparkSession, silver: str, gold: str, model: str) -> None:
-    """Register Silver and Gold with their current partitions and replace the four views."""
-    register_table(silver_table(spark, silver).required(), SILVER_TABLE)
-    register_table(gold_table(spark, gold).required(), GOLD_TABLE)
-    views.publish_views(spark, RiskModel.load(spark, model))
+    """Register the tables and the four views, which then follow every later load and training."""
+    silver_table(spark, silver).required().register()
+    gold_table(spark, gold).required().register()
+    views.publish_views(spark, model)

@@ -21,9 +21,9 @@ def file_layout(table: ParquetTable) -> DataFrame:
 
     No column is read for this, only the footers of the files.
     """
-    files = table.spark.read.schema(table.schema).parquet(table.path)
     return (
-        files.groupBy(*table.partition_by, "_metadata.file_name", "_metadata.file_size")
+        table.scan_files("file_name", "file_size")
+        .groupBy(*table.partition_by, "file_name", "file_size")
         .count()
         .groupBy(*table.partition_by)
         .agg(

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from hydrolake.plans.gold import rebuild_gold
 from hydrolake.plans.silver_load import load_silver
 from hydrolake.plans.views import KPI_VIEW, publish_views, risk_view_sql
-from hydrolake.risk.model import RiskModel
 from hydrolake.risk.training import retrain_model
 from hydrolake.schema import UNIT
-from hydrolake.sources.catalog import GOLD_TABLE, SILVER_TABLE, register_table
+from hydrolake.sources.catalog import GOLD_TABLE, SILVER_TABLE
 from hydrolake.sources.tables import gold_table, silver_table
 from hydrolake.sources.zones import Lakehouse
 
@@ -47,11 +46,11 @@ def daily_stages(
         "load_silver": lambda: load_silver(
             spark, lakehouse.bronze, silver.path, run_date, landed_after=landed_after
         ),
-        "register_silver": lambda: register_table(silver, SILVER_TABLE),
+        "register_silver": silver.register,
         "rebuild_gold": lambda: rebuild_gold(spark, silver.path, gold.path, datetime.now(UTC)),
-        "register_gold": lambda: register_table(gold, GOLD_TABLE),
+        "register_gold": gold.register,
         "train_model": lambda: retrain_model(spark.table(SILVER_TABLE), lakehouse.model),
-        "publish_views": lambda: publish_views(spark, RiskModel.load(spark, lakehouse.model)),
+        "publish_views": lambda: publish_views(spark, lakehouse.model),
     }
 
 
@@ -68,7 +67,7 @@ def closing_check(spark: SparkSession) -> DataFrame:
     return spark.table(KPI_VIEW).select(*columns)
 
 
-def layer_totals(spark: SparkSession, appended: DataFrame, model: RiskModel) -> DataFrame:
+def layer_totals(spark: SparkSession, appended: DataFrame) -> DataFrame:
     """Per state, the rows in each registered layer, to see that a run lost or doubled none.
 
     `appended` are the Silver rows that the run added. The risk view does not show the state, so
@@ -78,7 +77,7 @@ def layer_totals(spark: SparkSession, appended: DataFrame, model: RiskModel) ->
     def per_state(rows: DataFrame, **counts: Column) -> DataFrame:
         return rows.groupBy("estado").agg(*(count.alias(name) for name, count in counts.items()))
 
-    gold, scored = spark.table(GOLD_TABLE), spark.sql(risk_view_sql(model, "estado"))
+    gold, scored = spark.table(GOLD_TABLE), spark.sql(risk_view_sql("estado"))
     counted = [
         per_state(spark.table(SILVER_TABLE), silver_rows=F.count("*")),
         per_state(appended, appended_rows=F.count("*")),

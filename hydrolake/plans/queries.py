@@ -1,4 +1,8 @@
-"""The batch jobs, rehearsed on a snapshot. Each returns what the job left in its target."""
+"""The batch jobs, rehearsed on a snapshot. Each returns what the job left in its target.
+
+Spark looks up a table's partitions by its name when a query runs, and the next rehearsal reuses the
+names. Answers that come through a partitioned table are therefore stored before they are returned.
+"""
 
 from datetime import date, datetime
 
@@ -19,8 +23,9 @@ from hydrolake.plans import (
 from hydrolake.risk.training import retrain_model
 from hydrolake.schema import SILVER
 from hydrolake.sources.bronze import quarantine_folder
-from hydrolake.sources.catalog import GOLD_TABLE, SILVER_TABLE, register_files, register_table
+from hydrolake.sources.catalog import SILVER_TABLE, register_files
 from hydrolake.sources.snapshot import REHEARSAL_DATE, REHEARSAL_TIME, Snapshot, original_file_name
+from hydrolake.sources.storage import stored
 from hydrolake.sources.tables import ParquetTable, gold_table, quarantine_table, silver_table
 
 
@@ -107,8 +112,8 @@ def silver_compaction(
 
 def silver_table_register(spark: SparkSession, folder: str) -> DataFrame:
     """What each Silver partition holds, as seen through the registered external table."""
-    register_table(Snapshot(spark, folder).restore_silver(), SILVER_TABLE)
-    return silver_access.partition_inventory(spark.table(SILVER_TABLE))
+    Snapshot(spark, folder).restore_silver().register()
+    return stored(silver_access.partition_inventory(spark.table(SILVER_TABLE)), "answer")
 
 
 def silver_state_month_extract(
@@ -186,16 +191,16 @@ def quality_kpi_view(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     table = gold_table(spark, snapshot.lakehouse.gold)
     table.overwrite(gold.gold_rows(snapshot.silver(), REHEARSAL_TIME))
-    register_table(table, GOLD_TABLE)
-    return views.publish_kpi_view(spark)
+    table.register()
+    return stored(views.publish_kpi_view(spark), "answer")
 
 
 def leak_risk_view(spark: SparkSession, folder: str) -> DataFrame:
     """The leak-risk view over Silver, with a freshly trained and saved model."""
     snapshot = Snapshot(spark, folder)
     _register_silver_in_place(spark, snapshot)
-    fit = retrain_model(spark.table(SILVER_TABLE), snapshot.lakehouse.model)
-    return views.publish_risk_view(spark, fit.model)
+    retrain_model(spark.table(SILVER_TABLE), snapshot.lakehouse.model)
+    return views.publish_risk_view(spark, snapshot.lakehouse.model)
 
 
 def daily_run(spark: SparkSession, folder: str, run_date: date = REHEARSAL_DATE) -> DataFrame:
@@ -203,7 +208,7 @@ def daily_run(spark: SparkSession, folder: str, run_date: date = REHEARSAL_DATE)
     snapshot = Snapshot(spark, folder)
     with snapshot.restored_bronze():
         daily.run_daily(spark, snapshot.lakehouse, run_date)
-    return daily.closing_check(spark)
+    return stored(daily.closing_check(spark), "answer")
 
 
 def _earlier_gold(spark: SparkSession, snapshot: Snapshot, run_time: datetime) -> ParquetTable:

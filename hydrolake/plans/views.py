@@ -5,18 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from hydrolake.functions.clock import utc_date_sql
 from hydrolake.functions.numbers import rounded_mean_sql, rounded_percent_sql
 from hydrolake.functions.readings import IS_ALERT_SQL
-from hydrolake.risk.model import RiskModel
-from hydrolake.risk.scoring import RISK_CONTEXT, RISK_RESULTS_SQL, nearest_sql
+from hydrolake.risk.scoring import RISK_CONTEXT, RISK_RESULTS_SQL, nearest_among_sql
 from hydrolake.schema import (
     DAILY_KPIS,
     EVENT_COLUMNS,
     EVENT_TIME,
     FLOW,
     PRESSURE,
+    RISK_MODEL,
     STATUS,
     UNIT,
 )
-from hydrolake.sources.catalog import GOLD_TABLE, SILVER_TABLE, replace_view
+from hydrolake.sources.catalog import (
+    GOLD_TABLE,
+    MODEL_TABLE,
+    SILVER_TABLE,
+    register_files,
+    replace_view,
+)
+from hydrolake.sources.storage import required
+from hydrolake.sources.versions import VERSION, versioned
 
 DETAIL_VIEW = "vw_telemetria_detalhada"
 KPI_VIEW = "vw_kpis_qualidade_operacao"
@@ -55,25 +63,31 @@ def publish_alert_view(spark: SparkSession) -> DataFrame:
     return replace_view(spark, ALERT_VIEW, _select(columns, alerts))
 
 
-def publish_risk_view(spark: SparkSession, model: RiskModel) -> DataFrame:
+def publish_risk_view(spark: SparkSession, model: str) -> DataFrame:
     """Every Silver reading with its operating profile, anomaly score and leak-risk class.
 
-    The model's numbers become part of the view's text, so publish it again after training.
+    Each read of the view scores with the model that was last saved in the folder `model`.
     """
-    return replace_view(spark, RISK_VIEW, risk_view_sql(model))
+    register_files(spark, MODEL_TABLE, required(spark, model), versioned(RISK_MODEL))
+    return replace_view(spark, RISK_VIEW, risk_view_sql())
 
 
-def publish_views(spark: SparkSession, model: RiskModel) -> None:
-    """Create or replace all four views over the registered Silver and Gold tables."""
+def publish_views(spark: SparkSession, model: str | None = None) -> None:
+    """Create or replace the views over the registered tables; the risk view needs a model."""
     publish_detail_view(spark)
     publish_kpi_view(spark)
     publish_alert_view(spark)
-    publish_risk_view(spark, model)
+    if model:
+        publish_risk_view(spark, model)
 
 
-def risk_view_sql(model: RiskModel, *more_columns: str) -> str:
+def risk_view_sql(*more_columns: str) -> str:
     """The query behind the risk view, optionally with more of Silver's columns."""
-    scored = f"(SELECT *, {nearest_sql(model)} AS nearest FROM {SILVER_TABLE})"
+    newest_model = f"""
+        SELECT collect_list(struct({", ".join(RISK_MODEL.names)}))
+        FROM {MODEL_TABLE} GROUP BY {VERSION} ORDER BY {VERSION} DESC NULLS LAST LIMIT 1"""
+    with_model = f"(SELECT *, ({newest_model}) AS centroids FROM {SILVER_TABLE})"
+    scored = f"(SELECT *, {nearest_among_sql('centroids')} AS nearest FROM {with_model})"
     return _select([*RISK_CONTEXT, *RISK_RESULTS_SQL, *more_columns], scored)
 
 

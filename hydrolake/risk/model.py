@@ -5,12 +5,15 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from hydrolake.risk.scaling import Scaling
 from hydrolake.schema import CENTER_COLUMNS, RISK_MODEL
+from hydrolake.sources.catalog import MODEL_TABLE, is_registered
 from hydrolake.sources.frames import small_frame
-from hydrolake.sources.storage import required
+from hydrolake.sources.versions import VERSION, read_versions, save_version
 
+OPERATING_PROFILES = 3
 # A model becomes part of query plans. A longer table is refused, as it cannot be meant as one.
 MAX_CENTROIDS = 256
 
@@ -57,9 +60,10 @@ class RiskModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
-        """Load a saved model with its own scaling."""
-        table = spark.read.schema(RISK_MODEL).parquet(required(spark, path))
-        return cls.from_rows(table.take(MAX_CENTROIDS + 1))
+        """Load the model that was last saved in a folder, with its own scaling."""
+        newest_first = read_versions(spark, path, RISK_MODEL).orderBy(F.desc_nulls_last(VERSION))
+        rows = newest_first.take(MAX_CENTROIDS + 1)
+        return cls.from_rows([row for row in rows if row[VERSION] == rows[0][VERSION]])
 
     @property
     def ids(self) -> list[int]:
@@ -74,5 +78,7 @@ class RiskModel:
         return small_frame(spark, (centroid.as_row() for centroid in self.centroids), RISK_MODEL)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store centres and scaling in one file, replacing the model saved there before."""
-        self.to_table(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        """Store centres and scaling in one file. From then on it is the folder's model."""
+        save_version(self.to_table(spark), path)
+        if is_registered(spark, MODEL_TABLE, path):
+            spark.catalog.refreshTable(MODEL_TABLE)

@@ -1,7 +1,7 @@
 """Scoring readings by their distance to the model's centroids.
 
 The model is written into the plan as constants. Scoring is thus a compiled projection without
-join, shuffle or Python, and the same SQL serves batch jobs, streams and the stored view.
+join, shuffle or Python, and the same SQL serves batch jobs and streams.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hydrolake.functions.numbers import double_sql, finite_sql
-from hydrolake.risk.model import Centroid, RiskModel
+from hydrolake.risk.model import OPERATING_PROFILES, Centroid, RiskModel
 from hydrolake.schema import (
     CENTER_COLUMNS,
     FLOW,
@@ -57,9 +57,16 @@ def nearest_sql(model: RiskModel) -> str:
 
 def nearest_among_sql(centroids: str) -> str:
     """Like `nearest_sql`, for rows that bring their own model as an array of model rows."""
-    columns = (CENTER_COLUMNS, MEAN_COLUMNS, STD_COLUMNS)
-    deviations = _deviations_sql(*([f"c.{name}" for name in names] for names in columns))
-    return f"array_min(transform({centroids}, c -> {_distance_sql(deviations, 'c.centroid_id')}))"
+
+    def distance_to(centroid: str) -> str:
+        columns = (CENTER_COLUMNS, MEAN_COLUMNS, STD_COLUMNS)
+        numbers = ([f"{centroid}.{name}" for name in names] for names in columns)
+        return _distance_sql(_deviations_sql(*numbers), f"{centroid}.centroid_id")
+
+    # Spark compiles no loop over an array, so the usual number of centroids is spelled out.
+    usual = ", ".join(distance_to(f"{centroids}[{place}]") for place in range(OPERATING_PROFILES))
+    looped = f"array_min(transform({centroids}, c -> {distance_to('c')}))"
+    return f"if(size({centroids}) = {OPERATING_PROFILES}, least({usual}), {looped})"
 
 
 def with_nearest(readings: DataFrame, model: RiskModel) -> DataFrame:

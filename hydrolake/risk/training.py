@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from hydrolake.functions.clock import instant
 from hydrolake.operators import kmeans
-from hydrolake.risk.model import RiskModel
+from hydrolake.risk.model import OPERATING_PROFILES, RiskModel
 from hydrolake.risk.monitoring import class_count
 from hydrolake.risk.scaling import Scaling
 from hydrolake.risk.scoring import CRITICAL, MODERATE, with_nearest
@@ -22,8 +22,6 @@ from hydrolake.sources.storage import cached
 
 log = logging.getLogger(__name__)
 
-OPERATING_PROFILES = 3
-
 _FIT_TABLE = StructType([*layout(k=INT), *RISK_MODEL, *layout(row_count=LONG, model_cost=DOUBLE)])
 
 

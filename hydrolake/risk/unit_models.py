@@ -6,10 +6,9 @@ from pyspark.sql.types import StructType
 
 from hydrolake.operators.group_kmeans import GroupKMeans
 from hydrolake.operators.joins import Lookup
-from hydrolake.risk.model import RiskModel
+from hydrolake.risk.model import OPERATING_PROFILES, RiskModel
 from hydrolake.risk.scaling import scaling_aggregates, z_scores
 from hydrolake.risk.scoring import RISK_CONTEXT, RISK_RESULTS_SQL, nearest_among_sql, nearest_sql
-from hydrolake.risk.training import OPERATING_PROFILES
 from hydrolake.schema import (
     CENTER_COLUMNS,
     DOUBLE,
@@ -22,6 +21,7 @@ from hydrolake.schema import (
     layout,
 )
 from hydrolake.sources.storage import materialized
+from hydrolake.sources.versions import read_newest, save_version
 
 MIN_UNIT_ROWS = 30
 
@@ -48,12 +48,12 @@ def retrain_unit_models(readings: DataFrame, path: str, min_rows: int = MIN_UNIT
     with materialized(per_unit) as scalings:
         points = Lookup.of(scalings, UNIT).join(readings, "inner").select(UNIT, *z_scores())
         with GroupKMeans(UNIT, points.columns[1:], OPERATING_PROFILES).fitted(points) as fits:
-            _centroid_rows(fits.join(scalings, UNIT)).write.mode("overwrite").parquet(path)
+            save_version(_centroid_rows(fits.join(scalings, UNIT)), path)
 
 
 def load_unit_models(spark: SparkSession, path: str) -> DataFrame:
     """The saved models: one row per unit and centroid."""
-    return spark.read.schema(UNIT_MODELS).parquet(path)
+    return read_newest(spark, path, UNIT_MODELS)
 
 
 def score_by_unit(readings: DataFrame, unit_models: DataFrame, fallback: RiskModel) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql.types import StructType
 
 from hydrolake.sources import storage
 from hydrolake.sources.frames import text_sql
-from hydrolake.sources.tables import ParquetTable
 
 SILVER_TABLE = "telemetry_silver"
 GOLD_TABLE = "telemetry_gold_summary"
+MODEL_TABLE = "telemetry_risk_models"
+
+_FOLDER_PROPERTY = "hydrolake.folder"
 
 
 def register_files(
@@ -18,19 +20,22 @@ def register_files(
 ) -> None:
     """Create or replace an external table over Parquet files, without copying or deleting any."""
     _drop_entry(spark, name)
+    folder = text_sql(storage.qualified(spark, path))
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} "
-        f"LOCATION {text_sql(storage.qualified(spark, path))}"
+        f"LOCATION {folder} TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {folder})"
     )
     if partition_by:
         spark.catalog.recoverPartitions(name)
 
 
-def register_table(table: ParquetTable, name: str) -> None:
-    """Expose a table under a name, with the partitions it has now. Repeat it after each write."""
-    table.finish_rewrite()
-    register_files(table.spark, name, table.path, table.schema, table.partition_by)
+def is_registered(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether the name is that of an external table over this folder."""
+    if not spark.catalog.tableExists(name):
+        return False
+    folders = spark.sql(f"SHOW TBLPROPERTIES {name} ('{_FOLDER_PROPERTY}')").collect()
+    return [row.value for row in folders] == [storage.qualified(spark, path)]
 
 
 def replace_view(spark: SparkSession, name: str, query: str) -> DataFrame:

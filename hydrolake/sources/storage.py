@@ -1,6 +1,7 @@
 """Small file operations on any Hadoop file system, and scratch space that all executors share."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -37,6 +38,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_child(spark: SparkSession, folder: str, prefix: str) -> bool:
+    """Whether the name of anything directly in the folder begins with the prefix."""
+    file_system, pattern = _locate(spark, f"{literal_pattern(child_path(folder, prefix))}*")
+    return bool(file_system.globStatus(pattern))
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def required(spark: SparkSession, path: str) -> str:
     """The path of an input, after making sure that it is there."""
     if not exists(spark, path):

@@ -1,5 +1,6 @@
 """Partitioned Parquet folders that jobs can append to and rewrite without risking stored rows."""
 
+import hashlib
 import json
 import secrets
 from collections.abc import Collection, Sequence
@@ -13,12 +14,18 @@ from pyspark.sql.types import StructType
 from hydrolake import schema
 from hydrolake.operators.joins import match_join, salted_join
 from hydrolake.session import temporary_settings
-from hydrolake.sources import storage
+from hydrolake.sources import catalog, storage
 from hydrolake.sources.frames import empty_frame, text_sql
 
 # While a rewrite is being published, this file in the table's folder names its staged rows.
 _PENDING_REWRITE = "_pending_rewrite"
 
+# A value that is too long for a folder name is filed under its digest, after this mark. Its full
+# text goes into one more column of the files.
+_DIGEST_MARK = "~"
+_MAX_FOLDER_VALUE_BYTES = 64
+_FULL_VALUE = "full_partition_value"
+
 # Spark's default timestamp encoding has no statistics, so filters on time could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # A writing task holds few partitions. With a file open for each, it need not sort its rows.
@@ -31,12 +38,19 @@ class ParquetTable:
 
     A table takes one writer at a time. Partitions are named by the JSON text of their values,
     as `partitions_of` gives it.
+
+    name: once the folder is registered under it, every write keeps the catalog current.
+    sort_by: the order of the rows within a file, by which readers can skip row groups.
+    free_text: the first partition column, if it holds text of any length.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str]
+    name: str | None = None
+    sort_by: Sequence[str] = ()
+    free_text: str | None = None
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
@@ -54,10 +68,10 @@ class ParquetTable:
         """
         if not self.exists():
             return empty_frame(self.spark, self.schema)
-        rows = self._scan(self.path)
+        rows = self.scan_files()
         if pending := self._pending_rewrite():
             untouched = rows.where(~self.in_partitions(pending["partitions"]))
-            return untouched.unionByName(self._scan(pending["staged"]))
+            return untouched.unionByName(self._staged(pending["staged"]))
         return rows
 
     def files(self) -> set[str]:
@@ -66,10 +80,27 @@ class ParquetTable:
 
     def read_files(self, files: Collection[str]) -> DataFrame:
         """The rows in some of the table's `files`."""
-        if not files:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*sorted(files)).selectExpr(*self.schema.names)
+        return self.scan_files(files=files) if files else empty_frame(self.spark, self.schema)
+
+    def scan_files(self, *metadata: str, files: Collection[str] = ()) -> DataFrame:
+        """What the folder, or some files in it, holds now, with fields of Spark's `_metadata`."""
+        stored = StructType([*self.schema, *schema.layout(**{_FULL_VALUE: schema.TEXT})])
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        rows = reader.parquet(*sorted(files or [self.path]))
+        columns = [*self.schema.names, *(f"_metadata.{field}" for field in metadata)]
+        column = self.free_text
+        if not (column and storage.has_child(self.spark, self.path, f"{column}={_DIGEST_MARK}")):
+            return rows.selectExpr(*columns)
+        # In a branch of their own, the ordinary partitions can still be pruned by their value.
+        is_digest = F.col(column).startswith(_DIGEST_MARK)
+        in_full = [f"{_FULL_VALUE} AS {name}" if name == column else name for name in columns]
+        ordinary = rows.where(~is_digest.eqNullSafe(True)).selectExpr(*columns)
+        return ordinary.union(rows.where(is_digest).selectExpr(*in_full))
+
+    def register(self) -> None:
+        """Expose the folder in the catalog under the table's name, without copying any file."""
+        self.finish_rewrite()
+        catalog.register_files(self.spark, self.name, self.path, self.schema, self.partition_by)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong to: one short name per folder, however many rows."""
@@ -83,7 +114,8 @@ class ParquetTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows; stored files are not touched."""
         self.finish_rewrite()
-        self._write(rebalanced(rows, self.partition_by), "append")
+        self._write(self._arranged(rows), "append")
+        self._update_catalog()
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose `keys` are not yet in their partition, so a repeat adds nothing."""
@@ -93,15 +125,17 @@ class ParquetTable:
         self.append(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table by rows that were not computed from it."""
-        rows = rebalanced(rows, self.partition_by)
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        """Replace the whole table. The old rows stay readable until all new ones are written."""
+        if self.exists():
+            self.rewrite(self.partitions_of(self.read()), rows)
+        else:
+            self.append(rows)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that these rows, not computed from the table, belong to."""
         self.finish_rewrite()
-        rows = rebalanced(rows, self.partition_by)
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(self._arranged(rows), "overwrite", partitionOverwriteMode="dynamic")
+        self._update_catalog()
 
     def rewrite(
         self, partitions: Collection[str], rows: DataFrame, kept: DataFrame | None = None
@@ -116,7 +150,7 @@ class ParquetTable:
         `read` gives the new content, and the next writer completes an interrupted swap.
         """
         self.finish_rewrite()
-        rows = rebalanced(rows.select(*self.schema.names), self.partition_by)
+        rows = self._arranged(rows.select(*self.schema.names))
         staging = storage.ScratchFolder(self.spark, "rewrite")
         filled = self.partitions_of(staging.store(rows if kept is None else rows.unionByName(kept)))
         pending = {
@@ -131,10 +165,11 @@ class ParquetTable:
     def finish_rewrite(self) -> None:
         """Publish the staged rows of a rewrite that has not been completed, if there is one."""
         if pending := self._pending_rewrite():
-            staged = self._scan(pending["staged"])
+            staged = self._staged(pending["staged"])
             self._write(staged, "overwrite", partitionOverwriteMode="dynamic")
             for partition in pending["emptied"]:
                 self._overwrite_with_nothing(json.loads(partition))
+            self._update_catalog()
             storage.write_text(self.spark, self._marker, "")
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
@@ -172,7 +207,15 @@ class ParquetTable:
             # Empty, or cut off before any partition was touched.
             return None
 
-    def _scan(self, path: str) -> DataFrame:
+    def _update_catalog(self) -> None:
+        if self.name and catalog.is_registered(self.spark, self.name, self.path):
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows = rebalanced(rows, self.partition_by)
+        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
+
+    def _staged(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).selectExpr(*self.schema.names)
 
     def _partition_name(self) -> Column:
@@ -180,12 +223,20 @@ class ParquetTable:
         return F.expr(f"to_json(array({values}))")
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = partitioned_writer(rows.selectExpr(*self.schema.names), self.partition_by)
+        rows = rows.selectExpr(*self.schema.names)
+        if column := self.free_text:
+            is_long = F.octet_length(column) > _MAX_FOLDER_VALUE_BYTES
+            full = F.when(is_long | F.col(column).startswith(_DIGEST_MARK), F.col(column))
+            folder = F.coalesce(F.concat(F.lit(_DIGEST_MARK), F.sha2(full, 256)), column)
+            rows = rows.withColumns({column: folder, _FULL_VALUE: full})
+        writer = partitioned_writer(rows, self.partition_by)
         with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
             writer.mode(mode).options(**options).parquet(self.path)
 
     def _overwrite_with_nothing(self, values: Sequence[str | None]) -> None:
         """Empty one partition, which a dynamic overwrite skips when it has no rows for it."""
+        if self.free_text and values[0]:
+            values = [_folder_value(values[0]), *values[1:]]
         spec = ", ".join(
             f"{name} = {text_sql(value)}" for name, value in zip(self.partition_by, values)
         )
@@ -199,6 +250,12 @@ class ParquetTable:
             self.spark.catalog.dropTempView(view)
 
 
+def _folder_value(text: str) -> str:
+    if len(text.encode()) > _MAX_FOLDER_VALUE_BYTES or text.startswith(_DIGEST_MARK):
+        return _DIGEST_MARK + hashlib.sha256(text.encode()).hexdigest()
+    return text
+
+
 def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather a small partition in one task and split a large one over many, for even files."""
     return rows.hint("rebalance", *partition_by)
@@ -214,8 +271,16 @@ def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFram
 
 
 def silver_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Silver: one row per event, partitioned by state, year and month."""
-    return ParquetTable(spark, path, schema.SILVER, schema.SILVER_PARTITIONS)
+    """Silver: one row per event, partitioned by state, year and month and ordered by time."""
+    return ParquetTable(
+        spark,
+        path,
+        schema.SILVER,
+        schema.SILVER_PARTITIONS,
+        catalog.SILVER_TABLE,
+        sort_by=[schema.EVENT_TIME],
+        free_text="estado",
+    )
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -225,7 +290,9 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 def gold_table(spark: SparkSession, path: str) -> ParquetTable:
     """Gold: one row per unit and day, partitioned by state."""
-    return ParquetTable(spark, path, schema.GOLD, schema.GOLD_PARTITIONS)
+    return ParquetTable(
+        spark, path, schema.GOLD, schema.GOLD_PARTITIONS, catalog.GOLD_TABLE, free_text="estado"
+    )
 
 
 def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:

@@ -5,12 +5,12 @@ from pathlib import Path
 import pytest
 
 from hydrolake.functions.clock import DAY
-from hydrolake.plans import views
+from hydrolake.plans import queries, views
 from hydrolake.plans.daily import closing_check, run_daily, run_stages
 from hydrolake.risk.model import RiskModel
 from hydrolake.risk.scoring import score_risk
 from tests.builders import RUN_DATE, at, event_json, land
-from tests.compare import assert_rows, assert_same
+from tests.compare import assert_rows, assert_same, rows_of
 from tests.faults import Stopped, stopping_at
 
 
@@ -61,3 +61,18 @@ def test_only_the_failed_stage_is_retried_and_only_as_often_as_allowed():
     with pytest.raises(Stopped, match="c"):
         run_stages(stages, retries=1)
     assert calls == ["a", "b", "b", "c", "c"]
+
+
+def test_an_answer_does_not_change_when_later_queries_reuse_the_names(spark, odd_snapshot):
+    through_catalog = [
+        queries.daily_run,
+        queries.quality_kpi_view,
+        queries.silver_table_register,
+        queries.leak_risk_view,
+        queries.maintenance_alert_view,
+        queries.telemetry_detail_view,
+        queries.daily_run,
+    ]
+    answers = (query(spark, odd_snapshot) for query in through_catalog)
+    for answer, at_once in [(answer, rows_of(answer.select("*"))) for answer in answers]:
+        assert_rows(answer, at_once)

@@ -1,16 +1,21 @@
 """Stored tables, their catalog entries and the scratch space."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hydrolake.plans.compaction import file_layout
 from hydrolake.plans.silver_access import extract_state_month
+from hydrolake.risk.model import RiskModel
 from hydrolake.session import temporary_settings
-from hydrolake.sources.catalog import register_table
 from hydrolake.sources.storage import materialized, shared_folder
+from hydrolake.sources.versions import save_version
+from tests import odd_data
 from tests.builders import at, silver_frame, silver_row
 from tests.compare import assert_rows, assert_same
 from tests.faults import stopping_at
@@ -22,7 +27,7 @@ def test_partition_values_come_back_as_written(spark, silver):
     silver.append(rows)
     assert_same(silver.read(), rows)
 
-    register_table(silver, "round_trip")
+    replace(silver, name="round_trip").register()
     assert_same(spark.table("round_trip").select(*rows.columns), rows)
 
 
@@ -46,18 +51,18 @@ def test_a_partition_lost_in_the_middle_of_a_swap_is_read_and_restored(spark, si
     shutil.rmtree(Path(silver.path, "estado=VA"))
 
     assert_rows(silver.read().select("event_id"), [("E1",), ("e2",)])
-    register_table(silver, "restored")
+    replace(silver, name="restored").register()
     assert_rows(spark.table("restored").select("event_id"), [("E1",), ("e2",)])
 
 
 def test_registering_again_shows_new_partitions_and_keeps_the_files(spark, silver):
     silver.append(silver_frame(spark, [silver_row("e1")]))
-    register_table(silver, "growing")
+    replace(silver, name="growing").register()
     assert spark.table("growing").count() == 1
 
     silver.append(silver_frame(spark, [silver_row("e2"), silver_row("e3", at(days=40))]))
     files = silver.files()
-    register_table(silver, "growing")
+    replace(silver, name="growing").register()
 
     assert_rows(spark.table("growing").select("mes"), [("01",), ("01",), ("03",)])
     assert silver.files() == files
@@ -67,7 +72,7 @@ def test_a_managed_table_is_not_replaced(spark, silver):
     silver.append(silver_frame(spark, [silver_row()]))
     spark.range(3).write.saveAsTable("managed")
     with pytest.raises(ValueError, match="managed table"):
-        register_table(silver, "managed")
+        replace(silver, name="managed").register()
     assert spark.table("managed").count() == 3
 
 
@@ -85,3 +90,50 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_state_too_long_for_a_folder_name_is_kept_in_full(spark, silver):
+    states = ["x" * 300, "x" * 299 + "y", "/" * 64, "~short", "VA", None]
+    rows = silver_frame(spark, [silver_row(estado=state) for state in states])
+    silver.append(rows)
+    assert_same(silver.read(), rows)
+    assert_rows(file_layout(silver).select("estado"), zip(states))
+
+    silver.replace_where(F.col("estado") == states[0], rows.limit(0))
+    assert_rows(silver.read().select("estado"), zip(states[1:]))
+
+
+def test_files_are_ordered_by_time(spark, silver):
+    hours = [(7 * number) % 30 for number in range(30)]
+    rows = [silver_row(time=at(hours=-h), estado=f"S{state}") for h in hours for state in range(20)]
+    silver.append(silver_frame(spark, rows))
+    for path in Path(silver.path).rglob("*.parquet"):
+        times = pq.ParquetFile(path).read()["timestamp_evento"].to_pylist()
+        assert times == sorted(times)
+
+
+def test_a_write_that_fails_leaves_the_old_table_and_model(spark, silver, lakehouse):
+    failing = F.raise_error("stopped on purpose").cast("double")
+    rows, model = silver_frame(spark, [silver_row()]), RiskModel.from_rows(odd_data.RISK_MODEL)
+    silver.append(rows)
+    model.save(spark, lakehouse.model)
+
+    with pytest.raises(Exception, match="on purpose"):
+        silver.overwrite(silver.read().withColumn("ph_agua", failing))
+    with pytest.raises(Exception, match="on purpose"):
+        centroids = model.to_table(spark).repartition(1)
+        save_version(centroids.withColumn("std_ph_agua", failing), lakehouse.model)
+
+    assert_same(silver.read(), rows)
+    assert RiskModel.load(spark, lakehouse.model) == model
+
+
+def test_a_registered_table_follows_appends_and_rewrites(spark, silver):
+    silver.append(silver_frame(spark, [silver_row("e1")]))
+    silver.register()
+    assert_rows(spark.table(silver.name).select("event_id"), [("e1",)])
+
+    silver.append(silver_frame(spark, [silver_row("e2"), silver_row("e3", at(days=40))]))
+    assert spark.table(silver.name).count() == 3
+    silver.replace_where(F.col("mes") == "01", silver_frame(spark, [silver_row("e4", estado="OB")]))
+    assert_rows(spark.table(silver.name).select("event_id"), [("e3",), ("e4",)])
