@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from hydrolake.functions.clock import instant, on_days, on_utc_date, utc_date
 from hydrolake.functions.numbers import rounded_max, rounded_mean
 from hydrolake.functions.readings import alert_count
 from hydrolake.operators.events import without_empty_state
-from hydrolake.operators.joins import match_join
+from hydrolake.operators.joins import Lookup, match_join
 from hydrolake.schema import EVENT_TIME, FLOW, PRESSURE, READINGS, STATUS, UNIT, UNIT_DAY
 from hydrolake.sources.frames import RowCounter
 from hydrolake.sources.storage import cached
@@ -22,8 +23,8 @@ log = logging.getLogger(__name__)
 # The event columns that the daily figures are made from.
 KPI_INPUTS = ("event_id", "estado", "cidade", UNIT, EVENT_TIME, *READINGS, STATUS)
 
-# Touched days in up to this many months get a time filter per month; more share a single range.
-_MAX_TIME_FILTERS = 24
+# Each run of touched days gets a time filter. Beyond this many, the closest runs share one.
+_MAX_TIME_FILTERS = 32
 
 
 @dataclass(frozen=True)
@@ -116,20 +117,24 @@ def refresh_unit_days(
 ) -> None:
     """Recompute the Gold rows of the `touched` keys. A unit-day with no rows left disappears."""
     with cached(touched):
-        # Aggregating before the join keeps a busy unit-day from being shuffled row by row.
-        figures = gold_rows(silver.where(_around_days_of(touched)), run_time)
-        gold.replace_keys(touched, match_join(figures, touched, UNIT_DAY, "semi"))
+        nearby = with_reading_date(without_empty_state(silver.where(_around_days_of(touched))))
+        keys = Lookup.of(touched, *UNIT_DAY)
+        if keys.is_small:
+            figures = gold_rows(keys.join(nearby, "semi"), run_time)
+        else:
+            # Aggregating before a shuffled join keeps the rows from being shuffled one by one.
+            figures = match_join(gold_rows(nearby, run_time), touched, UNIT_DAY, "semi")
+        gold.replace_keys(touched, figures)
 
 
 def _around_days_of(touched: DataFrame) -> Column:
     """A filter on event time that covers the touched days and lets Parquet skip most others."""
     # As numbers, because a broken clock can name a year that Python's dates cannot hold.
-    ends = [F.unix_date(end("data_leitura")) for end in (F.min, F.max)]
-    by_month = touched.groupBy(F.trunc("data_leitura", "month").alias("month")).agg(*ends)
-    ranges = by_month.dropna().drop("month").take(_MAX_TIME_FILTERS + 1)
-    if len(ranges) > _MAX_TIME_FILTERS:
-        ranges = [touched.agg(*ends).first()]
+    distinct_days = touched.select(F.unix_date("data_leitura")).dropna().distinct()
+    days = np.sort(distinct_days.toArrow().column(0).to_numpy())
+    steps = np.diff(days)
+    widest = np.argsort(-steps, kind="stable")[: _MAX_TIME_FILTERS - 1]
     covered = F.isnull(EVENT_TIME)
-    for first, last in ranges:
-        covered |= on_days(EVENT_TIME, first, last)
+    for run in filter(len, np.split(days, np.sort(widest[steps[widest] > 1]) + 1)):
+        covered |= on_days(EVENT_TIME, int(run[0]), int(run[-1]))
     return covered

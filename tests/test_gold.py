@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 
 from hydrolake.functions.clock import DAY
+from hydrolake.operators import joins
+from hydrolake.plans import gold as gold_jobs
 from hydrolake.plans.gold import (
     GoldReport,
     backfill_gold_date,
@@ -48,7 +50,7 @@ def test_a_missing_silver_folder_leaves_gold_untouched(spark, silver, gold):
     assert gold.files() == files
 
 
-@pytest.mark.parametrize("late_months", [1, 30])
+@pytest.mark.parametrize("late_months", [1, 40])
 def test_a_refresh_recomputes_just_the_touched_unit_days(spark, silver, gold, late_months):
     untouched = [silver_row(time=at(days=-1)), silver_row(estado="OB")]
     silver.append(silver_frame(spark, [*untouched, silver_row(), silver_row(time=None)]))
@@ -80,3 +82,21 @@ def test_a_backfill_also_removes_the_unit_days_that_lost_all_rows(spark, silver,
             ("VA", None, 1, NOW - DAY),
         ],
     )
+
+
+@pytest.mark.parametrize("broadcast_bytes, aggregated", [(joins.MAX_BROADCAST_BYTES, 4), (0, 12)])
+def test_a_refresh_aggregates_few_rows(spark, gold, monkeypatch, broadcast_bytes, aggregated):
+    units_and_days = [(unit, at(days=-days)) for unit in "abcde" for days in range(20)]
+    rows = [silver_row(time=time, unidade_operacional=unit) for unit, time in units_and_days]
+    rows += [row | {"data_processamento": RUN_DATE} for row in (rows[0], rows[19])]
+    counts = []
+
+    def counting(events):
+        counts.append(events.count())
+        return daily_kpis(events)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(gold_jobs, "daily_kpis", counting)
+    refresh_gold(silver_frame(spark, rows), gold, RUN_DATE, RUN_TIME)
+    assert counts == [aggregated]
+    assert_rows(gold.read().select("total_leituras"), [(2,), (2,)])
