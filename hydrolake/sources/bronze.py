@@ -4,6 +4,7 @@ Files are read as text and decoded afterwards. Unlike Spark's JSON source, that
 text of a broken line, counts blank lines and never turns one line into several rows.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
@@ -18,6 +19,12 @@ from hydrolake.sources.streams import file_stream
 EVENTS_FOLDER = "telemetry"
 QUARANTINE_FOLDER = "quarantine"
 
+FILE_IDENTITY = ["file_path", "landed_at"]
+_FILE_IDENTITY_SQL = (
+    "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
+    "_metadata.file_modification_time AS landed_at",
+)
+
 
 def events_folder(bronze: str) -> str:
     """Where the event files of a Bronze zone lie."""
@@ -35,6 +42,20 @@ def read_lines(spark: SparkSession, bronze: str, landed_after: datetime | None =
     return _with_origin(_reader(spark, landed_after).text(folder, recursiveFileLookup=True))
 
 
+def list_files(spark: SparkSession, bronze: str) -> DataFrame:
+    """The `FILE_IDENTITY` of every event file, at any depth. No file is opened."""
+    folder = storage.required(spark, events_folder(bronze))
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr(*_FILE_IDENTITY_SQL)
+
+
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of some of the `list_files`."""
+    if not paths:
+        return empty_frame(spark, BRONZE_LINES)
+    return _with_origin(spark.read.text([storage.literal_pattern(path) for path in paths]))
+
+
 def read_top_level_lines(
     spark: SparkSession, bronze: str, landed_after: datetime | None = None
 ) -> DataFrame:
@@ -66,9 +87,4 @@ def _reader(spark: SparkSession, landed_after: datetime | None) -> DataFrameRead
 
 def _with_origin(text: DataFrame) -> DataFrame:
     """Shape text rows as Bronze lines. Files are split across tasks, so lines have no number."""
-    return text.selectExpr(
-        "bigint(NULL) AS line_id",
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
-        "_metadata.file_modification_time AS landed_at",
-        "value AS raw_line",
-    )
+    return text.selectExpr("bigint(NULL) AS line_id", *_FILE_IDENTITY_SQL, "value AS raw_line")

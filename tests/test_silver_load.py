@@ -9,11 +9,12 @@ import pytest
 from hydrolake.operators import joins
 from hydrolake.operators.events import latest_versions
 from hydrolake.plans.silver_load import LoadReport, load_silver, scan_top_level
+from hydrolake.sources import loaded_files
 from hydrolake.sources.bronze import quarantine_folder
 from hydrolake.sources.tables import quarantine_table, silver_table
 from tests.builders import EARLIER_LOAD, RUN_DATE, at, event_json, land, silver_frame, silver_row
 from tests.compare import assert_rows
-from tests.faults import losing_cached_blocks
+from tests.faults import losing_cached_blocks, stopping_at
 
 
 @pytest.fixture
@@ -31,7 +32,9 @@ def test_a_load_stores_each_event_once_and_a_rerun_adds_nothing(spark, lakehouse
 
     assert load() == LoadReport(1, 2, 3, unique_events=2, appended_events=2, skipped_events=0)
     files = silver.files()
-    assert load() == LoadReport(1, 2, 3, unique_events=2, appended_events=0, skipped_events=2)
+    assert load() == LoadReport(0, 0, 0, unique_events=0, appended_events=0, skipped_events=0)
+    read_again = load(landed_after=datetime(2000, 1, 1))
+    assert read_again == LoadReport(1, 2, 3, unique_events=2, appended_events=0, skipped_events=2)
 
     assert silver.files() == files
     assert_rows(
@@ -123,3 +126,28 @@ def test_the_fallback_reads_only_top_level_json_files(spark, lakehouse, silver,
 
     load(top_level_only=True)
     assert_rows(silver.read().select("event_id"), [("e1",)])
+
+
+@pytest.mark.parametrize("named_files", [loaded_files.MAX_NAMED_FILES, 1])
+def test_only_new_and_changed_files_are_decoded(lakehouse, silver, load, monkeypatch, named_files):
+    monkeypatch.setattr(loaded_files, "MAX_NAMED_FILES", named_files)
+    land(lakehouse.bronze, "kept.json", event_json("e1"))
+    land(lakehouse.bronze, "grown.json", event_json("e2"))
+    load()
+    land(lakehouse.bronze, "grown.json", event_json("e2"), event_json("e3"))
+    os.utime(land(lakehouse.bronze, "x/old [1]+{a}%20*.json", event_json("e4")), (1000, 1000))
+
+    assert load() == LoadReport(0, 0, 3, unique_events=3, appended_events=2, skipped_events=1)
+    assert silver.read().count() == 4
+
+
+def test_a_stopped_load_marks_no_file_as_loaded(lakehouse, load):
+    land(lakehouse.bronze, "a.json", event_json("e1"))
+    with stopping_at("append", lakehouse.silver):
+        load()
+    assert load().appended_events == 1
+
+
+def test_ids_that_differ_beyond_a_double_are_two_events(lakehouse, load):
+    land(lakehouse.bronze, "a.json", *(f'{{"event_id": 20260130120000.12345{n}}}' for n in (6, 7)))
+    assert load().appended_events == 2
