@@ -116,6 +116,7 @@ def _options(now: datetime) -> dict[str, dict]:
         "loaded_since": {"help": "date of the first load that Gold does not reflect yet"} | day,
         "landed_after": {"help": "skip Bronze files that landed up to this time"} | moment,
         "top_level_only": {"help": "read only telemetry/*.json", "action": "store_true"},
+        "break_ties": {"help": "let versions with equal times compete", "action": "store_true"},
         "start_from": {"help": "folder of a model whose centres and cluster numbers to continue"},
         "min_files": {"help": "leave partitions with fewer files alone", "type": int},
         "retries": {"help": "how often a failed stage is tried again", "type": int},

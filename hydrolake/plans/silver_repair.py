@@ -6,7 +6,7 @@ simply be run again.
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 
 from hydrolake.functions.clock import on_utc_date, utc_date
 from hydrolake.operators.events import (
+    VERSION_ORDER,
+    latest_beside_stored,
     latest_versions,
     storable_events,
     with_date_parts,
     with_event_columns,
     with_load_columns,
 )
-from hydrolake.operators.joins import Lookup
-from hydrolake.plans.gold import refresh_unit_days, unit_days
+from hydrolake.operators.joins import Lookup, narrow_to_keys
+from hydrolake.plans.gold import refresh_unit_days, unit_days, with_reading_date
 from hydrolake.plans.silver_load import Intake, take_in
-from hydrolake.schema import EVENT_TIME
+from hydrolake.schema import EVENT_TIME, UNIT_DAY
 from hydrolake.sources.bronze import quarantine_folder, read_lines
 from hydrolake.sources.frames import RowCounter
 from hydrolake.sources.storage import materialized
@@ -51,13 +53,17 @@ class DedupReport:
 
 @dataclass(frozen=True)
 class Merge:
-    """The changes that some incoming rows mean for Silver, worked out but not yet applied."""
+    """The changes that some incoming rows mean for Silver, worked out but not yet applied.
+
+    `vacated` has the partition and unit-day of the stored rows that the corrections replace.
+    """
 
     silver: ParquetTable
     stored: DataFrame
     inserts: DataFrame
     corrections: DataFrame
     corrected_ids: Lookup
+    vacated: DataFrame
     report: MergeReport
 
     def update_gold(self, gold: ParquetTable, run_time: datetime) -> None:
@@ -68,14 +74,15 @@ class Merge:
         """
         entering = self.inserts.unionByName(self.corrections)
         outcome = self.corrected_ids.join(self.stored, "anti").unionByName(entering)
-        touched = unit_days(entering.unionByName(self._superseded()))
+        touched = unit_days(entering).union(self.vacated.select(*UNIT_DAY)).distinct()
         refresh_unit_days(outcome, gold, touched, run_time)
 
     def apply(self) -> None:
         """Rewrite the partitions that a correction leaves or enters, and append the inserts."""
         silver = self.silver
         if self.report.corrected_events:
-            partitions = silver.partitions_of(self._superseded().unionByName(self.corrections))
+            changed = self.vacated.unionByName(self.corrections, allowMissingColumns=True)
+            partitions = silver.partitions_of(changed)
             affected = self.stored.where(silver.in_partitions(partitions))
             kept = self.corrected_ids.join(affected, "anti")
             if self.corrected_ids.is_small:
@@ -85,9 +92,6 @@ class Merge:
                 silver.rewrite(partitions, self.corrections.unionByName(kept))
         silver.append(self.inserts)
 
-    def _superseded(self) -> DataFrame:
-        return self.corrected_ids.join(self.stored, "semi")
-
 
 @contextmanager
 def planned_merge(
@@ -99,18 +103,27 @@ def planned_merge(
     `precedence` columns with nulls lowest, than every stored row of its id. Else it is dropped.
     """
     stored, version = silver.read(), F.struct(*precedence)
-    changes = (
-        intake.compared_with(stored, run_date, standing=F.max(version))
-        .withColumn("is_new", F.isnull("standing"))
-        .where(F.col("is_new") | (version > F.col("standing")))
-        .drop("standing")
-    )
-    with materialized(changes) as changes:
+    narrowed = narrow_to_keys(stored, intake.events, "event_id", intake.raw_events)
+    place = ["event_id", *UNIT_DAY, "ano", "mes"]
+    places = with_reading_date(narrowed).select(*place, version.alias("version"))
+    with ExitStack() as tables:
+        if narrowed is not stored and silver.exists():
+            # For a small batch, this one scan finds all that the merge must know of Silver.
+            per_place = places.groupBy(*place).agg(F.max("version").alias("version"))
+            places = tables.enter_context(materialized(per_place))
+        compared = latest_beside_stored(intake.events, places, standing=F.max("version"))
+        accepted = (
+            with_load_columns(compared, run_date)
+            .withColumn("is_new", F.isnull("standing"))
+            .where(F.col("is_new") | (version > F.col("standing")))
+        )
+        changes = tables.enter_context(materialized(accepted.drop("standing")))
         counts = changes.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first()
         inserts = changes.where("is_new").drop("is_new")
         corrections = changes.where("NOT is_new").drop("is_new")
         corrected_ids = Lookup.of(corrections.select("event_id"), "event_id")
-        yield Merge(silver, stored, inserts, corrections, corrected_ids, MergeReport(*counts))
+        vacated, report = corrected_ids.join(places, "semi"), MergeReport(*counts)
+        yield Merge(silver, stored, inserts, corrections, corrected_ids, vacated, report)
 
 
 def merge_corrections(
@@ -121,15 +134,18 @@ def merge_corrections(
     quarantine: str | None = None,
     landed_after: datetime | None = None,
     gold: str | None = None,
+    break_ties: bool = False,
 ) -> MergeReport:
     """Load new events into Silver, and let one that was resent with a later time replace its rows.
 
-    If the folder of an up-to-date Gold table is given, it is kept in step.
+    If the folder of an up-to-date Gold table is given, it is kept in step. With `break_ties`, a
+    version with the same time wins too if it would have won within one load.
     """
+    precedence = VERSION_ORDER if break_ties else [EVENT_TIME]
     rejects = quarantine_table(spark, quarantine or quarantine_folder(bronze))
     with (
         take_in(read_lines(spark, bronze, landed_after), rejects) as intake,
-        planned_merge(silver_table(spark, silver), intake, run_date, [EVENT_TIME]) as merge,
+        planned_merge(silver_table(spark, silver), intake, run_date, precedence) as merge,
     ):
         if gold:
             merge.update_gold(gold_table(spark, gold).required(), datetime.now(UTC))

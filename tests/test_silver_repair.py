@@ -6,6 +6,7 @@ import pytest
 
 from hydrolake.operators import joins
 from hydrolake.plans.compaction import compact_silver, file_layout
+from hydrolake.plans.gold import daily_kpis, rebuild_gold
 from hydrolake.plans.queries import silver_compaction
 from hydrolake.plans.silver_duckdb import APPENDED_ROWS, PARTITION_INVENTORY
 from hydrolake.plans.silver_repair import (
@@ -134,3 +135,11 @@ def test_a_compacted_snapshot_has_all_its_rows_in_one_file_per_partition(spark,
         GROUP BY 1, 2, 3"""
     layout = silver_compaction(spark, snapshot)
     assert_same(layout.drop("stored_bytes"), run_duckdb(expected, snapshot))
+
+
+def test_a_merge_restamps_only_the_gold_rows_that_it_changes(spark, lakehouse, silver, gold, merge):
+    rebuild_gold(spark, silver.path, gold.path, at())
+    merge_corrections(spark, lakehouse.bronze, silver.path, RUN_DATE, gold=gold.path)
+    assert_same(gold.read().drop("data_processamento_gold"), daily_kpis(silver.read()))
+    stamps = rows_of(gold.read().select("estado", "data_processamento_gold"))
+    assert [state for state, stamp in stamps if stamp == at()] == ["LT"]
