@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is busy if it has more rows than this and its bucket is several times fuller than average.
+# A key is busy if it has more rows than this and its bucket is well above the average: several
+# times as full, or fuller by as many rows as one task should get.
 BUSY_KEY_ROWS = 100_000
+MAX_TASK_ROWS = 5_000_000
 _TIMES_AVERAGE = 8
 _BUCKETS = 2**16
 
@@ -24,11 +26,12 @@ class KeySpread:
         """Count the rows per hash bucket of their key. All keys of a full bucket count as busy.
 
         The pass shuffles and collects a fixed number of counts, however many keys there are, and
-        misses no large key with 0.02% of the rows.
+        finds the large keys that have 0.02% of the rows or well over `MAX_TASK_ROWS`.
         """
         bucket = f"pmod(xxhash64({', '.join(keys)}), {_BUCKETS})"
         per_bucket = rows.groupBy(F.expr(bucket).alias("bucket")).count()
         counts = per_bucket.toArrow().to_pandas().set_index("bucket")["count"]
-        limit = max(BUSY_KEY_ROWS, _TIMES_AVERAGE * counts.sum() / _BUCKETS)
+        average = counts.sum() / _BUCKETS
+        limit = max(BUSY_KEY_ROWS, min(_TIMES_AVERAGE * average, average + MAX_TASK_ROWS))
         busy = ", ".join(map(str, sorted(counts.index[counts > limit])))
         return cls(int(counts.sum()), F.expr(f"{bucket} IN ({busy})") if busy else None)

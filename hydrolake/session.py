@@ -28,9 +28,9 @@ def session_builder(app_name: str) -> SparkSession.Builder:
 
 
 def task_count(spark: SparkSession, wanted: int) -> int:
-    """That many tasks, but at least one per core and at most the session's shuffle partitions."""
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(wanted, spark.sparkContext.defaultParallelism), most)
+    """That many tasks, but at least one per core unless the session shuffles into fewer."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(wanted, min(spark.sparkContext.defaultParallelism, configured))
 
 
 @contextmanager

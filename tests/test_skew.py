@@ -62,3 +62,11 @@ def test_a_row_reaches_the_same_task_in_whatever_order_its_source_is_read(spark,
 
     with temporary_settings(spark, ALWAYS_SHUFFLE):
         assert_same(tasks(0, 900, 1), tasks(899, -1, -1))
+
+
+def test_a_key_too_large_for_a_task_is_busy_however_small_its_share(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BUSY_KEY_ROWS", 10)
+    monkeypatch.setattr(skew, "MAX_TASK_ROWS", 60)
+    rows = spark.range(3_000_000).selectExpr("if(id < 100, -1, id) AS key")
+    busy = rows.where(KeySpread.of(rows, ["key"]).is_busy)
+    assert busy.where("key = -1").count() == 100 and busy.count() < 200
