@@ -105,8 +105,7 @@ def _options(now: datetime) -> dict[str, dict]:
         "output": {"help": "folder of the result"},
         "checkpoint": {"help": "this streaming job's own folder on shared storage"},
         "interval": {"help": "time between micro-batches; without it, catch up and stop"},
-        "redelivery_horizon": {"help": "how long to remember message ids; without it, for good"},
-        "state_partitions": {"help": "tasks that share the state; about one per core", "type": int},
+        "shuffle_partitions": {"help": "tasks over which a micro-batch is shuffled", "type": int},
         "monitor": {"choices": streams.MONITORS},
         "name": {"choices": reports.REPORTS},
         "query": {"choices": reports.SNAPSHOT_QUERIES},

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrolake.functions.readings import is_alert
 from hydrolake.operators.events import decode_events
 from hydrolake.risk.model import RiskModel
 from hydrolake.schema import TOPIC_MESSAGES
@@ -11,12 +10,7 @@ from hydrolake.sources.storage import child_path
 from hydrolake.sources.streams import stream_parquet
 from hydrolake.streaming import bursts, closing, layers, monitors, risk
 from hydrolake.streaming.runner import StreamSettings
-from hydrolake.streaming.topic import (
-    decode_topic,
-    divert_late_events,
-    first_deliveries,
-    land_in_bronze,
-)
+from hydrolake.streaming.topic import decode_topic, divert_late_events, land_in_bronze
 
 MONITORS = {
     "daily-kpis": monitors.keep_daily_kpis,
@@ -67,9 +61,9 @@ def stream_monitor(
 
 def stream_bursts(spark: SparkSession, topic: str, output: str, settings: StreamSettings) -> None:
     """Group the topic's alerts into bursts per unit."""
-    alerts = decode_events(_messages(spark, topic), "payload").where(is_alert()).drop("payload")
+    events = decode_events(_messages(spark, topic), "payload")
     cell_log = child_path(settings.checkpoint, "cells")
-    bursts.keep_alert_bursts(first_deliveries(alerts, settings), output, cell_log, settings).wait()
+    bursts.keep_alert_bursts(events, output, cell_log, settings).wait()
 
 
 def stream_risk(

@@ -12,6 +12,8 @@ Functions take column names. Those that stored views need also exist as SQL text
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hydrolake.functions.figures import Figure
+
 MILLION = 1_000_000
 
 # Doubles hold every integer below this, and no fraction above it.
@@ -77,23 +79,20 @@ def _rounded_parts_sql(whole: str, millionths: str, count: str) -> str:
     return f"if(abs({whole}) < {_EXACT_INTEGERS}, {exact}, try_divide({whole}, {count}))"
 
 
-def rounded_mean_sql(column: str) -> str:
-    """SQL text of `rounded_mean`."""
+def rounded_mean(column: str) -> Figure:
+    """The exact mean of the finite values, rounded half away from zero to two places."""
     value = finite_sql(column)
-    return _rounded_parts_sql(
-        f"sum(rint({value}))", f"sum({_millionths_part_sql(value)})", f"count({value})"
-    )
+    parts = [("sum", f"rint({value})"), ("sum", _millionths_part_sql(value)), ("count", value)]
+    return Figure(parts, _rounded_parts_sql)
 
 
-def rounded_mean(column: str) -> Column:
-    """Aggregate: the exact mean of the finite values, rounded half away from zero to two places."""
-    return F.expr(rounded_mean_sql(column))
+def rounded_max(column: str) -> Figure:
+    """The greatest finite value, rounded half away from zero to two places."""
 
+    def rounded(greatest: str) -> str:
+        return _rounded_parts_sql(f"rint({greatest})", _millionths_part_sql(greatest), "1")
 
-def rounded_max(column: str) -> Column:
-    """Aggregate: the greatest finite value, rounded half away from zero to two places."""
-    greatest = f"max({finite_sql(column)})"
-    return F.expr(_rounded_parts_sql(f"rint({greatest})", _millionths_part_sql(greatest), "1"))
+    return Figure([("max", finite_sql(column))], rounded)
 
 
 def rounded_percent_sql(part: str, total: str) -> str:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrolake.functions.clock import instant, on_days, on_utc_date, utc_date
+from hydrolake.functions.figures import Figure
 from hydrolake.functions.numbers import rounded_max, rounded_mean
-from hydrolake.functions.readings import alert_count
+from hydrolake.functions.readings import IS_ALERT_SQL
 from hydrolake.operators.events import without_empty_state
 from hydrolake.operators.joins import Lookup, match_join
 from hydrolake.schema import EVENT_TIME, FLOW, PRESSURE, READINGS, STATUS, UNIT, UNIT_DAY
@@ -23,6 +24,19 @@ log = logging.getLogger(__name__)
 # The event columns that the daily figures are made from.
 KPI_INPUTS = ("event_id", "estado", "cidade", UNIT, EVENT_TIME, *READINGS, STATUS)
 
+# The figures of a unit-day. Readings are counted only if they have an id, alerts with or without.
+KPI_FIGURES = {
+    "total_leituras": Figure.of("count", "event_id"),
+    "avg_vazao_lps": rounded_mean(FLOW),
+    "max_vazao_lps": rounded_max(FLOW),
+    "avg_pressao_psi": rounded_mean(PRESSURE),
+    "max_pressao_psi": rounded_max(PRESSURE),
+    "avg_ph_agua": rounded_mean("ph_agua"),
+    "avg_turbidez_unt": rounded_mean("turbidez_unt"),
+    "avg_cloro_residual": rounded_mean("cloro_residual_mg_l"),
+    "total_alertas_anomalia": Figure.of("count", f"if({IS_ALERT_SQL}, 1, NULL)"),
+}
+
 # Each run of touched days gets a time filter. Beyond this many, the closest runs share one.
 _MAX_TIME_FILTERS = 32
 
@@ -45,27 +59,10 @@ def unit_days(events: DataFrame) -> DataFrame:
     return with_reading_date(without_empty_state(events)).select(*UNIT_DAY).distinct()
 
 
-def kpi_aggregates() -> list[Column]:
-    """The figures of a unit-day.
-
-    `total_leituras` counts only events with an id, whereas alerts are counted with or without.
-    """
-    return [
-        F.count("event_id").alias("total_leituras"),
-        rounded_mean(FLOW).alias("avg_vazao_lps"),
-        rounded_max(FLOW).alias("max_vazao_lps"),
-        rounded_mean(PRESSURE).alias("avg_pressao_psi"),
-        rounded_max(PRESSURE).alias("max_pressao_psi"),
-        rounded_mean("ph_agua").alias("avg_ph_agua"),
-        rounded_mean("turbidez_unt").alias("avg_turbidez_unt"),
-        rounded_mean("cloro_residual_mg_l").alias("avg_cloro_residual"),
-        alert_count().alias("total_alertas_anomalia"),
-    ]
-
-
 def daily_kpis(events: DataFrame) -> DataFrame:
-    """Counts, means and maxima per state, city, unit and UTC day. Works on streams too."""
-    return with_reading_date(events).groupBy(*UNIT_DAY).agg(*kpi_aggregates())
+    """Counts, means and maxima per state, city, unit and UTC day."""
+    figures = (F.expr(figure.sql).alias(name) for name, figure in KPI_FIGURES.items())
+    return with_reading_date(events).groupBy(*UNIT_DAY).agg(*figures)
 
 
 def gold_rows(silver: DataFrame, run_time: datetime) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrolake.functions.clock import utc_date_sql
-from hydrolake.functions.numbers import rounded_mean_sql, rounded_percent_sql
+from hydrolake.functions.figures import Figure
+from hydrolake.functions.numbers import rounded_mean, rounded_percent_sql
 from hydrolake.functions.readings import IS_ALERT_SQL
 from hydrolake.risk.scoring import RISK_CONTEXT, RISK_RESULTS_SQL, nearest_among_sql
 from hydrolake.schema import (
@@ -33,12 +34,12 @@ RISK_VIEW = "vw_predicao_risco_vazamento"
 
 # The alert summary, shared by the view and the streaming job.
 ALERT_SUMMARY_KEYS = (UNIT, "cidade", STATUS)
-ALERT_SUMMARY_FIGURES_SQL = (
-    "count(*) AS quantidade_ocorrencias",
-    f"{rounded_mean_sql(PRESSURE)} AS pressao_media_psi",
-    f"{rounded_mean_sql(FLOW)} AS vazao_media_lps",
-    f"max({EVENT_TIME}) AS ultima_ocorrencia",
-)
+ALERT_SUMMARY_FIGURES = {
+    "quantidade_ocorrencias": Figure.of("count", "*"),
+    "pressao_media_psi": rounded_mean(PRESSURE),
+    "vazao_media_lps": rounded_mean(FLOW),
+    "ultima_ocorrencia": Figure.of("max", EVENT_TIME),
+}
 
 
 def publish_detail_view(spark: SparkSession) -> DataFrame:
@@ -58,7 +59,8 @@ def publish_kpi_view(spark: SparkSession) -> DataFrame:
 
 def publish_alert_view(spark: SparkSession) -> DataFrame:
     """Alerts per unit, city and status, for maintenance teams."""
-    columns = [*ALERT_SUMMARY_KEYS, *ALERT_SUMMARY_FIGURES_SQL]
+    figures = (f"{figure.sql} AS {name}" for name, figure in ALERT_SUMMARY_FIGURES.items())
+    columns = [*ALERT_SUMMARY_KEYS, *figures]
     alerts = f"{SILVER_TABLE} WHERE {IS_ALERT_SQL} GROUP BY {', '.join(ALERT_SUMMARY_KEYS)}"
     return replace_view(spark, ALERT_VIEW, _select(columns, alerts))
 

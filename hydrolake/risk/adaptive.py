@@ -1,6 +1,5 @@
 """A model that follows the readings step by step instead of being retrained."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -90,11 +89,12 @@ class AdaptiveModel:
     ) -> dict[date, "AdaptiveModel"]:
         """The next versions: one after each day that has events, by ascending day.
 
-        As in mini-batch k-means, all events are assigned with the centres as they are now. One
-        aggregation thus serves any number of days, and gives a few rows for each.
+        A day's events are assigned with the centres that the day before has left, so it does not
+        matter how many days come at once. Each day takes one aggregation, which gives a few rows.
         """
         versions, latest = {}, self
-        for day, moments in sorted(self._summarize(events, day_column, adaptation).items()):
+        for (day,) in sorted(events.select(day_column).distinct().collect()):
+            moments = latest._summarize(events.where(F.col(day_column) == day), adaptation)
             versions[day] = latest = latest._absorb(moments, day, adaptation)
         return versions
 
@@ -120,9 +120,7 @@ class AdaptiveModel:
     def _scaling(self) -> Scaling:
         return self.model.centroids[0].scaling
 
-    def _summarize(
-        self, events: DataFrame, day_column: str, adaptation: Adaptation
-    ) -> dict[date, _DaySummary]:
+    def _summarize(self, events: DataFrame, adaptation: Adaptation) -> _DaySummary:
         values = []
         for reading, mean, std in zip(READINGS, self._scaling.means, self._scaling.stds):
             value, reach = finite(reading), abs(std) * adaptation.outlier_stds
@@ -132,15 +130,15 @@ class AdaptiveModel:
         per_reading = (F.array(*map(moment, READINGS)) for moment in (F.count, F.avg, F.var_pop))
         totals = (
             with_nearest(events, self.model)
-            .select(day_column, "nearest.centroid_id", *values)
-            .groupingSets([[day_column, "centroid_id"], [day_column]], day_column, "centroid_id")
+            .select("nearest.centroid_id", *values)
+            .rollup("centroid_id")
             .agg(F.count("*"), *per_reading)
         )
-        summaries = defaultdict(dict)
-        for day, centroid_id, count, *figures in totals.collect():
+        summary = {}
+        for centroid_id, count, *figures in totals.collect():
             defined = np.nan_to_num(np.array(figures, float), posinf=0, neginf=0)
-            summaries[day][centroid_id] = _Moments(count, *defined)
-        return summaries
+            summary[centroid_id] = _Moments(count, *defined)
+        return summary
 
 
 def _blend(scaling: Scaling, weight: float, new: _Moments) -> Scaling:

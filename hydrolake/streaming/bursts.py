@@ -8,14 +8,16 @@ from one row per unit and slot, and counted by joining the cells on their slot.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrolake.functions.clock import MINUTE, micros, micros_between, period_number, utc_month
+from hydrolake.functions.clock import DAY, MINUTE, micros, micros_between, period_number, utc_date
 from hydrolake.functions.readings import is_alert
 from hydrolake.schema import DATE, EVENT_TIME, INSTANT, LONG, METER, TEXT, UNIT, layout
 from hydrolake.sources.storage import materialized
 from hydrolake.sources.tables import ParquetTable
+from hydrolake.streaming.deliveries import MESSAGE_KEY, for_each_first_delivery
+from hydrolake.streaming.live_tables import append_to_log
 from hydrolake.streaming.runner import RunningJob, StreamSettings, for_each_batch
 
 BURST_GAP = 30 * MINUTE
@@ -35,7 +37,7 @@ _BURSTS = layout(
     ended_at=INSTANT,
     alert_count=LONG,
     meter_count=LONG,
-    start_month=DATE,
+    start_date=DATE,
 )
 
 
@@ -49,34 +51,55 @@ def keep_alert_bursts(
     """Keep one row per burst: a unit's alerts that follow each other by at most `gap`.
 
     An alert of any lateness extends or joins bursts, and the bursts it supersedes are replaced.
-    `cell_log` is a folder for the job's own use; `gap` must stay the same for its life.
+    `cell_log` is a folder for the job's own use; `gap` must stay the same for its life. Readings
+    that come from a topic, with its `MESSAGE_KEY`, count once per message.
     """
     spark = readings.sparkSession
-    cells = ParquetTable(spark, cell_log, _CELLS, ("batch",))
-    bursts = ParquetTable(spark, path, _BURSTS, ("start_month",))
+    cells = ParquetTable(spark, cell_log, _CELLS, ("batch",), sort_by=["slot"])
+    bursts = ParquetTable(spark, path, _BURSTS, ("start_date",))
 
     def absorb(alerts: DataFrame, batch: str) -> None:
-        cells.overwrite_partitions(_to_cells(alerts, gap).withColumn("batch", F.lit(batch)))
+        append_to_log(cells, _as_cells(alerts, gap), batch, reduce=_merged_cells)
         logged = cells.read()
-        spans = _changed_spans(bursts.read(), logged.where(F.col("batch") == batch), gap)
+        new_cells = logged.where(F.col("batch") == batch)
+        spans = _changed_spans(_within_reach(bursts.read(), new_cells, gap), new_cells, gap)
         with materialized(spans) as spans:
             superseded = spans.select(UNIT, F.col("first_at").alias("started_at"))
             counted = _count_bursts(spans.drop("first_at").distinct(), logged, gap)
-            bursts.replace_keys(_with_start_month(superseded), _with_start_month(counted))
+            bursts.replace_keys(_with_start_date(superseded), _with_start_date(counted))
 
     alerts = readings.where(is_alert() & F.isnotnull(UNIT) & F.isnotnull(EVENT_TIME))
-    query = for_each_batch(alerts.select(UNIT, METER, EVENT_TIME), absorb, settings)
+    message_key = [name for name in MESSAGE_KEY if name in readings.columns]
+    start = for_each_first_delivery if message_key else for_each_batch
+    query = start(alerts.select(*message_key, UNIT, METER, EVENT_TIME), absorb, settings)
     return RunningJob(query, bursts)
 
 
-def _to_cells(alerts: DataFrame, gap: timedelta) -> DataFrame:
-    return alerts.groupBy(UNIT, period_number(EVENT_TIME, gap).alias("slot"), METER).agg(
-        F.min(EVENT_TIME).alias("first_at"),
-        F.max(EVENT_TIME).alias("last_at"),
-        F.count("*").alias("alerts"),
+def _as_cells(alerts: DataFrame, gap: timedelta) -> DataFrame:
+    times = dict.fromkeys(["first_at", "last_at"], F.col(EVENT_TIME))
+    return alerts.withColumns({"slot": period_number(EVENT_TIME, gap), "alerts": F.lit(1), **times})
+
+
+def _merged_cells(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(UNIT, "slot", METER).agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("alerts").alias("alerts"),
     )
 
 
+def _within_reach(bursts: DataFrame, new_cells: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored bursts that a new alert of their unit may touch, judged by whole days."""
+
+    def day_of(time: str, shift: timedelta) -> Column:
+        return F.floor((F.unix_micros(time) + micros(shift)) / micros(DAY))
+
+    reached = F.sequence(day_of("first_at", -gap), day_of("last_at", gap))
+    days = new_cells.select(UNIT, F.explode(reached).alias("day")).distinct().toDF("unit", "day")
+    overlaps = F.col("day").between(period_number("started_at", DAY), period_number("ended_at", DAY))
+    return bursts.join(days, (F.col(UNIT) == F.col("unit")) & overlaps, "semi")
+
+
 def _changed_spans(bursts: DataFrame, new_cells: DataFrame, gap: timedelta) -> DataFrame:
     """Chain stored bursts and new slots, and return those in a chain that has something new.
 
@@ -122,5 +145,5 @@ def _count_bursts(bursts: DataFrame, cells: DataFrame, gap: timedelta) -> DataFr
     )
 
 
-def _with_start_month(bursts: DataFrame) -> DataFrame:
-    return bursts.withColumn("start_month", utc_month("started_at"))
+def _with_start_date(bursts: DataFrame) -> DataFrame:
+    return bursts.withColumn("start_date", utc_date("started_at"))

@@ -1,47 +1,80 @@
-"""Final daily figures: each unit-day is appended once, when nothing more can arrive for it.
+"""Final daily figures: each day is appended once, when no more events are expected for it.
 
 The live figures keep every day open and may change at any time. This job suits readers who must
-not see a figure change, and its state holds only the last few days however long it runs.
+not see a figure change. Every event message ends up in one of three tables: the closed days, the
+days that are still open, or the events that were left out, each with its reason.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hydrolake.functions.clock import DAY, micros, micros_between, utc_date
+from hydrolake.functions.clock import DAY, micros, micros_between
+from hydrolake.functions.figures import Figure
 from hydrolake.operators.events import decode_events
-from hydrolake.plans.gold import KPI_INPUTS, kpi_aggregates
-from hydrolake.schema import DAILY_KPIS, EVENT_TIME, UNIT
-from hydrolake.streaming.runner import RunningJob, StreamSettings, append_to
-from hydrolake.streaming.topic import ALLOWED_LATENESS, is_on_time, thinned_out
+from hydrolake.plans.gold import KPI_FIGURES, KPI_INPUTS, with_reading_date
+from hydrolake.schema import DAILY_KPIS, EVENT_TIME, TEXT, UNIT_DAY, layout
+from hydrolake.sources.storage import child_path
+from hydrolake.sources.tables import ParquetTable
+from hydrolake.streaming.deliveries import MESSAGE_KEY, batch_table, for_each_first_delivery
+from hydrolake.streaming.live_tables import LiveFigures
+from hydrolake.streaming.runner import RunningJob, StreamSettings
+from hydrolake.streaming.topic import ALLOWED_LATENESS, is_on_time
 
 # An event that claims to be further ahead of its publication than this has a broken clock.
 ALLOWED_LEAD = 2 * DAY
 
+# The job's tables within its folder. The running figures cover open and closed days alike.
+CLOSED_DAYS, RUNNING_FIGURES, LEFT_OUT = "closed_days", "running_figures", "left_out"
+
+_CLOSED_DAYS = StructType([*DAILY_KPIS, *layout(batch=TEXT)])
+
 
 def close_days(
-    topic: DataFrame, path: str, settings: StreamSettings, disorder: timedelta = DAY
+    topic: DataFrame, folder: str, settings: StreamSettings, disorder: timedelta = DAY
 ) -> RunningJob:
     """Append Gold's daily figures for the events whose time is plausible, as each day closes.
 
-    `disorder` is how far a first delivery may lag behind messages that were published after it.
-    The watermark trails by that plus the allowed lead and lateness. So a clock that runs ahead
-    cannot close a day early, and no event within these limits is dropped.
+    `disorder` is how far a first delivery is expected to lag behind messages that were published
+    after it. A day closes when it ends that long, plus the allowed lead and lateness, before the
+    newest counted event, so a clock that runs ahead cannot close it early. An event that is not
+    counted is kept in `LEFT_OUT` with the reason `no_time`, `late`, `ahead` or `day_closed`.
     """
-    delay = ALLOWED_LEAD + ALLOWED_LATENESS + disorder
-    lead = micros_between("publish_time", EVENT_TIME)
-    events = (
-        decode_events(topic, "payload", KPI_INPUTS)
-        .where(is_on_time() & (lead <= micros(ALLOWED_LEAD)))
-        .select("message_id", *KPI_INPUTS)
+    events = with_reading_date(decode_events(topic, "payload", KPI_INPUTS).drop("payload"))
+    figures = KPI_FIGURES | {"newest_event": Figure.of("max", EVENT_TIME)}
+    running = LiveFigures.over(
+        events, UNIT_DAY, figures, child_path(folder, RUNNING_FIGURES), partition="data_leitura"
     )
-    figures = (
-        thinned_out(events)
-        .withWatermark(EVENT_TIME, f"{micros(delay)} microseconds")
-        .dropDuplicatesWithinWatermark(["message_id"])
-        .groupBy("estado", "cidade", UNIT, F.window(EVENT_TIME, "1 day"))
-        .agg(*kpi_aggregates())
-        .withColumn("data_leitura", utc_date("window.start"))
+    closed = ParquetTable(
+        topic.sparkSession, child_path(folder, CLOSED_DAYS), _CLOSED_DAYS, ["data_leitura", "batch"]
+    )
+    uncounted = events.select(*MESSAGE_KEY, *KPI_INPUTS, F.lit("").alias("reason"))
+    left_out = batch_table(uncounted, child_path(folder, LEFT_OUT))
+    day, delay = F.unix_date("data_leitura"), ALLOWED_LEAD + ALLOWED_LATENESS + disorder
+
+    def absorb(new: DataFrame, batch: str) -> None:
+        closed_before = closed.read().where(F.col("batch") != batch).select(day).distinct()
+        is_closed = day.isin([number for (number,) in closed_before.collect()])
+        judged = new.withColumn("reason", _reason_to_leave_out(is_closed))
+        left_out.overwrite_partitions(judged.where(F.isnotnull("reason")))
+        running.add(judged.where(F.isnull("reason")), batch)
+
+        so_far = running.table.read()
+        (newest,) = so_far.agg(F.max(F.unix_micros("newest_event"))).first()
+        if newest is not None:
+            due = so_far.where(~is_closed & (day < (newest - micros(delay)) // micros(DAY)))
+            closed.overwrite_partitions(due.withColumn("batch", F.lit(batch)))
+
+    query = for_each_first_delivery(events, absorb, settings)
+    return RunningJob(query, closed, lambda rows: rows.drop("batch"))
+
+
+def _reason_to_leave_out(is_closed: Column) -> Column:
+    return (
+        F.when(F.isnull(EVENT_TIME), "no_time")
+        .when(~is_on_time(), "late")
+        .when(micros_between("publish_time", EVENT_TIME) > micros(ALLOWED_LEAD), "ahead")
+        .when(is_closed, "day_closed")
     )
-    return append_to(figures.select(*DAILY_KPIS.names), path, ["data_leitura"], settings)

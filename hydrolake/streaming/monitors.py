@@ -1,92 +1,123 @@
-"""Live monitoring tables: streaming aggregations of the topic, mirrored in Parquet.
+"""Live monitoring tables: aggregations of the topic, kept current in Parquet.
 
-Each message counts once, and no aggregation drops rows by watermark, so a table is the same for
-any order of delivery. State is one small row per group.
+Each message counts once and none is dropped for the order in which it came, so a table is the same
+for any order of delivery.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrolake.functions.clock import utc_date
+from hydrolake.functions.figures import Figure
 from hydrolake.functions.readings import is_alert
 from hydrolake.operators.events import decode_events
-from hydrolake.plans.gold import KPI_INPUTS, daily_kpis
-from hydrolake.plans.views import ALERT_SUMMARY_FIGURES_SQL, ALERT_SUMMARY_KEYS
+from hydrolake.plans.gold import KPI_FIGURES, KPI_INPUTS, with_reading_date
+from hydrolake.plans.views import ALERT_SUMMARY_FIGURES, ALERT_SUMMARY_KEYS
 from hydrolake.schema import EVENT_TIME, FLOW, METER, PRESSURE, STATUS, UNIT, UNIT_DAY
-from hydrolake.streaming.runner import RunningJob, StreamSettings, keep_current
-from hydrolake.streaming.topic import MESSAGE_KEY, first_deliveries, is_on_time
+from hydrolake.sources.tables import ParquetTable
+from hydrolake.streaming.deliveries import MESSAGE_KEY, for_each_first_delivery
+from hydrolake.streaming.live_tables import LiveFigures, append_to_log
+from hydrolake.streaming.runner import RunningJob, StreamSettings
+from hydrolake.streaming.topic import is_on_time
+
+_ALERT_SUMMARY_BUCKETS = 4
+_LATEST_OF_METER = (UNIT, STATUS, FLOW, PRESSURE)
+_PRESSURE_FIGURES = {
+    "reading_count": Figure.of("count", "*"),
+    "min_pressao_psi": Figure.of("min", PRESSURE),
+    "avg_pressao_psi": Figure([("sum", PRESSURE), ("count", "*")], "{} / {}".format),
+    "max_pressao_psi": Figure.of("max", PRESSURE),
+}
 
 
 def keep_daily_kpis(topic: DataFrame, path: str, settings: StreamSettings) -> RunningJob:
     """Keep Gold's daily figures per unit for the events that are published on time."""
-    figures = daily_kpis(_events(topic, is_on_time(), KPI_INPUTS, settings))
-    return keep_current(figures, UNIT_DAY, path, ["data_leitura"], settings)
+    events = _events(topic, is_on_time(), KPI_INPUTS)
+    return _keep_figures(events, with_reading_date, UNIT_DAY, KPI_FIGURES, path, settings)
 
 
 def keep_alert_summary(topic: DataFrame, path: str, settings: StreamSettings) -> RunningJob:
     """Keep the summary of alerts per unit, city and status, however late they come."""
-    used = [*ALERT_SUMMARY_KEYS, EVENT_TIME, FLOW, PRESSURE]
-    summary = (
-        _events(topic, is_alert(), used, settings)
-        .groupBy(*ALERT_SUMMARY_KEYS)
-        .agg(*map(F.expr, ALERT_SUMMARY_FIGURES_SQL))
-        .withColumn("bucket", _bucket(UNIT, 4))
-    )
-    return keep_current(summary, ALERT_SUMMARY_KEYS, path, ["bucket"], settings)
 
+    def with_bucket(alerts: DataFrame) -> DataFrame:
+        return alerts.withColumn("bucket", F.pmod(F.hash(UNIT), F.lit(_ALERT_SUMMARY_BUCKETS)))
 
-def keep_meter_state(
-    topic: DataFrame, path: str, settings: StreamSettings, buckets: int = 8
-) -> RunningJob:
+    events = _events(topic, is_alert(), [*ALERT_SUMMARY_KEYS, EVENT_TIME, FLOW, PRESSURE])
+    keys = [*ALERT_SUMMARY_KEYS, "bucket"]
+    return _keep_figures(events, with_bucket, keys, ALERT_SUMMARY_FIGURES, path, settings)
+
+
+def keep_sliding_pressure(topic: DataFrame, path: str, settings: StreamSettings) -> RunningJob:
+    """Keep each unit's pressure over one-hour windows that start every quarter of an hour."""
+
+    def in_windows(readings: DataFrame) -> DataFrame:
+        start = F.window(EVENT_TIME, "1 hour", "15 minutes")["start"]
+        windows = readings.select(UNIT, PRESSURE, start.alias("window_start"))
+        return windows.withColumn("window_date", utc_date("window_start"))
+
+    usable = is_on_time() & F.isnotnull(UNIT) & F.isnotnull(PRESSURE)
+    events = _events(topic, usable, [UNIT, EVENT_TIME, PRESSURE])
+    keys = [UNIT, "window_start", "window_date"]
+    return _keep_figures(events, in_windows, keys, _PRESSURE_FIGURES, path, settings)
+
+
+def keep_meter_state(topic: DataFrame, path: str, settings: StreamSettings) -> RunningJob:
     """Keep each meter's latest event by its own time, its message count and its last alert.
 
-    The table is partitioned by a hash of the meter; `buckets` must stay the same for its life.
+    There are too many meters to rewrite them all for every batch. A batch therefore adds one row
+    for each meter that it has news of, and `meter_state` merges the table's rows when it is read.
     """
-    shown = [UNIT, STATUS, FLOW, PRESSURE]
     located = F.isnotnull(METER) & F.isnotnull(EVENT_TIME)
-    latest = F.max(F.struct(EVENT_TIME, "message_id", *shown))
-    state = (
-        _events(topic, located, [METER, EVENT_TIME, *shown], settings)
-        .groupBy(METER)
-        .agg(
-            latest[EVENT_TIME].alias("last_seen"),
-            *(latest[name].alias(name) for name in shown),
-            F.count("*").alias("message_count"),
-            F.max(F.when(is_alert(), F.col(EVENT_TIME))).alias("last_alert_at"),
-        )
-        .withColumn("bucket", _bucket(METER, buckets))
+    updates = _events(topic, located, [METER, EVENT_TIME, *_LATEST_OF_METER]).withColumns(
+        {
+            "last_seen": F.col(EVENT_TIME),
+            "message_count": F.lit(1),
+            "last_alert_at": F.when(is_alert(), F.col(EVENT_TIME)),
+        }
     )
-    return keep_current(state, [METER], path, ["bucket"], settings)
+    schema = _per_meter(updates).withColumn("batch", F.lit("")).schema
+    log = ParquetTable(topic.sparkSession, path, schema, ["batch"])
 
+    def upsert(new: DataFrame, batch: str) -> None:
+        append_to_log(log, new, batch, reduce=_per_meter)
 
-def keep_sliding_pressure(topic: DataFrame, path: str, settings: StreamSettings) -> RunningJob:
-    """Keep each unit's pressure over one-hour windows that start every quarter of an hour."""
-    usable = is_on_time() & F.isnotnull(UNIT) & F.isnotnull(PRESSURE)
-    figures = {
-        "reading_count": F.count("*"),
-        "min_pressao_psi": F.min(PRESSURE),
-        "avg_pressao_psi": F.avg(PRESSURE),
-        "max_pressao_psi": F.max(PRESSURE),
-    }
-    windows = (
-        _events(topic, usable, [UNIT, EVENT_TIME, PRESSURE], settings)
-        .groupBy(UNIT, F.window(EVENT_TIME, "1 hour", "15 minutes"))
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .select(UNIT, F.col("window.start").alias("window_start"), *figures)
-        .withColumn("window_date", utc_date("window_start"))
+    return RunningJob(for_each_first_delivery(updates, upsert, settings), log, meter_state)
+
+
+def meter_state(rows: DataFrame) -> DataFrame:
+    """One row per meter from the rows that `keep_meter_state` has written."""
+    return _per_meter(rows).drop("message_id")
+
+
+def _per_meter(updates: DataFrame) -> DataFrame:
+    fields = ["last_seen", "message_id", *_LATEST_OF_METER]
+    latest = F.max(F.struct(*fields))
+    return updates.groupBy(METER).agg(
+        *(latest[name].alias(name) for name in fields),
+        F.sum("message_count").alias("message_count"),
+        F.max("last_alert_at").alias("last_alert_at"),
     )
-    return keep_current(windows, [UNIT, "window_start"], path, ["window_date"], settings)
 
 
-def _events(
-    topic: DataFrame, condition: Column, columns: Sequence[str], settings: StreamSettings
-) -> DataFrame:
-    """Some columns of the events that meet a condition on them, once per message."""
-    events = decode_events(topic, "payload", columns).where(condition)
-    return first_deliveries(events.select(*MESSAGE_KEY, *columns), settings).drop("publish_time")
+def _events(topic: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the events that meet a condition on them."""
+    return decode_events(topic, "payload", columns).where(condition).select(*MESSAGE_KEY, *columns)
+
+
+def _keep_figures(
+    events: DataFrame,
+    with_keys: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    figures: Mapping[str, Figure],
+    path: str,
+    settings: StreamSettings,
+) -> RunningJob:
+    """Keep the figures per key in a table that is partitioned by the last key."""
+    live = LiveFigures.over(with_keys(events), keys, figures, path, partition=keys[-1])
 
+    def count_in(new: DataFrame, batch: str) -> None:
+        live.add(with_keys(new), batch)
 
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.hash(key), F.lit(buckets))
+    return RunningJob(for_each_first_delivery(events, count_in, settings), live.table, live.present)

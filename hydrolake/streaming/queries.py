@@ -12,6 +12,7 @@ from hydrolake.sources.bronze import events_folder, quarantine_folder, stream_li
 from hydrolake.sources.frames import empty_frame
 from hydrolake.sources.snapshot import REHEARSAL_DATE, Snapshot
 from hydrolake.streaming import bursts, closing, layers, monitors, risk, topic
+from hydrolake.streaming.deliveries import BATCH_PARTITIONS
 from hydrolake.streaming.runner import StreamSettings
 
 
@@ -28,9 +29,9 @@ class Replay(Snapshot):
 
     @property
     def settings(self) -> StreamSettings:
-        """State is spread no wider than cores or data call for: each partition is a store."""
+        """Micro-batches are spread no wider than cores or data call for."""
         partitions = task_count(self._spark, self.splits("topic_messages"))
-        return StreamSettings(self.scratch.child("checkpoint"), state_partitions=partitions)
+        return StreamSettings(self.scratch.child("checkpoint"), shuffle_partitions=partitions)
 
 
 def topic_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,14 +51,14 @@ def stream_topic_decode(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, folder)
     messages = replay.stream("topic_messages")
     job = topic.decode_topic(messages, replay.output, replay.quarantine, replay.settings)
-    return job.result().drop(*topic.BATCH_PARTITIONS)
+    return job.result().drop(*BATCH_PARTITIONS)
 
 
 def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """The events that came too late for the live figures or have no usable time."""
     replay = Replay(spark, folder)
     job = topic.divert_late_events(replay.live_topic(), replay.output, replay.settings)
-    return job.result().drop("publish_date")
+    return job.result().drop(*BATCH_PARTITIONS)
 
 
 def stream_bronze_to_silver(
@@ -90,7 +91,7 @@ def stream_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_closed_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The final daily figures per unit, for the days that the watermark has passed."""
+    """The final daily figures per unit, for the days that have closed."""
     replay = Replay(spark, folder)
     return closing.close_days(replay.live_topic(), replay.output, replay.settings).result()
 
@@ -121,7 +122,7 @@ def stream_alert_bursts(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, folder)
     readings, cell_log = replay.stream("silver_readings"), replay.scratch.child("cells")
     job = bursts.keep_alert_bursts(readings, replay.output, cell_log, replay.settings)
-    return job.result().drop("start_month")
+    return job.result().drop("start_date")
 
 
 def stream_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +130,7 @@ def stream_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, folder)
     deployed = RiskModel.load(spark, replay.path("risk_model"))
     job = risk.score_topic(replay.live_topic(), deployed, replay.output, replay.settings)
-    return job.result().drop("publish_time", "publish_date")
+    return job.result().drop("publish_time", *BATCH_PARTITIONS)
 
 
 def stream_model_update(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,4 +141,4 @@ def stream_model_update(spark: SparkSession, folder: str) -> DataFrame:
     job = risk.score_and_adapt(
         replay.live_topic(), deployed, replay.output, history, replay.settings
     )
-    return job.result().drop(*topic.BATCH_PARTITIONS)
+    return job.result().drop(*BATCH_PARTITIONS)

@@ -15,13 +15,13 @@ from hydrolake.schema import DATE, EVENT_TIME, LONG, METER, READINGS, RISK_MODEL
 from hydrolake.sources.frames import small_frame
 from hydrolake.sources.storage import cached
 from hydrolake.sources.tables import ParquetTable
-from hydrolake.streaming.runner import RunningJob, StreamSettings, append_to, for_each_batch
-from hydrolake.streaming.topic import (
+from hydrolake.streaming.deliveries import (
     BATCH_PARTITIONS,
     MESSAGE_KEY,
-    first_deliveries,
-    with_publish_date,
+    append_first_deliveries,
+    for_each_first_delivery,
 )
+from hydrolake.streaming.runner import RunningJob, StreamSettings
 
 _EVENT_KEY = (*MESSAGE_KEY, METER, EVENT_TIME)
 _NEEDED = tuple(dict.fromkeys([METER, EVENT_TIME, *RISK_CONTEXT, *READINGS]))
@@ -32,8 +32,7 @@ def score_topic(
 ) -> RunningJob:
     """Append every event message with its profile, anomaly score and risk class."""
     scores = score_risk(decode_events(topic, "payload", _NEEDED), model, keep=_EVENT_KEY)
-    rows = with_publish_date(first_deliveries(scores, settings))
-    return append_to(rows, path, ["publish_date"], settings)
+    return append_first_deliveries(scores, path, settings)
 
 
 def score_and_adapt(
@@ -47,11 +46,11 @@ def score_and_adapt(
     """Score events with the model of the moment, then let the model learn from them.
 
     Every version is kept in `model_history`, and each score names its `model_version`. A
-    micro-batch that spans several publish days is learned day by day, so the model moves through
-    a backlog much as it would have live. A replayed batch starts from the version before it.
+    micro-batch that spans several publish days is learned day by day, so a backlog gives the
+    same model as one batch a day. A replayed batch starts from the version before it.
     """
     spark = topic.sparkSession
-    events = first_deliveries(decode_events(topic, "payload", _NEEDED).drop("payload"), settings)
+    events = decode_events(topic, "payload", _NEEDED).drop("payload")
     score_columns = score_risk(events, deployed, keep=_EVENT_KEY).schema
     filing = layout(model_version=LONG, publish_date=DATE, batch=TEXT)
     scores = ParquetTable(spark, path, StructType([*score_columns, *filing]), BATCH_PARTITIONS)
@@ -60,17 +59,16 @@ def score_and_adapt(
     def score_and_learn(messages: DataFrame, batch: str) -> None:
         stored = AdaptiveModel.latest_in(history.read().where(F.col("batch") != batch))
         current = stored or AdaptiveModel.starting_from(deployed, adaptation)
-        with cached(with_publish_date(messages)) as dated:
-            after_day = current.follow(dated, "publish_date", adaptation)
+        with cached(messages):
+            after_day = current.follow(messages, "publish_date", adaptation)
             versions = [current, *after_day.values()]
             # Each day gets the version from before it, so no event is scored by itself.
-            scored = _score_by_day(dated, dict(zip(after_day, versions)))
-            scores.overwrite_partitions(scored.withColumn("batch", F.lit(batch)))
+            scores.overwrite_partitions(_score_by_day(messages, dict(zip(after_day, versions))))
         rows = (row for version in versions if version is not stored for row in version.as_rows())
         new_versions = small_frame(spark, rows, MODEL_HISTORY)
         history.overwrite_partitions(new_versions.withColumn("batch", F.lit(batch)))
 
-    return RunningJob(for_each_batch(events, score_and_learn, settings), scores)
+    return RunningJob(for_each_first_delivery(events, score_and_learn, settings), scores)
 
 
 def model_history_table(spark: SparkSession, path: str) -> ParquetTable:

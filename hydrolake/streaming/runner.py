@@ -1,29 +1,25 @@
-"""Starting streaming queries, and the three kinds of sink that the jobs share.
+"""Starting streaming queries.
 
-Spark replays the last micro-batch after a stop. Every sink here gives the same table whether a
-batch is applied once, twice or half and then whole, which makes the jobs exactly-once.
+Spark replays the last micro-batch after a stop. Every job gives the same tables whether a batch is
+applied once, twice or half and then whole, which makes it exactly-once. What a job must remember
+lies in Parquet tables of which a batch reads only a part, so no state grows on the executors and
+nothing has to be dropped for coming late.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from hydrolake.session import temporary_settings
-from hydrolake.sources.storage import cached
-from hydrolake.sources.tables import PARQUET_SETTINGS, ParquetTable
-
-# State is kept on the executors' disks and checkpointed as changes, so it can outgrow the heap.
-# These apply unless the session has chosen otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from hydrolake.sources.tables import ParquetTable
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
+# Takes the rows of a micro-batch and a name that only a replay of that batch shares.
+BatchHandler = Callable[[DataFrame, str], object]
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -32,93 +28,50 @@ class StreamSettings:
     checkpoint: the job's own folder on shared storage; a restart resumes from it.
     interval: the time between micro-batches, such as "1 minute". Without one the job works off
         what has arrived and stops.
-    redelivery_horizon: how long message ids are remembered, such as "7 days". Without one they
-        are kept for good, so any redelivery is caught. With one the state stays bounded, but a
-        message whose first delivery is that far behind the newest is dropped.
-    state_partitions: over how many tasks the state is spread, if not the session's number of
-        shuffle partitions. About one per core is right. A checkpoint keeps its first number.
+    shuffle_partitions: over how many tasks a micro-batch is shuffled, if not the session's number.
     """
 
     checkpoint: str
     interval: str | None = None
-    redelivery_horizon: str | None = None
-    state_partitions: int | None = None
+    shuffle_partitions: int | None = None
 
 
 @dataclass(frozen=True)
 class RunningJob:
-    """A started streaming query and the table it writes."""
+    """A started streaming query, the table it writes, and how that table is to be read."""
 
     query: StreamingQuery
     table: ParquetTable
+    present: Callable[[DataFrame], DataFrame] | None = None
 
     def wait(self) -> None:
         """Wait for the job to stop; raises its error if it failed."""
         self.query.awaitTermination()
 
+    def read(self) -> DataFrame:
+        """What the job has produced so far."""
+        rows = self.table.read()
+        return self.present(rows) if self.present else rows
+
     def result(self) -> DataFrame:
-        """Wait for the job to stop and return the table."""
+        """Wait for the job to stop and return what it has produced."""
         self.wait()
-        return self.table.read()
-
+        return self.read()
 
-def append_to(
-    rows: DataFrame, path: str, partition_by: Sequence[str], settings: StreamSettings
-) -> RunningJob:
-    """Append a stream through Spark's file sink, whose log hides unfinished batches."""
-    table = ParquetTable(rows.sparkSession, path, rows.schema, partition_by)
-    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
-    return RunningJob(_start(rows.sparkSession, writer, settings), table)
 
-
-def keep_current(
-    aggregates: DataFrame,
-    keys: Sequence[str],
-    path: str,
-    partition_by: Sequence[str],
-    settings: StreamSettings,
-) -> RunningJob:
-    """Mirror a streaming aggregation in a table, replacing the rows of the groups that changed.
-
-    The partition columns must follow from the keys.
-    """
-    table = ParquetTable(aggregates.sparkSession, path, aggregates.schema, partition_by)
-    identity = list(dict.fromkeys([*keys, *partition_by]))
-
-    def upsert(changed: DataFrame, _: str) -> None:
-        with cached(changed):
-            table.replace_keys(changed.select(*identity), changed)
-
-    return RunningJob(for_each_batch(aggregates, upsert, settings, "update"), table)
-
-
-def for_each_batch(
-    rows: DataFrame,
-    handle: Callable[[DataFrame, str], object],
-    settings: StreamSettings,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Call `handle` with every micro-batch and a name that only a replay of that batch shares."""
-    adaptive = {_ADAPTIVE: rows.sparkSession.conf.get(_ADAPTIVE)}
+def for_each_batch(rows: DataFrame, handle: BatchHandler, settings: StreamSettings) -> StreamingQuery:
+    """Start a query that calls `handle` with every micro-batch."""
+    # Streams turn adaptive execution off, but what runs here are ordinary batch queries.
+    in_batch = {_ADAPTIVE: rows.sparkSession.conf.get(_ADAPTIVE)}
+    if settings.shuffle_partitions:
+        in_batch["spark.sql.shuffle.partitions"] = str(settings.shuffle_partitions)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         # Batch ids start over with a new checkpoint; the query id does not repeat.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Streams turn adaptive execution off, but what runs here are ordinary batch queries.
-        with temporary_settings(batch.sparkSession, adaptive):
+        with temporary_settings(batch.sparkSession, in_batch):
             handle(batch, f"{query_id}-{batch_id}")
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
-    return _start(rows.sparkSession, writer, settings)
-
-
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
-) -> StreamingQuery:
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    state = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-    if settings.state_partitions:
-        state["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    # A query copies the session's settings when it starts.
-    with temporary_settings(spark, state | PARQUET_SETTINGS):
-        return writer.option("checkpointLocation", settings.checkpoint).trigger(**trigger).start()
+    writer = rows.writeStream.foreachBatch(handle_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", settings.checkpoint).start()

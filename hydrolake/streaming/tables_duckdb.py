@@ -37,10 +37,10 @@ LIVE_DAILY_KPIS = daily_kpis(_ON_TIME)
 
 LIVE_GOLD = daily_kpis(latest_versions(without_empty_state(TOPIC_EVENTS)))
 
-# A watermark starts at 1970, and here trails the latest plausible time by four days.
+# A day is closed once it has ended four days before the latest plausible time.
 CLOSED_DAYS = daily_kpis(f"""(
     SELECT * FROM {_ON_TIME}
-    WHERE timestamp_evento <= publish_time + INTERVAL 2 DAY AND epoch_us(timestamp_evento) > 0
+    WHERE timestamp_evento <= publish_time + INTERVAL 2 DAY
     QUALIFY timestamp_evento::DATE + INTERVAL 5 DAY <= max(timestamp_evento) OVER ()
 )""")
 

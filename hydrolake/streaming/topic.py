@@ -1,69 +1,39 @@
-"""The telemetry topic: dropping redeliveries, landing it in Bronze and decoding it.
+"""The telemetry topic: landing it in Bronze, decoding it and diverting its late events.
 
 A topic is any streaming DataFrame with `message_id`, `publish_time` and `payload`, in which
 deliveries of one message are equal. The jobs do not care which broker connector produced it.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hydrolake.functions.clock import DAY, micros, micros_between, seconds_between, utc_date
+from hydrolake.functions.clock import DAY, micros, micros_between, seconds_between
 from hydrolake.functions.decoding import reject_reason
 from hydrolake.operators.events import decode_events, with_event_columns
-from hydrolake.schema import DATE, EVENT, EVENT_TIME, INSTANT, LONG, TEXT, TOPIC_MESSAGES, layout
+from hydrolake.schema import DATE, EVENT_TIME, TEXT, TOPIC_MESSAGES, layout
 from hydrolake.sources.bronze import events_folder
 from hydrolake.sources.storage import cached
 from hydrolake.sources.tables import ParquetTable, partitioned_writer, rebalanced
-from hydrolake.streaming.runner import RunningJob, StreamSettings, append_to, for_each_batch
+from hydrolake.streaming.deliveries import (
+    BATCH_PARTITIONS,
+    MESSAGE_KEY,
+    append_first_deliveries,
+    batch_table,
+    for_each_first_delivery,
+    with_publish_date,
+)
+from hydrolake.streaming.runner import RunningJob, StreamSettings
 
 # An event that is published later than this after its own time misses the live figures.
 ALLOWED_LATENESS = DAY
 
-MESSAGE_KEY = ("message_id", "publish_time")
-
-# Rows are filed under the micro-batch that wrote them, so that its replay overwrites them.
-BATCH_PARTITIONS = ("publish_date", "batch")
-
-_DECODED_EVENTS = StructType(
-    [*layout(message_id=LONG, publish_time=INSTANT), *EVENT, *layout(publish_date=DATE, batch=TEXT)]
-)
 _REJECTED_MESSAGES = StructType([*TOPIC_MESSAGES, *layout(reason=TEXT, publish_date=DATE)])
 
 
-def first_deliveries(messages: DataFrame, settings: StreamSettings) -> DataFrame:
-    """Let each message pass once, across micro-batches and restarts.
-
-    Deliveries of a message are equal, so filter and narrow them first: that shrinks both the
-    shuffle and the state.
-    """
-    thinned = thinned_out(messages)
-    if settings.redelivery_horizon:
-        thinned = thinned.withWatermark("publish_time", settings.redelivery_horizon)
-    return thinned.dropDuplicates(list(MESSAGE_KEY))
-
-
-def thinned_out(messages: DataFrame) -> DataFrame:
-    """Drop the redeliveries that lie close together, without state or shuffle.
-
-    Streaming deduplication does not combine rows before its shuffle, so on its own it would let
-    a message that is redelivered without end flood a single task.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch.column("message_id").to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return messages.mapInArrow(first_of_each, messages.schema)
-
-
 def is_on_time(allowed_lateness: timedelta = ALLOWED_LATENESS) -> Column:
     """Whether an event was published soon enough after its time; null if it has none.
 
@@ -73,11 +43,6 @@ def is_on_time(allowed_lateness: timedelta = ALLOWED_LATENESS) -> Column:
     return micros_between(EVENT_TIME, "publish_time") <= micros(allowed_lateness)
 
 
-def with_publish_date(messages: DataFrame) -> DataFrame:
-    """Add `publish_date`, the UTC date on which the broker accepted the message."""
-    return messages.withColumn("publish_date", utc_date("publish_time"))
-
-
 def quarantine_messages(decoded: DataFrame, path: str) -> None:
     """Of messages marked with `is_event`, store those that are none, once per message id."""
     rejects = decoded.where("NOT is_event").select(*TOPIC_MESSAGES.names).distinct()
@@ -89,12 +54,9 @@ def quarantine_messages(decoded: DataFrame, path: str) -> None:
 def land_in_bronze(topic: DataFrame, bronze: str, settings: StreamSettings) -> StreamingQuery:
     """Write every message, valid or not, as one line of a Bronze file under its publish date."""
 
-    def write_files(messages: DataFrame, batch: str) -> None:
-        lines = with_publish_date(messages).select(
-            "publish_date",
-            F.lit(batch).alias("batch"),
-            F.regexp_replace("payload", "[\r\n]", " ").alias("raw_line"),
-        )
+    def write_files(messages: DataFrame, _: str) -> None:
+        line = F.regexp_replace("payload", "[\r\n]", " ").alias("raw_line")
+        lines = messages.select(*BATCH_PARTITIONS, line)
         (
             partitioned_writer(rebalanced(lines, BATCH_PARTITIONS), BATCH_PARTITIONS)
             .mode("overwrite")
@@ -102,22 +64,21 @@ def land_in_bronze(topic: DataFrame, bronze: str, settings: StreamSettings) -> S
             .text(events_folder(bronze))
         )
 
-    return for_each_batch(first_deliveries(topic, settings), write_files, settings)
+    return for_each_first_delivery(topic, write_files, settings)
 
 
 def decode_topic(
     topic: DataFrame, path: str, quarantine: str, settings: StreamSettings
 ) -> RunningJob:
     """Append every event message to a flat, typed table and every other one to the quarantine."""
-    table = ParquetTable(topic.sparkSession, path, _DECODED_EVENTS, BATCH_PARTITIONS)
+    table = batch_table(decode_events(topic, "payload").drop("payload"), path)
 
-    def store(messages: DataFrame, batch: str) -> None:
+    def store(messages: DataFrame, _: str) -> None:
         with cached(with_event_columns(messages, "payload")) as decoded:
-            events = with_publish_date(decoded.where("is_event"))
-            table.overwrite_partitions(events.withColumn("batch", F.lit(batch)))
+            table.overwrite_partitions(decoded.where("is_event"))
             quarantine_messages(decoded, quarantine)
 
-    return RunningJob(for_each_batch(first_deliveries(topic, settings), store, settings), table)
+    return RunningJob(for_each_first_delivery(topic, store, settings), table)
 
 
 def divert_late_events(topic: DataFrame, path: str, settings: StreamSettings) -> RunningJob:
@@ -134,5 +95,4 @@ def divert_late_events(topic: DataFrame, path: str, settings: StreamSettings) ->
             "payload",
         )
     )
-    rows = with_publish_date(first_deliveries(left_out, settings))
-    return append_to(rows, path, ["publish_date"], settings)
+    return append_first_deliveries(left_out, path, settings)

@@ -31,7 +31,7 @@ class Feed:
 
     @property
     def settings(self) -> StreamSettings:
-        return StreamSettings(self.path("checkpoint"), state_partitions=2)
+        return StreamSettings(self.path("checkpoint"), shuffle_partitions=2)
 
     def deliver(self, *rows: dict) -> None:
         self.deliveries += 1

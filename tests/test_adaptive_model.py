@@ -17,6 +17,7 @@ from hydrolake.streaming.risk import model_history_table, score_and_adapt
 from tests import brute_force, odd_data
 from tests.builders import at, event_json, message, silver_frame, silver_row
 from tests.compare import assert_same, rows_of, run_duckdb
+from tests.feed import Feed
 
 DAY = date(2026, 1, 30)
 SCALING = Scaling(means=(50.0, 40.0, 7.0, 1.0, 0.5), stds=(30.0, 10.0, 0.5, 1.0, 0.5))
@@ -115,3 +116,17 @@ def test_every_event_of_a_snapshot_is_scored_once(spark, snapshot):
     scores = stream_model_update(spark, snapshot).dropna(subset="score_anomalia_distancia")
     expected = run_duckdb(f"SELECT message_id FROM {TOPIC_EVENTS}", snapshot)
     assert_same(scores.select("message_id"), expected)
+
+
+def test_a_backlog_gives_the_same_model_as_one_batch_a_day(spark, tmp_path):
+    days = [
+        [message(10 * day + n, event_json(vazao_lps=flow), at(days=day)) for n in range(10)]
+        for day, flow in enumerate([48, 56, 64])
+    ]
+    at_once, daily = Feed(spark, tmp_path / "at once"), Feed(spark, tmp_path / "daily")
+    at_once.deliver(*(row for day in days for row in day))
+    adapt(at_once, prior_events=2)
+    for day in days:
+        daily.deliver(*day)
+        adapt(daily, prior_events=2)
+    assert_same(history(at_once).drop("batch"), history(daily).drop("batch"))

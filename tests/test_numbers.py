@@ -6,6 +6,7 @@ from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hydrolake.functions.numbers import (
     exact_difference,
@@ -27,7 +28,7 @@ def two_places(value: Decimal) -> float:
 def means_and_maxima(spark, groups):
     rows = ((number, value) for number, values in enumerate(groups) for value in values)
     values = small_frame(spark, rows, layout(number=LONG, value=DOUBLE)).repartition(3)
-    figures = rounded_mean("value").alias("mean"), rounded_max("value").alias("greatest")
+    figures = (F.expr(of("value").sql).alias(of.__name__) for of in (rounded_mean, rounded_max))
     return values.groupBy("number").agg(*figures)
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,7 @@ from hydrolake.risk.model import RiskModel
 from hydrolake.schema import EVENT_COLUMNS, SILVER
 from hydrolake.sources.bronze import events_folder, stream_lines
 from hydrolake.sources.snapshot_duckdb import BRONZE_EVENTS, MESSAGES, is_event, without_empty_state
-from hydrolake.streaming import bursts, closing, layers, monitors, queries, risk, topic
+from hydrolake.streaming import bursts, closing, layers, live_tables, monitors, queries, risk, topic
 from hydrolake.streaming import tables_duckdb as sql
 from tests import odd_data
 from tests.builders import RUN_DATE, at, event_json, land, message, silver_row
@@ -90,7 +91,7 @@ def test_a_micro_batch_that_is_computed_again_counts_once(spark, feed, odd_snaps
 def test_bursts_do_not_depend_on_batches_either(spark, tmp_path, odd_snapshot):
     feed = Feed(spark, tmp_path, SILVER)
     table = feed.run_in_parts(odd_data.tables()["silver_readings"], lambda: alert_bursts(feed))
-    assert_same(table.drop("start_month"), run_duckdb(sql.ALERT_BURSTS, odd_snapshot))
+    assert_same(table.drop("start_date"), run_duckdb(sql.ALERT_BURSTS, odd_snapshot))
 
 
 def test_a_late_alert_joins_two_bursts_across_months(spark, tmp_path):
@@ -126,27 +127,60 @@ def test_a_clock_at_either_end_of_the_calendar_does_not_stop_the_stream(feed):
     assert_rows(live_gold(feed).selectExpr("year(data_leitura)"), [(0,), (10_000,)])
 
 
-def test_a_redelivery_horizon_bounds_the_remembered_messages(feed):
-    settings = replace(feed.settings, redelivery_horizon="2 days")
-    messages = [message(day, event_json(), published=at(days=day)) for day in range(10)]
-    for delivery in (messages, messages[-2:]):
-        feed.deliver(*delivery)
-        query = topic.land_in_bronze(feed.rows, feed.path("bronze"), settings)
-        query.awaitTermination()
+def test_a_delivery_of_any_age_lands_once_and_reads_only_its_own_date(feed):
+    old, older, new = (message(n, event_json(n), at(days=day)) for n, day in enumerate([0, 0, 30]))
+    feed.deliver(old, new)
+    landed_lines(feed)
+    ledger = Path(feed.settings.checkpoint, "message_ledger", "publish_date=2026-03-01")
+    [other_date] = ledger.rglob("*.parquet")
+    other_date.write_text("made unreadable for the test")
 
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
-    assert feed.spark.read.text(events_folder(feed.path("bronze"))).count() == 10
+    feed.deliver(old, older, older)
+    expected = [(row["payload"],) for row in (old, older, new)]
+    assert_rows(landed_lines(feed).select("raw_line"), expected)
 
 
-def test_a_redelivery_horizon_does_not_close_the_figures_of_old_days(feed):
-    settings = replace(feed.settings, redelivery_horizon="2 days")
+def test_old_days_stay_open_in_the_live_figures(feed):
     for day in (0, 10, 20):
         late_alert = message(day, event_json(status_sistema="ALERTA_VAZAO"), at(days=day))
         feed.deliver(late_alert, late_alert)
-        summary = monitors.keep_alert_summary(feed.rows, feed.path("out"), settings).result()
+        summary = table_of(monitors.keep_alert_summary)(feed)
     assert_rows(summary.select("quantidade_ocorrencias"), [(3,)])
 
 
+def test_a_batch_writes_only_its_own_meters_and_small_batches_are_merged(feed, monkeypatch):
+    monkeypatch.setattr(live_tables, "MERGED_AT_ONCE", 2)
+    feed.deliver(*(message(n, event_json(hidrometro_id=f"HID-{n}")) for n in range(500)))
+    job = monitors.keep_meter_state(feed.rows, feed.path("out"), feed.settings)
+    job.wait()
+    history = job.table.files()
+    for number in range(500, 503):
+        feed.deliver(message(number, event_json(hidrometro_id="HID-1")))
+        state = table_of(monitors.keep_meter_state)(feed)
+
+    assert history < job.table.files()
+    assert job.table.read_files(job.table.files() - history).count() == 2
+    assert_rows(state.groupBy("message_count").count(), [(1, 499), (4, 1)])
+
+
+def test_every_event_is_in_a_closed_day_an_open_day_or_left_out(feed):
+    daily = [message(n, event_json(n, at(days=n // 2)), at(days=n // 2)) for n in range(20)]
+    times = {20: None, 21: at(days=-2), 22: at(days=3)}
+    for delivery in (daily[::2], daily + [message(n, event_json(n, t)) for n, t in times.items()]):
+        feed.deliver(*delivery)
+        closed = table_of(closing.close_days)(feed)
+
+    running, left_out = (
+        feed.spark.read.parquet(f"{feed.path('out')}/{name}")
+        for name in (closing.RUNNING_FIGURES, closing.LEFT_OUT)
+    )
+    still_open = running.join(closed, "data_leitura", "anti")
+    assert_rows(closed.select("total_leituras"), [(1,)] * 5)
+    assert_rows(still_open.select("total_leituras"), [(2,)] * 5)
+    reasons = [("day_closed", 5), ("no_time", 1), ("late", 1), ("ahead", 1)]
+    assert_rows(left_out.groupBy("reason").count(), reasons)
+
+
 def test_a_day_is_closed_once_and_no_clock_can_close_it_early(feed):
     def closed():
         return table_of(closing.close_days)(feed).select("data_leitura", "total_leituras")
@@ -175,7 +209,7 @@ def test_with_an_interval_a_job_keeps_running(feed):
         job.query.processAllAvailable()
     finally:
         job.query.stop()
-    assert_rows(job.table.read().select("vazao_lps", "message_count"), [(1.0, 2)])
+    assert_rows(job.read().select("vazao_lps", "message_count"), [(1.0, 2)])
 
 
 def test_the_daily_load_reads_what_the_topic_landed(spark, feed, silver):
