@@ -4,11 +4,12 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from hydrolake.plans import daily, views
+from hydrolake.plans import daily, unit_repair, views
 from hydrolake.plans import gold as gold_jobs
 from hydrolake.risk import training
 from hydrolake.risk.model import RiskModel
 from hydrolake.risk.unit_models import retrain_unit_models
+from hydrolake.schema import OPERATING_UNITS
 from hydrolake.sources.tables import gold_table, read_silver, silver_table
 from hydrolake.sources.zones import Lakehouse
 
@@ -37,6 +38,15 @@ def refresh_gold(
     gold_jobs.refresh_gold(read_silver(spark, silver), table, loaded_since, run_time)
 
 
+def repair_units(
+    spark: SparkSession, silver: str, gold: str, operating_units: str, run_time: datetime
+) -> None:
+    """Correct misspelt units and wrong places in Silver from the list, and keep Gold in step."""
+    tables = silver_table(spark, silver).required(), gold_table(spark, gold).required()
+    listed = spark.read.schema(OPERATING_UNITS).parquet(operating_units)
+    unit_repair.repair_units(*tables, listed, run_time)
+
+
 def train_model(
     spark: SparkSession, silver: str, model: str, start_from: str | None = None
 ) -> None:

@@ -20,6 +20,7 @@ COMMANDS: dict[str, Callable] = {
     "merge-corrections": silver_repair.merge_corrections,
     "backfill-silver": silver_repair.backfill_date,
     "dedup-silver": silver_repair.deduplicate_silver,
+    "repair-units": batch.repair_units,
     "compact-silver": compaction.compact_silver,
     "rebuild-gold": gold.rebuild_gold,
     "backfill-gold": gold.backfill_gold_date,

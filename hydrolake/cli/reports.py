@@ -11,10 +11,11 @@ from hydrolake.quality import bronze as bronze_audits
 from hydrolake.quality import layers, schema_drift
 from hydrolake.quality import queries as audit_queries
 from hydrolake.quality import silver as silver_audits
-from hydrolake.reports import alerts, estimates, meters, ranges, units
+from hydrolake.reports import alerts, estimates, meters, ranges, series, units
 from hydrolake.reports import queries as report_queries
 from hydrolake.risk import features, monitoring, scoring
 from hydrolake.risk import queries as risk_queries
+from hydrolake.risk.early_warning import early_warning
 from hydrolake.risk.model import RiskModel
 from hydrolake.risk.unit_models import load_unit_models, score_by_unit
 from hydrolake.schema import OPERATING_UNITS, TOPIC_MESSAGES
@@ -62,6 +63,7 @@ REPORTS = {
     "pressure-drops": (meters.pressure_drops, "silver"),
     "pressure-baseline": (meters.pressure_baseline, "silver"),
     "daily-volume": (meters.daily_volume, "silver"),
+    "regular-series": (series.regular_series, "silver"),
     "active-meters": (estimates.active_meters, "silver"),
     "busiest-meters": (estimates.busiest_meters, "silver"),
     "reading-percentiles": (estimates.reading_percentiles, "silver"),
@@ -74,6 +76,7 @@ REPORTS = {
     "centroid-distances": (monitoring.centroid_distances, "silver", "model"),
     "daily-risk": (monitoring.daily_summary, "silver", "model"),
     "status-agreement": (monitoring.status_agreement, "silver", "model"),
+    "early-warning": (early_warning, "silver", "model"),
     "top-risks": (monitoring.top_readings, "silver", "model"),
     "cluster-evaluation": (monitoring.cluster_evaluation, "silver", "model"),
     "risk-thresholds": (monitoring.distance_percentiles, "silver", "model"),

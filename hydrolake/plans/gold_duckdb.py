@@ -1,12 +1,16 @@
 """Gold and the views, in DuckDB SQL."""
 
 from hydrolake.plans.silver_duckdb import BACKFILLED_SILVER, LOADED_SILVER, MERGED_SILVER
+from hydrolake.schema import EVENT_COLUMNS
 from hydrolake.sources.snapshot_duckdb import (
     ALERTS,
+    BRONZE_EVENTS,
     EVENT_DATE,
     IS_ALERT,
     SILVER,
+    TOPIC_EVENTS,
     each,
+    latest_versions,
     rounded_mean,
     six_places,
     two_places,
@@ -84,3 +88,19 @@ CLOSING_CHECK = f"""
 SELECT cidade, unidade_operacional, total_leituras, avg_vazao_lps, pct_anomalias
 FROM ({kpi_view(f"({LOADED_SILVER})")})
 """
+
+
+def _unit_totals(*sources: str) -> str:
+    events = " UNION ALL ".join(f"SELECT {each('@', EVENT_COLUMNS)} FROM {s}" for s in sources)
+    return f"""
+    SELECT {len(sources)} AS stage, unidade_operacional, count(*) AS detail_rows,
+        max(timestamp_evento) AS last_event, count(event_id) AS total_leituras,
+        {ALERTS} AS alert_count, count(DISTINCT (estado, cidade, {EVENT_DATE})) AS kpi_rows
+    FROM {latest_versions(without_empty_state(f"({events})"))}
+    GROUP BY unidade_operacional
+    """
+
+
+UNIT_TOTALS_BY_STAGE = "UNION ALL".join(
+    _unit_totals(*(SILVER, BRONZE_EVENTS, TOPIC_EVENTS)[:stage]) for stage in (1, 2, 3)
+)

@@ -14,12 +14,15 @@ from hydrolake.operators.events import with_raw_fields
 from hydrolake.plans import (
     compaction,
     daily,
+    dashboards,
     gold,
     silver_access,
     silver_load,
     silver_repair,
+    unit_repair,
     views,
 )
+from hydrolake.risk.model import RiskModel
 from hydrolake.risk.training import retrain_model
 from hydrolake.schema import SILVER
 from hydrolake.sources.bronze import quarantine_folder
@@ -98,6 +101,19 @@ def silver_dedup_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     return silver.read()
 
 
+def silver_unit_repair(
+    spark: SparkSession, folder: str, run_time: datetime = REHEARSAL_TIME
+) -> DataFrame:
+    """Silver's rows after their places were repaired from the list of units, with each outcome."""
+    snapshot = Snapshot(spark, folder)
+    silver, units = snapshot.restore_silver(), snapshot.read("operating_units")
+    # The stored table has no column for the outcome, so that is recorded ahead of the repair.
+    checked = unit_repair.with_listed_places(silver.read(), units)
+    outcomes = stored(checked.drop("former_place"), "answer")
+    unit_repair.repair_units(silver, _earlier_gold(spark, snapshot, run_time), units, run_time)
+    return outcomes
+
+
 def silver_compaction(
     spark: SparkSession, folder: str, run_date: date = REHEARSAL_DATE
 ) -> DataFrame:
@@ -203,6 +219,18 @@ def leak_risk_view(spark: SparkSession, folder: str) -> DataFrame:
     return views.publish_risk_view(spark, snapshot.lakehouse.model)
 
 
+def risk_view_follows_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk view, published once, under the deployed model (1) and after a retraining (2)."""
+    snapshot = Snapshot(spark, folder)
+    model = snapshot.lakehouse.model
+    _register_silver_in_place(spark, snapshot)
+    RiskModel.load(spark, snapshot.path("risk_model")).save(spark, model)
+    views.publish_risk_view(spark, model)
+    deployed = dashboards.recorded(1, dashboards.profile_totals(spark, model))
+    retrain_model(spark.table(SILVER_TABLE), model)
+    return deployed.union(dashboards.recorded(2, dashboards.profile_totals(spark, model)))
+
+
 def daily_run(spark: SparkSession, folder: str, run_date: date = REHEARSAL_DATE) -> DataFrame:
     """The closing check after the whole daily chain ran from Bronze files into empty targets."""
     snapshot = Snapshot(spark, folder)

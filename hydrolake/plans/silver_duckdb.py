@@ -14,6 +14,7 @@ from hydrolake.sources.snapshot_duckdb import (
 )
 
 _EVENT = each("@", EVENT_COLUMNS)
+_PLACE = ("unidade_operacional", "cidade", "estado")
 _DATE_PARTS = """
     year(timestamp_evento)::INTEGER AS ano,
     strftime(timestamp_evento, '%m') AS mes,
@@ -83,3 +84,22 @@ GROUP BY ALL
 """
 
 STATE_MONTH_ROWS = f"SELECT * FROM {SILVER} WHERE estado = 'VA' AND ano = 2026 AND mes = '01'"
+
+REPAIRED_SILVER = f"""
+WITH matched AS (
+    SELECT *, (
+        SELECT unit FROM {without_empty_state("operating_units")} unit
+        WHERE lower(trim(unit.unidade_operacional, ' ')) = lower(trim(old.unidade_operacional, ' '))
+        ORDER BY unit.unidade_operacional <> old.unidade_operacional, unit.unidade_operacional
+        LIMIT 1
+    ) AS listed
+    FROM {_STORED} old
+)
+SELECT * EXCLUDE (listed) REPLACE ({each("if(listed IS NULL, @, listed.@) AS @", _PLACE)}),
+    CASE
+        WHEN listed IS NULL THEN 'unlisted'
+        WHEN {each("listed.@ IS DISTINCT FROM matched.@", _PLACE, " OR ")} THEN 'repaired'
+        ELSE 'unchanged'
+    END AS outcome
+FROM matched
+"""

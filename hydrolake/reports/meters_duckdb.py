@@ -4,6 +4,7 @@ from hydrolake.sources.snapshot_duckdb import (
     IS_ALERT,
     SILVER,
     TIMED_SILVER,
+    each,
     finite,
     reading_rows,
     seconds,
@@ -187,3 +188,29 @@ WHERE estado IS NOT NULL AND hidrometro_id IS NOT NULL
 GROUP BY 1, 2
 QUALIFY 100 * estimated_rows >= state_rows
 """
+
+REGULAR_SERIES = f"""
+WITH points AS (
+    SELECT hidrometro_id, reading_name, timestamp_evento AS point_at, max(reading_value) AS value
+    FROM {reading_rows(_METERED)}
+    WHERE reading_value IS NOT NULL
+    GROUP BY ALL
+),
+lines AS (
+    SELECT *, lead(point_at) OVER series AS next_at, lead(value) OVER series AS next_value
+    FROM points
+    WINDOW series AS (PARTITION BY hidrometro_id, reading_name ORDER BY point_at)
+),
+slots AS (
+    SELECT hidrometro_id, reading_name,
+        time_bucket(INTERVAL 15 MINUTE, point_at) + to_minutes(later) AS slot_at,
+        {seconds("point_at", "slot_at")} / {seconds("point_at", "next_at")} AS progress,
+        if(slot_at = point_at, value, value + (next_value - value) * progress) AS slot_value
+    FROM (SELECT *, unnest([0, 15, 30, 45, 60]) AS later FROM lines)
+    WHERE slot_at = point_at
+        OR (slot_at > point_at AND slot_at < next_at AND next_at <= point_at + INTERVAL 1 HOUR)
+)
+SELECT hidrometro_id, slot_at, {each("max(slot_value) FILTER (reading_name = '@') AS @")}
+FROM slots
+GROUP BY 1, 2
+"""

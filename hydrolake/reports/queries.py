@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrolake.reports import alerts, estimates, meters, ranges, units
+from hydrolake.reports import alerts, estimates, meters, ranges, series, units
 from hydrolake.sources.snapshot import Snapshot
 
 
@@ -98,6 +98,11 @@ def meter_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     return meters.daily_volume(Snapshot(spark, folder).silver())
 
 
+def meter_regular_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each meter's readings on the quarter hour, with gaps of up to an hour filled."""
+    return series.regular_series(Snapshot(spark, folder).silver())
+
+
 def approx_active_meters(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated numbers of reporting and alerting meters per state, day and month."""
     return estimates.active_meters(Snapshot(spark, folder).silver())

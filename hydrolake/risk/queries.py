@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrolake.risk import features, monitoring, training, unit_models
+from hydrolake.risk.early_warning import early_warning
 from hydrolake.risk.model import RiskModel
 from hydrolake.risk.scoring import score_risk
 from hydrolake.schema import CENTER_COLUMNS, UNIT
@@ -83,6 +84,11 @@ def risk_status_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.status_agreement(*_silver_and_deployed_model(spark, folder))
 
 
+def risk_early_warning(spark: SparkSession, folder: str) -> DataFrame:
+    """Per risk class, how often a normal reading is followed by an alert within a day."""
+    return early_warning(*_silver_and_deployed_model(spark, folder))
+
+
 def top_risk_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most anomalous readings of each unit."""
     return monitoring.top_readings(*_silver_and_deployed_model(spark, folder))

@@ -92,3 +92,24 @@ SELECT centroid_id, count(distance) AS row_count, {ALERTS} AS alert_count,
 FROM (SELECT centroid_id FROM risk_model) LEFT JOIN {_SCORED} USING (centroid_id)
 GROUP BY 1
 """
+
+EARLY_WARNING = f"""
+WITH followed AS (
+    SELECT classificacao_risco, status_sistema, count(*) OVER next_day AS followers,
+        min(epoch_us(timestamp_evento)) FILTER (status_sistema <> 'NORMAL') OVER next_day
+            - epoch_us(timestamp_evento) AS lead_micros
+    FROM {_SCORED}
+    WHERE hidrometro_id IS NOT NULL AND timestamp_evento IS NOT NULL AND status_sistema IS NOT NULL
+    WINDOW next_day AS (
+        PARTITION BY hidrometro_id ORDER BY epoch_us(timestamp_evento)
+        RANGE BETWEEN 1 FOLLOWING AND 86400000000 FOLLOWING
+    )
+)
+SELECT classificacao_risco, count(*) AS case_count, count(lead_micros) AS hit_count,
+    hit_count / case_count AS hit_rate,
+    hit_rate / nullif(sum(hit_count) OVER () / sum(case_count) OVER (), 0) AS lift,
+    avg(lead_micros) / 1e6 AS avg_lead_seconds
+FROM followed
+WHERE status_sistema = 'NORMAL' AND followers > 0
+GROUP BY 1
+"""

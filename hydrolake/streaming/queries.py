@@ -5,12 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrolake.operators.events import latest_versions, without_empty_state
+from hydrolake.plans.dashboards import recorded, unit_totals
+from hydrolake.plans.gold import rebuild_gold
+from hydrolake.plans.silver_repair import merge_corrections
+from hydrolake.plans.views import publish_views
 from hydrolake.risk.model import RiskModel
 from hydrolake.schema import DATE, TEXT, layout
 from hydrolake.session import task_count
 from hydrolake.sources.bronze import events_folder, quarantine_folder, stream_lines
 from hydrolake.sources.frames import empty_frame
-from hydrolake.sources.snapshot import REHEARSAL_DATE, Snapshot
+from hydrolake.sources.snapshot import REHEARSAL_DATE, REHEARSAL_TIME, Snapshot
+from hydrolake.sources.tables import gold_table, silver_table
 from hydrolake.streaming import bursts, closing, layers, monitors, risk, topic
 from hydrolake.streaming.deliveries import BATCH_PARTITIONS
 from hydrolake.streaming.runner import StreamSettings
@@ -84,6 +90,31 @@ def stream_topic_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     return job.result().drop("data_processamento_gold")
 
 
+def dashboards_stay_current(spark: SparkSession, folder: str) -> DataFrame:
+    """What the views, published once, show of Silver (1), then Bronze (2), then the topic (3)."""
+    replay = Replay(spark, folder)
+    silver = silver_table(spark, replay.lakehouse.silver)
+    gold = gold_table(spark, replay.lakehouse.gold)
+    silver.append(latest_versions(without_empty_state(replay.silver())))
+    rebuild_gold(spark, silver.path, gold.path, REHEARSAL_TIME)
+    silver.register()
+    gold.register()
+    publish_views(spark)
+    published = recorded(1, unit_totals(spark))
+
+    with replay.restored_bronze() as bronze:
+        merge_corrections(
+            spark, bronze, silver.path, REHEARSAL_DATE, gold=gold.path, break_ties=True
+        )
+    merged = recorded(2, unit_totals(spark))
+
+    rejects = replay.scratch.child("rejected_messages")
+    layers.keep_gold_current(
+        replay.live_topic(), silver.path, gold.path, rejects, replay.settings
+    ).wait()
+    return published.union(merged).union(recorded(3, unit_totals(spark)))
+
+
 def stream_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The live daily figures per unit."""
     replay = Replay(spark, folder)

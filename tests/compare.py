@@ -8,16 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hydrolake.sources.snapshot import TABLES
-
 
 def run_duckdb(sql: str, snapshot: str) -> pa.Table:
     """The result of a statement over the tables of a snapshot folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(snapshot, f"{table}.parquet")
+        for path in Path(snapshot).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 

@@ -8,9 +8,11 @@ from hydrolake.functions.clock import DAY
 from hydrolake.plans import queries, views
 from hydrolake.plans.daily import closing_check, run_daily, run_stages
 from hydrolake.risk.model import RiskModel
+from hydrolake.risk.queries import risk_model_train
 from hydrolake.risk.scoring import score_risk
+from hydrolake.risk.scoring_duckdb import RISK_SCORES
 from tests.builders import RUN_DATE, at, event_json, land
-from tests.compare import assert_rows, assert_same, rows_of
+from tests.compare import assert_rows, assert_same, rows_of, run_duckdb
 from tests.faults import Stopped, stopping_at
 
 
@@ -76,3 +78,17 @@ def test_an_answer_does_not_change_when_later_queries_reuse_the_names(spark, odd
     answers = (query(spark, odd_snapshot) for query in through_catalog)
     for answer, at_once in [(answer, rows_of(answer.select("*"))) for answer in answers]:
         assert_rows(answer, at_once)
+
+
+def test_the_risk_view_scores_with_the_model_stored_at_that_moment(spark, snapshot):
+    stages = queries.risk_view_follows_model(spark, snapshot)
+    deployed = f"""
+        SELECT cluster_perfil_operacao AS centroid_id, sum(count(*)) OVER ()::BIGINT AS stage_rows,
+            count(*) FILTER (classificacao_risco = 'RISCO_CRITICO_ANOMALIA') AS critical_count,
+            count(*) FILTER (classificacao_risco = 'RISCO_MODERADO') AS moderate_count
+        FROM ({RISK_SCORES}) GROUP BY 1"""
+    expected = run_duckdb(deployed, snapshot)
+    assert_same(stages.where("stage = 1 AND row_count > 0")[expected.column_names], expected)
+    compared = ["center_vazao_lps", "center_ph_agua", "row_count"]
+    assert_same(stages.where("stage = 2")[compared], risk_model_train(spark, snapshot)[compared])
+    assert stages.count() == 6
