@@ -10,9 +10,6 @@ from hydrolake.operators.joins import Lookup
 from hydrolake.operators.running import with_running
 from hydrolake.sources.storage import materialized, stored
 
-# A leaf's shuffled documents are summed in 2^12 slices, so no task orders a whole leaf.
-_SLICE_SHIFT = 52
-
 
 @dataclass(frozen=True)
 class Level:
@@ -157,7 +154,8 @@ def _plan(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         .groupBy("path", "last_epoch", "wanted", _shuffle_key("last_epoch").alias("last_key"))
         .agg(F.sum("tokens").alias("tokens"), F.count("*").alias("copies"))
     )
-    order_slice = F.shiftright("last_key", _SLICE_SHIFT)
+    # With about the square root of the rows as slices, neither a slice nor their list is long.
+    order_slice = F.shiftright("last_key", 63 - sizes.count().bit_length() // 2)
     summed = with_running(draws, ["path"], "last_key", order_slice, {"tokens": F.sum})
     last = summed.withColumn("missing", F.col("wanted") - F.zeroifnull("tokens_before"))
     return last.where("missing BETWEEN 1 AND tokens").selectExpr(
