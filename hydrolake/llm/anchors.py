@@ -51,7 +51,7 @@ _MULTIPLIER = np.uint64(0xC2B2AE3D27D4EB4F)
 
 @dataclass(frozen=True)
 class Routing:
-    """The three steps from texts to passages. All tasks of a round use the same settings.
+    """The three steps from texts to passages. All tasks of a sweep use the same settings.
 
     `home_capacity` is the number of occurrences of one anchor that a home takes, and
     `scan_capacity` the number of documents for which one scan sends an anchor to one bucket.
@@ -122,7 +122,7 @@ class Routing:
         )
 
     def _anchors(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The hash and record of each run of windows with one anchor. Texts hold a window or more."""
+        """Hash and record of each run of windows with one anchor. No text may lack a window."""
         data, offsets = flat_bytes(chunk["text"])
         hashes = _substring_hashes(data, self.anchor_length, self.seed)
         least = _sliding_minima(hashes | 1, self.window - self.anchor_length + 1)
@@ -154,7 +154,7 @@ class Routing:
                 hashes[members[1:]] = scrambled(hashes[members[:1]] + doc_ids[:1].view(np.uint64))
 
     def _teams(self, anchors: np.ndarray, group_starts: np.ndarray) -> np.ndarray:
-        """Number the homes of each anchor. The first takes two documents, so every round gains."""
+        """Number the homes of each anchor. The first takes two documents, so every sweep gains."""
         visits = run_offsets(anchors["hash"], anchors["doc_id"])
         visit_of = owners_of(visits)
         load = offsets_of(1 + anchors["windows"] // _WINDOWS_PER_OCCURRENCE)

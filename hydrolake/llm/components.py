@@ -1,4 +1,4 @@
-"""Connected components by rounds of joins (the algorithm A of Liu and Tarjan, 2019)."""
+"""Connected components by repeated joins (the algorithm A of Liu and Tarjan, 2019)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` of the links (two columns) with its `root`, the smallest node it can reach.
 
     Roots themselves are left out. The number of links never grows, even a long chain takes few
-    rounds, and every round is a table in the shared folder, so a lost executor costs at most one.
+    steps, and every step is a table in the shared folder, so a lost executor costs at most one.
     """
     spark = links.sparkSession
     folder = ScratchFolder(spark, "components")

@@ -158,7 +158,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _in_vocabulary(pairs: DataFrame, vocabulary: pa.Table, pair_totals: np.ndarray) -> pa.Table:
-    """The frequent pairs once other tokens are the shared one; a null token is a context's total."""
+    """The frequent pairs over the vocabulary. A null token marks the total of a context."""
     known = F.broadcast(pairs.sparkSession.createDataFrame(vocabulary).toDF("known"))
     for side in ("context", "token"):
         pairs = pairs.join(known, F.col(side) == F.col("known"), "left")

@@ -68,7 +68,7 @@ def mix(documents: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
         F.greatest(tokens.cast("long"), F.lit(0)).alias("tokens"),
     ).withColumn("identity", F.xxhash64(F.lit(recipe.seed), "row.doc_id", "tokens"))
     with materialized(described.drop("row")) as sizes:
-        plan = stored(_plan(sizes.where("tokens > 0"), recipe), "mixture-plan")
+        plan = _stored_plan(sizes.where("tokens > 0"), recipe)
 
     drawn = Lookup.of(plan, "path").join(described, "inner")
     drawn = drawn.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("last_epoch"))))
@@ -139,18 +139,24 @@ def _shuffle_key(epoch: str) -> Column:
     return F.xxhash64("identity", epoch)
 
 
-def _plan(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+def _stored_plan(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Where each leaf stops: its `last_epoch`, the `last_key` in it, and that row's `last_take`."""
-    leaves = stored(sizes.groupBy("path").agg(F.sum("tokens").alias("tokens")), "mixture-leaves")
-    budgets = leaf_budgets(leaves, recipe).where("budget > 0").join(leaves, "path")
-    last_epochs = budgets.selectExpr(
-        "path",
-        "CAST((budget - 1) div tokens AS INT) AS last_epoch",
-        "(budget - 1) % tokens + 1 AS wanted",
-    )
-    lookup = Lookup.of(stored(last_epochs, "mixture-epochs"), "path")
+    with materialized(sizes.groupBy("path").agg(F.sum("tokens").alias("tokens"))) as leaves:
+        budgets = leaf_budgets(leaves, recipe).where("budget > 0").join(leaves, "path")
+        in_epochs = budgets.selectExpr(
+            "path",
+            "CAST((budget - 1) div tokens AS INT) AS last_epoch",
+            "(budget - 1) % tokens + 1 AS wanted",
+        )
+        with materialized(in_epochs) as last_epochs:
+            return stored(_last_draws(sizes, last_epochs), "mixture-plan")
+
+
+def _last_draws(sizes: DataFrame, last_epochs: DataFrame) -> DataFrame:
+    """In each leaf's last epoch, the draw with which its tokens reach those that are `wanted`."""
     draws = (
-        lookup.join(sizes, "inner")
+        Lookup.of(last_epochs, "path")
+        .join(sizes, "inner")
         .groupBy("path", "last_epoch", "wanted", _shuffle_key("last_epoch").alias("last_key"))
         .agg(F.sum("tokens").alias("tokens"), F.count("*").alias("copies"))
     )

@@ -56,7 +56,7 @@ class Ring:
         return sum(sum(self.halves(start + step)) for step in range(length))
 
     def key_masks(self, start: int, length: int) -> Iterator[int]:
-        """Masks such that fingerprints whose chain keeps its budgets are equal under one of them."""
+        """Fingerprints whose chain keeps its budgets are equal under one of these masks."""
         halves = [(step, half) for step in range(length) for half in self.halves(start + step)]
         for ignored in combinations(halves, self.budget(length)):
             if all(spent <= self.budget(step + 1) for spent, (step, _) in enumerate(ignored, 1)):

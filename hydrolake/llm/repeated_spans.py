@@ -6,6 +6,7 @@ is a repeat: hashes only choose where passages meet, so a collision cannot remov
 """
 
 import math
+from contextlib import ExitStack
 from functools import reduce
 from itertools import count
 
@@ -31,6 +32,8 @@ from hydrolake.operators.joins import broadcast_if_small
 from hydrolake.sources.storage import materialized, stored
 
 MAX_MIN_LENGTH = 4096
+# Longer anchors repeat less often by chance, but there are more of them to shuffle.
+_ANCHOR_SHARE = 0.6
 _ANCHORS_PER_BUCKET = 2**20
 _MIN_SCAN_CAPACITY = 8
 _SHARD_BYTES = 2**14
@@ -47,7 +50,7 @@ def remove_repeats(
     Texts are UTF-8 bytes, a repeat has at least `min_length` of them, and all are judged on the
     input. Each row gives `doc_id`, `n_bytes`, the maximal `removed` spans and the `kept` bytes,
     which may end within a character. `home_capacity` is the number of occurrences of one string
-    that a task compares at once; more take further rounds and give the same result.
+    that a task compares at once; more take further sweeps and give the same result.
 
     A null text is empty. Rows with the same id remove nothing from each other, and rows with a
     null id neither lose nor remove anything. Other columns are ignored. The input is read several
@@ -58,22 +61,7 @@ def remove_repeats(
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text"))
     texts = texts.withColumn("version", F.crc32("text"))
 
-    pieces = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_length))
-    pieces = pieces.withColumn("start", F.lit(0).cast("long"))
-    repeats = []
-    for number in count():
-        # Only frequent strings reach a later round. Whole windows as anchors tell those apart.
-        anchor_length = min_length if number else math.ceil(0.6 * min_length)
-        routing = _plan_round(pieces, min_length, anchor_length, home_capacity, number)
-        findings = _run_round(pieces, routing)
-        repeats.append(findings.where(F.col("text").isNull()))
-        pieces = findings.where(F.col("text").isNotNull())
-        if pieces.isEmpty():
-            break
-
-    found = span(F.col("start").cast("int"), F.col("end").cast("int"))
-    by_text = reduce(DataFrame.union, repeats).groupBy("doc_id", "version")
-    removals = stored(by_text.agg(merged(F.collect_set(found)).alias("removed")), "removals")
+    removals = _find_removals(texts, min_length, home_capacity)
     joined = texts.join(broadcast_if_small(removals), ["doc_id", "version"], "left")
     return joined.withColumn("removed", F.coalesce("removed", F.array())).select(
         "doc_id",
@@ -90,7 +78,27 @@ def _without(text: Column, removed: Column) -> Column:
     return F.array_join(F.transform(gaps(removed, F.length(text)), piece), "").cast("binary")
 
 
-def _plan_round(
+def _find_removals(texts: DataFrame, window: int, home_capacity: int) -> DataFrame:
+    """A stored table of the `removed` spans of each `doc_id` and `version` that loses any."""
+    pieces = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= window))
+    pieces = pieces.withColumn("start", F.lit(0).cast("long"))
+    repeats = []
+    with ExitStack() as tables:
+        for sweep in count():
+            # Only frequent strings reach a later sweep. Whole windows as anchors tell those apart.
+            anchor_length = window if sweep else math.ceil(_ANCHOR_SHARE * window)
+            routing = _plan_sweep(pieces, window, anchor_length, home_capacity, sweep)
+            findings = _sweep(pieces, routing, tables)
+            repeats.append(findings.where(F.col("text").isNull()))
+            pieces = findings.where(F.col("text").isNotNull())
+            if pieces.isEmpty():
+                break
+        found = span(F.col("start").cast("int"), F.col("end").cast("int"))
+        by_text = reduce(DataFrame.union, repeats).groupBy("doc_id", "version")
+        return stored(by_text.agg(merged(F.collect_set(found)).alias("removed")), "removals")
+
+
+def _plan_sweep(
     pieces: DataFrame, window: int, anchor_length: int, home_capacity: int, seed: int
 ) -> anchors.Routing:
     (total_bytes,) = pieces.agg(F.zeroifnull(F.sum(F.length("text")))).first()
@@ -102,8 +110,8 @@ def _plan_round(
     return anchors.Routing(window, anchor_length, buckets, home_capacity, scan_capacity, seed)
 
 
-def _run_round(pieces: DataFrame, routing: anchors.Routing) -> DataFrame:
-    """A stored table of spans: repeats without a `text`, and undecided ones with theirs."""
+def _sweep(pieces: DataFrame, routing: anchors.Routing, tables: ExitStack) -> DataFrame:
+    """A table of spans: repeats without a `text`, and undecided ones with theirs."""
     piece = ((F.col("version") + F.col("start")) % 2**32).alias("piece")
     pieces = pieces.select("doc_id", "version", "start", "text", piece)
     found_anchors = pieces.mapInArrow(routing.find_anchors, anchors.ANCHOR_ROWS)
@@ -124,7 +132,7 @@ def _run_round(pieces: DataFrame, routing: anchors.Routing) -> DataFrame:
         passages = marked.applyInArrow(cut_passages, anchors.PASSAGE_ROWS)
         bucket = F.pmod(F.shiftright("home", 1), F.lit(routing.buckets))
         by_bucket = passages.withColumn("bucket", bucket).groupBy("bucket")
-        return stored(by_bucket.applyInArrow(judge, _FINDINGS), "repeats")
+        return tables.enter_context(materialized(by_bucket.applyInArrow(judge, _FINDINGS)))
 
 
 def _judge_homes(passages: pa.Table, window: int) -> pa.Table:

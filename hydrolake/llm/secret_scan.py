@@ -9,6 +9,7 @@ import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,7 +119,7 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     """
     window = characters.window
     terms = [round(count * math.log2(max(count, 1)) / _UNIT) for count in range(window + 2)]
-    gains = F.array(*(F.lit(after - before).cast("long") for before, after in zip(terms, terms[1:])))
+    gains = F.array(*(F.lit(after - before).cast("long") for before, after in pairwise(terms)))
 
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
@@ -176,8 +177,8 @@ def _matches(
     """The leftmost non-overlapping matches that are secrets, as `start`, `rank` and `end`."""
 
     def hit(match: Column, end: Column) -> Column:
-        start = (end - F.length(match)).alias("start")
-        return F.when(is_secret(match), F.struct(start, F.lit(rank).alias("rank"), end.alias("end")))
+        fields = (end - F.length(match)).alias("start"), F.lit(rank).alias("rank"), end.alias("end")
+        return F.when(is_secret(match), F.struct(*fields))
 
     def located(matches: Column) -> Column:
         # A match ends where the lengths of all matches and gaps up to it add up to.

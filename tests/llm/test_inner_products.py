@@ -1,8 +1,5 @@
 """The pruned search against scoring every pair."""
 
-from pathlib import Path
-
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,7 +7,7 @@ import pytest
 from hydrolake.llm import inner_products, queries
 from hydrolake.llm.inner_products import quantized, top_inner_products
 from hydrolake.llm.inner_products_duckdb import HIGHEST_INNER_PRODUCTS
-from tests.compare import assert_rows, assert_same
+from tests.compare import assert_rows, assert_same, run_duckdb
 from tests.llm.texts import frame
 
 VECTORS = "vec_id long, vector array<long>"
@@ -30,10 +27,7 @@ def uneven_vectors(count):
 
 
 def test_the_sample_embeddings(spark, sample_snapshot):
-    with duckdb.connect() as connection:
-        path = str(Path(sample_snapshot, "embeddings.parquet"))
-        connection.read_parquet(path).create_view("embeddings")
-        expected = pa.table(connection.sql(HIGHEST_INNER_PRODUCTS))
+    expected = run_duckdb(HIGHEST_INNER_PRODUCTS, sample_snapshot)
     assert_same(queries.highest_inner_products(spark, sample_snapshot), expected)
 
 

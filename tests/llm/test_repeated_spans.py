@@ -32,7 +32,9 @@ def plain_removal(rows, length):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text("ab\0", min_size=1, max_size=70), min_size=1, max_size=4), st.integers(1, 60))
+@given(
+    st.lists(st.text("ab\0", min_size=1, max_size=70), min_size=1, max_size=4), st.integers(1, 60)
+)
 def test_merging_orders_suffixes_and_finds_their_common_prefixes(texts, depth):
     shards = [bwt.transform(np.frombuffer(text.encode(), np.uint8), depth) for text in texts]
     merged = bwt.merge(shards, depth)
@@ -63,7 +65,7 @@ def test_the_edges_of_the_rule(spark):
 
 
 @pytest.mark.parametrize(("length", "home_capacity"), [(5, 4096), (12, 6), (50, 3)])
-def test_frequent_strings_take_further_rounds(spark, length, home_capacity):
+def test_frequent_strings_take_further_sweeps(spark, length, home_capacity):
     draw = random.Random(length)
     parts = [prose(i, draw.randint(1, 14)) for i in range(12)] + ["ab" * 40, "a" * 300, "x", "é"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 7))) for _ in range(200)]

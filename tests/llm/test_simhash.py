@@ -84,7 +84,8 @@ def test_long_paths_are_connected(spark):
 
 def test_one_of_each_group_stays(spark):
     original = prose(1, 3000)
-    texts = [original + " ka", prose(2, 50), original.replace("tor", "TOR"), original, "a b", "A\nb"]
+    texts = [original + " ka", prose(2, 50), original.replace("tor", "TOR"), original]
+    texts += ["a b", "A\nb"]
     kept = drop_near_duplicates(documents_of(spark, texts))
     assert_rows(kept, [(doc_id, texts[doc_id]) for doc_id in (0, 1, 4)])
 
