@@ -3,6 +3,8 @@
 Each stage takes all that the one before kept. All but the last return the columns of `documents`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from hydrolake.llm.language_id import keep_languages, train_language_model
 from hydrolake.llm.mixing import mix, word_count
 from hydrolake.llm.secret_scan import redact_secrets
 from hydrolake.llm.simhash import drop_near_duplicates
+from hydrolake.session import session_builder
 from hydrolake.sources.storage import ScratchFolder
 
 
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = folder
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--corpus", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the training mixture")
+    options = parser.parse_args()
+    spark = session_builder("corpus pipeline").getOrCreate()
+    run(spark, options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
