@@ -27,7 +27,7 @@ def unit_totals(spark: SparkSession) -> DataFrame:
 
 
 def profile_totals(spark: SparkSession, model: str) -> DataFrame:
-    """Each centre of the model in a folder, with the rows and classes that the risk view gives it."""
+    """Each centre of the model in a folder, with its rows and classes in the risk view."""
     risk_class = F.col("classificacao_risco")
     counts = {
         "row_count": F.count("*"),

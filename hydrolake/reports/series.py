@@ -46,7 +46,8 @@ def regular_series(
             in_order.rowsBetween(Window.unboundedPreceding, -1)
         )
         around[f"after_{name}"] = F.coalesce(f"first_{name}", later)
-    slots = steps.withColumns(around).withColumn("slot", F.explode(F.sequence("first_slot", "step")))
+    answered = F.explode(F.sequence("first_slot", "step"))
+    slots = steps.withColumns(around).withColumn("slot", answered)
 
     slot = F.col("slot") * micros(step)
     values = (_value_at(slot, name, max_gap).alias(name) for name in READINGS)
@@ -57,5 +58,6 @@ def regular_series(
 def _value_at(slot: Column, reading: str, max_gap: timedelta) -> Column:
     before, after = F.col(f"before_{reading}"), F.col(f"after_{reading}")
     start, end = before["order"], -after["order"]
-    on_line = before["value"] + (after["value"] - before["value"]) * ((slot - start) / (end - start))
+    progress = (slot - start) / (end - start)
+    on_line = before["value"] + (after["value"] - before["value"]) * progress
     return F.when(end == slot, after["value"]).when(end - start <= micros(max_gap), on_line)

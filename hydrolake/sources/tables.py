@@ -213,7 +213,9 @@ class ParquetTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rebalanced(rows, self.partition_by)
-        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows
 
     def _staged(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).selectExpr(*self.schema.names)

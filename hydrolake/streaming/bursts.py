@@ -96,7 +96,8 @@ def _within_reach(bursts: DataFrame, new_cells: DataFrame, gap: timedelta) -> Da
 
     reached = F.sequence(day_of("first_at", -gap), day_of("last_at", gap))
     days = new_cells.select(UNIT, F.explode(reached).alias("day")).distinct().toDF("unit", "day")
-    overlaps = F.col("day").between(period_number("started_at", DAY), period_number("ended_at", DAY))
+    first_day, last_day = period_number("started_at", DAY), period_number("ended_at", DAY)
+    overlaps = F.col("day").between(first_day, last_day)
     return bursts.join(days, (F.col(UNIT) == F.col("unit")) & overlaps, "semi")
 
 

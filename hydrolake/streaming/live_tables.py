@@ -1,4 +1,4 @@
-"""Tables that take in one micro-batch at a time, at a cost that does not grow with their history."""
+"""Tables that take in one micro-batch at a time, without rewriting their history."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -53,7 +53,7 @@ class LiveFigures:
             stored = table.read().where(table.in_partitions(partitions)).select(*new.columns)
             is_current = F.col("batch") == batch
             pending = match_join(new, stored.where(is_current).select(*keys), keys, "anti")
-            parts = (f"{merger}(parts.{name}) AS {name}" for name, _, merger in _parts(self.figures))
+            parts = (f"{merge}(parts.{name}) AS {name}" for name, _, merge in _parts(self.figures))
             merged = (
                 pending.unionByName(stored)
                 .groupBy(*keys)

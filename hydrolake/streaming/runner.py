@@ -59,7 +59,9 @@ class RunningJob:
         return self.read()
 
 
-def for_each_batch(rows: DataFrame, handle: BatchHandler, settings: StreamSettings) -> StreamingQuery:
+def for_each_batch(
+    rows: DataFrame, handle: BatchHandler, settings: StreamSettings
+) -> StreamingQuery:
     """Start a query that calls `handle` with every micro-batch."""
     # Streams turn adaptive execution off, but what runs here are ordinary batch queries.
     in_batch = {_ADAPTIVE: rows.sparkSession.conf.get(_ADAPTIVE)}

@@ -139,7 +139,8 @@ def test_anomaly_ranking(run):
 
 def test_hourly_profile(run):
     noon = [flowing(10, pressao_psi=30), flowing(30, at(days=1, hours=1, microseconds=-1), **ALERT)]
-    found = run(reports.unit_hourly_profile, *noon, flowing(math.inf, at(hours=1)), flowing(9, None))
+    others = [flowing(math.inf, at(hours=1)), flowing(9, None)]
+    found = run(reports.unit_hourly_profile, *noon, *others)
     assert_rows(
         found.drop(UNIT),
         [(12, 2, 2, 1, 20.0, 30.0, 35.0, 30.0), (13, 1, 1, 0, None, None, 40.0, 40.0)],
@@ -162,7 +163,8 @@ def test_worklist(run):
     times |= {"Z": [NOON], "old": [at(days=-1)]}
     rows = [silver_row(None, t, **{METER: name}, **ALERT) for name in times for t in times[name]]
     found = run(reports.maintenance_worklist, *rows).select("meter_rank", METER, "flow_alerts")
-    assert_rows(found, [(1, "two", 2), (2, "recent", 1), (3, "Z", 1), (4, "copies", 1), (5, "old", 1)])
+    expected = [(1, "two", 2), (2, "recent", 1), (3, "Z", 1), (4, "copies", 1), (5, "old", 1)]
+    assert_rows(found, expected)
 
 
 def test_status_transitions(run):
@@ -186,7 +188,7 @@ def test_busiest_meters(run):
 
 
 def test_regular_series(run):
-    hour_apart = [flowing(0, at(minutes=5)), flowing(-9, at(minutes=5)), flowing(60, at(minutes=65))]
+    hour_apart = [flowing(flow, at(minutes=m)) for flow, m in [(0, 5), (-9, 5), (60, 65)]]
     too_late = flowing(5, at(minutes=125, microseconds=1))
     rows = [*hour_apart, flowing(None, at(minutes=30), pressao_psi=65), too_late]
     found = run(reports.meter_regular_series, *rows, flowing(7, at(hours=9)))

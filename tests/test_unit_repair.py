@@ -10,7 +10,9 @@ from tests.builders import RUN_TIME, silver_frame, silver_row
 from tests.compare import assert_rows, assert_same
 from tests.faults import stopping_at
 
-NORTE, SHOUTED, SUL = ("ETA-Norte", "Ermo", "VA"), ("ETA-NORTE", "Vau", "OB"), ("ETE-Sul", "Foz", "")
+NORTE = ("ETA-Norte", "Ermo", "VA")
+SHOUTED = ("ETA-NORTE", "Vau", "OB")
+SUL = ("ETE-Sul", "Foz", "")
 # The stored place, the repaired place and the outcome.
 CASES = [
     (NORTE, NORTE, "unchanged"),
