@@ -41,7 +41,7 @@ class MergedSuffixes:
 def transform(shard: np.ndarray, depth: int) -> ShardTransform:
     """Transform a shard of 1 to `MAX_SHARD_BYTES` bytes, ordering by at least `depth` bytes.
 
-    Each round sorts by as many consecutive ranks of the round before as fit into one integer.
+    Each step sorts by as many consecutive ranks of the step before as fit into one integer.
     """
     if not 0 < len(shard) <= MAX_SHARD_BYTES:
         raise ValueError(f"a shard has 1 to {MAX_SHARD_BYTES} bytes")
@@ -66,34 +66,33 @@ def transform(shard: np.ndarray, depth: int) -> ShardTransform:
 def merge(shards: Sequence[ShardTransform], depth: int) -> MergedSuffixes:
     """Merge transforms to `depth` bytes, without their texts and without comparing suffixes.
 
-    The interleave names the shard that each merged row comes from; within a shard, rows keep their
-    order. Dealing the rows out by their preceding byte turns an interleave that is right for
-    prefixes of h bytes into one that is right for h + 1. Rows with equal prefixes form a block.
+    The interleave lists the rows of all shards, each shard's in their own order. Dealing them out
+    by their preceding byte turns an interleave that is right for prefixes of h bytes into one that
+    is right for h + 1. Rows with equal prefixes form a block.
     """
-    sizes = [len(shard.preceding) for shard in shards]
+    offsets = offsets_of([len(shard.preceding) for shard in shards])
     preceding = np.concatenate([shard.preceding for shard in shards])
+    positions = np.concatenate([shard.positions + start for shard, start in zip(shards, offsets)])
+    # The last-to-first mapping of each shard: from a row to that of the suffix one byte longer.
+    longer = np.empty(len(preceding), np.intp)
+    for shard, start, stop in zip(shards, offsets, offsets[1:]):
+        longer[start + _dealt(shard.preceding)] = np.arange(start, stop)
     counts = np.bincount(preceding)
     first_rows = offsets_of(counts[counts > 0])[:-1]
 
-    interleave = np.repeat(np.arange(len(shards), dtype=np.min_scalar_type(len(shards))), sizes)
-    merged = np.empty_like(preceding)
+    interleave = np.arange(len(preceding))
     blocks = np.zeros(len(preceding), np.int32)
     starts_block = np.empty(len(preceding), bool)
     common_prefixes = np.full(len(preceding), depth, np.min_scalar_type(depth))
     for _ in range(depth):
-        merged[_dealt(interleave)] = preceding
-        sources = _dealt(merged)
-        interleave, blocks = interleave.take(sources), blocks.take(sources)
+        sources = _dealt(preceding.take(interleave))
+        interleave, blocks = longer.take(interleave).take(sources), blocks.take(sources)
         np.not_equal(blocks[1:], blocks[:-1], out=starts_block[1:])
         starts_block[first_rows] = True
-        common_prefixes -= starts_block
-        np.cumsum(starts_block, dtype=np.int32, out=blocks)
-
-    positions = np.empty(len(preceding), np.intp)
-    positions[_dealt(interleave)] = np.concatenate(
-        [shard.positions + offset for shard, offset in zip(shards, offsets_of(sizes))]
-    )
-    return MergedSuffixes(positions, common_prefixes)
+        common_prefixes -= starts_block.view(np.uint8)
+        blocks[:] = starts_block
+        np.cumsum(blocks, out=blocks)
+    return MergedSuffixes(positions[interleave], common_prefixes)
 
 
 def _dealt(labels: np.ndarray) -> np.ndarray:
