@@ -34,7 +34,6 @@ from hydrolake.llm.hashing import scrambled
 ANCHOR_ROWS = "bucket long, anchors binary"
 MARK_ROWS = "bucket long, marks binary"
 PASSAGE_ROWS = "home long, doc_id long, version long, start long, text binary"
-SCAN_BYTES = 8 * 2**20
 
 # Anchors and marks are shuffled as packed records, since there is one for every dozen bytes of
 # text. The bytes that rarely change between records lie together, which compresses best.
@@ -53,14 +52,15 @@ _MULTIPLIER = np.uint64(0xC2B2AE3D27D4EB4F)
 class Routing:
     """The three steps from texts to passages. All tasks of a sweep use the same settings.
 
-    `home_capacity` is the number of occurrences of one anchor that a home takes, and
-    `scan_capacity` the number of documents for which one scan sends an anchor to one bucket.
+    `home_capacity` is the number of occurrences of one anchor that a home takes. A scan covers
+    `scan_bytes` of text, and sends an anchor to one bucket for at most `scan_capacity` documents.
     """
 
     window: int
     anchor_length: int
     buckets: int
     home_capacity: int
+    scan_bytes: int
     scan_capacity: int
     seed: int
 
@@ -70,7 +70,7 @@ class Routing:
 
     def find_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From rows of `doc_id`, `piece` and `text` to `ANCHOR_ROWS`."""
-        for scan in text_chunks(batches, SCAN_BYTES):
+        for scan in text_chunks(batches, self.scan_bytes):
             found = [self._anchors(chunk) for chunk in text_chunks([scan], CHUNK_BYTES)]
             hashes = np.concatenate([hashes for hashes, _ in found])
             anchors = np.concatenate([anchors.view(np.uint8) for _, anchors in found]).view(_ANCHOR)

@@ -5,7 +5,6 @@ shard is transformed on its own, and the transforms are merged (`bwt`). The merg
 is a repeat: hashes only choose where passages meet, so a collision cannot remove a byte.
 """
 
-import math
 from contextlib import ExitStack
 from functools import reduce
 from itertools import count
@@ -32,9 +31,11 @@ from hydrolake.operators.joins import broadcast_if_small
 from hydrolake.sources.storage import materialized, stored
 
 MAX_MIN_LENGTH = 4096
-# Longer anchors repeat less often by chance, but there are more of them to shuffle.
-_ANCHOR_SHARE = 0.6
+# By how many bytes an anchor is shorter than a window at most. Shorter anchors are fewer, but they
+# repeat more often by chance.
+_MAX_ANCHOR_PLAY = 40
 _ANCHORS_PER_BUCKET = 2**20
+_MAX_SCAN_BYTES = 8 * 2**20
 _MIN_SCAN_CAPACITY = 8
 _SHARD_BYTES = 2**14
 # Small homes are merged together up to this size, at which a merge still fits the cache.
@@ -86,7 +87,7 @@ def _find_removals(texts: DataFrame, window: int, home_capacity: int) -> DataFra
     with ExitStack() as tables:
         for sweep in count():
             # Only frequent strings reach a later sweep. Whole windows as anchors tell those apart.
-            anchor_length = window if sweep else math.ceil(_ANCHOR_SHARE * window)
+            anchor_length = window if sweep else window - min(2 * window // 5, _MAX_ANCHOR_PLAY)
             routing = _plan_sweep(pieces, window, anchor_length, home_capacity, sweep)
             findings = _sweep(pieces, routing, tables)
             repeats.append(findings.where(F.col("text").isNull()))
@@ -102,12 +103,15 @@ def _plan_sweep(
     pieces: DataFrame, window: int, anchor_length: int, home_capacity: int, seed: int
 ) -> anchors.Routing:
     (total_bytes,) = pieces.agg(F.zeroifnull(F.sum(F.length("text")))).first()
-    expected_anchors = 2 * total_bytes / (window - anchor_length + 2)
-    buckets = group_count(pieces.sparkSession, expected_anchors, _ANCHORS_PER_BUCKET)
+    bytes_per_anchor = (window - anchor_length + 2) / 2
+    buckets = group_count(pieces.sparkSession, total_bytes / bytes_per_anchor, _ANCHORS_PER_BUCKET)
+    scan_bytes = min(int(_ANCHORS_PER_BUCKET * bytes_per_anchor), _MAX_SCAN_BYTES)
     # Whatever all scans together send of one anchor must fit into a bucket.
-    share = _ANCHORS_PER_BUCKET // (total_bytes // anchors.SCAN_BYTES + 1)
+    share = _ANCHORS_PER_BUCKET // (total_bytes // scan_bytes + 1)
     scan_capacity = max(min(share, home_capacity), _MIN_SCAN_CAPACITY)
-    return anchors.Routing(window, anchor_length, buckets, home_capacity, scan_capacity, seed)
+    return anchors.Routing(
+        window, anchor_length, buckets, home_capacity, scan_bytes, scan_capacity, seed
+    )
 
 
 def _sweep(pieces: DataFrame, routing: anchors.Routing, tables: ExitStack) -> DataFrame:
