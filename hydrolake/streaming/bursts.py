@@ -58,8 +58,13 @@ def keep_alert_bursts(
     cells = ParquetTable(spark, cell_log, _CELLS, ("batch",), sort_by=["slot"])
     bursts = ParquetTable(spark, path, _BURSTS, ("start_date",))
 
+    def one_cell_per_burst(old_cells: DataFrame) -> DataFrame:
+        """Bursts never split, so a meter's cells in one can be merged into its first slot."""
+        placed = old_cells.join(_with_slots(bursts.read(), gap), [UNIT, "slot"])
+        return _merged_cells(placed.withColumn("slot", period_number("started_at", gap)))
+
     def absorb(alerts: DataFrame, batch: str) -> None:
-        append_to_log(cells, _as_cells(alerts, gap), batch, reduce=_merged_cells)
+        append_to_log(cells, _merged_cells(_as_cells(alerts, gap)), batch, one_cell_per_burst)
         logged = cells.read()
         new_cells = logged.where(F.col("batch") == batch)
         spans = _changed_spans(_within_reach(bursts.read(), new_cells, gap), new_cells, gap)
@@ -135,16 +140,20 @@ def _changed_spans(bursts: DataFrame, new_cells: DataFrame, gap: timedelta) -> D
 def _count_bursts(bursts: DataFrame, cells: DataFrame, gap: timedelta) -> DataFrame:
     """Count the alerts and meters of bursts from all logged cells in their slots."""
     first_slot, last_slot = period_number("started_at", gap), period_number("ended_at", gap)
-    slots = bursts.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
     # As constants, the bounds let Parquet skip the log files of other times.
     earliest, latest = bursts.agg(F.min(first_slot), F.max(last_slot)).first()
     return (
         cells.where(F.col("slot").between(earliest, latest))
-        .join(slots, [UNIT, "slot"])
+        .join(_with_slots(bursts, gap), [UNIT, "slot"])
         .groupBy(UNIT, "started_at", "ended_at")
         .agg(F.sum("alerts").alias("alert_count"), F.count_distinct(METER).alias("meter_count"))
     )
 
 
+def _with_slots(bursts: DataFrame, gap: timedelta) -> DataFrame:
+    slots = F.sequence(period_number("started_at", gap), period_number("ended_at", gap))
+    return bursts.withColumn("slot", F.explode(slots))
+
+
 def _with_start_date(bursts: DataFrame) -> DataFrame:
     return bursts.withColumn("start_date", utc_date("started_at"))

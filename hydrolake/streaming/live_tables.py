@@ -72,10 +72,10 @@ class LiveFigures:
 def append_to_log(
     log: ParquetTable, rows: DataFrame, batch: str, reduce: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Write `reduce(rows)` to a table that is partitioned by `batch`, and keep its partitions few.
+    """Write rows to a table that is partitioned by `batch`, and keep its partitions few.
 
-    Earlier batches are merged, and reduced again, only with others of about their size. A row is
-    thus rewritten a logarithmic number of times. The current batch stays apart for its replay.
+    Earlier batches are merged by `reduce`, and only with others of about their size. A row is thus
+    rewritten a logarithmic number of times. The current batch stays apart for its replay.
     """
     if log.exists():
         log.finish_rewrite()
@@ -84,7 +84,7 @@ def append_to_log(
         if due := _due_for_merging(dict(sizes)):
             small = stored.where(F.col("batch").isin(due))
             log.rewrite(log.partitions_of(small), reduce(small).withColumn("batch", F.lit(due[-1])))
-    log.overwrite_partitions(reduce(rows).withColumn("batch", F.lit(batch)))
+    log.overwrite_partitions(rows.withColumn("batch", F.lit(batch)))
 
 
 def _due_for_merging(sizes: Mapping[str, int]) -> list[str]:

@@ -81,7 +81,7 @@ def keep_meter_state(topic: DataFrame, path: str, settings: StreamSettings) -> R
     log = ParquetTable(topic.sparkSession, path, schema, ["batch"])
 
     def upsert(new: DataFrame, batch: str) -> None:
-        append_to_log(log, new, batch, reduce=_per_meter)
+        append_to_log(log, _per_meter(new), batch, reduce=_per_meter)
 
     return RunningJob(for_each_first_delivery(updates, upsert, settings), log, meter_state)
 

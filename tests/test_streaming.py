@@ -108,6 +108,17 @@ def test_a_late_alert_joins_two_bursts_across_months(spark, tmp_path):
     assert_rows(found, [(at(hours=35.5), at(hours=36.5), 4, 2)])
 
 
+def test_a_burst_that_never_ends_keeps_few_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_tables, "MERGED_AT_ONCE", 2)
+    feed = Feed(spark, tmp_path, SILVER)
+    for day in range(3):
+        times = (at(days=day, minutes=20 * step) for step in range(72))
+        feed.deliver(*(silver_row(time=time, status_sistema="ALERTA_VAZAO") for time in times))
+        found = alert_bursts(feed)
+    assert_rows(found.select("started_at", "alert_count", "meter_count"), [(at(), 216, 1)])
+    assert spark.read.parquet(feed.path("cells")).count() == 1 + 48
+
+
 @pytest.mark.parametrize("step, table", [("_write", "gold"), ("rewrite", "silver")])
 def test_a_correction_leaves_its_old_gold_row_even_if_the_job_stops(feed, step, table):
     feed.deliver(message(1, event_json("e1", estado="OB")))
