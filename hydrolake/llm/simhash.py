@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hydrolake.llm.batches import text_function
 from hydrolake.llm.pigeonring import BITS, hamming_components
-from hydrolake.operators.joins import match_join
+from hydrolake.operators.joins import broadcast_if_small, match_join
 from hydrolake.sources.storage import stored
 
 _HASH_SEED = 42
@@ -49,11 +49,23 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """One row, unchanged, of each of the `near_duplicate_groups`: one with its smallest id."""
-    leaders = _leaders(_fingerprinted(documents, shingle_words), max_distance)
-    staying = leaders.where("member = leader").select("member")
+    """One row, unchanged, of each of the `near_duplicate_groups`: one with its smallest id.
+
+    The texts are shuffled at most once, and not at all while the rows that go are few.
+    """
+    members = _fingerprinted(documents, shingle_words)
+    staying = _leaders(members, max_distance).selectExpr("member", "member = leader AS stays")
+    judged = members.groupBy("member").count().join(staying, "member", "left")
+    # Left aside are the rows that go, and those that stay but occur more than once.
+    aside = stored(judged.where("NOT (stays <=> true AND count = 1)"), "near-duplicates")
+
     rows = documents.select(_member(), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["member"]).join(staying, "member").select("row.*")
+    kept = rows.join(broadcast_if_small(aside.select("member")), "member", "anti")
+    repeated = aside.where("stays").select("member")
+    if not repeated.isEmpty():
+        copies = rows.join(broadcast_if_small(repeated), "member", "semi")
+        kept = kept.union(copies.dropDuplicates(["member"]))
+    return kept.select("row.*")
 
 
 def _fingerprint(shingle_words: int, text: bytes) -> int:
