@@ -96,7 +96,8 @@ def secret_spans(
     def by_entropy(characters: CharacterClass) -> Column:
         def is_secret(candidate: Column) -> Column:
             is_allowed = candidate.rlike("|".join(f"(?:{entry})" for entry in allow_list) or "^$")
-            return ~is_allowed & (peak_entropy(candidate, characters) >= characters.min_bits)
+            peak = peak_entropy(candidate, characters, enough=characters.min_bits)
+            return ~is_allowed & (peak >= characters.min_bits)
 
         run = f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"
         return _matches(text, run, is_secret, len(rules))
@@ -111,11 +112,12 @@ def secret_spans(
     )
 
 
-def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
+def peak_entropy(candidate: Column, characters: CharacterClass, enough: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits per character, of any window of the candidate.
 
     A window's entropy is log2(w) - sum(c * log2(c)) / w over its character counts. Each step
-    changes two counts, and the sum follows from their old values alone.
+    changes two counts, and the sum follows from their old values alone. Counting stops at the first
+    window with `enough` bits, so a long encoded file costs little.
     """
     window = characters.window
     terms = [round(count * math.log2(max(count, 1)) / _UNIT) for count in range(window + 2)]
@@ -124,6 +126,9 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
+    def peak(reached: Column) -> Column:
+        return math.log2(window) - reached["least"] * _UNIT / window
+
     def slide(before: Column, entering: Column, leaving: Column) -> Column:
         counts, is_filling = before["counts"], leaving.isNull()
         gained = gains[counts[entering]]
@@ -136,13 +141,13 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         return state(moved, total, least)
 
     def over(symbols: Column) -> Column:
+        def step(before: Column, i: Column) -> Column:
+            after = slide(before, symbols[i], F.get(symbols, i - window))
+            return F.when((i >= window) & (peak(before) >= enough), before).otherwise(after)
+
         zero = F.lit(0).cast("long")
-        return F.aggregate(
-            F.sequence(F.lit(0), F.size(symbols) - 1),
-            state(F.array_repeat(F.lit(0), len(characters.alphabet)), zero, zero),
-            lambda before, i: slide(before, symbols[i], F.get(symbols, i - window)),
-            lambda last: math.log2(window) - last["least"] * _UNIT / window,
-        )
+        empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), zero, zero)
+        return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step, peak)
 
     alphabet = F.lit(characters.alphabet)
     return let(F.transform(F.split(candidate, ""), lambda one: F.instr(alphabet, one) - 1), over)
