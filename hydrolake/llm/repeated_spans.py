@@ -126,8 +126,8 @@ def _sweep(pieces: DataFrame, routing: anchors.Routing, tables: ExitStack) -> Da
     def cut_passages(texts: pa.Table, marks: pa.Table) -> pa.Table:
         return routing.cut_passages(texts, marks)
 
-    def judge(passages: pa.Table) -> pa.Table:
-        return _judge_homes(passages, routing.window)
+    def compare(passages: pa.Table) -> pa.Table:
+        return _compare_homes(passages, routing.window)
 
     marks = found_anchors.groupBy("bucket").applyInArrow(assign_homes, anchors.MARK_ROWS)
     with materialized(marks) as table:
@@ -136,20 +136,20 @@ def _sweep(pieces: DataFrame, routing: anchors.Routing, tables: ExitStack) -> Da
         passages = marked.applyInArrow(cut_passages, anchors.PASSAGE_ROWS)
         bucket = F.pmod(F.shiftright("home", 1), F.lit(routing.buckets))
         by_bucket = passages.withColumn("bucket", bucket).groupBy("bucket")
-        return tables.enter_context(materialized(by_bucket.applyInArrow(judge, _FINDINGS)))
+        return tables.enter_context(materialized(by_bucket.applyInArrow(compare, _FINDINGS)))
 
 
-def _judge_homes(passages: pa.Table, window: int) -> pa.Table:
+def _compare_homes(passages: pa.Table, window: int) -> pa.Table:
     passages = passages.sort_by("home")
     homes = run_offsets(passages["home"].to_numpy())
     merges = bounded_runs(flat_bytes(passages["text"])[1][homes], _MERGE_BYTES)
     return pa.concat_tables(
-        _judge(passages[homes[first] : homes[stop]].sort_by("doc_id"), window)
+        _compare(passages[homes[first] : homes[stop]].sort_by("doc_id"), window)
         for first, stop in merges
     ).combine_chunks()
 
 
-def _judge(passages: pa.Table, window: int) -> pa.Table:
+def _compare(passages: pa.Table, window: int) -> pa.Table:
     """The repeated spans of these passages, and the rest of those whose home is open."""
     data, offsets = flat_bytes(passages["text"])
     passage_of = owners_of(offsets)
