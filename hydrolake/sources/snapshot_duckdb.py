@@ -68,12 +68,18 @@ def as_reading(text: str) -> str:
 
 def as_instant(text: str) -> str:
     """The ISO-8601 date and time that a text spells."""
-    local = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?"
-    return rf"""(CASE
-        WHEN regexp_full_match({text}, '{local}') THEN TRY_CAST({text} AS TIMESTAMP)
-        WHEN regexp_full_match({text}, '{local}(Z|[+-]\d\d(:?\d\d)?)')
-            THEN {utc(f"TRY_CAST({text} AS TIMESTAMPTZ)")}
-    END)"""
+    forms = (
+        r"(\d{4})-(\d\d)-(\d\d)T([01]\d|2[0-3]):(\d\d)(?::(\d\d)(?:[.,](\d+))?)?",
+        r"(\d{4})(\d\d)(\d\d)T([01]\d|2[0-3])(\d\d)(?:(\d\d)(?:[.,](\d+))?)?",
+    )
+    spelled_out = """
+        p.y || '-' || p.m || '-' || p.d || 'T' || p.h || ':' || p.n || ':' || lpad(p.s, 2, '0')
+        || '.' || p.f || '0' || if(p.z = '', 'Z', p.z)"""
+    parts = ", ".join(
+        rf"regexp_extract({text}, '^{form}(Z|[+-]\d\d(?::?\d\d)?)?$', {list('ymdhnsfz')})"
+        for form in forms
+    )
+    return utc(f"TRY_CAST([{spelled_out} FOR p IN [{parts}] IF p.y <> ''][1] AS TIMESTAMPTZ)")
 
 
 def objects(source: str, text: str) -> str:

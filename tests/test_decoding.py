@@ -3,12 +3,14 @@
 import json
 from datetime import datetime
 
+import duckdb
 from pyspark.sql import functions as F
 
 from hydrolake.functions.decoding import MAX_DEPTH, reject_reason
 from hydrolake.operators.events import with_event_columns
 from hydrolake.schema import EVENT_COLUMNS, INT, TEXT, layout
 from hydrolake.sources.frames import small_frame
+from hydrolake.sources.snapshot_duckdb import as_instant
 from tests.builders import NOON, event_json
 from tests.compare import rows_of
 
@@ -100,6 +102,8 @@ def test_times_are_iso_8601_and_utc_without_an_offset(spark):
     }
     texts = [event_json(timestamp=text) for text in times]
     assert decoded(spark, texts, "timestamp_evento") == list(times.values())
+    restated = f"SELECT {as_instant('text')} FROM (SELECT unnest(?) AS text)"
+    assert duckdb.sql(restated, params=[[*map(str, times)]]).fetchall() == [*zip(times.values())]
 
 
 def test_text_fields_stay_as_sent_and_numbers_become_their_digits(spark):
