@@ -37,6 +37,8 @@ _MAX_ANCHOR_PLAY = 40
 _ANCHORS_PER_BUCKET = 2**20
 _MAX_SCAN_BYTES = 8 * 2**20
 _MIN_SCAN_CAPACITY = 8
+# Merging is the costly step. Many small groups even out over the tasks that they are hashed to.
+_MERGE_GROUPS_PER_BUCKET = 16
 _SHARD_BYTES = 2**14
 # Small homes are merged together up to this size, at which a merge still fits the cache.
 _MERGE_BYTES = 2**16
@@ -134,7 +136,7 @@ def _sweep(pieces: DataFrame, routing: anchors.Routing, tables: ExitStack) -> Da
         texts = pieces.withColumn("bucket", routing.text_bucket()).groupBy("bucket")
         marked = texts.cogroup(table.groupBy("bucket"))
         passages = marked.applyInArrow(cut_passages, anchors.PASSAGE_ROWS)
-        bucket = F.pmod(F.shiftright("home", 1), F.lit(routing.buckets))
+        bucket = F.pmod(F.shiftright("home", 1), F.lit(_MERGE_GROUPS_PER_BUCKET * routing.buckets))
         by_bucket = passages.withColumn("bucket", bucket).groupBy("bucket")
         return tables.enter_context(materialized(by_bucket.applyInArrow(compare, _FINDINGS)))
 
