@@ -1,9 +1,10 @@
 """Joins in which null matches null and a hot key does not end up in one task."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrolake.operators.skew import KeySpread
@@ -12,6 +13,10 @@ from hydrolake.operators.skew import KeySpread
 MAX_BROADCAST_BYTES = 128 * 2**20
 _BYTES_ADDED_PER_ROW = 48
 
+# With fewer bits per key, a Bloom filter lets through too much to be worth its broadcast.
+_MIN_FILTER_BITS = 2
+_MAX_FILTER_PROBES = 8
+
 # Over how many tasks a salted join spreads the rows of one busy key.
 _SALTS = 256
 
@@ -87,14 +92,36 @@ class Lookup:
 def narrow_to_keys(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
     """Cheaply discard stored rows that a join with `batch` on `key` cannot match.
 
-    If the batch is known to be small (`batch_rows` bounds its size), the hashes of its keys are
-    broadcast and the stored table is filtered as it is scanned, so the join that follows does not
-    shuffle it. For a larger batch all rows are returned and that join does the whole work.
+    The stored table is filtered as it is scanned, so the join that follows shuffles little of it.
+    `batch_rows` bounds the size of the batch. While the hashes of its keys fit a broadcast, they
+    are the filter. Up to 28 times as many keys share a Bloom filter of that size, which lets some
+    other rows through. Beyond that all rows are returned and the join does the whole work.
     """
-    if not _fits_broadcast(batch_rows, 8 * batch_rows):
+    if has_few_keys(batch_rows):
+        hashes = batch.select(F.xxhash64(key).alias("_key_hash"))
+        return stored.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "semi")
+
+    words = MAX_BROADCAST_BYTES // (16 + _BYTES_ADDED_PER_ROW)
+    bits_per_key = 64 * words / batch_rows
+    if bits_per_key < _MIN_FILTER_BITS:
         return stored
-    hashes = batch.select(F.xxhash64(key).alias("_key_hash"))
-    return stored.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "semi")
+    # All bits of a key lie in one 64-bit word, so the filter is a table and a probe is a join.
+    word = F.pmod(F.xxhash64(key), F.lit(words))
+    mask = _bit_mask(key, min(round(bits_per_key * math.log(2)), _MAX_FILTER_PROBES))
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return stored.join(F.broadcast(bloom), may_match, "semi")
+
+
+def has_few_keys(batch_rows: int) -> bool:
+    """Whether `narrow_to_keys` leaves, but for hash collisions, only the rows that match."""
+    return _fits_broadcast(batch_rows, 8 * batch_rows)
+
+
+def _bit_mask(key: str, bits: int) -> Column:
+    """A long with up to that many bits set, at places that the key decides."""
+    places = (f"int(shiftright(xxhash64({key}, 1), {6 * bit}) & 63)" for bit in range(bits))
+    return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
 
 
 def _fits_broadcast(rows: int, data_bytes: int) -> bool:

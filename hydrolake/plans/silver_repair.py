@@ -23,7 +23,7 @@ from hydrolake.operators.events import (
     with_event_columns,
     with_load_columns,
 )
-from hydrolake.operators.joins import Lookup, narrow_to_keys
+from hydrolake.operators.joins import Lookup, has_few_keys, narrow_to_keys
 from hydrolake.plans.gold import refresh_unit_days, unit_days, with_reading_date
 from hydrolake.plans.silver_load import Intake, take_in
 from hydrolake.schema import EVENT_TIME, UNIT_DAY
@@ -107,7 +107,7 @@ def planned_merge(
     place = ["event_id", *UNIT_DAY, "ano", "mes"]
     places = with_reading_date(narrowed).select(*place, version.alias("version"))
     with ExitStack() as tables:
-        if narrowed is not stored and silver.exists():
+        if has_few_keys(intake.raw_events) and silver.exists():
             # For a small batch, this one scan finds all that the merge must know of Silver.
             per_place = places.groupBy(*place).agg(F.max("version").alias("version"))
             places = tables.enter_context(materialized(per_place))

@@ -49,7 +49,7 @@ def test_a_load_stores_each_event_once_and_a_rerun_adds_nothing(spark, lakehouse
     )
 
 
-@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 64, 0])
 def test_stored_ids_are_skipped_whatever_their_content(
     spark, lakehouse, silver, load, monkeypatch, broadcast_bytes
 ):

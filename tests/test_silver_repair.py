@@ -49,7 +49,7 @@ def merge(spark, lakehouse, silver):
     return lambda: merge_corrections(spark, lakehouse.bronze, silver.path, RUN_DATE)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 64, 0])
 def test_a_merge_replaces_only_later_versions(silver, merge, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     uninvolved = {path for path in silver.files() if "estado=LT" in path}

@@ -1,10 +1,10 @@
-"""Finding busy keys, and spreading them over tasks in a join."""
+"""Finding busy keys, spreading them over tasks in a join, and thinning out a side before it."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from hydrolake.operators import skew
-from hydrolake.operators.joins import match_join, salted_join
+from hydrolake.operators import joins, skew
+from hydrolake.operators.joins import match_join, narrow_to_keys, salted_join
 from hydrolake.operators.skew import KeySpread
 from hydrolake.session import temporary_settings
 from tests.compare import assert_same
@@ -70,3 +70,17 @@ def test_a_key_too_large_for_a_task_is_busy_however_small_its_share(spark, monke
     rows = spark.range(3_000_000).selectExpr("if(id < 100, -1, id) AS key")
     busy = rows.where(KeySpread.of(rows, ["key"]).is_busy)
     assert busy.where("key = -1").count() == 100 and busy.count() < 200
+
+
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "most_others"), [(10**6, 0), (20_000, 0.01), (5_000, 0.2), (1_000, 1)]
+)
+def test_narrowing_keeps_every_match_and_few_other_rows(
+    rows, monkeypatch, broadcast_bytes, most_others
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    matches = F.expr("key IS NULL OR key < 1500")
+    narrowed = narrow_to_keys(rows, rows.where(matches).distinct(), "key", batch_rows=1001)
+    kept, others = narrowed.agg(F.count_if(matches), F.count_if(~matches)).first()
+    assert narrowed.columns == ["key"]
+    assert kept == 11_000 and others <= most_others * 19_000
