@@ -8,8 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydrolake.operators.joins import broadcast_if_small, is_broadcastable, match_join
-from hydrolake.sources.storage import stored
+from hydrolake.operators.joins import (
+    broadcast_if_small,
+    is_broadcastable,
+    narrow_to_keys,
+    salted_join,
+)
+from hydrolake.sources.storage import materialized, stored
 
 _WORD = r"[\p{L}\p{N}]+"
 # The agreement of all positions around a hit is held in the bits of one long.
@@ -66,14 +71,11 @@ def find_overlaps(
     null included, are reported as one. Other columns are ignored.
     """
     index = _seed_index(benchmark, seeds)
-    texts = documents.select("doc_id", F.hash("text").alias("version"), _word_hashes())
-    probes = _with_seeds(texts, seeds)
     if is_broadcastable(index):
+        probes = _with_seeds(documents.select("doc_id", _word_hashes()), seeds)
         hits = probes.join(F.broadcast(index), "seed")
     else:
-        # Only hashes are shuffled for every probe; the words are fetched for the few that hit.
-        hits = probes.drop("words").join(index, "seed")
-        hits = match_join(hits, texts, ["doc_id", "version"], "inner")
+        hits = _with_words(_shuffled_hits(documents, index, seeds), documents)
 
     windows = hits.withColumn("agreement", _agreement_bits(seeds))
     windows = windows.withColumn("window", F.explode(_window_bits(seeds)))
@@ -95,6 +97,31 @@ def decontaminate(
     return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "anti")
 
 
+def _shuffled_hits(documents: DataFrame, index: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The hits in an index that is too large to broadcast, without the documents' words.
+
+    The seeds alone filter the scan, so only likely hits are shuffled. A common seed is salted.
+    """
+    probes = _with_seeds(documents.select("doc_id", _version(), _word_hashes()), seeds)
+    with materialized(index) as index:
+        narrowed = narrow_to_keys(probes.drop("words"), index, "seed", index.count())
+        with materialized(narrowed.distinct()) as likely:
+            return stored(salted_join(likely, index, ["seed"], "inner"), "seed-hits")
+
+
+def _with_words(hits: DataFrame, documents: DataFrame) -> DataFrame:
+    """Fetch the `words` of the documents that have a hit, once however often a row is repeated."""
+    suspects, keys = hits.select("doc_id").distinct(), ["doc_id", "version"]
+    texts = narrow_to_keys(documents.select("doc_id", "text"), suspects, "doc_id", suspects.count())
+    words = texts.select("doc_id", _version(), _word_hashes()).dropDuplicates(keys)
+    return salted_join(hits, words, keys, "inner")
+
+
+def _version() -> Column:
+    """Tells apart the texts of rows that share an id."""
+    return F.xxhash64("text").alias("version")
+
+
 def _word_hashes() -> Column:
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     return F.transform(words, lambda word: F.xxhash64(word)).alias("words")

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from hydrolake.llm import queries
+from hydrolake.llm import decontamination, queries
 from hydrolake.llm.corpus import read_table
 from hydrolake.llm.decontamination import SpacedSeeds, decontaminate, find_overlaps
 from hydrolake.operators import joins
@@ -14,6 +14,8 @@ from tests.compare import assert_rows
 from tests.llm.texts import documents_of, frame, prose
 
 BENCHMARK = "item_id long, text string"
+# Broadcast limits in bytes that are too low for the index of a few items.
+SEEDS_FIT, BLOOM_FILTER_FITS = 10_000, 1_000
 
 
 def best_window(text, item, window):
@@ -34,6 +36,8 @@ def damaged_excerpt(draw, item):
     ("seeds", "broadcast_bytes"),
     [
         (SpacedSeeds(), 2**20),
+        (SpacedSeeds(), SEEDS_FIT),
+        (SpacedSeeds(), BLOOM_FILTER_FITS),
         (SpacedSeeds(), 0),
         (SpacedSeeds(14, 3), 2**20),
         (SpacedSeeds(8, 0), 2**20),
@@ -76,7 +80,27 @@ def test_the_sample_corpus(spark, sample_snapshot, sample_texts):
     assert "Python" not in plan and "Arrow" not in plan
 
 
-def test_odd_rows(spark, odd):
+@pytest.mark.parametrize("broadcast_bytes", [SEEDS_FIT, BLOOM_FILTER_FITS])
+def test_a_large_benchmark_shuffles_only_likely_hits(spark, monkeypatch, broadcast_bytes):
+    joined_rows = []
+
+    def counting_join(left, right, keys, how):
+        joined_rows.append((left.count(), right.count()))
+        return joins.salted_join(left, right, keys, how)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(decontamination, "salted_join", counting_join)
+    item, clean = prose(1, 30), [(i, prose(i, 100, "south")) for i in range(200)]
+    documents = frame(spark, [*clean, *[(None, item)] * 100], "doc_id long, text string")
+    found = find_overlaps(documents, frame(spark, [(1, item)], BENCHMARK))
+    assert_rows(found.select("doc_id", "item_id"), [(None, 1)])
+    (probes, _), (_, texts) = joined_rows
+    assert probes < 1000 and texts == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, SEEDS_FIT])
+def test_odd_rows(spark, monkeypatch, odd, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     shouted = ", ".join(prose(5, 60).upper().split()[40:])
     end_of_long_text = " ".join(prose(9, 30_000).split()[-11:])
     items = [(1, shouted), (1, shouted), (None, prose(8, 30)), (2, None), (3, ""), (4, "12 34")]
