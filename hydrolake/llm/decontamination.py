@@ -27,10 +27,14 @@ class SpacedSeeds:
 
     The window is cut into two blocks more than there are substitutions, so two blocks are intact.
     There is one mask for each distance between them, and it ignores the positions in between.
+
+    An item too short for such a window is found where it is quoted whole, provided that it has
+    `min_item_words` and fills two blocks. Shorter phrases occur in clean texts by chance.
     """
 
     window: int = 13
     max_substitutions: int = 2
+    min_item_words: int = 8
 
     def __post_init__(self) -> None:
         if not 2 <= self._blocks <= self.window <= _MAX_WINDOW:
@@ -48,6 +52,11 @@ class SpacedSeeds:
         """The positions, relative to a hit, of all windows that can hold it."""
         return range(2 * self._block_words - self.window, self.window)
 
+    def words_to_agree(self, item_words: Column) -> Column:
+        """In how many words of a window a document must agree with an item of that length."""
+        whole_item = F.greatest(item_words, F.lit(self.min_item_words))
+        return F.least(whole_item, F.lit(self.window - self.max_substitutions))
+
     @property
     def _blocks(self) -> int:
         return self.max_substitutions + 2
@@ -63,9 +72,10 @@ def find_overlaps(
     """One row for each document and benchmark item (`item_id`, `text`) that overlap.
 
     They overlap if, laid side by side, they agree in all but `max_substitutions` of `window`
-    consecutive words; positions beyond the end of either disagree. Words are runs of letters and
-    digits, in any case. Besides `doc_id` and `item_id` a row has `first_word` and `last_word`, the
-    outermost verified hits in the document, and the `agreeing_words` of the best window.
+    consecutive words, or in all words of a short item; positions beyond the end of either
+    disagree. Words are runs of letters and digits, in any case. Besides `doc_id` and `item_id` a
+    row has `first_word` and `last_word`, the outermost verified hits in the document, and the
+    `agreeing_words` of the best window.
 
     Null texts and those too short to agree in enough words overlap nothing. Rows that share an id,
     null included, are reported as one. Other columns are ignored.
@@ -80,7 +90,7 @@ def find_overlaps(
     windows = hits.withColumn("agreement", _agreement_bits(seeds))
     windows = windows.withColumn("window", F.explode(_window_bits(seeds)))
     agreeing = F.bit_count(F.col("agreement").bitwiseAND(F.col("window")))
-    verified = windows.where(agreeing >= seeds.window - seeds.max_substitutions)
+    verified = windows.where(agreeing >= F.col("needed"))
     return verified.groupBy("doc_id", "item_id").agg(
         F.min("position").alias("first_word"),
         F.max("position").alias("last_word"),
@@ -145,7 +155,8 @@ def _with_seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 def _seed_index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     items = _with_seeds(benchmark.select("item_id", _word_hashes()), seeds)
     around = F.array(*map(_word_at, seeds.surroundings))
-    return items.select("seed", "item_id", around.alias("item_words")).distinct()
+    needed = seeds.words_to_agree(F.array_size("words")).alias("needed")
+    return items.select("seed", "item_id", around.alias("item_words"), needed).distinct()
 
 
 def _agreement_bits(seeds: SpacedSeeds) -> Column:

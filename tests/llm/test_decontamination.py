@@ -70,6 +70,15 @@ def test_two_substitutions_are_tolerated_wherever_they_fall(spark):
     assert find_overlaps(documents_of(spark, texts), benchmark).count() == len(texts)
 
 
+def test_a_short_item_counts_only_if_it_is_quoted_whole(spark):
+    items = {length: prose(length, length).split() for length in (7, 8, 10)}
+    whole = [f"mi la {' '.join(words)} zo" for words in items.values()]
+    altered = [" ".join([*words[:-1], "other"]) for words in items.values()]
+    benchmark = frame(spark, [(i, " ".join(words)) for i, words in items.items()], BENCHMARK)
+    found = find_overlaps(documents_of(spark, whole + altered), benchmark)
+    assert_rows(found.select("doc_id", "item_id", "agreeing_words"), [(1, 8, 8), (2, 10, 10)])
+
+
 def test_the_sample_corpus(spark, sample_snapshot, sample_texts):
     items = dict(read_table(spark, sample_snapshot, "benchmark").collect())
     overlaps = queries.benchmark_overlaps(spark, sample_snapshot)
