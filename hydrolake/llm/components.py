@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrolake.operators.joins import match_join
+from hydrolake.operators.joins import match_join, salted_join
 from hydrolake.sources.storage import ScratchFolder
 
 
@@ -35,8 +35,9 @@ def _shortened(edges: DataFrame) -> DataFrame:
     A node's parent is its smallest neighbour, or the node itself if that is smaller.
     """
     parents = edges.groupBy("high").agg(F.min("low"))
-    joined = match_join(edges, parents.toDF("high", "high_parent"), ["high"], "inner")
-    joined = match_join(joined, parents.toDF("low", "low_parent"), ["low"], "left")
+    # The links of a large component come to share their low end, so that join is salted.
+    joined = salted_join(edges, parents.toDF("low", "low_parent"), ["low"], "left")
+    joined = match_join(joined, parents.toDF("high", "high_parent"), ["high"], "inner")
     upper_end = F.expr("IF(low = high_parent, high, high_parent)")
     return _downwards(joined.select(upper_end, F.coalesce("low_parent", "low")))
 

@@ -1,5 +1,7 @@
 """Near-duplicate documents by SimHash fingerprints of their word shingles (Charikar, 2002)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import repeat
 
@@ -11,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hydrolake.llm.batches import text_function
 from hydrolake.llm.pigeonring import BITS, hamming_components
-from hydrolake.operators.joins import broadcast_if_small, match_join
-from hydrolake.sources.storage import stored
+from hydrolake.operators.joins import broadcast_if_small, salted_join
+from hydrolake.sources.storage import materialized, stored
 
 _HASH_SEED = 42
 
@@ -39,11 +41,13 @@ def near_duplicate_groups(
     the smallest id reachable over links. Texts without words link like any others. Repeated rows
     are repeated in the result, and a group whose ids are all null has a null `component_id`.
     """
-    members = _fingerprinted(documents, shingle_words)
-    leaders = _leaders(members, max_distance).drop("member")
-    component_id = F.col("leader.doc_id").alias("component_id")
-    grouped = match_join(members, leaders, ["fingerprint"], "inner")
-    return grouped.select("member.doc_id", "fingerprint", component_id)
+    with (
+        materialized(_fingerprinted(documents, shingle_words)) as members,
+        _leaders(members, max_distance) as leaders,
+    ):
+        components = leaders.selectExpr("fingerprint", "leader.doc_id AS component_id")
+        rows = members.select("member.doc_id", "fingerprint")
+        return stored(salted_join(rows, components, ["fingerprint"], "inner"), "duplicate-groups")
 
 
 def drop_near_duplicates(
@@ -53,11 +57,14 @@ def drop_near_duplicates(
 
     The texts are shuffled at most once, and not at all while the rows that go are few.
     """
-    members = _fingerprinted(documents, shingle_words)
-    staying = _leaders(members, max_distance).selectExpr("member", "member = leader AS stays")
-    judged = members.groupBy("member").count().join(staying, "member", "left")
-    # Left aside are the rows that go, and those that stay but occur more than once.
-    aside = stored(judged.where("NOT (stays <=> true AND count = 1)"), "near-duplicates")
+    with (
+        materialized(_fingerprinted(documents, shingle_words)) as members,
+        _leaders(members, max_distance) as leaders,
+    ):
+        staying = leaders.selectExpr("member", "member = leader AS stays")
+        judged = members.groupBy("member").count().join(staying, "member", "left")
+        # Left aside are the rows that go, and those that stay but occur more than once.
+        aside = stored(judged.where("NOT (stays <=> true AND count = 1)"), "near-duplicates")
 
     rows = documents.select(_member(), F.struct("*").alias("row"))
     kept = rows.join(broadcast_if_small(aside.select("member")), "member", "anti")
@@ -83,16 +90,16 @@ def _member() -> Column:
 
 
 def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
-    rows = documents.select(_member(), fingerprint("text", shingle_words).alias("fingerprint"))
-    return stored(rows, "fingerprints")
+    return documents.select(_member(), fingerprint("text", shingle_words).alias("fingerprint"))
 
 
-def _leaders(members: DataFrame, max_distance: int) -> DataFrame:
+@contextmanager
+def _leaders(members: DataFrame, max_distance: int) -> Iterator[DataFrame]:
     """Each distinct `fingerprint` with its first `member`, and the first of its group: `leader`."""
     firsts = members.groupBy("fingerprint").agg(F.min("member").alias("member"))
-    distinct = stored(firsts, "distinct-fingerprints")
-    roots = hamming_components(distinct, max_distance).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = rooted.groupBy("root").agg(F.min("member").alias("leader"))
-    return match_join(rooted, leaders, ["root"], "inner").drop("root")
+    with materialized(firsts) as distinct:
+        roots = hamming_components(distinct, max_distance).toDF("fingerprint", "root")
+        linked = distinct.join(roots, "fingerprint", "left")
+        with materialized(linked.withColumn("root", F.coalesce("root", "fingerprint"))) as rooted:
+            leaders = rooted.groupBy("root").agg(F.min("member").alias("leader"))
+            yield salted_join(rooted, leaders, ["root"], "inner").drop("root")

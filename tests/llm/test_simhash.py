@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,8 @@ from hydrolake.llm import queries
 from hydrolake.llm.components import connected_components
 from hydrolake.llm.pigeonring import Ring, hamming_components
 from hydrolake.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from hydrolake.operators import skew
+from hydrolake.sources.storage import shared_folder
 from tests.compare import assert_rows
 from tests.llm.texts import ODD_ROWS, documents_of, frame, prose
 
@@ -90,6 +93,23 @@ def test_one_of_each_group_stays(spark):
     assert_rows(kept, [(doc_id, texts[doc_id]) for doc_id in (0, 1, 4)])
 
 
+def test_large_groups_of_copies_and_near_copies_are_salted(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BUSY_KEY_ROWS", 3)
+    near_copies = [f"{prose(1, 300)} {prose(i, 6)}" for i in range(100)]
+    texts = [*(prose(i, 30) for i in range(100)), *near_copies, *[prose(2, 40)] * 100]
+    ids, prints = range(len(texts)), [plain_fingerprint(text) for text in texts]
+    expected = zip(ids, map(signed, prints), smallest_reachable(ids, prints, 4))
+    assert_rows(near_duplicate_groups(documents_of(spark, texts)), expected)
+
+
+def test_no_table_of_all_fingerprints_is_left_behind(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    assert drop_near_duplicates(documents_of(spark, ["a b", "A b", "c"])).count() == 2
+    purposes = {folder.name.rsplit("-", 1)[0] for folder in set(shared.iterdir()) - before}
+    assert purposes == {"hydrolake-components", "hydrolake-near-duplicates"}
+
+
 def test_odd_rows(odd):
     no_id = 2**63 - 1
     ids, prints = [row[0] for row in ODD_ROWS], [plain_fingerprint(row[1]) for row in ODD_ROWS]
