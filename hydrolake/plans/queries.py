@@ -63,10 +63,10 @@ def silver_incremental_append(
     """The rows that a load of Bronze appends to the existing Silver table."""
     snapshot = Snapshot(spark, folder)
     silver = snapshot.restore_silver()
-    files_before = silver.files()
+    earlier = silver.writes()
     with snapshot.restored_bronze() as bronze:
         silver_load.load_silver(spark, bronze, silver.path, run_date)
-    return silver.read_files(silver.files() - files_before)
+    return silver.read_added(earlier)
 
 
 def silver_upsert_corrections(

@@ -26,6 +26,9 @@ _DIGEST_MARK = "~"
 _MAX_FOLDER_VALUE_BYTES = 64
 _FULL_VALUE = "full_partition_value"
 
+# Spark puts one random id into the names of all files of a write.
+_WRITE_ID = r"^part-\d+-(\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}).*"
+
 # Spark's default timestamp encoding has no statistics, so filters on time could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # A writing task holds few partitions. With a file open for each, it need not sort its rows.
@@ -75,13 +78,26 @@ class ParquetTable:
         return rows
 
     def files(self) -> set[str]:
-        """The paths of the data files. An append only adds files, so they tell what it wrote."""
+        """The paths of the data files. For a large table, `writes` is the shorter list."""
         return {unquote(uri) for uri in self.read().inputFiles()}
 
     def read_files(self, files: Collection[str]) -> DataFrame:
         """The rows in some of the table's `files`."""
         return self.scan_files(files=files) if files else empty_frame(self.spark, self.schema)
 
+    def writes(self) -> set[str]:
+        """One id for each write that has files in the table, however many. No file is opened."""
+        if not self.exists():
+            return set()
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        ids = files.select(_write_id("_metadata.file_name")).distinct()
+        return {write for (write,) in ids.collect()}
+
+    def read_added(self, earlier: Collection[str]) -> DataFrame:
+        """The rows appended since the table had the `earlier` writes, whose files stay unopened."""
+        is_earlier = _write_id("file_name").isin(sorted(earlier))
+        return self.scan_files("file_name").where(~is_earlier).drop("file_name")
+
     def scan_files(self, *metadata: str, files: Collection[str] = ()) -> DataFrame:
         """What the folder, or some files in it, holds now, with fields of Spark's `_metadata`."""
         stored = StructType([*self.schema, *schema.layout(**{_FULL_VALUE: schema.TEXT})])
@@ -252,6 +268,11 @@ class ParquetTable:
             self.spark.catalog.dropTempView(view)
 
 
+def _write_id(file_name: str) -> Column:
+    """A file that Spark did not name counts as a write of its own."""
+    return F.regexp_replace(file_name, _WRITE_ID, "$1")
+
+
 def _folder_value(text: str) -> str:
     if len(text.encode()) > _MAX_FOLDER_VALUE_BYTES or text.startswith(_DIGEST_MARK):
         return _DIGEST_MARK + hashlib.sha256(text.encode()).hexdigest()

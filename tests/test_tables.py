@@ -42,6 +42,22 @@ def test_an_extract_does_not_open_other_partitions(spark, silver):
     assert_rows(extract.select("event_id", "mes"), [("wanted", "01")])
 
 
+def test_added_rows_are_read_without_opening_earlier_files(spark, silver):
+    assert silver.writes() == set()
+    states = ["VA", "OB", "x" * 300, None]
+    silver.append(silver_frame(spark, [silver_row("old", estado=state) for state in states]))
+    assert len(silver.writes()) == 1
+    imported = Path(silver.path, "estado=VA/ano=2026/mes=01/imported.parquet")
+    for path in [*Path(silver.path).rglob("*.parquet"), imported]:
+        path.write_text("made unreadable for the test")
+    earlier = silver.writes()
+
+    added = silver_frame(spark, [silver_row("new", estado=state) for state in states])
+    silver.append(added)
+    assert_same(silver.read_added(earlier), added)
+    assert silver.read_added(silver.writes()).isEmpty()
+
+
 def test_a_partition_lost_in_the_middle_of_a_swap_is_read_and_restored(spark, silver):
     silver.append(silver_frame(spark, [silver_row("e1"), silver_row("e2", estado="OB")]))
     changed = silver.read().where("estado = 'VA'").withColumn("event_id", F.upper("event_id"))
