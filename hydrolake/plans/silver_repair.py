@@ -27,10 +27,17 @@ from hydrolake.operators.joins import Lookup, has_few_keys, narrow_to_keys
 from hydrolake.plans.gold import refresh_unit_days, unit_days, with_reading_date
 from hydrolake.plans.silver_load import Intake, take_in
 from hydrolake.schema import EVENT_TIME, UNIT_DAY
+from hydrolake.session import temporary_settings
 from hydrolake.sources.bronze import quarantine_folder, read_lines
 from hydrolake.sources.frames import RowCounter
-from hydrolake.sources.storage import materialized
-from hydrolake.sources.tables import ParquetTable, gold_table, quarantine_table, silver_table
+from hydrolake.sources.storage import cached, materialized
+from hydrolake.sources.tables import (
+    PARQUET_SETTINGS,
+    ParquetTable,
+    gold_table,
+    quarantine_table,
+    silver_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -55,11 +62,13 @@ class DedupReport:
 class Merge:
     """The changes that some incoming rows mean for Silver, worked out but not yet applied.
 
-    `vacated` has the partition and unit-day of the stored rows that the corrections replace.
+    `entering` are the inserts and corrections together. `vacated` has the partition and unit-day
+    of the stored rows that the corrections replace.
     """
 
     silver: ParquetTable
     stored: DataFrame
+    entering: DataFrame
     inserts: DataFrame
     corrections: DataFrame
     corrected_ids: Lookup
@@ -72,9 +81,8 @@ class Merge:
         Call it before `apply`. Afterwards Silver no longer knows which unit-day a corrected event
         has left, so a rerun could not repair that Gold row.
         """
-        entering = self.inserts.unionByName(self.corrections)
-        outcome = self.corrected_ids.join(self.stored, "anti").unionByName(entering)
-        touched = unit_days(entering).union(self.vacated.select(*UNIT_DAY)).distinct()
+        outcome = self.corrected_ids.join(self.stored, "anti").unionByName(self.entering)
+        touched = unit_days(self.entering).union(self.vacated.select(*UNIT_DAY)).distinct()
         refresh_unit_days(outcome, gold, touched, run_time)
 
     def apply(self) -> None:
@@ -106,8 +114,9 @@ def planned_merge(
     narrowed = narrow_to_keys(stored, intake.events, "event_id", intake.raw_events)
     place = ["event_id", *UNIT_DAY, "ano", "mes"]
     places = with_reading_date(narrowed).select(*place, version.alias("version"))
+    is_small_batch = has_few_keys(intake.raw_events)
     with ExitStack() as tables:
-        if has_few_keys(intake.raw_events) and silver.exists():
+        if is_small_batch and silver.exists():
             # For a small batch, this one scan finds all that the merge must know of Silver.
             per_place = places.groupBy(*place).agg(F.max("version").alias("version"))
             places = tables.enter_context(materialized(per_place))
@@ -117,13 +126,31 @@ def planned_merge(
             .withColumn("is_new", F.isnull("standing"))
             .where(F.col("is_new") | (version > F.col("standing")))
         )
-        changes = tables.enter_context(materialized(accepted.drop("standing")))
+        with temporary_settings(accepted.sparkSession, PARQUET_SETTINGS):
+            changes = tables.enter_context(materialized(accepted.drop("standing")))
         counts = changes.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first()
+        entering, report = changes.drop("is_new"), MergeReport(*counts)
         inserts = changes.where("is_new").drop("is_new")
-        corrections = changes.where("NOT is_new").drop("is_new")
+        # The corrections are read many times, and each time would scan the inserts as well.
+        corrections = tables.enter_context(cached(changes.where("NOT is_new").drop("is_new")))
         corrected_ids = Lookup.of(corrections.select("event_id"), "event_id")
-        vacated, report = corrected_ids.join(places, "semi"), MergeReport(*counts)
-        yield Merge(silver, stored, inserts, corrections, corrected_ids, vacated, report)
+        if is_small_batch:
+            vacated = corrected_ids.join(places, "semi")
+        else:
+            vacated = _places_of(corrected_ids, report.corrected_events, stored)
+            vacated = tables.enter_context(materialized(vacated))
+        yield Merge(silver, stored, entering, inserts, corrections, corrected_ids, vacated, report)
+
+
+def _places_of(ids: Lookup, id_count: int, stored: DataFrame) -> DataFrame:
+    """The distinct partitions and unit-days in which rows with these event ids are stored."""
+    place = [*UNIT_DAY, "ano", "mes"]
+    rows = with_reading_date(stored).select("event_id", *place)
+    if not id_count:
+        return rows.select(*place).limit(0)
+    if not ids.is_small:
+        rows = narrow_to_keys(rows, ids.table, "event_id", id_count)
+    return ids.join(rows, "semi").select(*place).distinct()
 
 
 def merge_corrections(

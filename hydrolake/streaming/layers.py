@@ -7,6 +7,7 @@ seen, so they hold no streaming state and can take over a table that batch loads
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hydrolake.operators.events import VERSION_ORDER, storable_events, with_event_columns
 from hydrolake.plans.silver_load import Intake, load_lines
@@ -46,7 +47,9 @@ def keep_gold_current(
 
     def upsert(messages: DataFrame, _: str) -> None:
         now = datetime.now(UTC)
-        with cached(with_event_columns(messages, "payload")) as decoded:
+        decoded = with_event_columns(messages, "payload")
+        # Only a reject needs its text from here on, which keeps the cache small.
+        with cached(decoded.withColumn("payload", F.expr("if(is_event, '', payload)"))) as decoded:
             quarantine_messages(decoded, quarantine)
             incoming = storable_events(decoded)
             intake = Intake(incoming, raw_events=incoming.count())

@@ -126,6 +126,11 @@ def test_fractional_numbers_in_text_fields_keep_their_digits(spark):
     assert decoded(spark, texts, "event_id", "cidade") == [(number, number) for number in numbers]
 
 
+def test_a_number_in_a_text_field_keeps_its_digits_beside_numeric_readings(spark):
+    text = '{"leitura": {"ph_agua": 7.50}, "ph_agua": 1, "event_id": 1.50, "cidade": "ph_agua"}'
+    assert decoded(spark, [text], "ph_agua", "event_id", "cidade") == [(7.5, "1.50", "ph_agua")]
+
+
 def test_a_text_that_quotes_a_field_is_left_alone(spark):
     quoting = 'sent {"event_id": 1.50, "x": 1}'
     assert decoded(spark, [event_json(cidade=quoting)], "cidade") == [quoting]

@@ -1,6 +1,7 @@
 """The jobs that change stored Silver rows: what they change, reruns and stops midway."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,13 +10,16 @@ from hydrolake.plans.compaction import compact_silver, file_layout
 from hydrolake.plans.gold import daily_kpis, rebuild_gold
 from hydrolake.plans.queries import silver_compaction
 from hydrolake.plans.silver_duckdb import APPENDED_ROWS, PARTITION_INVENTORY
+from hydrolake.plans.silver_load import Intake
 from hydrolake.plans.silver_repair import (
     DedupReport,
     MergeReport,
     backfill_date,
     deduplicate_silver,
     merge_corrections,
+    planned_merge,
 )
+from hydrolake.schema import EVENT_COLUMNS, EVENT_TIME
 from tests.builders import EARLIER_LOAD, RUN_DATE, at, event_json, land, silver_frame, silver_row
 from tests.compare import assert_rows, assert_same, rows_of, run_duckdb
 from tests.faults import stopping_at
@@ -143,3 +147,23 @@ def test_a_merge_restamps_only_the_gold_rows_that_it_changes(spark, lakehouse, s
     assert_same(gold.read().drop("data_processamento_gold"), daily_kpis(silver.read()))
     stamps = rows_of(gold.read().select("estado", "data_processamento_gold"))
     assert [state for state, stamp in stamps if stamp == at()] == ["LT"]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 256, 64, 0])
+def test_a_merge_of_any_size_knows_the_vacated_places_without_reading_silver_again(
+    spark, silver, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    moving = [silver_row("moves", estado=state) for state in ("OB", "OB", "LT")]
+    stored = [*moving, silver_row(None, estado=None), silver_row("stays")]
+    silver.append(silver_frame(spark, stored))
+    ids = ["moves", None, *(f"new {number}" for number in range(8))]
+    events = silver_frame(spark, [silver_row(name, at(days=3)) for name in ids])
+    intake = Intake(events.select(*EVENT_COLUMNS), raw_events=len(ids))
+
+    with planned_merge(silver, intake, RUN_DATE, [EVENT_TIME]) as merge:
+        for path in Path(silver.path).rglob("*.parquet"):
+            path.write_text("made unreadable for the test")
+        places = merge.vacated.select("estado", "mes", "data_leitura").distinct()
+        assert_rows(places, [(state, "01", at().date()) for state in ("OB", "LT", None)])
+        assert merge.report == MergeReport(inserted_events=8, corrected_events=2)

@@ -153,3 +153,11 @@ def test_a_registered_table_follows_appends_and_rewrites(spark, silver):
     assert spark.table(silver.name).count() == 3
     silver.replace_where(F.col("mes") == "01", silver_frame(spark, [silver_row("e4", estado="OB")]))
     assert_rows(spark.table(silver.name).select("event_id"), [("e3",), ("e4",)])
+
+
+def test_ids_and_times_are_written_without_a_dictionary(spark, silver):
+    silver.append(silver_frame(spark, [silver_row()] * 100))
+    [path] = Path(silver.path).rglob("*.parquet")
+    columns = pq.read_metadata(path).row_group(0).to_dict()["columns"]
+    encoded = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
+    assert encoded & {"event_id", "timestamp_evento", "cidade"} == {"cidade"}
